@@ -49,12 +49,12 @@ def forecast_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten products to offer each customer for their next purchase."""
-    return recommend.recommend(recommend.purchases(derived_star(spark, source_dir)))
+    return recommend.recommend(derived_star(spark, source_dir))
 
 
 def recommendation_hit_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often the offers, and plain best sellers, foresee a customer's held-out purchase."""
-    return recommend.hit_rates(recommend.purchases(derived_star(spark, source_dir)))
+    return recommend.hit_rates(derived_star(spark, source_dir))
 
 
 def unusual_payables(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,18 +147,19 @@ def learn_blend(bought: DataFrame) -> Blend:
     return best
 
 
-def recommend(bought: DataFrame, top: int = 10) -> DataFrame:
+def recommend(star: Star, top: int = 10) -> DataFrame:
     """The `top` offers for every customer who has bought, each with its chance and main reason."""
+    bought = purchases(star)
     return Habits(bought).offers(learn_blend(bought), top)
 
 
-def hit_rates(bought: DataFrame, top: int = 10) -> DataFrame:
+def hit_rates(star: Star, top: int = 10) -> DataFrame:
     """How well offers foresee purchases that they were not learnt from, next to best sellers.
 
     `hit_rate` is the share of customers whose latest purchase holds an offer, and `recall` the
     share of the products in those purchases that were offered.
     """
-    earlier, latest = map(materialize, split_off_latest(bought))
+    earlier, latest = map(materialize, split_off_latest(purchases(star)))
     habits = Habits(earlier)
     results = {}
     for method, blend in {"blend": learn_blend(earlier), "best_sellers": BEST_SELLERS}.items():

@@ -9,7 +9,7 @@ from starmart.functions.numbers import log_size
 from starmart.learning import SEED
 from starmart.learning.models import task_count
 from starmart.session import concurrently
-from starmart.storage.scratch import materialize_counted
+from starmart.storage.scratch import materialize
 
 MEASURES = {"z_recency": "recency_days", "z_frequency": "frequency", "z_monetary": "monetary"}
 
@@ -27,9 +27,10 @@ def standardize(activity: DataFrame) -> DataFrame:
 
 def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
     """The rows of `standardize` with a `segment`, numbered from the lowest spenders up."""
-    activity, customers = materialize_counted(activity)
+    activity = materialize(activity)
     points = standardize(activity)
-    if not customers:
+    all_alike = points.where(" OR ".join(f"{name} != 0" for name in MEASURES)).isEmpty()
+    if all_alike:
         return points.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.array(*MEASURES))
@@ -38,7 +39,7 @@ def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
     weighted = (
         points.groupBy(*MEASURES)
         .agg(F.count("*").alias("customers"), F.min("id_dim_cliente").alias("first_id"))
-        .repartition(task_count(customers, cores), "first_id")
+        .repartition(task_count(activity.count(), cores), "first_id")
         .sortWithinPartitions("first_id")
         .select(vector.alias("features"), "customers")
         .persist()

@@ -1,0 +1,35 @@
+"""Shrinking a training set to what a tree can tell apart.
+
+Spark's trees compare a number with at most 31 thresholds, so rows that fall between the same
+thresholds, and agree in everything else, are one row with a count. The number of such cells is
+bounded however many rows there are, which matters to boosting and its hundreds of passes.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+LEVELS = 31
+
+
+def condense(rows: DataFrame, numeric: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """Move each number to the nearest of its quantiles, and `count` the rows that become equal.
+
+    A tree splits halfway between two quantiles, which is just where numbers start to move to the
+    other one. So it sends every original row the way of its cell, and can score unmoved numbers.
+    """
+    shares = [(level + 0.5) / LEVELS for level in range(LEVELS)]
+    quantiles = rows.agg(*(F.percentile_approx(F.col(x).cast("double"), shares) for x in numeric))
+    moved = {name: _nearest(name, levels or []) for name, levels in zip(numeric, quantiles.first())}
+    return rows.withColumns(moved).groupBy(*numeric, *others).count()
+
+
+def _nearest(name: str, levels: Sequence[float]) -> Column:
+    steps = " ".join(
+        f"WHEN double(`{name}`) <= {(lower + upper) / 2!r}D THEN {lower!r}D"
+        for lower, upper in pairwise(sorted(set(levels)))
+    )
+    top = max(levels, default=0.0)
+    return F.expr(f"CASE {steps} ELSE {top!r}D END") if steps else F.lit(top)

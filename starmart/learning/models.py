@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import EmptyInputError
+from starmart.learning.cells import condense
 from starmart.learning.encoding import Encoding, fit_encoding, has_numbers, split_by_type
-from starmart.storage.scratch import checkpoint_root
+from starmart.storage.scratch import checkpoint_root, materialize
 
 # A fit runs hundreds of short jobs. Below the first size, starting a task costs more than its rows
 # do; above the second, a partition no longer sits comfortably in an executor's cache.
@@ -63,21 +64,17 @@ class TrainingSet:
     def __init__(
         self, examples: DataFrame, features: Sequence[str], label: str, key: Sequence[str]
     ):
-        spark = examples.sparkSession
-        complete = has_numbers(split_by_type(examples, features)[0])
+        self._numeric, self._text = split_by_type(examples, features)
+        self._label = label
+        complete = has_numbers(self._numeric)
         self.class_sizes = dict(examples.groupBy(F.when(complete, F.col(label))).count().collect())
         self.left_out = self.class_sizes.pop(None, 0)
         self.size = sum(self.class_sizes.values())
 
-        usable = examples.where(complete)
-        self.encoding = fit_encoding(usable, features)
-        partitions = task_count(self.size, spark.sparkContext.defaultParallelism)
-        placed = usable.repartition(partitions, *key).sortWithinPartitions(*key)
-        self.rows = self.encoding.encode(placed).select(
-            "features",
-            F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
-            F.when(F.col(label) == 1, self._weight(1)).otherwise(self._weight(0)).alias("weight"),
-        )
+        self._usable = examples.where(complete)
+        self.encoding = fit_encoding(self._usable, features)
+        balance = F.when(F.col(label) == 1, self._weight(1)).otherwise(self._weight(0))
+        self.rows = self._encode(self._usable, self.size, key, balance)
 
     def __enter__(self) -> "TrainingSet":
         # Boosting cuts its growing lineage with checkpoints, if the session has a folder for them.
@@ -89,10 +86,16 @@ class TrainingSet:
         self.rows.unpersist()
 
     def fit(self, classifier: Estimator) -> Model:
-        if not self.size:
-            raise EmptyInputError("no training row has all its numeric features")
+        self._require_rows()
         return Model(self.encoding, classifier.fit(self.rows))
 
+    def fit_condensed(self, trees: Estimator) -> Model:
+        """Fit trees that sample no rows, and weigh all alike, on counted cells instead of rows."""
+        self._require_rows()
+        cells = materialize(condense(self._usable, self._numeric, [*self._text, self._label]))
+        counted = self._encode(cells, cells.count(), cells.columns, F.col("count"))
+        return Model(self.encoding, trees.fit(counted, {trees.weightCol: "weight"}))
+
     def predict(self, classifier: Estimator, rows: DataFrame) -> DataFrame:
         """Fit, and add `probability` to `rows`; without both classes it is a smoothed base rate."""
         if len(self.class_sizes) < 2:
@@ -100,6 +103,19 @@ class TrainingSet:
             return rows.withColumn("probability", F.lit(base_rate))
         return self.fit(classifier).score(rows).drop("scored", "prediction")
 
+    def _require_rows(self) -> None:
+        if not self.size:
+            raise EmptyInputError("no training row has all its numeric features")
+
+    def _encode(self, rows: DataFrame, size: int, key: Sequence[str], weight: Column) -> DataFrame:
+        partitions = task_count(size, rows.sparkSession.sparkContext.defaultParallelism)
+        placed = rows.repartition(partitions, *key).sortWithinPartitions(*key)
+        return self.encoding.encode(placed).select(
+            "features",
+            F.col(self._label).cast("double").alias("label", metadata=_BINARY_LABEL),
+            weight.cast("double").alias("weight"),
+        )
+
     def _weight(self, label: int) -> float:
         if label not in self.class_sizes:
             return 0.0

@@ -1,4 +1,4 @@
-"""Saved models, their metrics, and the marker that names the one to use."""
+"""Saved models with their settings and metrics, and the marker that names the one to use."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -23,6 +23,7 @@ METRIC_COLUMNS = {
 SELECTION_FOLDER = "selection"
 MARKER_FILE = "best_model.txt"
 METRICS_FILE = "metrics.json"
+SETTINGS_FILE = "settings.json"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,15 @@ class ModelRegistry:
             raise MissingOutputError(f"no model '{name}' in {self.folder.uri}; train it first")
         return Model.from_pipeline(PipelineModel.load(saved.uri))
 
+    def save_settings(self, name: str, settings: Mapping) -> None:
+        """Keep tuned settings for the next time that this model is trained."""
+        with publishing(self.folder / "tuning" / name) as target:
+            (target / SETTINGS_FILE).write_text(json.dumps(settings))
+
+    def settings(self, name: str) -> dict:
+        saved = published_folder(self.folder / "tuning" / name)
+        return json.loads((saved / SETTINGS_FILE).read_text()) if saved else {}
+
     def publish_selection(self, best: str, metrics: Sequence[Mapping]) -> None:
         """Write the marker and all models' metrics; the two files change together."""
         with publishing(self.folder / SELECTION_FOLDER) as target:

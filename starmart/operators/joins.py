@@ -7,7 +7,7 @@ splitting really happens.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,8 +23,8 @@ def skew_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [_as_expression(key) == _as_expression(renamed[key]) for key in keys]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    equal = " AND ".join(f"{_itself(key)} = {_itself(other)}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
 def fan_out_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
@@ -48,5 +48,6 @@ def lookup_key(rows: DataFrame, column: str, keys: DataFrame, alias: str) -> Dat
     return skew_join(rows, known, column, "left")
 
 
-def _as_expression(key: str) -> Column:
-    return F.greatest(key, key)
+def _itself(column: str) -> str:
+    """A column's own value, as an expression that the optimizer does not reduce to the column."""
+    return f"greatest(`{column}`, `{column}`)"

@@ -47,7 +47,8 @@ def _loads(*tables: WarehouseTable) -> dict[str, Job]:
 # The jobs of one stage run side by side. Each fact fills the cluster alone, so it is a stage.
 STAGES: list[dict[str, Job]] = [
     _loads(model.DIM_TEMPO),
-    _loads(*model.SOURCED_DIMENSIONS),
+    _loads(*(table for table in model.SOURCED_DIMENSIONS if not table.foreign_keys)),
+    _loads(*(table for table in model.SOURCED_DIMENSIONS if table.foreign_keys)),
     *(_loads(fact) for fact in model.FACTS),
     {SLICE_JOB: _build_slice},
     {TRAINING_JOB: _train},

@@ -65,7 +65,7 @@ def resume_after_stop(
 
 def _visible_rows(outputs: Outputs) -> dict[str, int]:
     """The row counts of the warehouse tables and the slice, where a reader finds any rows."""
-    stored = {table.name: outputs.warehouse.read(table) for table in model.TABLES}
+    stored = {table.name: outputs.warehouse.table(table).read() for table in model.TABLES}
     if outputs.slice.exists():
         stored[SLICE] = outputs.slice.read()
     names = stack({name: rows.select() for name, rows in stored.items()}, "table_name")

@@ -1,6 +1,7 @@
 """Faults in the raw tables, listed so that they can be repaired where they arise."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,7 +113,7 @@ def _orphans(
         .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"))
     )
     known = {
-        column: stack({target.name: source.current(target).select("id") for target in targets}, "of")
+        column: reduce(DataFrame.union, (source.current(target).select("id") for target in targets))
         for column, targets in links.items()
     }
     existing = stack(known, "column_name").select("column_name", F.col("id").alias("missing_id"))

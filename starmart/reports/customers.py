@@ -75,10 +75,12 @@ def cohort_retention(star: Star) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("id_dim_cliente")))
         .withColumn("months_since", month_number("month") - month_number("cohort_month"))
     )
+    # Everyone is active in their first month, so that month holds the whole cohort.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     cohorts = (
         active_months.groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("active_customers"), money_total("revenue").alias("revenue"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("cohort_size", size)
     )
     return cohorts.select(
         "cohort_month",

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Estimates from summaries of fixed size, where an exact answer would need a large shuffle."""
 
 from datetime import date, timedelta
 

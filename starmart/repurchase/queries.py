@@ -119,8 +119,8 @@ def logistic_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
 def tune_repurchase_model(spark: SparkSession, source_dir: str, trees: int = 30) -> DataFrame:
     """Cross-validated ROC AUC of the forest at three depths; the best depth is stored."""
     store = _prepared(spark, _model_slice(spark, source_dir))
-    output = scratch_folder(spark, "tuning")
-    return tuning.tune_forest(features.train_rows(store), output, trees=trees)
+    registry = ModelRegistry(scratch_folder(spark, "models"))
+    return tuning.tune_forest(features.train_rows(store), registry, trees=trees)
 
 
 def backtest_repurchase_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int =
 
 def fit_gradient_boosting(training: TrainingSet, trees: int = 150) -> Model:
     """Shallow trees boosted on log loss, without class weights."""
-    return training.fit(GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, seed=SEED))
+    return training.fit_condensed(GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, seed=SEED))
 
 
 # In the order that breaks ties between equally good models.
@@ -62,13 +62,14 @@ def train_models(
 ) -> list[dict]:
     """Fit the named models side by side on one encoded train set; save and test each.
 
-    Returns each model's name with its counts and metrics on the test rows.
+    Settings that tuning left in the registry replace a model's defaults. Returns each model's name
+    with its counts and metrics on the test rows.
     """
     with training_set(train_rows(store)) as training:
         log.info("%d train rows, %d left out for null numbers", training.size, training.left_out)
 
         def train(name: str) -> dict:
-            model = CANDIDATES[name](training)
+            model = CANDIDATES[name](training, **registry.settings(name))
             registry.save(name, model)
             result = evaluate(model.score(held_out_rows(store)), LABEL).first().asDict()
             log.info("%s: %s", name, {metric: result[metric] for metric in METRICS})

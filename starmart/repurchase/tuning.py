@@ -4,7 +4,6 @@ A customer's installments are near copies of each other. Spread over the folds,
 the depth that memorises best.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,15 +12,12 @@ from pyspark.sql import functions as F
 from starmart.learning import SEED
 from starmart.learning.encoding import has_numbers
 from starmart.learning.metrics import evaluate
+from starmart.learning.registry import ModelRegistry
 from starmart.repurchase.features import NUMERIC_FEATURES
 from starmart.repurchase.labels import LABEL
 from starmart.repurchase.training import fit_random_forest, training_set
 from starmart.schema import literal_rows
 from starmart.session import concurrently
-from starmart.storage.commits import publishing
-from starmart.storage.files import Location
-
-DEPTH_FILE = "random_forest.json"
 
 _TRIAL_COLUMNS = {
     "max_depth": "int",
@@ -68,10 +64,9 @@ def cross_validate_depths(
     return trials.withColumn("mean_roc_auc", mean).withColumn("is_best", place == 1)
 
 
-def tune_forest(train: DataFrame, output: Location, **search) -> DataFrame:
-    """Run `cross_validate_depths` and store the depth that it chose."""
+def tune_forest(train: DataFrame, registry: ModelRegistry, **search) -> DataFrame:
+    """Run `cross_validate_depths`, and store the best depth for the next training job to use."""
     trials = cross_validate_depths(train, **search)
-    with publishing(output) as folder:
-        choice = {"max_depth": trials.where("is_best").first().max_depth}
-        (folder / DEPTH_FILE).write_text(json.dumps(choice))
+    best = trials.where("is_best").first()
+    registry.save_settings("random_forest", {"max_depth": best.max_depth})
     return trials

@@ -34,7 +34,7 @@ class Source:
         if table.delivery is Delivery.VERSIONED:
             return latest(rows, ["id"], RECORDED_AT)
         if table.delivery is Delivery.REPEATED:
-            return rows.distinct()
+            return rows.dropDuplicates(["id"])
         return rows
 
     def before(self, day: date, tables: Collection[SourceTable] = WAREHOUSE_SOURCES) -> "Source":

@@ -6,8 +6,7 @@ Rows written there outlive any executor, which cached or locally checkpointed ro
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import StarmartError
 from starmart.storage.files import Location
@@ -34,25 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     return root.make_temporary_folder(f"starmart-{purpose}-{uuid.uuid4().hex}")
 
 
-def write_counted(rows: DataFrame, folder: Location) -> int:
-    """Write Parquet to a new folder and return the number of rows, counted on the way."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.uri)
-    return written.get["rows"]
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows") / "data"
-    count = write_counted(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder.uri), count
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several uses, and cut their lineage.
 
     Unlike `checkpoint()`, a written table lets later steps read single columns, and tells the
     optimizer the true size when it decides what to broadcast.
     """
-    return materialize_counted(rows)[0]
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows") / "data"
+    rows.write.parquet(folder.uri)
+    return spark.read.schema(rows.schema).parquet(folder.uri)

@@ -4,14 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, compare, overlay
 from starmart.schema import Columns, conform, ddl, no_rows
 from starmart.storage.commits import Commit, CommitLog, new_folder_name
 from starmart.storage.files import Location
-from starmart.storage.scratch import write_counted
 
 # A table that merges have spread over more folders than this is rewritten into one.
 MAX_FOLDERS = 48
@@ -19,13 +18,13 @@ MAX_FOLDERS = 48
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did. `actions` holds each key of the batch with its `action`."""
+    """What a merge did. After an audited merge, `actions` has each batch key and its `action`."""
 
     rows_before: int
     inserted: int
     updated: int
     unchanged: int
-    actions: DataFrame
+    actions: DataFrame | None
 
     @property
     def processed(self) -> int:
@@ -88,25 +87,33 @@ class Table:
         return part["rows"]
 
     def merge(
-        self, batch: DataFrame, newer: str | None = None, batch_id: int | None = None
+        self,
+        batch: DataFrame,
+        newer: str | None = None,
+        batch_id: int | None = None,
+        audit: bool = False,
     ) -> MergeResult:
         """Replace the rows whose key is in `batch`, insert the rest and delete nothing.
 
         The batch holds each key once. With `newer`, the name of a version column, a row only
-        replaces a stored row of a smaller version.
+        replaces a stored row of a smaller version. `audit` also records the unchanged keys.
         """
         base = self._log.latest()
-        if not _parts(base):
-            part = self._write(batch)
-            self._commit(base, [part], batch_id)
-            actions = self._scan(part).select(*self.key, F.lit(INSERTED).alias(ACTION))
-            return MergeResult(0, part["rows"], 0, 0, actions)
-
-        compared = compare(conform(batch, self.columns), self._read(base), self.key, newer)
-        changes, counts = self._write_changes(compared)
+        if _parts(base):
+            compared = compare(conform(batch, self.columns), self._read(base), self.key, newer)
+            written, parts = self._write_compared(compared, audit)
+        else:
+            parts = [self._write(batch)]
+            written = self._scan(parts[0]).withColumn(ACTION, F.lit(INSERTED))
+        changes = [part for part in parts if part[ACTION] != UNCHANGED]
         self._commit(base, [*_parts(base), *changes], batch_id)
-        rows_before = sum(part["rows"] for part in _parts(base) if part[ACTION] == INSERTED)
-        return MergeResult(rows_before, **counts, actions=compared.select(*self.key, ACTION))
+        return MergeResult(
+            rows_before=_rows(_parts(base), INSERTED),
+            inserted=_rows(parts, INSERTED),
+            updated=_rows(parts, UPDATED),
+            unchanged=_rows(parts, UNCHANGED),
+            actions=written.select(*self.key, ACTION) if audit else None,
+        )
 
     def _read(self, commit: Commit) -> DataFrame:
         parts = _parts(commit)
@@ -121,25 +128,26 @@ class Table:
         return reader.parquet((self.folder / part["folder"]).uri)
 
     def _write(self, rows: DataFrame) -> dict:
-        name = new_folder_name()
-        count = write_counted(conform(rows, self.columns), self.folder / name)
-        return {"folder": name, ACTION: INSERTED, "rows": count}
+        part = {"folder": new_folder_name(), ACTION: INSERTED}
+        conform(rows, self.columns).write.parquet((self.folder / part["folder"]).uri)
+        return {**part, "rows": self._scan(part).count()}
 
-    def _write_changes(self, compared: DataFrame) -> tuple[list[dict], dict[str, int]]:
+    def _write_compared(self, compared: DataFrame, audit: bool) -> tuple[DataFrame, list[dict]]:
+        """Write one folder per action. Unchanged rows are only counted, so they are left blank."""
         name = new_folder_name()
-        seen = Observation()
-        tallies = [
-            F.count_if(F.col(ACTION) == action).alias(action)
-            for action in (INSERTED, UPDATED, UNCHANGED)
-        ]
-        changed = compared.observe(seen, *tallies).where(F.col(ACTION) != UNCHANGED)
-        changed.write.partitionBy(ACTION).parquet((self.folder / name).uri)
-        counts = seen.get
-        parts = [
-            {"folder": f"{name}/{ACTION}={action}", ACTION: action, "rows": counts[action]}
-            for action in (INSERTED, UPDATED)
+        target = (self.folder / name).uri
+        blanked = {
+            column: F.when(F.col(ACTION) != UNCHANGED, F.col(column))
+            for column in self.columns
+            if not (audit and column in self.key)
+        }
+        compared.withColumns(blanked).write.partitionBy(ACTION).parquet(target)
+        reader = self.folder.spark.read.schema(ddl({**self.columns, ACTION: "string"}))
+        written = reader.parquet(target)
+        return written, [
+            {"folder": f"{name}/{ACTION}={action}", ACTION: action, "rows": rows}
+            for action, rows in sorted(written.groupBy(ACTION).count().collect())
         ]
-        return parts, counts
 
     def _commit(self, base: Commit, parts: list[dict], batch_id: int | None) -> None:
         content = {**base.content, "parts": [part for part in parts if part["rows"]]}
@@ -159,3 +167,7 @@ class Table:
 
 def _parts(commit: Commit) -> list[dict]:
     return commit.content.get("parts", [])
+
+
+def _rows(parts: list[dict], action: str) -> int:
+    return sum(part["rows"] for part in parts if part[ACTION] == action)

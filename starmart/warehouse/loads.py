@@ -1,7 +1,7 @@
 """The load jobs, which merge the source's current state into the stored warehouse."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +36,9 @@ _FACT_ROWS = {
 
 def batch_for(table: WarehouseTable, source: Source, star: Star) -> DataFrame:
     """The rows that a load of `table` delivers. Facts resolve their keys against `star`."""
-    rows = _FACT_ROWS[table](source, star) if table in model.FACTS else _DIMENSION_ROWS[table](source)
-    return conform(rows, table.columns)
+    if table in model.FACTS:
+        return conform(_FACT_ROWS[table](source, star), table.columns)
+    return conform(_DIMENSION_ROWS[table](source), table.columns)
 
 
 def load(table: WarehouseTable, source: Source, warehouse: Warehouse) -> MergeResult:
@@ -48,8 +49,8 @@ def load(table: WarehouseTable, source: Source, warehouse: Warehouse) -> MergeRe
     if table is model.FATO_CONTAS_PAGAR:
         require_payables(source)
     if table is model.DIM_CLIENTE:
-        ambiguous = duplicate_key_report(warehouse).replace(dimensions.ambiguous_customer_ids(source))
-        log.info("%s: %d ids left out for being both person and company", table.name, ambiguous)
+        clashes = duplicate_key_report(warehouse).replace(dimensions.ambiguous_customer_ids(source))
+        log.info("%s: %d ids left out for being both person and company", table.name, clashes)
     result = warehouse.merge(table, batch_for(table, source, warehouse))
     if table is model.FATO_VENDA:
         dropped = source.rows(raw.ITEM_NOTA_FISCAL).count() - result.processed
@@ -58,17 +59,24 @@ def load(table: WarehouseTable, source: Source, warehouse: Warehouse) -> MergeRe
 
 
 def load_tables(
-    tables: Iterable[WarehouseTable], source: Source, warehouse: Warehouse
+    tables: Collection[WarehouseTable], source: Source, warehouse: Warehouse
 ) -> dict[WarehouseTable, MergeResult]:
-    """Load the tables and the dimensions that their facts need: dimensions first, then facts."""
-    tables = list(tables)
+    """Load the tables and the dimensions that they need: dimensions first, then facts."""
+
+    def needed_by(group: list[WarehouseTable]) -> list[WarehouseTable]:
+        return [dimension for table in group for dimension in table.dimensions]
+
     fact_tables = [table for table in tables if table in model.FACTS]
-    needed = [*tables, *(dimension for fact in fact_tables for dimension in fact.dimensions)]
-    dimension_tables = [table for table in dict.fromkeys(needed) if table not in model.FACTS]
+    dimension_tables = [table for table in tables if table not in fact_tables]
+    dimension_tables += needed_by(fact_tables)
+    # Only a strict warehouse looks up the supplier of a product.
+    outer_tables = needed_by(dimension_tables) if warehouse.strict else []
+
     results = {}
-    for group in (dimension_tables, fact_tables):
-        merged = concurrently(source.spark, lambda table: load(table, source, warehouse), group)
-        results.update(zip(group, merged))
+    for group in (outer_tables, dimension_tables, fact_tables):
+        pending = [table for table in dict.fromkeys(group) if table not in results]
+        merged = concurrently(source.spark, lambda table: load(table, source, warehouse), pending)
+        results.update(zip(pending, merged))
     return results
 
 

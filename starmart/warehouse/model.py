@@ -32,6 +32,11 @@ class WarehouseTable:
         """The tables that this one refers to, each once."""
         return list(dict.fromkeys(self.foreign_keys.values()))
 
+    def declared_type(self, column: str) -> str:
+        """A column's type together with its length limit, if it has one."""
+        limit = self.max_lengths.get(column)
+        return f"varchar({limit})" if limit else self.columns[column]
+
 
 class Star(Protocol):
     """Anything that can supply the star's tables, stored or computed on demand."""

@@ -116,7 +116,7 @@ def upsert_fato_contas_pagar(
     spark: SparkSession, source_dir: str, day: date = EARLIER_LOAD
 ) -> DataFrame:
     """Payables as loaded on `day`, with all later changes merged in as one batch."""
-    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
+    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark, audit=True)
     table = model.FATO_CONTAS_PAGAR
     load_tables([table], source.before(day), warehouse)
     result = merge_payable_changes(source.changes_since(day, raw.CONTA_PAGAR), warehouse)
@@ -191,8 +191,8 @@ def refresh_slice_months(
     return refresh_slice(new, published)
 
 
-def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"))
+def _empty_warehouse(spark: SparkSession, audit: bool = False) -> Warehouse:
+    return Warehouse(scratch_folder(spark, "warehouse"), audit=audit)
 
 
 def _first_load(spark: SparkSession, source_dir: str, table: WarehouseTable) -> DataFrame:
@@ -202,7 +202,7 @@ def _first_load(spark: SparkSession, source_dir: str, table: WarehouseTable) ->
 
 
 def _reload(spark: SparkSession, source_dir: str, table: WarehouseTable, day: date) -> DataFrame:
-    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
+    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark, audit=True)
     load_tables([table], source.before(day), warehouse)
     result = load_tables([table], source, warehouse)[table]
     return with_actions(warehouse.read(table), result.actions, [table.key])

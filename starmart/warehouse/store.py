@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starmart.errors import MissingOutputError
 from starmart.storage.files import Location
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
@@ -20,12 +21,14 @@ class Warehouse:
     """The star's tables below one folder.
 
     A `strict` warehouse refuses a whole batch if any row breaks a declared constraint. By default
-    such rows are stored, and the quality reports list them. `before_commit` is told of each table
-    whose rows are written but not yet visible, and can veto the commit by raising.
+    such rows are stored, and the quality reports list them. With `audit`, merges record what they
+    did to every key. `before_commit` is told of each table whose rows are written but not yet
+    visible, and can veto the commit by raising.
     """
 
     folder: Location
     strict: bool = False
+    audit: bool = False
     before_commit: Callable[[WarehouseTable], None] | None = None
 
     def table(self, table: WarehouseTable) -> Table:
@@ -33,13 +36,17 @@ class Warehouse:
         return Table(self.folder / table.name, table.columns, [table.key], hook)
 
     def read(self, table: WarehouseTable) -> DataFrame:
-        return self.table(table).read()
+        """A loaded table. Taking a missing one for empty would quietly drop every fact row."""
+        stored = self.table(table)
+        if not stored.exists():
+            raise MissingOutputError(f"{table.name} has not been loaded into {self.folder.uri}")
+        return stored.read()
 
     def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
             enforce(batch, table, self)
-        result = self.table(table).merge(batch)
+        result = self.table(table).merge(batch, audit=self.audit)
         log.info(
             "%s: %d rows processed (%d inserted, %d updated, %d unchanged)",
             table.name,

@@ -1,9 +1,10 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL."""
+"""Comparing a Spark result with the same result from DuckDB SQL or plain Python."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from starmart.sources.tables import PEDIDO_PREVISAO, WAREHOUSE_SOURCES
@@ -47,6 +48,12 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def roc_auc(scored) -> float:
+    """ROC AUC of (score, label) pairs, by looking at every positive-negative pair."""
+    scores, labels = np.array(list(scored), dtype=float).T
+    return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return str(exact), [value for value in row if isinstance(value, float)]
