@@ -17,7 +17,7 @@ from starmart.storage.scratch import checkpoint_root, materialize
 
 # A fit runs hundreds of short jobs. Below the first size, starting a task costs more than its rows
 # do; above the second, a partition no longer sits comfortably in an executor's cache.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Declares two classes, so that models have two probabilities even if they only ever saw one class.

@@ -6,8 +6,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
-
 
 def holdout_size(rows: Column, share: Fraction) -> Column:
     """How many of a stratum's rows are held out."""
@@ -27,7 +25,8 @@ def mark_holdout(
     The rows with the smallest seeded hashes of their unique `key` are held out, so the choice
     depends on neither the order nor the partitioning of the input. No stratum is sorted: counts per
     hash bucket show in which bucket the cut falls, and only that bucket, one row in 65,536, is
-    ranked. `rows` is read three times and should be stored.
+    ranked. `rows` is read three times but never shuffled; what is broadcast is one row per stratum,
+    of which there must be few.
     """
     draw = F.xxhash64(F.lit(seed), *key)
     drawn = rows.withColumns(
@@ -48,10 +47,10 @@ def mark_holdout(
     )
 
     last_held_out = (
-        drawn.join(cut_buckets, [stratum, "_bucket"])
+        drawn.join(F.broadcast(cut_buckets), [stratum, "_bucket"])
         .withColumn("_rank", F.row_number().over(whole.orderBy("_place")))
         .where(F.col("_rank") == F.col("_still_wanted"))
         .select(stratum, F.col("_place").alias("_cut"))
     )
-    marked = skew_join(drawn, last_held_out, stratum)
+    marked = drawn.join(F.broadcast(last_held_out), stratum)
     return marked.select(*rows.columns, (F.col("_place") <= F.col("_cut")).alias("held_out"))

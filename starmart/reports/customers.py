@@ -69,7 +69,7 @@ def cohort_retention(star: Star) -> DataFrame:
     """Per month of first purchase, how many of its customers bought in each later month."""
     month = F.trunc(key_day("id_dim_tempo_venda"), "month")
     active_months = (
-        star.read(model.FATO_VENDA)
+        star.sale_amounts()
         .groupBy("id_dim_cliente", month.alias("month"))
         .agg(F.sum("valor_venda_real").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("id_dim_cliente")))
@@ -100,7 +100,7 @@ def survival_curve(star: Star, day: date = REPORT_DAY) -> DataFrame:
     """
     history = Window.partitionBy("id_dim_cliente").orderBy("bought")
     waits = (
-        star.read(model.FATO_VENDA)
+        star.sale_amounts()
         .select("id_dim_cliente", "id_dim_tempo_venda")
         .distinct()
         .withColumn("bought", key_day("id_dim_tempo_venda"))

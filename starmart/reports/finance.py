@@ -13,6 +13,7 @@ from starmart.operators.versions import latest
 from starmart.reports import FIRST_DAY, REPORT_DAY
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
+from starmart.storage.scratch import materialize
 from starmart.warehouse import model
 from starmart.warehouse.model import Star
 from starmart.warehouse.slice import SALE_KEY, sale_totals
@@ -156,7 +157,7 @@ def sales_to_overdue_customers(star: Star) -> DataFrame:
     falls due and leaves them on its receipt day; a running sum over the customer's days does the
     rest, and sees one row per day even for the walk-in customer.
     """
-    sales = sale_totals(star)
+    sales = materialize(sale_totals(star))
     overdue = _steps(
         start=F.date_add(key_day("id_dim_tempo_vencimento"), 1),
         end=key_day("id_dim_tempo_recebimento"),
@@ -164,9 +165,7 @@ def sales_to_overdue_customers(star: Star) -> DataFrame:
         state="overdue",
     )
     steps = star.read(model.FATO_CONTAS_RECEBER).select("id_dim_cliente", F.inline(overdue))
-    sale_days = star.read(model.FATO_VENDA).select(
-        "id_dim_cliente", key_day("id_dim_tempo_venda").alias("day")
-    )
+    sale_days = sales.select("id_dim_cliente", F.col("data_venda").alias("day"))
     so_far = Window.partitionBy("id_dim_cliente").orderBy("data_venda")
     arrears = (
         stack({False: steps, True: sale_days}, "is_sale")

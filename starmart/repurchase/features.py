@@ -39,20 +39,21 @@ STORE_COLUMNS = {
 
 def examples(slice_rows: DataFrame) -> DataFrame:
     """Key, features and label of each slice row but a customer's last, whose outcome is open."""
-    labelled = label_rows(slice_rows, SLICE_ORDER)
-    return labelled.where(F.col(GAP).isNotNull()).select(*SLICE_KEY, *FEATURES, LABEL)
+    return _settled(_labelled(slice_rows))
 
 
 def feature_store(folder: Location) -> PartitionedTable:
     """The stored examples, with the train and the test rows in folders of their own."""
-    return PartitionedTable(folder, STORE_COLUMNS, ["split"])
+    return PartitionedTable(folder, STORE_COLUMNS, ["split"], rebalance=False)
 
 
 def prepare_features(slice_rows: DataFrame, store: PartitionedTable) -> None:
     """Replace the store by the slice's examples, a quarter of each class being test rows."""
-    for row in class_balance(slice_rows).where("scope = 'all'").collect():
-        log.info("label %d: %d slice rows, share %s", row[LABEL], row.row_count, row.share)
-    marked = mark_holdout(materialize(examples(slice_rows)), LABEL, SLICE_KEY, TEST_SHARE, SEED)
+    labelled = materialize(_labelled(slice_rows))
+    sizes = dict(labelled.groupBy(LABEL).count().collect())
+    for label, size in sorted(sizes.items()):
+        log.info("label %d: %d slice rows, %.1f%%", label, size, 100 * size / sum(sizes.values()))
+    marked = mark_holdout(_settled(labelled), LABEL, SLICE_KEY, TEST_SHARE, SEED)
     store.replace(marked.withColumn("split", F.when(F.col("held_out"), "test").otherwise("train")))
 
 
@@ -76,3 +77,11 @@ def class_weights(slice_rows: DataFrame) -> DataFrame:
     trained_classes = F.count_if(F.col("train_rows") > 0).over(both)
     weight = ratio(F.sum("train_rows").over(both), trained_classes * F.col("train_rows"))
     return classes.withColumn("weight", weight)
+
+
+def _labelled(slice_rows: DataFrame) -> DataFrame:
+    return label_rows(slice_rows, SLICE_ORDER).select(*SLICE_KEY, *FEATURES, LABEL, GAP)
+
+
+def _settled(labelled: DataFrame) -> DataFrame:
+    return labelled.where(F.col(GAP).isNotNull()).drop(GAP)

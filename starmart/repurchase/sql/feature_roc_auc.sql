@@ -8,7 +8,8 @@ WITH ranked AS (
           ON valor_total_venda, quantidade_total_itens, valor_parcela, numero_parcela
           INTO NAME feature VALUE x)
 )
-SELECT feature, count(*) FILTER (positive) AS positives, count(*) FILTER (NOT positive) AS negatives,
+SELECT feature, count(*) FILTER (positive) AS positives,
+       count(*) FILTER (NOT positive) AS negatives,
        (sum(mean_rank) FILTER (positive) - positives * (positives + 1) / 2)
            / nullif(positives * negatives, 0) AS roc_auc
 FROM unnest(['valor_total_venda', 'quantidade_total_itens', 'valor_parcela', 'numero_parcela'])

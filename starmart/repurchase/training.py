@@ -39,9 +39,10 @@ def fit_logistic_regression(training: TrainingSet) -> Model:
 
 def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int = 8) -> Model:
     """A class-balanced forest. `starmart.repurchase.tuning` measures which depth pays."""
-    return training.fit(
-        RandomForestClassifier(numTrees=trees, maxDepth=max_depth, weightCol="weight", seed=SEED)
+    classifier = RandomForestClassifier(
+        numTrees=trees, maxDepth=max_depth, weightCol="weight", seed=SEED, cacheNodeIds=True
     )
+    return training.fit(classifier)
 
 
 def fit_gradient_boosting(training: TrainingSet, trees: int = 150) -> Model:

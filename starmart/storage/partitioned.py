@@ -18,12 +18,20 @@ class PartitionedTable:
 
     Each commit says which write holds each partition, so replacing some partitions leaves the
     files of the others untouched, and readers see all the replacements or none.
+
+    `rebalance` spends a shuffle on giving a small partition one file and a large one many tasks.
+    Without it every task writes a file per partition, which suits only a few partitions.
     """
 
-    def __init__(self, folder: Location, columns: Columns, partition_by: Sequence[str]):
+    def __init__(
+        self, folder: Location, columns: Columns, partition_by: Sequence[
+            str
+        ], rebalance: bool = True
+    ):
         self.folder = folder
         self.columns = columns
         self.partition_by = list(partition_by)
+        self._rebalance = rebalance
         self._log = CommitLog(folder)
 
     def exists(self) -> bool:
@@ -68,9 +76,10 @@ class PartitionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = new_folder_name()
         target = self.folder / write
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        arranged = conform(rows, self.columns).hint("rebalance", *self.partition_by)
-        arranged.write.parquet(target.uri, partitionBy=self.partition_by, compression="snappy")
+        rows = conform(rows, self.columns)
+        if self._rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.parquet(target.uri, partitionBy=self.partition_by, compression="snappy")
         pattern = self._partition_name(["*"] * len(self.partition_by))
         return dict.fromkeys(target.glob(pattern), write)
 

@@ -18,11 +18,9 @@ from starmart.warehouse import model
 from starmart.warehouse.model import UNRESOLVED, Star, WarehouseTable
 
 # Integrity rules: the reason for rejecting a row, and the column that is null in such a row.
-SALE_RULES = {
-    "unknown_product": "id_dim_produto",
-    "unknown_customer": "id_dim_cliente",
-    "bad_date": "id_dim_tempo_venda",
-}
+LINE_RULES = {"unknown_product": "id_dim_produto"}
+INVOICE_RULES = {"unknown_customer": "id_dim_cliente", "bad_date": "id_dim_tempo_venda"}
+SALE_RULES = LINE_RULES | INVOICE_RULES
 RECEIVABLE_RULES = {
     "no_installment": "installment_found",
     "no_invoice": "invoice_found",
@@ -93,9 +91,8 @@ def resolve_payables(rows: DataFrame, star: Star) -> DataFrame:
 
 def sale_rows(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Fact rows from resolved invoices and lines, keyed by invoice id and line id."""
-    matched = _admit(skew_join(lines, invoices, "id_nota_fiscal"), SALE_RULES)
-    keyed = matched.withColumn("chave_negocio", F.concat_ws("_", "id_nota_fiscal", "id_item_nf"))
-    return keyed.fillna(UNRESOLVED, ["id_dim_vendedor", "id_dim_forma_pagamento"])
+    matched = skew_join(_admit(lines, LINE_RULES), _admit_invoices(invoices), "id_nota_fiscal")
+    return matched.withColumn("chave_negocio", F.concat_ws("_", "id_nota_fiscal", "id_item_nf"))
 
 
 def receivable_rows(rows: DataFrame, source: Source, star: Star) -> DataFrame:
@@ -118,6 +115,16 @@ def sales(source: Source, star: Star) -> DataFrame:
     return sale_rows(invoices, resolve_lines(source.current(raw.ITEM_NOTA_FISCAL), star))
 
 
+def invoice_amounts(source: Source, star: Star) -> DataFrame:
+    """`sales` summed per invoice. Lines shrink before their shuffle, and no invoice is hot."""
+    lines = _admit(resolve_lines(source.current(raw.ITEM_NOTA_FISCAL), star), LINE_RULES)
+    sums = lines.groupBy("id_nota_fiscal").agg(
+        F.sum("quantidade").alias("quantidade"), F.sum("valor_venda_real").alias("valor_venda_real")
+    )
+    invoices = resolve_invoices(source.current(raw.NOTA_FISCAL), star)
+    return _admit_invoices(invoices).join(sums, "id_nota_fiscal")
+
+
 def receivables(source: Source, star: Star) -> DataFrame:
     """One row per current receivable with a known invoice, status, customer and due day."""
     return receivable_rows(source.current(raw.CONTA_RECEBER), source, star)
@@ -142,6 +149,11 @@ def _resolve(
     return rows
 
 
+def _admit_invoices(invoices: DataFrame) -> DataFrame:
+    optional_keys = ["id_dim_vendedor", "id_dim_forma_pagamento"]
+    return _admit(invoices, INVOICE_RULES).fillna(UNRESOLVED, optional_keys)
+
+
 def _admit(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Rows that pass all rules. Plain null tests let Spark turn the lookups into inner joins."""
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in rules.values()))

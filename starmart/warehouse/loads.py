@@ -92,7 +92,7 @@ def duplicate_key_report(warehouse: Warehouse) -> Table:
     return Table(warehouse.folder / "dim_cliente_duplicate_keys", {"id": "bigint"})
 
 
-class DerivedStar:
+class DerivedStar(Star):
     """The star as a first load would fill it, computed on demand instead of stored.
 
     A report over it is one Spark plan that reads only the source columns it needs.
@@ -107,6 +107,9 @@ class DerivedStar:
             self._plans[table] = batch_for(table, self.source, self)
         return self._plans[table]
 
+    def sale_amounts(self) -> DataFrame:
+        return facts.invoice_amounts(self.source, self).select(*model.SALE_AMOUNT_COLUMNS)
+
 
 def derived_star(spark: SparkSession, source_dir: str) -> DerivedStar:
     """The star over a folder of Parquet source tables."""

@@ -47,7 +47,7 @@ SLICE_COLUMNS = {
 def sale_totals(star: Star) -> DataFrame:
     """One row per sale: the fact rows that agree in invoice number, customer, seller and day."""
     totals = (
-        star.read(model.FATO_VENDA)
+        star.sale_amounts()
         .groupBy("numero_nf", "id_dim_cliente", "id_dim_vendedor", "id_dim_tempo_venda")
         .agg(
             F.sum("valor_venda_real").cast(MONEY_TOTAL).alias("valor_total_venda"),

@@ -11,13 +11,13 @@ from starmart.errors import MissingOutputError
 from starmart.storage.files import Location
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
-from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.model import Star, WarehouseTable
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Warehouse:
+class Warehouse(Star):
     """The star's tables below one folder.
 
     A `strict` warehouse refuses a whole batch if any row breaks a declared constraint. By default

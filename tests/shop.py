@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import literal_rows
 from starmart.sources.tables import PEDIDO_PREVISAO, WAREHOUSE_SOURCES
-from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.model import Star, WarehouseTable
 
 TABLES = {table.name: table for table in (*WAREHOUSE_SOURCES, PEDIDO_PREVISAO)}
 ARROW_TYPES = {
@@ -48,7 +48,7 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return literal_rows(spark, dict(part.split() for part in schema.split(";")), rows)
 
 
-class FixedStar:
+class FixedStar(Star):
     """A star of hand-written rows, given per table name. Columns left out are null."""
 
     def __init__(self, spark: SparkSession, **tables: list[dict]):

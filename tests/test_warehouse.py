@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -207,7 +207,11 @@ class TestSlice:
             ],
         )
         rows = slice_rows(DerivedStar(source)).select(
-            "numero_nf", "cliente", "id_dim_conta_receber", "situacao_titulo", "id_dim_forma_pagamento"
+            "numero_nf",
+            "cliente",
+            "id_dim_conta_receber",
+            "situacao_titulo",
+            "id_dim_forma_pagamento",
         )
         matched = [
             ("007", name, title, "pago", -1) for name in ("Ana", "None") for title in (10, 20)
