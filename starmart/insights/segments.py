@@ -9,7 +9,7 @@ from starmart.functions.numbers import log_size
 from starmart.learning import SEED
 from starmart.learning.models import task_count
 from starmart.session import concurrently
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import cached, materialize
 
 MEASURES = {"z_recency": "recency_days", "z_frequency": "frequency", "z_monetary": "monetary"}
 
@@ -17,7 +17,11 @@ MEASURES = {"z_recency": "recency_days", "z_frequency": "frequency", "z_monetary
 def standardize(activity: DataFrame) -> DataFrame:
     """Each customer's measures as z-scores of their logarithms, so big spenders don't dominate."""
     logs = {name: log_size(measure) for name, measure in MEASURES.items()}
-    moments = activity.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values()))
+    # Equal values can leave a spread of floating-point noise, which must not be divided by.
+    spreads = {
+        name: F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for name, log in logs.items()
+    }
+    moments = activity.agg(*(F.struct(F.avg(logs[name]), spreads[name]) for name in MEASURES))
     scores = [
         ((log - mean) / spread if spread else F.lit(0.0)).alias(name)
         for (name, log), (mean, spread) in zip(logs.items(), moments.first())
@@ -42,12 +46,9 @@ def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
         .repartition(task_count(activity.count(), cores), "first_id")
         .sortWithinPartitions("first_id")
         .select(vector.alias("features"), "customers")
-        .persist()
     )
-    try:
+    with cached(weighted):
         clusters = _best_clusters(weighted, segments)
-    finally:
-        weighted.unpersist()
 
     spending = [tuple(reversed(centre)) for centre in clusters.clusterCenters()]
     numbers = F.lit([sorted(spending).index(centre) for centre in spending])

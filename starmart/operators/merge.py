@@ -1,13 +1,10 @@
 """The two halves of an upsert: finding what a batch changes, and applying the changes."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.versions import latest
-
 ACTION = "action"
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -32,15 +29,11 @@ def compare(
     return joined.select(*batch.columns, action.alias(ACTION))
 
 
-def overlay(rows: DataFrame, updates: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """Replace rows by their updates; of several updates of a key, the last one wins."""
-    if not updates:
-        return rows
-    numbered = [update.withColumn("_turn", F.lit(turn)) for turn, update in enumerate(updates)]
-    changes = reduce(DataFrame.unionByName, numbered)
-    final = latest(changes, key, "_turn") if len(updates) > 1 else changes
-    untouched = rows.join(changes.select(*key), list(key), "left_anti")
-    return untouched.unionByName(final.drop("_turn")).select(*rows.columns)
+def overlay(rows: DataFrame, updates: DataFrame, key: Sequence[str], few: bool) -> DataFrame:
+    """Replace rows by their updates. If those are known to be `few`, `rows` is not shuffled."""
+    replaced = updates.select(*key)
+    untouched = rows.join(F.broadcast(replaced) if few else replaced, list(key), "left_anti")
+    return untouched.unionByName(updates).select(*rows.columns)
 
 
 def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:

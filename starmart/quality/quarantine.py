@@ -9,6 +9,7 @@ from starmart.functions.numbers import MONEY
 from starmart.operators.joins import fan_out_join
 from starmart.operators.stack import stack
 from starmart.sources import tables as raw
+from starmart.sources.documents import current_receivables
 from starmart.sources.extract import Source
 from starmart.storage.files import Location
 from starmart.storage.tables import Table
@@ -43,7 +44,7 @@ def rejected_sales(source: Source, star: Star) -> DataFrame:
 
 def rejected_titles(source: Source, star: Star) -> DataFrame:
     """Current receivables and payables missing from their facts, with the first reason."""
-    receivables = facts.resolve_receivables(source.current(raw.CONTA_RECEBER), source, star)
+    receivables = facts.resolve_receivables(current_receivables(source), star)
     payables = facts.resolve_payables(source.current(raw.CONTA_PAGAR), star)
     rejected = {
         raw.CONTA_RECEBER.name: _reject(receivables, "id_conta_receber", facts.RECEIVABLE_RULES),

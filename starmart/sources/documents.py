@@ -71,19 +71,19 @@ def invoice_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("id", "id_item_nf").drop(raw.RECORDED_AT)
 
 
-def receivables(rows: DataFrame, source: Source) -> DataFrame:
+def receivables(rows: DataFrame, installment_rows: DataFrame, invoice_rows: DataFrame) -> DataFrame:
     """Rows of `conta_receber` with their installment and its invoice.
 
     `installment_found` and `invoice_found` are null where that chain is broken.
     """
-    installments = source.current(raw.PARCELA).select(
+    installments = installment_rows.select(
         F.col("id").alias("id_parcela"),
         "id_nota_fiscal",
         F.col("numero").alias("numero_parcela"),
         F.col("valor").alias("valor_parcela"),
         F.lit(True).alias("installment_found"),
     )
-    headers = invoices(source.current(raw.NOTA_FISCAL)).select(
+    headers = invoices(invoice_rows).select(
         "id_nota_fiscal", "id_cliente", "numero_nf", F.lit(True).alias("invoice_found")
     )
     titles = rows.withColumnRenamed("id", "id_conta_receber").withColumns(
@@ -96,6 +96,11 @@ def receivables(rows: DataFrame, source: Source) -> DataFrame:
     return skew_join(titles, headers, "id_nota_fiscal", "left")
 
 
+def current_receivables(source: Source) -> DataFrame:
+    """`receivables` for the current state of the source."""
+    return receivables(*map(source.current, (raw.CONTA_RECEBER, raw.PARCELA, raw.NOTA_FISCAL)))
+
+
 def payables(rows: DataFrame) -> DataFrame:
     """Rows of `conta_pagar` under the names that the warehouse uses."""
     return rows.withColumnsRenamed(
@@ -117,8 +122,7 @@ def sales_extract(source: Source) -> DataFrame:
 
 def receivables_extract(source: Source) -> DataFrame:
     """The current receivables that lead to an invoice. Having none is no error."""
-    titles = receivables(source.current(raw.CONTA_RECEBER), source)
-    return conform(titles.where("invoice_found"), RECEIVABLE_COLUMNS)
+    return conform(current_receivables(source).where("invoice_found"), RECEIVABLE_COLUMNS)
 
 
 def payables_extract(source: Source) -> DataFrame:

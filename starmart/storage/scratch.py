@@ -1,10 +1,12 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
-Rows written there outlive any executor, which cached or locally checkpointed rows do not.
+Rows written there outlive any executor.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows") / "data"
     rows.write.parquet(folder.uri)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block. Lost ones are recomputed from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

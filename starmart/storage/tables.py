@@ -2,18 +2,29 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import MAX_BROADCAST_KEYS, KeySet
 from starmart.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, compare, overlay
+from starmart.operators.stack import stack
+from starmart.operators.versions import latest
 from starmart.schema import Columns, conform, ddl, no_rows
 from starmart.storage.commits import Commit, CommitLog, new_folder_name
 from starmart.storage.files import Location
 
-# A table that merges have spread over more folders than this is rewritten into one.
-MAX_FOLDERS = 48
+# When merges have spread a table over more folders than this, the small ones are put together.
+MAX_FOLDERS = 64
+
+
+class Part(NamedTuple):
+    """One folder of a table: rows with new keys, or rows that replace earlier ones."""
+
+    folder: str
+    action: str
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -68,106 +79,136 @@ class Table:
     def has_batch(self, batch_id: int) -> bool:
         return self._log.latest().content.get("batch_id", -1) >= batch_id
 
-    def read(self) -> DataFrame:
-        """The committed rows as of now; later commits don't change the returned frame."""
-        return self._read(self._log.latest())
+    def read(self, near: KeySet | None = None) -> DataFrame:
+        """The committed rows as of now; later commits don't change the returned frame.
+
+        With `near`, rows whose first key column holds none of these keys may be skipped.
+        """
+        return self._read(_parts(self._log.latest()), near)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make `rows` the whole table, and return their number."""
-        base = self._log.latest()
-        part = self._write(rows)
+        base, part = self._log.latest(), self._write(rows)
         self._commit(base, [part], batch_id)
-        return part["rows"]
+        return part.rows
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Add rows whose keys are known to be new, and return their number."""
-        base = self._log.latest()
-        part = self._write(rows)
+        base, part = self._log.latest(), self._write(rows)
         self._commit(base, [*_parts(base), part], batch_id)
-        return part["rows"]
+        return part.rows
 
     def merge(
         self,
         batch: DataFrame,
         newer: str | None = None,
+        near: KeySet | None = None,
         batch_id: int | None = None,
         audit: bool = False,
     ) -> MergeResult:
         """Replace the rows whose key is in `batch`, insert the rest and delete nothing.
 
         The batch holds each key once. With `newer`, the name of a version column, a row only
-        replaces a stored row of a smaller version. `audit` also records the unchanged keys.
+        replaces a stored row of a smaller version. A small batch should give its keys as `near`, so
+        that the table is not shuffled for it. `audit` also records the unchanged keys.
         """
         base = self._log.latest()
-        if _parts(base):
-            compared = compare(conform(batch, self.columns), self._read(base), self.key, newer)
+        stored = _parts(base)
+        if stored:
+            batch = conform(batch, self.columns)
+            compared = compare(batch, self._read(stored, near), self.key, newer)
             written, parts = self._write_compared(compared, audit)
         else:
             parts = [self._write(batch)]
-            written = self._scan(parts[0]).withColumn(ACTION, F.lit(INSERTED))
-        changes = [part for part in parts if part[ACTION] != UNCHANGED]
-        self._commit(base, [*_parts(base), *changes], batch_id)
+            written = self._scan(parts).withColumn(ACTION, F.lit(INSERTED))
+        self._commit(base, stored + _of(parts, INSERTED) + _of(parts, UPDATED), batch_id)
         return MergeResult(
-            rows_before=_rows(_parts(base), INSERTED),
+            rows_before=_rows(stored, INSERTED),
             inserted=_rows(parts, INSERTED),
             updated=_rows(parts, UPDATED),
             unchanged=_rows(parts, UNCHANGED),
             actions=written.select(*self.key, ACTION) if audit else None,
         )
 
-    def _read(self, commit: Commit) -> DataFrame:
-        parts = _parts(commit)
+    def keep_cheap_to_read(self) -> None:
+        """Rewrite the table once readers could not apply its updates without a shuffle."""
+        base = self._log.latest()
+        if _rows(_parts(base), UPDATED) > MAX_BROADCAST_KEYS:
+            self._commit(base, [self._write(self._read(_parts(base)))], batch_id=None)
+
+    def _read(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.folder.spark, self.columns)
-        inserts = [self._scan(part) for part in parts if part[ACTION] == INSERTED]
-        updates = [self._scan(part) for part in parts if part[ACTION] == UPDATED]
-        return overlay(reduce(DataFrame.unionByName, inserts), updates, self.key)
-
-    def _scan(self, part: dict) -> DataFrame:
+        rows, updated = self._scan(_of(parts, INSERTED), near), _rows(parts, UPDATED)
+        if not updated:
+            return rows
+        return overlay(rows, self._updates(parts, near), self.key, updated <= MAX_BROADCAST_KEYS)
+
+    def _updates(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
+        """The last update of each key that has any."""
+        turns = dict(enumerate(self._scan([part], near) for part in _of(parts, UPDATED)))
+        if len(turns) == 1:
+            return turns[0]
+        return latest(stack(turns, "_turn"), self.key, "_turn").drop("_turn")
+
+    def _scan(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(ddl(self.columns))
-        return reader.parquet((self.folder / part["folder"]).uri)
+        rows = reader.parquet(*((self.folder / part.folder).uri for part in parts))
+        return near.narrow(rows, self.key[0]) if near else rows
 
-    def _write(self, rows: DataFrame) -> dict:
-        part = {"folder": new_folder_name(), ACTION: INSERTED}
-        conform(rows, self.columns).write.parquet((self.folder / part["folder"]).uri)
-        return {**part, "rows": self._scan(part).count()}
+    def _write(self, rows: DataFrame, action: str = INSERTED) -> Part:
+        part = Part(new_folder_name(), action, rows=0)
+        conform(rows, self.columns).write.parquet((self.folder / part.folder).uri)
+        return part._replace(rows=self._scan([part]).count())
 
-    def _write_compared(self, compared: DataFrame, audit: bool) -> tuple[DataFrame, list[dict]]:
+    def _write_compared(self, compared: DataFrame, audit: bool) -> tuple[DataFrame, list[Part]]:
         """Write one folder per action. Unchanged rows are only counted, so they are left blank."""
         name = new_folder_name()
         target = (self.folder / name).uri
         blanked = {
-            column: F.when(F.col(ACTION) != UNCHANGED, F.col(column))
+            column: F.expr(f"if({ACTION} = '{UNCHANGED}', NULL, `{column}`)")
             for column in self.columns
             if not (audit and column in self.key)
         }
         compared.withColumns(blanked).write.partitionBy(ACTION).parquet(target)
         reader = self.folder.spark.read.schema(ddl({**self.columns, ACTION: "string"}))
         written = reader.parquet(target)
-        return written, [
-            {"folder": f"{name}/{ACTION}={action}", ACTION: action, "rows": rows}
-            for action, rows in sorted(written.groupBy(ACTION).count().collect())
-        ]
-
-    def _commit(self, base: Commit, parts: list[dict], batch_id: int | None) -> None:
-        content = {**base.content, "parts": [part for part in parts if part["rows"]]}
+        counts = written.groupBy(ACTION).count().collect()
+        return written, [Part(f"{name}/{ACTION}={action}", action, rows) for action, rows in counts]
+
+    def _commit(self, base: Commit, parts: list[Part], batch_id: int | None) -> None:
+        parts = [part for part in parts if part.rows]
+        if len(parts) > MAX_FOLDERS:
+            parts = self._put_together(parts)
+        content = {**base.content, "parts": [part._asdict() for part in parts]}
         if batch_id is not None:
             content["batch_id"] = batch_id
         if self._before_commit:
             self._before_commit()
         if content != base.content:
             self._log.commit(content, after=base)
-        if len(content["parts"]) > MAX_FOLDERS:
-            self._compact()
 
-    def _compact(self) -> None:
-        base = self._log.latest()
-        self._commit(base, [self._write(self._read(base))], batch_id=None)
+    def _put_together(self, parts: list[Part]) -> list[Part]:
+        """The same rows in few folders. One that outweighs all smaller ones is not rewritten."""
+        if _rows(parts, UPDATED) > _rows(parts, INSERTED) / 2:
+            return [self._write(self._read(parts))]
+        small, few = sorted(_of(parts, INSERTED), key=lambda part: part.rows), []
+        while small and small[-1].rows > _rows(small[:-1], INSERTED):
+            few.append(small.pop())
+        if small:
+            few.append(self._write(self._scan(small)))
+        if _of(parts, UPDATED):
+            few.append(self._write(self._updates(parts), UPDATED))
+        return few
+
+
+def _parts(commit: Commit) -> list[Part]:
+    return [Part(**fields) for fields in commit.content.get("parts", [])]
 
 
-def _parts(commit: Commit) -> list[dict]:
-    return commit.content.get("parts", [])
+def _of(parts: list[Part], action: str) -> list[Part]:
+    return [part for part in parts if part.action == action]
 
 
-def _rows(parts: list[dict], action: str) -> int:
-    return sum(part["rows"] for part in parts if part[ACTION] == action)
+def _rows(parts: list[Part], action: str) -> int:
+    return sum(part.rows for part in _of(parts, action))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import in_calendar
 from starmart.functions.numbers import MONEY_TOTAL, money_total
+from starmart.operators.keys import KeySet
 from starmart.repurchase.labels import HORIZON_DAYS, LABEL_COLUMNS, PURCHASE_DAY, label_days
 from starmart.schema import ddl
 from starmart.sources.tables import NOTA_FISCAL
@@ -60,8 +61,9 @@ class CustomerStream(StreamJob):
             .agg(F.count("*").alias("invoice_count"), money_total("valor").alias("amount"))
             .join(self.star.read(DIM_CLIENTE).select(CUSTOMER), CUSTOMER)
         )
-        stored = self.table.read().join(batch.select(CUSTOMER).distinct(), CUSTOMER)
-        self.table.merge(self.revise(new_days, stored), batch_id=batch_id)
+        buyers = KeySet(batch, CUSTOMER)
+        revised = self.revise(new_days, self.table.read(near=buyers))
+        self.table.merge(revised, near=buyers, batch_id=batch_id)
 
 
 class LabelStream(CustomerStream):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.learning.registry import ModelRegistry
+from starmart.operators.keys import KeySet
 from starmart.repurchase.scoring import SCORE_COLUMNS, clean_requests
 from starmart.sources.tables import PEDIDO_PREVISAO, TIME
 from starmart.storage.files import Location
@@ -16,26 +17,23 @@ ANSWER_COLUMNS = {"id": "bigint", "solicitado_em": TIME, **SCORE_COLUMNS}
 class RequestStream(StreamJob):
     """One stored answer per request id, however often and however late it is delivered.
 
-    The model is loaded once, before the stream starts. Spark's state remembers the ids answered,
-    so run this with the RocksDB state store, which keeps them off the heap.
+    The model is loaded once, before the stream starts. The stored answers themselves tell which
+    ids are done, so no state grows beside them and a replayed batch finds nothing left to answer.
     """
 
     def __init__(self, folder: Location, registry: ModelRegistry, model_name: str):
         super().__init__(folder)
         self.model_name = model_name
         self.model = registry.load(model_name)
-        self.answers = Table(folder / "answers", ANSWER_COLUMNS)
+        self.answers = Table(folder / "answers", ANSWER_COLUMNS, ["id"])
 
     def changes(self, feed: Feed) -> DataFrame:
-        requests = clean_requests(feed.stream(PEDIDO_PREVISAO).dropDuplicates(["id"]))
-        return self.model.score(requests).withColumn("model_name", F.lit(self.model_name))
+        return clean_requests(feed.stream(PEDIDO_PREVISAO))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.answers.has_batch(batch_id):
-            # Spark only saves the state of a batch that has been read to its end.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.answers.append(batch, batch_id)
+        answered = self.answers.read(near=KeySet(batch, "id"))
+        new = batch.dropDuplicates(["id"]).join(answered, "id", "left_anti")
+        self.answers.append(self.model.score(new).withColumn("model_name", F.lit(self.model_name)))
 
     def read(self) -> DataFrame:
         return self.answers.read()

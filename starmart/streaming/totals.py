@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import in_calendar
 from starmart.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from starmart.operators.joins import lookup_key
+from starmart.operators.keys import KeySet
 from starmart.operators.versions import latest
 from starmart.sources import tables as raw
 from starmart.storage.files import Location
@@ -90,11 +91,11 @@ class OpenPayablesStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = latest(batch, ["id"], raw.RECORDED_AT)
+        arrived, ids = latest(batch, ["id"], raw.RECORDED_AT), KeySet(batch, "id")
         # Totals go first, because taking back needs the versions that the merge replaces.
         if not self.totals.has_batch(batch_id):
             totals = (
-                self._corrections(arrived)
+                _corrections(arrived, self.payables.read(near=ids))
                 .unionByName(self.totals.read())
                 .groupBy("due_month")
                 .agg(
@@ -103,22 +104,24 @@ class OpenPayablesStream(StreamJob):
                 )
             )
             self.totals.replace(totals.where(F.col("open_titles") > 0), batch_id)
-        self.payables.merge(arrived, newer=raw.RECORDED_AT)
+        self.payables.merge(arrived, newer=raw.RECORDED_AT, near=ids)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
-    def _corrections(self, arrived: DataFrame) -> DataFrame:
-        new = arrived.select("id", F.struct("*", F.lit(1).alias("sign")).alias("new"))
-        old = self.payables.read().select("id", F.struct("*", F.lit(-1).alias("sign")).alias("old"))
-        is_later = F.col("new")[raw.RECORDED_AT] > F.col("old")[raw.RECORDED_AT]
-        replaced = new.join(old, "id", "left").where(F.isnull("old") | is_later)
-        return (
-            replaced.select(F.inline(F.array("new", "old")))
-            .where("is_open")
-            .select(
-                "due_month",
-                F.col("sign").alias("open_titles"),
-                (F.col("sign") * F.col("valor_atual")).alias("open_amount"),
-            )
+
+def _corrections(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """What to add to the totals: each later version that is open, less the one it replaces."""
+    new = arrived.select("id", F.struct("*", F.lit(1).alias("sign")).alias("new"))
+    old = stored.select("id", F.struct("*", F.lit(-1).alias("sign")).alias("old"))
+    is_later = F.col("new")[raw.RECORDED_AT] > F.col("old")[raw.RECORDED_AT]
+    replaced = new.join(old, "id", "left").where(F.isnull("old") | is_later)
+    return (
+        replaced.select(F.inline(F.array("new", "old")))
+        .where("is_open")
+        .select(
+            "due_month",
+            F.col("sign").alias("open_titles"),
+            (F.col("sign") * F.col("valor_atual")).alias("open_amount"),
         )
+    )

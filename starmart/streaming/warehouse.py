@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY
 from starmart.operators.joins import skew_join
+from starmart.operators.keys import KeySet
 from starmart.operators.versions import latest
+from starmart.sources import documents
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.storage.files import Location
+from starmart.storage.scratch import cached
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
 from starmart.warehouse import dimensions, facts, model
@@ -36,9 +39,9 @@ class VersionStream(StreamJob):
         columns = {**table.columns, raw.RECORDED_AT: raw.TIME}
         self.table = Table(folder / table.name, columns, [table.key])
 
-    def merge(self, versions: DataFrame) -> None:
+    def merge(self, versions: DataFrame, ids: KeySet) -> None:
         newest = latest(versions.select(*self.table.columns), self.table.key, raw.RECORDED_AT)
-        self.table.merge(newest, newer=raw.RECORDED_AT)
+        self.table.merge(newest, newer=raw.RECORDED_AT, near=ids)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -55,7 +58,7 @@ class ProductStream(VersionStream):
         return feed.stream(raw.PRODUTO)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(dimensions.describe_products(batch, self.source))
+        self.merge(dimensions.describe_products(batch, self.source), KeySet(batch, "id"))
 
 
 class ReceivableStream(VersionStream):
@@ -63,14 +66,19 @@ class ReceivableStream(VersionStream):
 
     def __init__(self, folder: Location, source: Source, star: Star):
         super().__init__(folder, model.FATO_CONTAS_RECEBER)
-        self.source = source
+        self.installments = source.current(raw.PARCELA)
+        self.invoices = source.current(raw.NOTA_FISCAL)
         self.star = star
 
     def changes(self, feed: Feed) -> DataFrame:
         return feed.stream(raw.CONTA_RECEBER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(facts.receivable_rows(batch, self.source, self.star))
+        wanted = KeySet(batch, "id_parcela").narrow(self.installments, "id")
+        with cached(wanted) as installments:
+            invoices = KeySet(installments, "id_nota_fiscal").narrow(self.invoices, "id")
+            titles = documents.receivables(batch, installments, invoices)
+            self.merge(facts.receivable_rows(titles, self.star), KeySet(batch, "id"))
 
 
 class SalesStream(StreamJob):
@@ -84,7 +92,7 @@ class SalesStream(StreamJob):
     def __init__(self, folder: Location, star: Star):
         super().__init__(folder)
         self.star = star
-        self.invoices = Table(folder / "invoices", _INVOICE_COLUMNS)
+        self.invoices = Table(folder / "invoices", _INVOICE_COLUMNS, ["id_nota_fiscal"])
         self.waiting = Table(folder / "waiting_lines", raw.ITEM_NOTA_FISCAL.columns)
         self.fact = Table(folder / model.FATO_VENDA.name, model.FATO_VENDA.columns)
 
@@ -100,8 +108,8 @@ class SalesStream(StreamJob):
         # Waiting lines are committed last, so a replay finds the same inputs wherever it picks up.
         if not self.invoices.has_batch(batch_id):
             self.invoices.append(facts.resolve_invoices(new_invoices, self.star), batch_id)
-        invoices = self.invoices.read()
         lines = new_lines.where(F.isnotnull("id_nota_fiscal")).unionByName(self.waiting.read())
+        invoices = self.invoices.read(near=KeySet(lines, "id_nota_fiscal"))
         if not self.fact.has_batch(batch_id):
             matched = facts.sale_rows(invoices, facts.resolve_lines(lines, self.star))
             self.fact.append(matched, batch_id)

@@ -55,10 +55,10 @@ def resolve_lines(rows: DataFrame, star: Star) -> DataFrame:
     return _resolve(lines, star, members={"id_produto": model.DIM_PRODUTO}, days={})
 
 
-def resolve_receivables(rows: DataFrame, source: Source, star: Star) -> DataFrame:
-    """Rows of `conta_receber` with their installment, their invoice and five keys."""
+def resolve_receivables(titles: DataFrame, star: Star) -> DataFrame:
+    """Rows of `documents.receivables` with their five keys."""
     return _resolve(
-        documents.receivables(rows, source),
+        titles,
         star,
         members={
             "id_situacao": model.DIM_SITUACAO_TITULO,
@@ -95,9 +95,9 @@ def sale_rows(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.withColumn("chave_negocio", F.concat_ws("_", "id_nota_fiscal", "id_item_nf"))
 
 
-def receivable_rows(rows: DataFrame, source: Source, star: Star) -> DataFrame:
+def receivable_rows(titles: DataFrame, star: Star) -> DataFrame:
     """Fact rows, still with `gravado_em`, from any versions of receivables."""
-    admitted = _admit(resolve_receivables(rows, source, star), RECEIVABLE_RULES)
+    admitted = _admit(resolve_receivables(titles, star), RECEIVABLE_RULES)
     keyed = admitted.withColumnRenamed("id_conta_receber", "id_dim_conta_receber")
     return keyed.fillna(UNRESOLVED, ["id_dim_forma_pagamento"])
 
@@ -127,7 +127,7 @@ def invoice_amounts(source: Source, star: Star) -> DataFrame:
 
 def receivables(source: Source, star: Star) -> DataFrame:
     """One row per current receivable with a known invoice, status, customer and due day."""
-    return receivable_rows(source.current(raw.CONTA_RECEBER), source, star)
+    return receivable_rows(documents.current_receivables(source), star)
 
 
 def payables(source: Source, star: Star) -> DataFrame:

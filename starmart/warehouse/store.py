@@ -46,7 +46,9 @@ class Warehouse(Star):
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
             enforce(batch, table, self)
-        result = self.table(table).merge(batch, audit=self.audit)
+        stored = self.table(table)
+        result = stored.merge(batch, audit=self.audit)
+        stored.keep_cheap_to_read()
         log.info(
             "%s: %d rows processed (%d inserted, %d updated, %d unchanged)",
             table.name,

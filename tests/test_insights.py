@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starmart.insights import forecast, late_payment, queries, recommend, segments
-from starmart.plain_sql import expand, statement
+from starmart.plain_sql import statement
 from tests.comparing import assert_matches_sql, roc_auc, sql_rows
 from tests.shop import FixedStar, frame, write_source
 
@@ -49,12 +49,7 @@ class TestSegments:
 class TestLatePayments:
     def test_held_out_titles_are_ranked_well(self, spark, small_dir):
         result = queries.late_payment_model(spark, small_dir)
-        titles = expand(
-            "-- uses: dated_receivables\n"
-            "SELECT id_dim_conta_receber, id_dim_cliente,\n"
-            "       coalesce(data_recebimento > data_vencimento, true)::INT AS late\n"
-            "FROM dated_receivables WHERE data_vencimento BETWEEN '2025-01-01' AND '2025-11-30'"
-        )
+        titles = statement("late_payment_outcomes")
         assert_matches_sql(result.drop("probability"), small_dir, titles)
         assert roc_auc(result.select("probability", "late").collect()) >= 0.7
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.errors import EmptyInputError
 from starmart.learning.metrics import METRICS
 from starmart.learning.registry import ModelRegistry
-from starmart.plain_sql import expand, statement
+from starmart.plain_sql import statement
 from starmart.repurchase import backtest, diagnostics, explain, queries, scoring, tuning
 from starmart.repurchase.features import NUMERIC_FEATURES, TEXT_FEATURES, held_out_rows, train_rows
 from starmart.repurchase.labels import GAP, LABEL, SALE_ORDER, label_rows
@@ -203,11 +203,7 @@ class TestScoring:
         table = scoring.score_customers(
             finished_run.slice.read(), finished_run.models, "logistic_regression", folder
         )
-        last_rows = expand(
-            "-- uses: labelled_slice\n"
-            "SELECT id_dim_cliente, numero_nf, data_venda, id_dim_conta_receber\n"
-            "FROM labelled_slice WHERE proxima_compra IS NULL"
-        )
+        last_rows = statement("last_slice_rows")
         assert_matches_sql(table.read().drop(*scoring.SCORE_COLUMNS), small_dir, last_rows)
 
     def test_a_stream_answers_each_request_once_and_like_a_batch(

@@ -139,12 +139,24 @@ class TestDatabase:
     def test_one_refused_row_rolls_the_whole_merge_back(self, spark, database):
         database.load(self.rows(spark, (1, "old", 1)), "target")
         with database.transaction(spark) as session:
-            session.executeUpdate('ALTER TABLE target ADD CHECK ("amount" >= 0)')
-        batch = self.rows(spark, (1, "new", 1), (2, "fine", 2), (3, "negative", -3))
-        with pytest.raises(Py4JJavaError, match="check constraint"):
+            session.executeUpdate('CREATE UNIQUE INDEX each_amount_once ON target ("amount")')
+        batch = self.rows(spark, (1, "new", 1), (2, "fine", 2), (3, "clash", 2))
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
             publish(batch, database, "target", {"id": "bigint"})
         assert_same_rows(self.stored(spark, database), [(1, "old", Decimal("1.00"))])
 
+    def test_rows_staged_twice_by_a_retried_task_are_not_merged_twice(
+        self, spark, database, monkeypatch
+    ):
+        database.load(self.rows(spark), "target")
+        batch, load = self.rows(spark, (1, "once", None)), Database.load
+        staged = iter([batch.union(batch), batch])
+        monkeypatch.setattr(
+            Database, "load", lambda into, _, *rest: load(into, next(staged), *rest)
+        )
+        assert publish(batch, database, "target", {"id": "bigint"}) == 1
+        assert_same_rows(self.stored(spark, database), [(1, "once", None)])
+
     def test_credentials_are_never_shown(self, tmp_path):
         # These credentials are made up for the test.
         fields = {"url": "jdbc:postgresql://db/erp?password=abc", "properties": {"password": "abc"}}

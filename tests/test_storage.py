@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.errors import ConcurrentWriteError, EmptyInputError, MissingOutputError
+from starmart.operators import keys
 from starmart.storage import tables
 from starmart.storage.commits import CommitLog, published_folder, publishing
 from starmart.storage.partitioned import PartitionedTable
@@ -65,15 +66,49 @@ def test_an_older_version_never_replaces_a_newer_one(table, rows):
     assert_same_rows(table.read().collect(), [(1, "v4", 4)])
 
 
-def test_many_merges_are_folded_into_one_folder(table, rows, monkeypatch):
+def folders(table) -> set[Path]:
+    return {Path(file).parent for file in table.read().inputFiles()}
+
+
+@pytest.mark.parametrize(("size", "rewritten"), [(1, True), (100, False)])
+def test_small_folders_are_put_together_but_a_large_one_stays(
+    table, rows, monkeypatch, size, rewritten
+):
     monkeypatch.setattr(tables, "MAX_FOLDERS", 5)
-    for turn in range(1, 8):
-        result = table.merge(rows((0, "hot", turn), (turn, "new", turn)), batch_id=turn)
-        assert result.rows_after == turn + 1
-        expected = [(0, "hot", turn), *((n, "new", n) for n in range(1, turn + 1))]
-        assert_same_rows(table.read().collect(), expected)
-        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 5
+    expected = {-n: (-n, "first", 0) for n in range(size)}
+    table.merge(rows(*expected.values()))
+    (first,) = folders(table)
+    for turn in range(1, 7):
+        batch = {0: (0, "hot", turn), turn: (turn, "new", turn)}
+        expected |= batch
+        assert table.merge(rows(*batch.values()), batch_id=turn).rows_after == len(expected)
+        assert_same_rows(table.read().collect(), expected.values())
+        assert len(folders(table)) <= 5
         assert table.has_batch(turn) and not table.has_batch(turn + 1)
+    assert (first not in folders(table)) == rewritten
+
+
+def test_too_many_updates_to_broadcast_are_written_into_the_table(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 1)
+    for version, folder_count in [(1, 1), (2, 2), (3, 1)]:
+        table.merge(rows((1, "changing", version), (2, "same", 0)))
+        table.keep_cheap_to_read()
+        assert_same_rows(table.read().collect(), [(1, "changing", version), (2, "same", 0)])
+        assert len(folders(table)) == folder_count
+
+
+@pytest.mark.parametrize(("limit", "looked_at"), [(10, [2, 5]), (1, [2, 3, 4, 5])])
+def test_a_small_batch_is_merged_against_the_rows_near_it(
+    table, rows, monkeypatch, limit, looked_at
+):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", limit)
+    table.merge(rows(*((n, "old", 1) for n in range(9))))
+    batch = rows((2, "old", 1), (5, "new", 1))
+    near = keys.KeySet(batch, "id")
+    result = table.merge(batch, near=near)
+    assert (result.unchanged, result.updated, result.kept) == (1, 1, 7)
+    assert sorted(row.id for row in table.read(near).collect()) == looked_at
+    assert table.read(keys.KeySet(rows(), "id")).isEmpty()
 
 
 def test_a_write_that_fails_half_way_stays_invisible(spark, table, rows):
