@@ -11,8 +11,11 @@ from starmart.plans.catalog import REPORTS, STREAMS
 from starmart.plans.jobs import JOB_NAMES, run_jobs
 from starmart.plans.outputs import Outputs
 from starmart.session import build_session
+from starmart.sources import documents
 from starmart.sources.database import Database, database_source, publish
 from starmart.sources.extract import Source, parquet_source
+from starmart.sources.staging import write_csv
+from starmart.storage.commits import publishing
 from starmart.storage.files import Location
 from starmart.streaming.job import Feed
 from starmart.warehouse.model import TABLES
@@ -21,6 +24,11 @@ from starmart.warehouse.slice import refresh_slice, slice_rows
 log = logging.getLogger(__name__)
 
 _TABLES = {table.name: table for table in TABLES}
+_EXTRACTS = {
+    "sales": (documents.sales_extract, documents.SALES_COLUMNS),
+    "receivables": (documents.receivables_extract, documents.RECEIVABLE_COLUMNS),
+    "payables": (documents.payables_extract, documents.PAYABLE_COLUMNS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -64,6 +72,14 @@ def _stream(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) ->
     job.start(Feed(spark, args.source), args.every).awaitTermination()
 
 
+def _stage(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) -> None:
+    """Hand an extract of the source over as CSV files."""
+    extract, columns = _EXTRACTS[args.extract]
+    with publishing(outputs.folder / "staging" / args.extract) as folder:
+        write_csv(extract(_source(spark, args)), columns, folder)
+    log.info("%s staged in %s", args.extract, folder.uri)
+
+
 def _publish(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) -> None:
     """Merge a stored warehouse table into a table of a relational database."""
     table = _TABLES[args.table]
@@ -111,6 +127,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help=source_help)
     stream.add_argument("--every", help="keep running, e.g. '1 minute'")
 
+    stage = add("stage", _stage)
+    stage.add_argument("extract", choices=_EXTRACTS)
+    add_source(stage)
+
     export = add("publish", _publish)
     export.add_argument("table", choices=_TABLES)
     export.add_argument("--database", required=True, metavar="FILE", help="JSON connection file")

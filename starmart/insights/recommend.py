@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import or_zero, ratio, ratio_or_zero, total
 from starmart.operators.joins import skew_join
 from starmart.operators.stack import stack
+from starmart.operators.versions import latest
+from starmart.schema import literal_array
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
 from starmart.warehouse.model import Star
@@ -31,17 +33,30 @@ class Blend:
     own: float
     category: float
 
+    @property
+    def overall(self) -> float:
+        return 1 - self.own - self.category
+
     def terms(self) -> dict[str, Column]:
-        """Each guess's part of the score, on the rows of `Habits.guess`."""
+        """Each guess's part of the score, from the columns that `Habits` holds."""
+        taste = ratio_or_zero("in_category", "in_all")
         return {
-            "bought_before": self.own * F.col("own_share"),
-            "favourite_category": self.category * F.col("taste") * F.col("share_of_category"),
-            "best_seller": (1 - self.own - self.category) * F.col("popularity"),
+            "bought_before": self.own * ratio_or_zero("count", "in_all"),
+            "favourite_category": self.category * taste * F.col("share_of_category"),
+            "best_seller": self.overall * F.col("popularity"),
         }
 
     def score(self) -> Column:
         return sum(self.terms().values())
 
+    def reason(self) -> Column:
+        """The name of the largest term."""
+        named = [
+            F.struct(term.alias("part"), F.lit(name).alias("name"))
+            for name, term in self.terms().items()
+        ]
+        return F.greatest(*named)["name"]
+
 
 BEST_SELLERS = Blend(0.0, 0.0)
 _WEIGHTS = (0.01, 0.1, 0.25, 0.45, 0.7, 0.9)
@@ -74,46 +89,43 @@ class Habits:
             .withColumn("in_all", F.sum("in_category").over(Window.partitionBy(CUSTOMER)))
         )
 
-    def guess(self, pairs: DataFrame) -> DataFrame:
-        """What the guesses need, for pairs of a customer and a product that has sold before."""
-        rows = skew_join(pairs.select(CUSTOMER, PRODUCT), self.products, PRODUCT)
-        return (
-            skew_join(rows, self.tastes, [CUSTOMER, "categoria"], "left")
-            .join(self.own.drop("categoria"), [CUSTOMER, PRODUCT], "left")
-            .withColumn("own_share", ratio_or_zero("count", "in_all"))
-            .withColumn("taste", ratio_or_zero("in_category", "in_all"))
-        )
+    def describe(self, counted: DataFrame) -> DataFrame:
+        """Add what a blend needs to rows like `own`; products that never sold are dropped."""
+        rows = skew_join(counted, self.products.drop("categoria"), PRODUCT)
+        return skew_join(rows, self.tastes, [CUSTOMER, "categoria"], "left")
 
     def offers(self, blend: Blend, top: int) -> DataFrame:
         """Each customer's `top` products, exactly as if every product had been scored.
 
         Among the products that a customer never bought, a category's best sellers outscore the rest
         of it, and in categories that they never bought from only popularity counts. So their own
-        products, their categories' best sellers and the overall best sellers hold all the winners.
+        products, their categories' best sellers and the overall best sellers hold all the winners,
+        and none of those scores less than the last overall best seller does by popularity alone.
         """
         popular_first = [F.desc("popularity"), PRODUCT]
         in_category = F.row_number().over(Window.partitionBy("categoria").orderBy(*popular_first))
         leaders = self.products.withColumn("place", in_category).where(F.col("place") <= top)
-        overall = [row[PRODUCT] for row in self.products.orderBy(*popular_first).take(top)]
-        customers = self.tastes.select(CUSTOMER).distinct()
-        candidates = (
-            self.own.select(CUSTOMER, PRODUCT)
-            .union(skew_join(self.tastes, leaders, "categoria").select(CUSTOMER, PRODUCT))
-            .union(customers.select(CUSTOMER, F.explode(F.lit(overall).cast("array<bigint>"))))
-            .distinct()
+        overall = self.products.orderBy(*popular_first).take(top)
+        for_everyone = F.inline(literal_array(dict(self.products.dtypes), overall))
+        candidates = {
+            "own": self.describe(self.own),
+            "category": skew_join(self.tastes, leaders, "categoria"),
+            "overall": self.tastes.select(CUSTOMER).distinct().select(CUSTOMER, for_everyone),
+        }
+        bar = blend.overall * min((product.popularity for product in overall), default=0.0)
+        contenders = (
+            stack(candidates, "found_in")
+            .withColumns({"score": blend.score(), "reason": blend.reason()})
+            .where(F.col("score") >= bar)
+            .select(CUSTOMER, PRODUCT, "categoria", "score", "reason")
         )
-
-        parts = [
-            F.struct(term.alias("part"), F.lit(name).alias("reason"))
-            for name, term in blend.terms().items()
-        ]
+        # A product found in several ways scores highest in the one that knows most about it.
         best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), PRODUCT)
         return (
-            self.guess(candidates)
-            .withColumns({"score": blend.score(), "reason": F.greatest(*parts)["reason"]})
+            latest(contenders, [CUSTOMER, PRODUCT], "score")
             .withColumn("offer_rank", F.row_number().over(best_first))
             .where(F.col("offer_rank") <= top)
-            .select(CUSTOMER, "offer_rank", PRODUCT, "categoria", "score", "reason")
+            .select(CUSTOMER, "offer_rank", *contenders.columns[1:])
         )
 
 
@@ -139,8 +151,9 @@ def split_off_latest(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def learn_blend(bought: DataFrame) -> Blend:
     """The blend under which the latest purchases are most likely; all are tried in one pass."""
-    earlier, latest = split_off_latest(bought)
-    guessed = Habits(earlier).guess(latest)
+    earlier, held_out = split_off_latest(bought)
+    habits = Habits(earlier)
+    guessed = habits.describe(held_out.join(habits.own, [CUSTOMER, "categoria", PRODUCT], "left"))
     likelihoods = guessed.agg(*(total(F.log(blend.score())) for blend in BLENDS)).first()
     best = BLENDS[likelihoods.index(max(likelihoods))]
     log.info("learnt %s", best)
@@ -159,12 +172,12 @@ def hit_rates(star: Star, top: int = 10) -> DataFrame:
     `hit_rate` is the share of customers whose latest purchase holds an offer, and `recall` the
     share of the products in those purchases that were offered.
     """
-    earlier, latest = map(materialize, split_off_latest(purchases(star)))
+    earlier, held_out = map(materialize, split_off_latest(purchases(star)))
     habits = Habits(earlier)
     results = {}
     for method, blend in {"blend": learn_blend(earlier), "best_sellers": BEST_SELLERS}.items():
         per_customer = (
-            latest.join(habits.offers(blend, top), [CUSTOMER, PRODUCT], "left")
+            held_out.join(habits.offers(blend, top), [CUSTOMER, PRODUCT], "left")
             .groupBy(CUSTOMER)
             .agg(F.count("*").alias("products"), F.count("offer_rank").alias("hits"))
         )

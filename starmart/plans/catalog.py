@@ -20,6 +20,7 @@ from starmart.repurchase import backtest, diagnostics, explain, features, scorin
 from starmart.sources.extract import Source
 from starmart.sources.tables import CONTA_PAGAR, PEDIDO_PREVISAO
 from starmart.storage.files import Location
+from starmart.storage.tables import Table
 from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import StreamJob
 from starmart.streaming.scoring import RequestStream
@@ -38,23 +39,23 @@ def _on_warehouse(report: Callable[[Star], DataFrame]) -> Report:
     return lambda _, outputs: report(outputs.warehouse)
 
 
-def _on_both(report: Callable[[Source, Star], DataFrame]) -> Report:
-    return lambda source, outputs: report(source, outputs.warehouse)
-
-
 def _on_features(report: Callable[[DataFrame], DataFrame]) -> Report:
     return lambda _, outputs: report(outputs.features.read())
 
 
+def _against_requests(report: Callable[[DataFrame, DataFrame], DataFrame]) -> Report:
+    return lambda source, outputs: report(outputs.features.read(), source.current(PEDIDO_PREVISAO))
+
+
+def _quarantined(store: Callable[[Source, Star, Location], Table]) -> Report:
+    return lambda source, run: store(source, run.warehouse, run.folder / "quarantine").read()
+
+
 def _distinct_buyers(_: Source, outputs: Outputs) -> DataFrame:
     stored = sketches.store_buyer_summaries(outputs.warehouse, outputs.folder / "buyer_summaries")
     return sketches.distinct_buyers(stored.read())
 
 
-def _request_skew(source: Source, outputs: Outputs) -> DataFrame:
-    return diagnostics.request_skew(outputs.features.read(), source.current(PEDIDO_PREVISAO))
-
-
 def _thresholds(_: Source, outputs: Outputs) -> DataFrame:
     return explain.thresholds(outputs.features, outputs.models, outputs.models.best_name())
 
@@ -82,13 +83,15 @@ REPORTS: dict[str, Report] = {
     "source_orphans": _on_source(source_checks.orphans),
     "reconcile_invoice_totals": _on_source(accounting.unbalanced_invoices),
     "duplicate_payables": _on_source(accounting.duplicate_payables),
+    "repeated_invoice_lines": _on_source(accounting.repeated_lines),
+    "implausible_dates": _on_source(source_checks.implausible_dates),
     "approx_hot_keys": _on_source(sketches.hot_keys),
     "open_titles_month_end": _on_source(finance.open_titles_by_month),
     "customer_identity_groups": _on_source(identity.identity_groups),
     "unusual_payables": lambda source, _: anomalies.unusual_payables(source.rows(CONTA_PAGAR)),
-    "load_report": _on_both(accounting.load_report),
-    "rejected_sales": _on_both(quarantine.rejected_sales),
-    "rejected_titles": _on_both(quarantine.rejected_titles),
+    "load_report": lambda source, outputs: accounting.load_report(source, outputs.warehouse),
+    "rejected_sales": _quarantined(quarantine.quarantine_sales),
+    "rejected_titles": _quarantined(quarantine.quarantine_titles),
     "fk_violations": _on_warehouse(warehouse_checks.foreign_key_violations),
     "length_violations": _on_warehouse(warehouse_checks.length_violations),
     "reused_invoice_numbers": _on_warehouse(warehouse_checks.reused_invoice_numbers),
@@ -117,7 +120,8 @@ REPORTS: dict[str, Report] = {
     "feature_roc_auc": _on_features(diagnostics.feature_roc_auc),
     "approx_feature_quantiles": _on_features(diagnostics.feature_quantiles),
     "logistic_coefficients": _on_features(explain.logistic_coefficients),
-    "request_category_skew": _request_skew,
+    "request_category_skew": _against_requests(diagnostics.request_skew),
+    "request_numeric_drift": _against_requests(diagnostics.request_drift),
     "tune_repurchase_model": _tune,
     "model_comparison_report": lambda _, outputs: explain.comparison_table(outputs.models),
     "feature_importance": lambda _, outputs: explain.feature_importance(outputs.models),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import money_total, total
+from starmart.functions.numbers import money_total, or_zero, total
 from starmart.functions.text import fold
 from starmart.operators.joins import skew_join
 from starmart.operators.stack import stack
@@ -107,6 +107,23 @@ def duplicate_payables(source: Source) -> DataFrame:
     return repeated.select("id", "first_id", "copies", "paid_copies", "valor_original")
 
 
+def repeated_lines(source: Source) -> DataFrame:
+    """Invoice lines that are equal but for their id, and what all but the first add to revenue.
+
+    The sales fact keeps them all, since a product may really be rung up twice. Each such group is
+    one row, with its smallest line id.
+    """
+    content = ["id_nota_fiscal", "id_produto", "quantidade", "valor_unitario", "valor_venda_real"]
+    return (
+        source.current(raw.ITEM_NOTA_FISCAL)
+        .dropna(subset=["id_nota_fiscal", "id_produto"])
+        .groupBy(*content)
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .withColumn("excess_amount", (F.col("copies") - 1) * or_zero("valor_venda_real"))
+    )
+
+
 def _source_counts(source: Source, table: SourceTable) -> DataFrame:
     """A table's numbers of rows, different rows and ids, from its key columns alone."""
     rows = source.rows(table)

@@ -66,3 +66,13 @@ def reconcile_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_payables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bills entered more than once, and how often they were paid."""
     return accounting.duplicate_payables(parquet_source(spark, source_dir))
+
+
+def repeated_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice lines that were probably keyed twice, and the revenue that they add."""
+    return accounting.repeated_lines(parquet_source(spark, source_dir))
+
+
+def implausible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale, issue, payment and receipt dates that are at odds with when they were recorded."""
+    return source_checks.implausible_dates(parquet_source(spark, source_dir))

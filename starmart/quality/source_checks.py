@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import in_calendar
 from starmart.functions.numbers import ratio_or_zero
 from starmart.operators.stack import stack
 from starmart.sources import tables as raw
@@ -41,6 +42,13 @@ LINKS = {
     },
 }
 
+# Dates of things that are recorded when they happen, or soon after. Due dates are not among them.
+EVENT_DATES = {
+    raw.NOTA_FISCAL: ("data_venda",),
+    raw.CONTA_RECEBER: ("data_recebimento",),
+    raw.CONTA_PAGAR: ("emissao", "data_pagamento"),
+}
+
 
 def duplicate_keys(source: Source) -> DataFrame:
     """Ids with several rows in one table and, as table 'cliente', ids of a person and a company.
@@ -79,6 +87,25 @@ def orphans(source: Source) -> DataFrame:
     return stack(tables, "source_table")
 
 
+def implausible_dates(source: Source, max_delay_days: int = 730) -> DataFrame:
+    """Events dated after their current row was recorded, or over `max_delay_days` before it.
+
+    The loads only notice dates outside the calendar. One that is `in_calendar` is taken at its
+    word, and shifts labels, cohorts and cash flow.
+    """
+    events = {
+        table.name: source.current(table)
+        .withColumns({name: F.col(name).cast("date") for name in (*columns, raw.RECORDED_AT)})
+        .unpivot(
+            ["id", F.col(raw.RECORDED_AT).alias("recorded_on")], columns, "column_name", "dated"
+        )
+        for table, columns in EVENT_DATES.items()
+    }
+    plausible = F.datediff("recorded_on", "dated").between(0, max_delay_days)
+    suspects = stack(events, "source_table").where(~plausible)
+    return suspects.withColumn("in_calendar", in_calendar("dated"))
+
+
 def _rows_per_id(rows: DataFrame) -> DataFrame:
     content = rows.drop(raw.RECORDED_AT)
     copies = content.groupBy(*content.columns).count()

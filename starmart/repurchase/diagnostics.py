@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import ratio_or_zero
+from starmart.functions.numbers import is_finite, ratio_or_zero
 from starmart.learning.metrics import evaluate
 from starmart.operators.joins import skew_join
 from starmart.operators.stack import stack
@@ -93,3 +93,33 @@ def request_skew(examples: DataFrame, requests: DataFrame) -> DataFrame:
         *(ratio_or_zero(f"{side}_rows", side).alias(f"{side}_share") for side in sides),
         (F.col("store_rows") == 0).alias("unseen"),
     )
+
+
+def request_drift(examples: DataFrame, requests: DataFrame) -> DataFrame:
+    """How far each numeric feature of the requests has moved from what the models learnt on.
+
+    `stability_index` is the population stability index over bins that double in width: below 1,
+    below 2, below 4 and so on. Under 0.1 is commonly read as stable, and over 0.25 as a reason to
+    retrain. Each side gets half a row more in every occupied bin, so that no share is 0.
+    """
+    sides = {"store": examples, "request": requests}
+    numbers = [F.col(name).cast("double") for name in NUMERIC_FEATURES]
+    # The number of binary digits of the whole part; unlike a logarithm, it is exact at bin edges.
+    width = F.length(F.bin(F.least("value", F.lit(2.0**62)).cast("bigint")))
+    bins = (
+        stack({side: rows.select(*numbers) for side, rows in sides.items()}, "side")
+        .unpivot("side", list(NUMERIC_FEATURES), "feature", "value")
+        .where(is_finite("value"))
+        .groupBy("feature", F.when(F.col("value") >= 1, width).otherwise(0))
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+    smoothed = [F.col(side) + 0.5 for side in sides]
+    learnt, asked = (rows / F.sum(rows).over(Window.partitionBy("feature")) for rows in smoothed)
+    return (
+        bins.withColumn("shift", (asked - learnt) * F.log(asked / learnt))
+        .groupBy("feature")
+        .agg(
+            *(F.sum(side).alias(f"{side}_values") for side in sides),
+            F.sum("shift").alias("stability_index"),
+        )
+    )

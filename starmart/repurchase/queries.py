@@ -139,6 +139,11 @@ def request_category_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.request_skew(_examples(spark, source_dir), _requests(spark, source_dir))
 
 
+def request_numeric_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per numeric feature, how unlike the examples the prediction requests are."""
+    return diagnostics.request_drift(_examples(spark, source_dir), _requests(spark, source_dir))
+
+
 def baseline_rule_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five metrics of a simple frequency rule, which trained models should beat."""
     return diagnostics.baseline_metrics(_examples(spark, source_dir))

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import EmptyInputError
 from starmart.learning import SEED
+from starmart.learning.encoding import has_numbers
 from starmart.learning.metrics import METRICS, evaluate
 from starmart.learning.models import Model, TrainingSet
 from starmart.learning.registry import ModelRegistry
-from starmart.repurchase.features import FEATURES, held_out_rows, prepare_features, train_rows
+from starmart.repurchase.features import (
+    FEATURES,
+    NUMERIC_FEATURES,
+    held_out_rows,
+    prepare_features,
+    train_rows,
+)
 from starmart.repurchase.labels import LABEL
 from starmart.session import concurrently
 from starmart.storage.partitioned import PartitionedTable
@@ -66,13 +73,17 @@ def train_models(
     Settings that tuning left in the registry replace a model's defaults. Returns each model's name
     with its counts and metrics on the test rows.
     """
+    test = held_out_rows(store)
     with training_set(train_rows(store)) as training:
-        log.info("%d train rows, %d left out for null numbers", training.size, training.left_out)
+        untested = test.where(~has_numbers(NUMERIC_FEATURES)).count()
+        log.info(
+            "left out for null numbers: %d train and %d test rows", training.left_out, untested
+        )
 
         def train(name: str) -> dict:
             model = CANDIDATES[name](training, **registry.settings(name))
             registry.save(name, model)
-            result = evaluate(model.score(held_out_rows(store)), LABEL).first().asDict()
+            result = evaluate(model.score(test), LABEL).first().asDict()
             log.info("%s: %s", name, {metric: result[metric] for metric in METRICS})
             return {"model_name": name, **result}
 

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
@@ -21,11 +21,15 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def literal_array(columns: Columns, rows: Iterable[Sequence]) -> Column:
+    """A few rows as a constant array of structs."""
+    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    return F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]) -> DataFrame:
     """A few report rows as a frame. Unlike `createDataFrame`, it starts no Python workers."""
-    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
-    records = F.from_json(F.lit(text), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    return spark.range(1, numPartitions=1).select(F.inline(literal_array(columns, rows)))
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -15,7 +15,6 @@ from starmart.functions.numbers import money_total, or_zero
 from starmart.operators.merge import with_actions
 from starmart.operators.stack import stack
 from starmart.schema import literal_rows
-from starmart.session import concurrently
 from starmart.sources import tables as raw
 from starmart.sources.extract import parquet_source
 from starmart.storage.scratch import materialize, scratch_folder
@@ -181,14 +180,9 @@ def refresh_slice_months(
     """Publish the slice of the documents recorded before `day`, then refresh what has changed."""
     source = parquet_source(spark, source_dir)
     documents = (raw.NOTA_FISCAL, raw.ITEM_NOTA_FISCAL, raw.PARCELA, raw.CONTA_RECEBER)
-    old, new = concurrently(
-        spark,
-        lambda state: materialize(slice_rows(DerivedStar(state))),
-        [source.before(day, documents), source],
-    )
     published = slice_table(scratch_folder(spark, "slice"))
-    published.replace(old)
-    return refresh_slice(new, published)
+    published.replace(slice_rows(DerivedStar(source.before(day, documents))))
+    return refresh_slice(materialize(slice_rows(DerivedStar(source))), published)
 
 
 def _empty_warehouse(spark: SparkSession, audit: bool = False) -> Warehouse:
