@@ -15,7 +15,7 @@ from starmart.sources import documents
 from starmart.sources.database import Database, database_source, publish
 from starmart.sources.extract import Source, parquet_source
 from starmart.sources.staging import write_csv
-from starmart.storage.commits import publishing
+from starmart.storage.commits import publishing, superseded_folders
 from starmart.storage.files import Location
 from starmart.streaming.job import Feed
 from starmart.warehouse.model import TABLES
@@ -87,6 +87,12 @@ def _publish(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) ->
     publish(rows, database, args.into or table.name, {table.key: table.declared_type(table.key)})
 
 
+def _superseded(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) -> None:
+    """List the folders that no output uses any more. Nothing is deleted."""
+    for folder in superseded_folders(outputs.folder):
+        print(folder.uri)
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if args.source_database:
         return database_source(spark, Database.from_file(args.source_database))
@@ -116,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="refuse batches that break a constraint")
 
     add("refresh-slice", _refresh_slice)
+    add("superseded", _superseded)
 
     report = add("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))

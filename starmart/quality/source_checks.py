@@ -95,10 +95,9 @@ def implausible_dates(source: Source, max_delay_days: int = 730) -> DataFrame:
     """
     events = {
         table.name: source.current(table)
-        .withColumns({name: F.col(name).cast("date") for name in (*columns, raw.RECORDED_AT)})
-        .unpivot(
-            ["id", F.col(raw.RECORDED_AT).alias("recorded_on")], columns, "column_name", "dated"
-        )
+        .withColumnRenamed(raw.RECORDED_AT, "recorded_on")
+        .withColumns({name: F.col(name).cast("date") for name in (*columns, "recorded_on")})
+        .unpivot(["id", "recorded_on"], columns, "column_name", "dated")
         for table, columns in EVENT_DATES.items()
     }
     plausible = F.datediff("recorded_on", "dated").between(0, max_delay_days)

@@ -6,14 +6,18 @@ stopped one, and a job may read the very output that it replaces. Nothing is ove
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 
 from starmart.errors import ConcurrentWriteError
 from starmart.storage.files import Location
 
+_FOLDER_PREFIX = "write-"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -46,7 +50,7 @@ class CommitLog:
 
 def new_folder_name() -> str:
     """A name that no other write, finished or stopped, has used."""
-    return f"write-{uuid.uuid4().hex}"
+    return f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -62,3 +66,17 @@ def published_folder(output: Location) -> Location | None:
     """The folder that `publishing` last committed, if any."""
     name = CommitLog(output).latest().content.get("folder")
     return output / name if name else None
+
+
+def superseded_folders(root: Location, max_depth: int = 3) -> list[Location]:
+    """The folders of all outputs below `root` that their newest commit does not name.
+
+    They hold replaced rows or stopped writes, and can be removed while no job or reader is running.
+    """
+    superseded = []
+    for depth in range(1, max_depth + 1):
+        writes = root.glob("*/" * depth + f"{_FOLDER_PREFIX}*")
+        for output, folders in groupby(writes, key=posixpath.dirname):
+            named = json.dumps(CommitLog(root / output).latest().content)
+            superseded += [root / path for path in folders if posixpath.basename(path) not in named]
+    return superseded

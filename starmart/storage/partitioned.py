@@ -24,9 +24,11 @@ class PartitionedTable:
     """
 
     def __init__(
-        self, folder: Location, columns: Columns, partition_by: Sequence[
-            str
-        ], rebalance: bool = True
+        self,
+        folder: Location,
+        columns: Columns,
+        partition_by: Sequence[str],
+        rebalance: bool = True,
     ):
         self.folder = folder
         self.columns = columns

@@ -1,10 +1,12 @@
 import os
+import uuid
 
 import pytest
 
 from starmart.plans.jobs import run_jobs
 from starmart.plans.outputs import Outputs
 from starmart.session import build_session
+from starmart.sources.database import Database
 from starmart.sources.extract import parquet_source
 from starmart.storage.files import Location
 
@@ -50,3 +52,11 @@ def finished_run(spark, small_dir, tmp_path_factory) -> Outputs:
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty database in the embedded Derby that ships with Spark, which needs no server."""
+    system = getattr(spark._jvm, "java.lang.System")
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", connections=3)

@@ -1,5 +1,7 @@
 """Whole runs, resuming them, and the command line."""
 
+import json
+
 import pytest
 
 from starmart.cli import main
@@ -8,8 +10,13 @@ from starmart.plain_sql import statement
 from starmart.plans.catalog import REPORTS, STREAMS
 from starmart.plans.jobs import JOB_NAMES, SLICE_JOB, TRAINING_JOB, Journal, run_jobs
 from starmart.plans.outputs import Outputs
+from starmart.schema import no_rows
 from starmart.session import concurrently
+from starmart.sources.documents import PAYABLE_COLUMNS
 from starmart.sources.extract import parquet_source
+from starmart.sources.staging import read_csv
+from starmart.sources.tables import WAREHOUSE_SOURCES
+from starmart.storage.commits import published_folder
 from starmart.warehouse import model
 from tests.comparing import assert_matches_sql
 from tests.shop import OddShop, deliver, write_source
@@ -71,6 +78,29 @@ class TestCommandLine:
             spark.read.parquet(folder.uri), small_dir, statement("receivables_aging")
         )
 
+    def test_from_a_source_database_to_a_warehouse_database(
+        self, spark, database, tiny_dir, tmp_path, folder
+    ):
+        names = {table.name: f"erp.{table.name}" for table in WAREHOUSE_SOURCES}
+        for table in WAREHOUSE_SOURCES:
+            database.load(parquet_source(spark, tiny_dir).rows(table), names[table.name])
+        columns = model.DIM_CLIENTE.columns
+        database.load(no_rows(spark, columns), "customers")
+        connection = tmp_path / "connection.json"
+        connection.write_text(json.dumps({"url": database.url, "table_names": names}))
+
+        run = ["run", "--job", "load_dim_cliente", "--source-database"]
+        publish = ["publish", "dim_cliente", "--into", "customers", "--database"]
+        for command in (run, publish):
+            assert main([*command, str(connection), "--output", folder.uri]) == 0
+        published = database.read(spark, "customers", columns, model.DIM_CLIENTE.key)
+        assert_matches_sql(published, tiny_dir, statement("dim_cliente"))
+
+    def test_an_extract_is_staged_as_csv(self, tiny_dir, folder):
+        assert main(["stage", "payables", "--source", tiny_dir, "--output", folder.uri]) == 0
+        staged = read_csv(published_folder(folder / "staging" / "payables"), PAYABLE_COLUMNS)
+        assert_matches_sql(staged, tiny_dir, statement("payables_extract"))
+
     def test_scoring_before_training_fails_with_advice(self, tiny_dir, folder, caplog):
         assert main(["report", "score_requests", "--source", tiny_dir, "--output", folder.uri]) == 1
         assert "run the training job first" in caplog.text

@@ -1,6 +1,5 @@
 import csv
 import json
-import uuid
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
@@ -94,16 +93,8 @@ class TestStaging:
 
 
 class TestDatabase:
-    """Against the embedded Derby that ships with Spark, which needs no server."""
-
     COLUMNS = {"id": "bigint", "name": "string", "amount": "decimal(18,2)"}
 
-    @pytest.fixture
-    def database(self, spark):
-        system = getattr(spark._jvm, "java.lang.System")
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return Database(f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true", connections=3)
-
     def rows(self, spark, *values):
         return literal_rows(spark, self.COLUMNS, values)
 

@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.errors import ConcurrentWriteError, EmptyInputError, MissingOutputError
 from starmart.operators import keys
 from starmart.storage import tables
-from starmart.storage.commits import CommitLog, published_folder, publishing
+from starmart.storage.commits import CommitLog, published_folder, publishing, superseded_folders
 from starmart.storage.partitioned import PartitionedTable
 from starmart.storage.scratch import CHECKPOINT_SETTING, materialize
 from starmart.storage.tables import Table
@@ -67,7 +68,7 @@ def test_an_older_version_never_replaces_a_newer_one(table, rows):
 
 
 def folders(table) -> set[Path]:
-    return {Path(file).parent for file in table.read().inputFiles()}
+    return {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
 
 
 @pytest.mark.parametrize(("size", "rewritten"), [(1, True), (100, False)])
@@ -155,6 +156,18 @@ def test_a_failed_publication_leaves_the_previous_one(folder):
     assert (published_folder(folder) / "note").read_text() == "first"
 
 
+def test_only_folders_that_nothing_reads_are_listed_as_superseded(folder, rows):
+    table = Table(folder / "warehouse" / "names", COLUMNS, ["id"])
+    table.replace(rows((1, "first", 1)))
+    (first,) = folders(table)
+    table.replace(rows((1, "second", 1), (2, "second", 1)))
+    table.merge(rows((2, "third", 1)))
+    by_version = PartitionedTable(folder / "by_version", COLUMNS, ["version"])
+    by_version.replace(rows((1, "a", 1), (2, "b", 2)))
+    by_version.replace_partitions(rows((2, "c", 2)), [[2]])
+    assert [Path(unused.uri) for unused in superseded_folders(folder)] == [first]
+
+
 class TestPartitionedTable:
     @pytest.fixture
     def table(self, folder, rows):

@@ -176,11 +176,8 @@ def test_every_kind_of_constraint_is_counted(spark):
 
 def test_a_strict_warehouse_refuses_a_batch_with_one_bad_row(source_of, warehouse):
     strict = replace(warehouse, strict=True)
-    invoices, lines = [
-        invoice(1),
-        invoice(2),
-        invoice(3, id_vendedor=9),
-    ], [line(n, n) for n in (1, 2, 3)]
+    invoices = [invoice(1), invoice(2), invoice(3, id_vendedor=9)]
+    lines = [line(n, n) for n in (1, 2, 3)]
     load_tables(
         [model.FATO_VENDA], source_of(nota_fiscal=invoices[:1], item_nota_fiscal=lines), strict
     )
