@@ -10,7 +10,7 @@ from starmart.functions.numbers import ratio
 from starmart.operators.itemsets import frequent_itemsets
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 
 def frequent_product_sets(

@@ -7,7 +7,7 @@ from starmart.functions.numbers import money_total, or_zero, ratio_or_zero
 from starmart.reports import REPORT_DAY
 from starmart.reports.sales import category_sales
 from starmart.storage.scratch import materialize
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 MONTHS = list(range(1, 13))
 

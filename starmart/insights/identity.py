@@ -13,7 +13,7 @@ from starmart.sources.extract import Source
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
 from starmart.warehouse.dimensions import COMPANY, PERSON
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 # Per customer type: its table, its tax number column and that number's count of digits.
 TAX_NUMBERS = {PERSON: (raw.PESSOA_FISICA, "cpf", 11), COMPANY: (raw.PESSOA_JURIDICA, "cnpj", 14)}

@@ -14,7 +14,7 @@ from starmart.learning.models import TrainingSet
 from starmart.operators.joins import skew_join
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 

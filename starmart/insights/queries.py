@@ -14,7 +14,7 @@ from starmart.insights import (
 from starmart.reports.customers import customer_activity
 from starmart.sources.extract import parquet_source
 from starmart.sources.tables import CONTA_PAGAR
-from starmart.warehouse.loads import derived_star
+from starmart.warehouse.derived import derived_star
 
 
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:

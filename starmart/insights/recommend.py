@@ -18,8 +18,7 @@ from starmart.operators.stack import stack
 from starmart.operators.versions import latest
 from starmart.schema import literal_array
 from starmart.storage.scratch import materialize
-from starmart.warehouse import model
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
@@ -131,9 +130,8 @@ class Habits:
 
 def purchases(star: Star) -> DataFrame:
     """Stored rows of who bought which product on which day. Returns are no purchases."""
-    kept = star.read(model.FATO_VENDA).where(or_zero("quantidade") >= 0)
-    described = skew_join(kept, star.read(model.DIM_PRODUTO), PRODUCT)
-    return materialize(described.select(CUSTOMER, DAY, "categoria", PRODUCT).distinct())
+    kept = star.sales_with_category().where(or_zero("quantidade") >= 0)
+    return materialize(kept.select(CUSTOMER, DAY, "categoria", PRODUCT).distinct())
 
 
 def split_off_latest(bought: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -26,7 +26,7 @@ from starmart.streaming.job import StreamJob
 from starmart.streaming.scoring import RequestStream
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
 from starmart.streaming.warehouse import ProductStream, ReceivableStream, SalesStream
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 Report = Callable[[Source, Outputs], DataFrame]
 

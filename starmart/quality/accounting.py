@@ -11,7 +11,7 @@ from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.sources.tables import Delivery, SourceTable
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 # The source tables whose ids become each warehouse table's rows.
 MAIN_SOURCES = {

@@ -14,7 +14,7 @@ from starmart.sources.extract import Source
 from starmart.storage.files import Location
 from starmart.storage.tables import Table
 from starmart.warehouse import facts
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 REJECTED_SALE_COLUMNS = {
     "id_nota_fiscal": "bigint",

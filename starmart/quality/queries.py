@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.quality import accounting, quarantine, source_checks, warehouse_checks
 from starmart.sources.extract import parquet_source
 from starmart.storage.scratch import scratch_folder
-from starmart.warehouse.loads import derived_star
+from starmart.warehouse.derived import derived_star
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import total
 from starmart.operators.stack import stack
 from starmart.warehouse import model
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
 from starmart.warehouse.slice import sale_totals
+from starmart.warehouse.star import Star
 
 
 def foreign_key_violations(star: Star) -> DataFrame:

@@ -15,8 +15,8 @@ from starmart.operators.ordering import running_totals
 from starmart.reports import REPORT_DAY
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
 from starmart.warehouse.slice import sale_totals
+from starmart.warehouse.star import Star
 
 RFM_SCORES = 5
 

@@ -15,8 +15,8 @@ from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
 from starmart.warehouse.slice import SALE_KEY, sale_totals
+from starmart.warehouse.star import Star
 
 # The column that tells when a title was settled.
 SETTLED_AT = {raw.CONTA_RECEBER: "data_recebimento", raw.CONTA_PAGAR: "data_pagamento"}

@@ -9,8 +9,8 @@ from starmart.operators.joins import skew_join
 from starmart.operators.ordering import running_totals
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
 from starmart.warehouse.slice import sale_totals
+from starmart.warehouse.star import Star
 
 # A product is in the first class whose percentage of revenue the products before it stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -18,8 +18,7 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def category_sales(star: Star) -> DataFrame:
     """The sales fact with each line's `categoria`, `ano` and `mes`."""
-    categories = star.read(model.DIM_PRODUTO).select("id_dim_produto", "categoria")
-    return skew_join(star.read(model.FATO_VENDA), categories, "id_dim_produto").withColumns(
+    return star.sales_with_category().withColumns(
         {"ano": key_year("id_dim_tempo_venda"), "mes": key_month("id_dim_tempo_venda")}
     )
 

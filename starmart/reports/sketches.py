@@ -15,8 +15,8 @@ from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.storage.files import Location
 from starmart.storage.tables import Table
-from starmart.warehouse.model import Star
 from starmart.warehouse.slice import sale_totals
+from starmart.warehouse.star import Star
 
 # HyperLogLog sketches with 2^14 registers: at most 16 KiB each, and a standard error below 1%.
 SKETCH_BITS = 14

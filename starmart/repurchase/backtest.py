@@ -22,8 +22,8 @@ from starmart.repurchase.labels import HORIZON_DAYS, LABEL, PURCHASE_DAY, SALE_O
 from starmart.session import concurrently
 from starmart.storage.scratch import materialize
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
 from starmart.warehouse.slice import SALE_KEY, sale_totals
+from starmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 

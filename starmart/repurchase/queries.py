@@ -25,7 +25,7 @@ from starmart.sources.extract import parquet_source
 from starmart.sources.tables import PEDIDO_PREVISAO
 from starmart.storage.partitioned import PartitionedTable
 from starmart.storage.scratch import materialize, scratch_folder
-from starmart.warehouse.loads import derived_star
+from starmart.warehouse.derived import derived_star
 from starmart.warehouse.slice import SALE_KEY, SLICE_KEY, sale_totals, slice_rows, slice_table
 
 DEFAULT_MODEL = "logistic_regression"

@@ -17,7 +17,8 @@ from starmart.sources.tables import NOTA_FISCAL
 from starmart.storage.files import Location
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
-from starmart.warehouse.model import DIM_CLIENTE, Star
+from starmart.warehouse.model import DIM_CLIENTE
+from starmart.warehouse.star import Star
 
 CUSTOMER = DIM_CLIENTE.key
 

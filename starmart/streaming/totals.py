@@ -12,7 +12,8 @@ from starmart.sources import tables as raw
 from starmart.storage.files import Location
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
-from starmart.warehouse.model import DIM_FORMA_PAGAMENTO, UNRESOLVED, Star
+from starmart.warehouse.model import DIM_FORMA_PAGAMENTO, UNRESOLVED
+from starmart.warehouse.star import Star
 
 DAILY_SALES_COLUMNS = {
     "data_venda": "date",

@@ -15,7 +15,8 @@ from starmart.storage.scratch import cached
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
 from starmart.warehouse import dimensions, facts, model
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 
 _INVOICE_COLUMNS = {
     "id_nota_fiscal": "bigint",

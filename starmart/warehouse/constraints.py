@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starmart.errors import StarmartError
 from starmart.functions.numbers import total
 from starmart.operators.joins import lookup_key
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 
 
 @dataclass(frozen=True)

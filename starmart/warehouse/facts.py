@@ -15,7 +15,8 @@ from starmart.sources import documents
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.warehouse import model
-from starmart.warehouse.model import UNRESOLVED, Star, WarehouseTable
+from starmart.warehouse.model import UNRESOLVED, WarehouseTable
+from starmart.warehouse.star import Star
 
 # Integrity rules: the reason for rejecting a row, and the column that is null in such a row.
 LINE_RULES = {"unknown_product": "id_dim_produto"}

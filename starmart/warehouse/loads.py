@@ -3,17 +3,18 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from starmart.operators.versions import latest
 from starmart.schema import conform
 from starmart.session import concurrently
 from starmart.sources import tables as raw
 from starmart.sources.documents import require_payables
-from starmart.sources.extract import Source, parquet_source
+from starmart.sources.extract import Source
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse import dimensions, facts, model
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,27 +91,3 @@ def merge_payable_changes(changes: DataFrame, warehouse: Warehouse) -> MergeResu
 def duplicate_key_report(warehouse: Warehouse) -> Table:
     """The ids that the last customer load found among both people and companies."""
     return Table(warehouse.folder / "dim_cliente_duplicate_keys", {"id": "bigint"})
-
-
-class DerivedStar(Star):
-    """The star as a first load would fill it, computed on demand instead of stored.
-
-    A report over it is one Spark plan that reads only the source columns it needs.
-    """
-
-    def __init__(self, source: Source):
-        self.source = source
-        self._plans: dict[WarehouseTable, DataFrame] = {}
-
-    def read(self, table: WarehouseTable) -> DataFrame:
-        if table not in self._plans:
-            self._plans[table] = batch_for(table, self.source, self)
-        return self._plans[table]
-
-    def sale_amounts(self) -> DataFrame:
-        return facts.invoice_amounts(self.source, self).select(*model.SALE_AMOUNT_COLUMNS)
-
-
-def derived_star(spark: SparkSession, source_dir: str) -> DerivedStar:
-    """The star over a folder of Parquet source tables."""
-    return DerivedStar(parquet_source(spark, source_dir))

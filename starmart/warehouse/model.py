@@ -1,26 +1,14 @@
 """The seven dimensions and three facts, with their keys and declared constraints."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-
 from starmart.functions.numbers import MONEY
 from starmart.schema import Columns
 
 # Stands in for a seller or payment method that is not in its dimension.
 UNRESOLVED = -1
 
-SALE_AMOUNT_COLUMNS = (
-    "numero_nf",
-    "id_dim_cliente",
-    "id_dim_vendedor",
-    "id_dim_tempo_venda",
-    "quantidade",
-    "valor_venda_real",
-)
-
 
 @dataclass(frozen=True, eq=False)
 class WarehouseTable:
@@ -47,18 +35,6 @@ class WarehouseTable:
         return f"varchar({limit})" if limit else self.columns[column]
 
 
-class Star(ABC):
-    """Anything that can supply the star's tables, stored or computed on demand."""
-
-    @abstractmethod
-    def read(self, table: WarehouseTable) -> DataFrame:
-        """All rows of a table."""
-
-    def sale_amounts(self) -> DataFrame:
-        """The sales fact for jobs that ignore products: an invoice's lines may come summed."""
-        return self.read(FATO_VENDA).select(*SALE_AMOUNT_COLUMNS)
-
-
 DIM_TEMPO = WarehouseTable(
     "dim_tempo",
     {

@@ -20,13 +20,8 @@ from starmart.sources.extract import parquet_source
 from starmart.storage.scratch import materialize, scratch_folder
 from starmart.warehouse import model
 from starmart.warehouse.constraints import ConstraintError
-from starmart.warehouse.loads import (
-    DerivedStar,
-    batch_for,
-    derived_star,
-    load_tables,
-    merge_payable_changes,
-)
+from starmart.warehouse.derived import DerivedStar, derived_star
+from starmart.warehouse.loads import batch_for, load_tables, merge_payable_changes
 from starmart.warehouse.model import UNRESOLVED, WarehouseTable
 from starmart.warehouse.slice import (
     publish_slice,

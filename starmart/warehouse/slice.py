@@ -13,7 +13,7 @@ from starmart.schema import conform, literal_rows, no_rows
 from starmart.storage.files import Location
 from starmart.storage.partitioned import PartitionedTable
 from starmart.warehouse import model
-from starmart.warehouse.model import Star
+from starmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 

@@ -11,7 +11,8 @@ from starmart.errors import MissingOutputError
 from starmart.storage.files import Location
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 

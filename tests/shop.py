@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schema import literal_rows
 from starmart.sources.tables import PEDIDO_PREVISAO, WAREHOUSE_SOURCES
-from starmart.warehouse.model import Star, WarehouseTable
+from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 
 TABLES = {table.name: table for table in (*WAREHOUSE_SOURCES, PEDIDO_PREVISAO)}
 ARROW_TYPES = {

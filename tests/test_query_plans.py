@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.reports.queries import top_products_per_category
 from starmart.repurchase.labels import label_rows
-from starmart.warehouse.loads import derived_star
+from starmart.warehouse.derived import derived_star
 from starmart.warehouse.slice import sale_totals, slice_rows
 
 

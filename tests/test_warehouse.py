@@ -13,14 +13,9 @@ from starmart.sources.extract import parquet_source
 from starmart.sources.tables import CONTA_PAGAR
 from starmart.warehouse import model
 from starmart.warehouse.constraints import BatchCheck, ConstraintError, check_batch
+from starmart.warehouse.derived import DerivedStar
 from starmart.warehouse.dimensions import calendar
-from starmart.warehouse.loads import (
-    DerivedStar,
-    duplicate_key_report,
-    load,
-    load_tables,
-    merge_payable_changes,
-)
+from starmart.warehouse.loads import duplicate_key_report, load, load_tables, merge_payable_changes
 from starmart.warehouse.slice import publish_slice, refresh_slice, slice_rows, slice_table
 from starmart.warehouse.store import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
