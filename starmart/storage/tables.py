@@ -18,6 +18,9 @@ from starmart.storage.files import Location
 # When merges have spread a table over more folders than this, the small ones are put together.
 MAX_FOLDERS = 64
 
+# Reading a table of up to this size whole is cheaper than finding out which rows a batch needs.
+SMALL_TABLE_ROWS = 1_000_000
+
 
 class Part(NamedTuple):
     """One folder of a table: rows with new keys, or rows that replace earlier ones."""
@@ -139,6 +142,7 @@ class Table:
     def _read(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
         if not parts:
             return no_rows(self.folder.spark, self.columns)
+        near = near if _rows(parts, INSERTED) > SMALL_TABLE_ROWS else None
         rows, updated = self._scan(_of(parts, INSERTED), near), _rows(parts, UPDATED)
         if not updated:
             return rows
@@ -189,16 +193,16 @@ class Table:
             self._log.commit(content, after=base)
 
     def _put_together(self, parts: list[Part]) -> list[Part]:
-        """The same rows in few folders. One that outweighs all smaller ones is not rewritten."""
+        """The same rows in few folders. One that outweighs all later ones is not rewritten."""
         if _rows(parts, UPDATED) > _rows(parts, INSERTED) / 2:
             return [self._write(self._read(parts))]
-        small, few = sorted(_of(parts, INSERTED), key=lambda part: part.rows), []
-        while small and small[-1].rows > _rows(small[:-1], INSERTED):
-            few.append(small.pop())
-        if small:
-            few.append(self._write(self._scan(small)))
-        if _of(parts, UPDATED):
-            few.append(self._write(self._updates(parts), UPDATED))
+        few = []
+        for action, read in ((INSERTED, self._scan), (UPDATED, self._updates)):
+            rest = _of(parts, action)
+            while rest and rest[0].rows > _rows(rest[1:], action):
+                few.append(rest.pop(0))
+            if rest:
+                few.append(self._write(read(rest), action))
         return few
 
 

@@ -57,12 +57,13 @@ class CustomerStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
+        buyers = KeySet(batch, CUSTOMER)
+        known = self.star.near({DIM_CLIENTE: buyers}).read(DIM_CLIENTE)
         new_days = (
             batch.groupBy(*PURCHASE_DAY)
             .agg(F.count("*").alias("invoice_count"), money_total("valor").alias("amount"))
-            .join(self.star.read(DIM_CLIENTE).select(CUSTOMER), CUSTOMER)
+            .join(known.select(CUSTOMER), CUSTOMER)
         )
-        buyers = KeySet(batch, CUSTOMER)
         revised = self.revise(new_days, self.table.read(near=buyers))
         self.table.merge(revised, near=buyers, batch_id=batch_id)
 

@@ -79,7 +79,8 @@ class ReceivableStream(VersionStream):
         with cached(wanted) as installments:
             invoices = KeySet(installments, "id_nota_fiscal").narrow(self.invoices, "id")
             titles = documents.receivables(batch, installments, invoices)
-            self.merge(facts.receivable_rows(titles, self.star), KeySet(batch, "id"))
+            star = self.star.near({model.DIM_CLIENTE: KeySet(invoices, "id_cliente")})
+            self.merge(facts.receivable_rows(titles, star), KeySet(batch, "id"))
 
 
 class SalesStream(StreamJob):
@@ -106,13 +107,20 @@ class SalesStream(StreamJob):
         new_invoices, new_lines = (
             batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("invoice", "line")
         )
+        lines = new_lines.where(F.isnotnull("id_nota_fiscal")).unionByName(self.waiting.read())
+        star = self.star.near(
+            {
+                model.DIM_CLIENTE: KeySet(new_invoices, "id_cliente"),
+                model.DIM_VENDEDOR: KeySet(new_invoices, "id_vendedor"),
+                model.DIM_PRODUTO: KeySet(lines, "id_produto"),
+            }
+        )
         # Waiting lines are committed last, so a replay finds the same inputs wherever it picks up.
         if not self.invoices.has_batch(batch_id):
-            self.invoices.append(facts.resolve_invoices(new_invoices, self.star), batch_id)
-        lines = new_lines.where(F.isnotnull("id_nota_fiscal")).unionByName(self.waiting.read())
+            self.invoices.append(facts.resolve_invoices(new_invoices, star), batch_id)
         invoices = self.invoices.read(near=KeySet(lines, "id_nota_fiscal"))
         if not self.fact.has_batch(batch_id):
-            matched = facts.sale_rows(invoices, facts.resolve_lines(lines, self.star))
+            matched = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
             self.fact.append(matched, batch_id)
         if not self.waiting.has_batch(batch_id):
             unmatched = skew_join(lines, invoices, "id_nota_fiscal", "left_anti")

@@ -88,6 +88,7 @@ def slice_table(folder: Location) -> PartitionedTable:
 def publish_slice(star: Star, published: PartitionedTable) -> None:
     """Replace the whole published slice. An empty result fails and leaves the old one."""
     published.replace(slice_rows(star), allow_empty=False)
+    log.info("slice published to %s", published.folder.uri)
 
 
 def month_changes(old: DataFrame, new: DataFrame) -> DataFrame:

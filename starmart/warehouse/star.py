@@ -1,10 +1,12 @@
 """What loads and reports read the warehouse through."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from starmart.operators.joins import skew_join
+from starmart.operators.keys import KeySet
 from starmart.warehouse.model import DIM_PRODUTO, FATO_VENDA, WarehouseTable
 
 SALE_AMOUNT_COLUMNS = (
@@ -24,6 +26,10 @@ class Star(ABC):
     def read(self, table: WarehouseTable) -> DataFrame:
         """All rows of a table."""
 
+    def near(self, keys: Mapping[WarehouseTable, KeySet]) -> "Star":
+        """This star for a small batch: dimensions may skip the members that it does not name."""
+        return self
+
     def sale_amounts(self) -> DataFrame:
         """The sales fact for jobs that ignore products: an invoice's lines may come summed."""
         return self.read(FATO_VENDA).select(*SALE_AMOUNT_COLUMNS)

@@ -1,13 +1,14 @@
 """The stored warehouse: one folder per table."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.errors import MissingOutputError
+from starmart.operators.keys import KeySet
 from starmart.storage.files import Location
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
@@ -31,6 +32,7 @@ class Warehouse(Star):
     strict: bool = False
     audit: bool = False
     before_commit: Callable[[WarehouseTable], None] | None = None
+    _near: Mapping[WarehouseTable, KeySet] = field(default_factory=dict)
 
     def table(self, table: WarehouseTable) -> Table:
         hook = partial(self.before_commit, table) if self.before_commit else None
@@ -41,7 +43,10 @@ class Warehouse(Star):
         stored = self.table(table)
         if not stored.exists():
             raise MissingOutputError(f"{table.name} has not been loaded into {self.folder.uri}")
-        return stored.read()
+        return stored.read(self._near.get(table))
+
+    def near(self, keys: Mapping[WarehouseTable, KeySet]) -> Star:
+        return replace(self, _near=keys)
 
     def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""

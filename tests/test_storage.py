@@ -102,6 +102,7 @@ def test_too_many_updates_to_broadcast_are_written_into_the_table(table, rows, m
 def test_a_small_batch_is_merged_against_the_rows_near_it(
     table, rows, monkeypatch, limit, looked_at
 ):
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", limit)
     table.merge(rows(*((n, "old", 1) for n in range(9))))
     batch = rows((2, "old", 1), (5, "new", 1))

@@ -7,6 +7,7 @@ import pytest
 
 from starmart.plain_sql import statement
 from starmart.sources.extract import parquet_source
+from starmart.storage import tables
 from starmart.storage.files import Location
 from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
@@ -45,6 +46,9 @@ def dimensions(spark, tmp_path_factory):
 def test_order_batches_and_restarts_do_not_matter(
     spark, dimensions, tmp_path, folder, monkeypatch, name
 ):
+    # Treat the tables as large and long-lived, so that they are narrowed and put together.
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
     make_job, streamed = JOBS[name]
     inbox = tmp_path / "inbox"
     write_source(inbox, **{table: rows for table, rows in SHOP.items() if table not in streamed})
