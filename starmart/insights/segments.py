@@ -32,9 +32,8 @@ def standardize(activity: DataFrame) -> DataFrame:
 def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
     """The rows of `standardize` with a `segment`, numbered from the lowest spenders up."""
     activity = materialize(activity)
-    points = standardize(activity)
-    all_alike = points.where(" OR ".join(f"{name} != 0" for name in MEASURES)).isEmpty()
-    if all_alike:
+    points, customers = standardize(activity), activity.count()
+    if not customers:
         return points.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.array(*MEASURES))
@@ -43,7 +42,7 @@ def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
     weighted = (
         points.groupBy(*MEASURES)
         .agg(F.count("*").alias("customers"), F.min("id_dim_cliente").alias("first_id"))
-        .repartition(task_count(activity.count(), cores), "first_id")
+        .repartition(task_count(customers, cores), "first_id")
         .sortWithinPartitions("first_id")
         .select(vector.alias("features"), "customers")
     )
@@ -61,7 +60,8 @@ def _best_clusters(weighted: DataFrame, segments: int) -> KMeansModel:
 
     def fit(start: str) -> KMeansModel:
         settings = {"k": segments, "initMode": start, "maxIter": 200, "tol": 1e-3, "seed": SEED}
-        return KMeans(weightCol="customers", **settings).fit(weighted)
+        # The block solver fails if a start finds fewer centres than asked for.
+        return KMeans(weightCol="customers", solver="row", **settings).fit(weighted)
 
     def shortcomings(clusters: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in clusters.summary.clusterSizes)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import in_calendar
 from starmart.functions.numbers import ratio_or_zero
+from starmart.operators.keys import KeySet
 from starmart.operators.stack import stack
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
-from starmart.sources.tables import SourceTable
+from starmart.sources.tables import Delivery, SourceTable
 
 # Source columns that feed the not-null keys of the facts.
 REQUIRED_COLUMNS = {
@@ -55,7 +56,7 @@ def duplicate_keys(source: Source) -> DataFrame:
 
     `distinct_rows` ignores `gravado_em`, so 1 means that nothing about the record ever changed.
     """
-    counts = {table: _rows_per_id(source.rows(table)) for table in raw.WAREHOUSE_SOURCES}
+    counts = {table: _rows_per_id(source, table) for table in raw.WAREHOUSE_SOURCES}
     parties = {table.name: counts[table] for table in (raw.PESSOA_FISICA, raw.PESSOA_JURIDICA)}
     in_both = (
         stack(parties, "source_table")
@@ -105,7 +106,12 @@ def implausible_dates(source: Source, max_delay_days: int = 730) -> DataFrame:
     return suspects.withColumn("in_calendar", in_calendar("dated"))
 
 
-def _rows_per_id(rows: DataFrame) -> DataFrame:
+def _rows_per_id(source: Source, table: SourceTable) -> DataFrame:
+    """Rows and different rows per id; ids that come once may be missing where that is the rule."""
+    rows = source.rows(table)
+    if table.delivery is Delivery.WRITTEN_ONCE:
+        # These are the largest tables, so only their ids are shuffled to find the exceptions.
+        rows = KeySet(rows.groupBy("id").count().where("count > 1"), "id").narrow(rows, "id")
     content = rows.drop(raw.RECORDED_AT)
     copies = content.groupBy(*content.columns).count()
     return copies.groupBy("id").agg(

@@ -15,6 +15,8 @@ from starmart.warehouse.star import Star
 # A product is in the first class whose percentage of revenue the products before it stay below.
 ABC_LIMITS = {"A": 80, "B": 95}
 
+_PERIOD_MONTHS = {"month": 1, "quarter": 3, "year": 12}
+
 
 def category_sales(star: Star) -> DataFrame:
     """The sales fact with each line's `categoria`, `ano` and `mes`."""
@@ -23,25 +25,25 @@ def category_sales(star: Star) -> DataFrame:
     )
 
 
-def period_name(year: Column, quarter: Column, month: Column) -> Column:
-    """'2024-03', '2024-Q1', '2024' or 'all', after the finest part that is not null."""
-    year = year.cast("string")
-    return F.coalesce(
-        F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0")),
-        F.concat(year, F.lit("-Q"), quarter.cast("string")),
-        year,
-        F.lit("all"),
-    )
+def period_names() -> dict[str, Column]:
+    """The periods that a row's `ano` and `mes` lie in: '2024-03', '2024-Q1', '2024' and 'all'."""
+    return {
+        "month": F.format_string("%d-%02d", "ano", "mes"),
+        "quarter": F.format_string("%d-Q%d", "ano", F.ceil(F.col("mes") / 3)),
+        "year": F.col("ano").cast("string"),
+        "all": F.lit("all"),
+    }
 
 
 def rollup(star: Star) -> DataFrame:
     """Lines, exact customers, units, revenue and discount per period and category.
 
-    A null category stands for all categories. Lines are first reduced to one row per month,
-    category and customer, and only those rows are repeated for the eight groupings.
+    A null category stands for all categories. Counting each customer only in the month of their
+    first purchase of a period makes customers add up like the other measures. So only the small
+    monthly totals, not the sales, are repeated for the eight groupings.
     """
     list_price = F.col("quantidade") * F.col("valor_unitario")
-    per_customer = (
+    visits = (
         category_sales(star)
         .groupBy("ano", "mes", "categoria", "id_dim_cliente")
         .agg(
@@ -50,19 +52,38 @@ def rollup(star: Star) -> DataFrame:
             F.sum("valor_venda_real").alias("revenue"),
             F.sum(list_price - F.col("valor_venda_real")).alias("discount"),
         )
-        .withColumn("trimestre", F.ceil(F.col("mes") / 3))
+        .withColumn("month", F.col("ano") * 12 + F.col("mes") - 1)
     )
-    periods = [["ano", "trimestre", "mes"], ["ano", "trimestre"], ["ano"], []]
-    groupings = [period + category for period in periods for category in (["categoria"], [])]
-    totals = per_customer.groupingSets(groupings, *groupings[0]).agg(
-        total("lines").alias("line_count"),
-        F.count_distinct("id_dim_cliente").alias("customer_count"),
-        total("units").alias("units"),
-        money_total("revenue").alias("revenue"),
-        money_total("discount").alias("discount"),
+    scopes = {"overall": [], "by_category": ["categoria"]}
+    newcomers, groupings = [], []
+    for scope, within in scopes.items():
+        history = Window.partitionBy("id_dim_cliente", *within).orderBy("month")
+        visits = visits.withColumn(f"previous_{scope}", F.lag("month").over(history))
+        for period, name in period_names().items():
+            first = _first_in_period(F.col("month"), F.col(f"previous_{scope}"), period)
+            newcomers.append(F.count_if(first).alias(f"new_{scope}_{period}"))
+            groupings.append(
+                F.struct(
+                    name.alias("period"),
+                    (F.col("categoria") if within else F.lit(None)).alias("categoria"),
+                    F.col(f"new_{scope}_{period}").alias("customers"),
+                )
+            )
+
+    measures = ("lines", "units", "revenue", "discount")
+    return (
+        visits.groupBy("ano", "mes", "categoria")
+        .agg(*newcomers, *(F.sum(name).alias(name) for name in measures))
+        .select(F.inline(F.array(*groupings)), *measures)
+        .groupBy("period", "categoria")
+        .agg(
+            total("lines").alias("line_count"),
+            total("customers").alias("customer_count"),
+            total("units").alias("units"),
+            money_total("revenue").alias("revenue"),
+            money_total("discount").alias("discount"),
+        )
     )
-    period = period_name(F.col("ano"), F.col("trimestre"), F.col("mes"))
-    return totals.select(period.alias("period"), "*").drop(*periods[0])
 
 
 def top_products(star: Star, top: int = 10) -> DataFrame:
@@ -145,3 +166,10 @@ def abc_classes(star: Star) -> DataFrame:
         ratio(before + F.col("earned"), whole).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
+
+
+def _first_in_period(month: Column, previous: Column, period: str) -> Column:
+    """Whether a purchase is the first of its period, given the month of the one before it."""
+    if period == "all":
+        return previous.isNull()
+    return previous.isNull() | (previous < month - month % _PERIOD_MONTHS[period])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import days
 from starmart.functions.numbers import or_zero, total
 from starmart.reports import FIRST_DAY, REPORT_DAY
-from starmart.reports.sales import category_sales, period_name
+from starmart.reports.sales import category_sales, period_names
 from starmart.schema import literal_rows
 from starmart.session import concurrently
 from starmart.sources import tables as raw
@@ -60,14 +60,15 @@ def store_buyer_summaries(star: Star, folder: Location) -> Table:
 
 def distinct_buyers(summaries: DataFrame) -> DataFrame:
     """Buyers per month, year and overall, by category and for all, from the summaries alone."""
-    periods = [["ano", "mes"], ["ano"], []]
-    groupings = [period + category for period in periods for category in (["categoria"], [])]
-    combined = summaries.groupingSets(groupings, *groupings[0]).agg(
-        total("line_count").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+    periods = [name for period, name in period_names().items() if period != "quarter"]
+    return (
+        summaries.withColumn("period", F.explode(F.array(*periods)))
+        .groupingSets([["period", "categoria"], ["period"]], "period", "categoria")
+        .agg(
+            total("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        )
     )
-    period = period_name(F.col("ano"), F.lit(None), F.col("mes"))
-    return combined.select(period.alias("period"), "categoria", "line_count", "buyers")
 
 
 def active_customers(

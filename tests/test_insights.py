@@ -45,6 +45,14 @@ class TestSegments:
         distinct = len({row.z_monetary for row in rows})
         assert len({row.segment for row in rows}) == len({row[-2:] for row in rows}) == distinct
 
+    def test_two_customers_who_differ_in_everything(self, spark):
+        activity = frame(spark, ACTIVITY, [(1, 300, 1, 5), (2, 3, 9, 900)])
+        rows = sorted(segments.segment_customers(activity).collect())
+        assert [row[1:] for row in rows] == [
+            pytest.approx((1, -1, -1, 0)),
+            pytest.approx((-1, 1, 1, 1)),
+        ]
+
 
 class TestLatePayments:
     def test_held_out_titles_are_ranked_well(self, spark, small_dir):
