@@ -20,10 +20,13 @@ class Feed:
     files_per_batch: int = 1000
 
     def stream(self, table: SourceTable) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(table.columns))
+        reader = self.spark.readStream.schema(ddl(table.columns)).options(
+            maxFilesPerTrigger=self.files_per_batch,
+            # By default, Spark skips a file that was written a week before the newest one.
+            maxFileAge="36500d",
+        )
         # As a glob, the name also matches a table that is one file, which a plain path may not be.
-        path = f"{self.folder}/{{{table.name}.parquet}}"
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
+        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
 
 
 class StreamJob(ABC):

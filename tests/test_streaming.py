@@ -1,5 +1,6 @@
 """Streams fed in shuffled pieces, stopped at awkward moments, must end like a batch over it all."""
 
+import os
 import random
 from datetime import date, datetime, timedelta
 
@@ -121,3 +122,13 @@ def test_only_unmatched_lines_keep_waiting(spark, dimensions, tmp_path, folder):
     deliver(tmp_path, "nota_fiscal", [{"id": 1}])
     job.catch_up(feed)
     assert [row.id for row in job.waiting.read().collect()] == [2]
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path, folder):
+    job, feed = OpenPayablesStream(folder), Feed(spark, str(tmp_path))
+    deliver(tmp_path, "conta_pagar", [{"id": 1}])
+    job.catch_up(feed)
+    deliver(tmp_path, "conta_pagar", [{"id": 2}])
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(tmp_path / "conta_pagar.parquet" / "part-1.parquet", (long_ago, long_ago))
+    assert job.catch_up(feed).first().open_titles == 2
