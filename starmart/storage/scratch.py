@@ -23,7 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise StarmartError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="starmart-")
+        local = Location(spark, tempfile.gettempdir())
+        root = local.make_temporary_folder(f"starmart-{uuid.uuid4().hex}").uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
