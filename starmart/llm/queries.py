@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from starmart.llm import byte_bpe
 from starmart.llm.documents import read_table
+from starmart.llm.language_model import fit_language_model
+from starmart.llm.line_dedup import dedup_lines
+from starmart.llm.near_duplicates import near_duplicate_groups
 from starmart.llm.packing import pack, token_pieces
 from starmart.llm.personal_data import find_personal_data
 from starmart.llm.quality import apply_quality_rules
 from starmart.llm.token_counts import count_tokens
 from starmart.llm.tokenizing import vocabulary_file
+from starmart.llm.toxicity import fit_toxicity
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -17,6 +21,20 @@ TOKEN_LIMIT = 1024
 CORE_KINDS = ("email", "ip", "card", "phone")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four folds with fold 0 held out."""
+    docs, held_out = read_table(spark, sf_dir), _fold() == 0
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "toxic_likelihood",
+        "ordinary_likelihood",
+    )
+
+
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text and decode it again, with the SHA-256 of its ids and of what came back."""
     ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
@@ -30,6 +48,12 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus has earlier, and which those were."""
+    removed = F.size("removed_lines").cast("long").alias("n_removed_lines")
+    return dedup_lines(read_table(spark, sf_dir)).select("doc_id", "text", removed, "removed_lines")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures, the boilerplate that it loses, and whether it stays."""
     return apply_quality_rules(read_table(spark, sf_dir)).select(
@@ -51,12 +75,33 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
 
 
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it overflows a context of 1,024."""
     counts = count_tokens(read_table(spark, sf_dir), vocabulary_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's likelihood under a model of four folds, with fold 1 held out."""
+    docs, held_out = read_table(spark, sf_dir), _fold() == 1
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's spans as `kind:start:end`, with counts and a digest of the core kinds."""
 
@@ -73,3 +118,8 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(listed(of(*CORE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def _fold() -> Column:
+    """One of five folds by `doc_id`. Rows without an id are in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5, F.lit(-1))
