@@ -18,13 +18,16 @@ def skew_join(
 
     Adaptive execution only splits a hot partition if both sides come straight out of a shuffle and
     no later step counts on the join's partitioning. An aggregate on the join key, before or after
-    the join, silently breaks that. Joining on an expression of the key keeps the join's shuffles
-    its own. It costs nothing when a side is broadcast.
+    the join, silently breaks that. Naming one key a second time, as an expression, keeps the join's
+    shuffles its own. The plain keys stay in the condition, so null tests and key ranges still reach
+    the scans of both sides. Where no key can be hot, or one side is a code table, join plainly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = " AND ".join(f"{_itself(key)} = {_itself(other)}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+    equal = [f"`{key}` = `{other}`" for key, other in renamed.items()]
+    equal.append(f"{_itself(keys[0])} = {_itself(renamed[keys[0]])}")
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(equal)), how)
+    return joined.drop(*renamed.values())
 
 
 def fan_out_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
