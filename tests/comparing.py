@@ -20,6 +20,8 @@ SPARK_TYPES = {
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """A database in which each source table is a view."""
     connection = duckdb.connect()
+    # With many threads, DuckDB 2.0 can fail an internal assertion on joins of dictionary columns.
+    connection.execute("SET threads = 1")
     for table in (*WAREHOUSE_SOURCES, PEDIDO_PREVISAO):
         path = Path(source_dir, f"{table.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
