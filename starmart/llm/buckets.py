@@ -50,7 +50,7 @@ def linked_groups(
         .drop("members")
     )
     tiles = skew_join(postings, sizes, "bucket").withColumns(
-        {"tile": F.xxhash64("bucket", _part("parts")), "probes": F.lit(True)}
+        {"tile": F.xxhash64("bucket", _part("parts")), "probes": F.lit(True), "root": F.col("node")}
     )
     roots = connected_components(_links(tiles, screen, verify))
 
@@ -93,7 +93,7 @@ def with_candidates(postings: DataFrame, screen: PairTest, tile_rows: int = TILE
 
 
 def _crossing_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles in which some of a bucket's outsiders probe one part of it. Groups act as nodes."""
+    """Tiles in which some of a bucket's outsiders probe one part of it."""
     groups = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
     split = groups.groupBy("bucket").agg(
         F.max(F.struct("weight", "root"))["root"].alias("main"),
@@ -103,8 +103,7 @@ def _crossing_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
 
     def copies(rows: DataFrame, count: str, tile: Column, probes: bool) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-        placed = rows.withColumn("copy", each).withColumn("tile", tile)
-        return placed.withColumns({"probes": F.lit(probes), "node": F.col("root")})
+        return rows.withColumn("copy", each).withColumns({"tile": tile, "probes": F.lit(probes)})
 
     outsiders = members.where(F.col("root") != F.col("main"))
     probing = copies(outsiders, "parts", F.xxhash64("bucket", _part("outer_parts"), "copy"), True)
@@ -122,11 +121,11 @@ def _gathered(tiles: DataFrame) -> DataFrame:
 
 
 def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
-    """Edges (`a`, `b`) from each node to the smallest one that its batch connects it to."""
+    """Edges (`a`, `b`) from each `root` so far to the smallest that its batch connects it to."""
 
     def link(batches: Batches) -> Batches:
         for batch in _whole_tiles(batches):
-            nodes, node_of_row = np.unique(batch["node"].to_numpy(), return_inverse=True)
+            nodes, node_of_row = np.unique(batch["root"].to_numpy(), return_inverse=True)
             root = np.arange(len(nodes))
             for pairs in _screened_pairs(batch, screen):
                 root = _unite(batch, pairs, verify, node_of_row, root)
