@@ -37,12 +37,11 @@ def segment_customers(activity: DataFrame, segments: int = 5) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
 
     vector = array_to_vector(F.array(*MEASURES))
-    cores = activity.sparkSession.sparkContext.defaultParallelism
     # Distinct points in a fixed order make the seeded start, and so the segments, repeatable.
     weighted = (
         points.groupBy(*MEASURES)
         .agg(F.count("*").alias("customers"), F.min("id_dim_cliente").alias("first_id"))
-        .repartition(task_count(customers, cores), "first_id")
+        .repartition(task_count(customers), "first_id")
         .sortWithinPartitions("first_id")
         .select(vector.alias("features"), "customers")
     )

@@ -7,17 +7,16 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import EmptyInputError
-from starmart.learning.cells import condense
 from starmart.learning.encoding import Encoding, fit_encoding, has_numbers, split_by_type
-from starmart.storage.scratch import checkpoint_root, materialize
+from starmart.storage.scratch import checkpoint_root
 
-# A fit runs hundreds of short jobs. Below the first size, starting a task costs more than its rows
-# do; above the second, a partition no longer sits comfortably in an executor's cache.
-MIN_ROWS_PER_TASK = 4_000
+# A fit runs hundreds of short jobs, so tasks must neither be tiny nor few. Their number and their
+# size grow together from the first of these sizes, up to the second, which still caches well.
+MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Declares two classes, so that models have two probabilities even if they only ever saw one class.
@@ -58,23 +57,26 @@ class TrainingSet:
 
     `rows` has the columns `features`, `label` and `weight`, which balances the two classes. Rows
     with a missing number are left out and counted. The rest are placed and ordered by their `key`,
-    so that seeded sampling draws the same rows in a rerun and after the loss of an executor.
+    so that seeded sampling draws the same rows on any cluster and after the loss of an executor.
     """
 
     def __init__(
         self, examples: DataFrame, features: Sequence[str], label: str, key: Sequence[str]
     ):
-        self._numeric, self._text = split_by_type(examples, features)
-        self._label = label
-        complete = has_numbers(self._numeric)
+        complete = has_numbers(split_by_type(examples, features)[0])
         self.class_sizes = dict(examples.groupBy(F.when(complete, F.col(label))).count().collect())
         self.left_out = self.class_sizes.pop(None, 0)
         self.size = sum(self.class_sizes.values())
 
-        self._usable = examples.where(complete)
-        self.encoding = fit_encoding(self._usable, features)
+        usable = examples.where(complete)
+        self.encoding = fit_encoding(usable, features)
+        placed = usable.repartition(task_count(self.size), *key).sortWithinPartitions(*key)
         balance = F.when(F.col(label) == 1, self._weight(1)).otherwise(self._weight(0))
-        self.rows = self._encode(self._usable, self.size, key, balance)
+        self.rows = self.encoding.encode(placed).select(
+            "features",
+            F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
+            balance.alias("weight"),
+        )
 
     def __enter__(self) -> "TrainingSet":
         # Boosting cuts its growing lineage with checkpoints, if the session has a folder for them.
@@ -86,16 +88,10 @@ class TrainingSet:
         self.rows.unpersist()
 
     def fit(self, classifier: Estimator) -> Model:
-        self._require_rows()
+        if not self.size:
+            raise EmptyInputError("no training row has all its numeric features")
         return Model(self.encoding, classifier.fit(self.rows))
 
-    def fit_condensed(self, trees: Estimator) -> Model:
-        """Fit trees that sample no rows, and weigh all alike, on counted cells instead of rows."""
-        self._require_rows()
-        cells = materialize(condense(self._usable, self._numeric, [*self._text, self._label]))
-        counted = self._encode(cells, cells.count(), cells.columns, F.col("count"))
-        return Model(self.encoding, trees.fit(counted, {trees.weightCol: "weight"}))
-
     def predict(self, classifier: Estimator, rows: DataFrame) -> DataFrame:
         """Fit, and add `probability` to `rows`; without both classes it is a smoothed base rate."""
         if len(self.class_sizes) < 2:
@@ -103,25 +99,16 @@ class TrainingSet:
             return rows.withColumn("probability", F.lit(base_rate))
         return self.fit(classifier).score(rows).drop("scored", "prediction")
 
-    def _require_rows(self) -> None:
-        if not self.size:
-            raise EmptyInputError("no training row has all its numeric features")
-
-    def _encode(self, rows: DataFrame, size: int, key: Sequence[str], weight: Column) -> DataFrame:
-        partitions = task_count(size, rows.sparkSession.sparkContext.defaultParallelism)
-        placed = rows.repartition(partitions, *key).sortWithinPartitions(*key)
-        return self.encoding.encode(placed).select(
-            "features",
-            F.col(self._label).cast("double").alias("label", metadata=_BINARY_LABEL),
-            weight.cast("double").alias("weight"),
-        )
-
     def _weight(self, label: int) -> float:
         if label not in self.class_sizes:
             return 0.0
         return self.size / (len(self.class_sizes) * self.class_sizes[label])
 
 
-def task_count(rows: int, cores: int) -> int:
-    """How many partitions an iterative fit on this many rows should have."""
-    return max(1, min(rows // MIN_ROWS_PER_TASK, cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+def task_count(rows: int) -> int:
+    """How many partitions an iterative fit on this many rows should have.
+
+    Spark seeds its sampling per partition, so the number must not depend on the cluster's size.
+    """
+    balanced = math.ceil(math.sqrt(rows / MIN_ROWS_PER_TASK))
+    return max(1, balanced, math.ceil(rows / MAX_ROWS_PER_TASK))

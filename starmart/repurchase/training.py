@@ -44,7 +44,7 @@ def fit_logistic_regression(training: TrainingSet) -> Model:
     return training.fit(classifier)
 
 
-def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int = 8) -> Model:
+def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int = 12) -> Model:
     """A class-balanced forest. `starmart.repurchase.tuning` measures which depth pays."""
     classifier = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, weightCol="weight", seed=SEED, cacheNodeIds=True
@@ -53,8 +53,12 @@ def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int =
 
 
 def fit_gradient_boosting(training: TrainingSet, trees: int = 150) -> Model:
-    """Shallow trees boosted on log loss, without class weights."""
-    return training.fit_condensed(GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, seed=SEED))
+    """Shallow trees boosted on log loss, without class weights.
+
+    With 128 bins, every installment number has a threshold of its own, however rare it is.
+    """
+    classifier = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=128, seed=SEED)
+    return training.fit(classifier)
 
 
 # In the order that breaks ties between equally good models.

@@ -2,15 +2,15 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.sql import functions as F
 
 from starmart.errors import EmptyInputError, MissingOutputError
-from starmart.learning.cells import LEVELS, condense
 from starmart.learning.encoding import fit_encoding
 from starmart.learning.metrics import evaluate, threshold_table
 from starmart.learning.models import TrainingSet
 from starmart.learning.registry import ModelRegistry
+from starmart.repurchase.training import fit_gradient_boosting, fit_random_forest
 from tests.comparing import assert_same_rows, roc_auc
 from tests.shop import frame
 
@@ -88,24 +88,27 @@ def test_too_little_to_learn_from(spark):
         assert one_class.fit(DecisionTreeClassifier()).score(request).first().probability == 0
 
 
-def test_cells_are_few_and_account_for_every_row(spark):
-    rows = spark.range(20_000).select(
-        F.sqrt("id").alias("x"), F.lit(3).alias("same"), (F.col("id") % 2).alias("y")
+def test_boosting_tells_two_rare_installments_apart(spark):
+    installments = [1, 2, 3] * 600 + [*range(4, 37)] * 2
+    rows = [(n, float(x), "a", int(x > 20)) for n, x in enumerate(installments)]
+    with training_set(spark, rows) as training:
+        model = fit_gradient_boosting(training, trees=3)
+    asked = frame(spark, EXAMPLE, [(0, 20.0, "a", None), (1, 21.0, "a", None)])
+    assert [row.prediction for row in model.score(asked).collect()] == [0, 1]
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    rows = spark.range(9000).selectExpr(
+        "id", "double(hash(id)) AS x", "string(id % 3) AS kind", "pmod(hash(id, 1), 2) AS y"
     )
-    cells = condense(rows, ["x", "same"], ["y"]).collect()
-    assert len(cells) == 2 * LEVELS
-    assert sum(cell["count"] for cell in cells) == 20_000
 
+    def scores(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with TrainingSet(rows.repartition(cores), ["x", "kind"], "y", ["id"]) as training:
+            model = fit_random_forest(training, trees=5, max_depth=4)
+        return model.score(rows.limit(200)).collect()
 
-def test_a_tree_fitted_on_cells_holds_the_class_shares_of_the_original_rows(spark):
-    rng = random.Random(2)
-    values = [rng.lognormvariate(0, 1) for _ in range(2000)]
-    rows = [(n, x, rng.choice("ab"), int(rng.random() < x / 4)) for n, x in enumerate(values)]
-    with training_set(spark, rows) as training:
-        model = training.fit_condensed(DecisionTreeClassifier(maxDepth=3))
-    leaves = model.score(frame(spark, EXAMPLE, rows)).groupBy("probability").avg("y").collect()
-    assert len(leaves) > 1
-    assert all(probability == pytest.approx(share) for probability, share in leaves)
+    assert scores(1) == scores(64)
 
 
 def test_a_saved_model_scores_alike_and_drops_no_row(spark, folder):

@@ -2,6 +2,8 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -90,6 +92,7 @@ class TestTraining:
             finished_run.models.load(name).classifier for name in explain.TREE_MODELS
         )
         assert (forest.getNumTrees, boosted.getNumTrees, boosted.getMaxDepth()) == (150, 150, 3)
+        assert forest.getMaxDepth() == 12
 
     def test_the_marker_names_the_highest_auc(self, finished_run):
         best = finished_run.models.metrics().orderBy(F.desc("roc_auc")).first()
@@ -120,6 +123,56 @@ class TestTraining:
         assert registry.load("random_forest").classifier.getMaxDepth() == best[0].max_depth
 
 
+class TestModelQueries:
+    """The self-contained queries from the source on, with the full-size fits of `finished_run`."""
+
+    @pytest.fixture(autouse=True)
+    def shared_fits(self, finished_run, monkeypatch):
+        usable = train_rows(finished_run.features).dropna(subset=list(NUMERIC_FEATURES)).count()
+
+        def fitted(name: str, training):
+            assert training.size == usable
+            return finished_run.models.load(name)
+
+        for name in explain.TREE_MODELS:
+            monkeypatch.setitem(CANDIDATES, name, partial(fitted, name))
+
+    @pytest.mark.parametrize("name", CANDIDATES)
+    def test_training_scores_every_complete_row(self, spark, finished_run, small_dir, name):
+        store = finished_run.features.read().dropna(subset=list(NUMERIC_FEATURES)).collect()
+        scores = {row[:5]: row for row in getattr(queries, f"train_{name}")(spark, small_dir).collect()}
+        assert len(scores) == len(store)
+        by_features = {}
+        for example in store:
+            row = scores[example[:5]]
+            assert (row[LABEL], row.split) == (example[LABEL], example.split)
+            assert 0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5)
+            assert by_features.setdefault(example[5:12], row.probability) == row.probability
+        tested = [(row.probability, row[LABEL]) for row in scores.values() if row.split == "test"]
+        assert len(tested) > 1000 and roc_auc(tested) >= 0.6
+
+    def test_one_model_is_best_on_the_same_test_rows(self, spark, small_dir):
+        rows = queries.train_and_select_model(spark, small_dir).collect()
+        assert [row.model_name for row in rows] == list(CANDIDATES)
+        assert len({(row.tp + row.fn, row.tn + row.fp) for row in rows}) == 1
+        assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.roc_auc)]
+
+    def test_higher_thresholds_select_fewer_test_rows(self, spark, finished_run, small_dir):
+        rows = sorted(queries.model_threshold_table(spark, small_dir).collect())
+        tested = held_out_rows(finished_run.features).dropna(subset=list(NUMERIC_FEATURES)).count()
+        assert [row.threshold_pct for row in rows] == list(range(101))
+        assert {row.tp + row.fp + row.fn + row.tn for row in rows} == {tested}
+        assert rows[0].fn + rows[0].tn == 0
+        assert all(a.tp >= b.tp and a.fp >= b.fp for a, b in pairwise(rows))
+
+    def test_tuning_tries_three_depths_on_three_folds(self, spark, tiny_dir):
+        trials = queries.tune_repurchase_model(spark, tiny_dir, trees=3).collect()
+        assert sorted(trial[:2] for trial in trials) == list(product((4, 8, 12), (1, 2, 3)))
+        assert len({trial[1:4] for trial in trials}) == 3
+        winner = max(trials, key=lambda trial: (trial.mean_roc_auc, -trial.max_depth))
+        assert all(trial.is_best == (trial.max_depth == winner.max_depth) for trial in trials)
+
+
 class TestExplaining:
     def test_the_comparison_marks_ties_and_ignores_padding_in_the_marker(self, folder):
         registry = ModelRegistry(folder)
@@ -206,6 +259,12 @@ class TestScoring:
         last_rows = statement("last_slice_rows")
         assert_matches_sql(table.read().drop(*scoring.SCORE_COLUMNS), small_dir, last_rows)
 
+        model = finished_run.models.load("logistic_regression")
+        scores = table.read().drop("model_name")
+        every_row = model.score(finished_run.slice.read()).select(*scores.columns)
+        assert set(scores.collect()) <= set(every_row.collect())
+        assert {row.scored for row in scores.collect()} == {True, False}
+
     def test_a_stream_answers_each_request_once_and_like_a_batch(
         self, spark, finished_run, requests, small_dir, tmp_path, folder, monkeypatch
     ):
