@@ -1,73 +1,49 @@
-"""Exact frequent item sets, also when a few baskets are huge."""
+"""Exact frequent item sets, also when some baskets are huge.
+
+Sets grow by one item per level, always at the true bar. For each frequent set that it holds, a
+basket keeps only the later items that make that set frequent again. So a wide basket costs its
+pairs once, and from then on is no wider than what is really bought together.
+"""
+
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
 from starmart.storage.scratch import materialize
 
-# FP-growth ships a tree as deep as the widest basket, and some hundreds of levels overflow an
-# executor's stack. Baskets with more frequent items than this are counted by a join instead.
-WIDE_BASKET = 100
-
 
-def frequent_itemsets(
-    contents: DataFrame, min_count: int, wide_basket: int = WIDE_BASKET
-) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_count: int) -> DataFrame:
     """The sets of two or more items that at least `min_count` baskets hold.
 
     `contents` has distinct rows (`basket`, `item`) and is read twice. The result has the sorted
     array `items` and the exact number `baskets`.
-
-    With w wide baskets set aside, a frequent set is still in `min_count` - w of the others. Those
-    are mined at that lower bar, and the wide baskets are then checked for the sets found.
     """
-    frequent = contents.groupBy("item").count().where(F.col("count") >= min_count).select("item")
-    # Only frequent items are gathered, and there are at most (rows / min_count) of those.
-    baskets = materialize(
-        skew_join(contents, frequent, "item")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .withColumn("width", F.size("items"))
-        .where(F.col("width") > 1)
-    )
-    widths = dict(baskets.groupBy("width").count().collect())
-    limit, wide_count = _widest_to_mine(widths, wide_basket, spare=min_count // 2)
+    held = contents.withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    levels = []
+    while len(levels) < 2 or not levels[-1].isEmpty():
+        if levels:
+            held = _extended(skew_join(held, levels[-1], ["item", "prefix"], "left_semi"))
+        counts = held.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+        levels.append(materialize(counts.where(F.col("baskets") >= min_count)))
+    found = reduce(DataFrame.unionByName, levels[1:])
+    return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
-    narrow_count = max(sum(widths.values()) - wide_count, 1)
-    # Half a basket below the bar, so that floating-point error cannot move it.
-    support = min((min_count - wide_count - 0.5) / narrow_count, 1.0)
-    partitions = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    miner = FPGrowth(minSupport=support, numPartitions=partitions)
-    found = miner.fit(baskets.where(F.col("width") <= limit)).freqItemsets
-    candidates = found.where(F.size("items") > 1).select(
-        F.array_sort("items").alias("items"), F.col("freq").alias("baskets")
-    )
-    if wide_count:
-        candidates = _count_in(materialize(candidates), baskets.where(F.col("width") > limit))
-    return candidates.where(F.col("baskets") >= min_count)
-
-
-def _widest_to_mine(widths: dict[int, int], wide_basket: int, spare: int) -> tuple[int, int]:
-    """The greatest width left to FP-growth, and how many baskets, at most `spare`, exceed it."""
-    aside = 0
-    for width in sorted(widths, reverse=True):
-        if width <= wide_basket or aside + widths[width] > spare:
-            return width, aside
-        aside += widths[width]
-    return wide_basket, aside
 
+def _extended(held: DataFrame) -> DataFrame:
+    """From the frequent sets (`prefix` and `item`) of each basket to its candidates one larger.
 
-def _count_in(candidates: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Add to each candidate's count the baskets that hold all its items."""
-    members = candidates.select("items", F.explode("items").alias("item"))
-    contents = baskets.select("basket", F.explode("items").alias("item"))
-    holders = (
-        skew_join(contents, members, "item")
-        .groupBy("items", "basket")
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .select("items", F.lit(1).alias("baskets"))
+    Only frequent items are gathered, and there are at most (rows / min_count) of those.
+    """
+    endings = materialize(
+        held.groupBy("basket", "prefix")
+        .agg(F.sort_array(F.collect_list("item")).alias("endings"))
+        .where(F.size("endings") > 1)
+    )
+    grown = endings.select("*", F.posexplode("endings").alias("place", "last")).select(
+        "basket",
+        F.array_append("prefix", F.col("last")).alias("prefix"),
+        F.slice("endings", F.col("place") + 2, F.size("endings")).alias("later"),
     )
-    return candidates.unionByName(holders).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    return grown.select("basket", "prefix", F.explode("later").alias("item"))

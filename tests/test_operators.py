@@ -139,13 +139,12 @@ def test_one_edit_pairs_are_complete_and_true(spark):
 
 
 class TestItemsets:
-    def mine(self, spark, baskets, min_count, **options):
+    def mine(self, spark, baskets, min_count):
         rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-        found = frequent_itemsets(frame(spark, "basket int; item int", rows), min_count, **options)
+        found = frequent_itemsets(frame(spark, "basket int; item int", rows), min_count)
         return {tuple(row["items"]): row.baskets for row in found.collect()}
 
-    @pytest.mark.parametrize("wide_basket", [2, 7, 100])
-    def test_counts_are_exact_wherever_the_width_limit_lies(self, spark, wide_basket):
+    def test_counts_are_exact(self, spark):
         rng = random.Random(3)
         baskets = [rng.sample(range(10), rng.randint(1, 6)) for _ in range(70)]
         baskets += [range(10), range(9), range(1, 10)]
@@ -157,8 +156,17 @@ class TestItemsets:
         )
         expected = {items: count for items, count in counts.items() if count >= 6}
         assert max(map(len, expected)) > 3
-        assert self.mine(spark, baskets, 6, wide_basket=wide_basket) == expected
+        assert self.mine(spark, baskets, 6) == expected
 
     def test_a_basket_of_thousands_of_frequent_items_still_counts(self, spark):
         pairs = [(item, item + 1) for item in range(0, 3000, 2)]
         assert self.mine(spark, [*pairs, range(3000)], 2) == dict.fromkeys(pairs, 2)
+
+    def test_a_standing_order_below_the_bar_is_not_expanded(self, spark):
+        singles = [[item] for item in range(240)] * 5
+        assert self.mine(spark, [range(40)] * 5 + [range(40, 240)] * 5 + singles, 10) == {}
+
+    def test_wide_baskets_that_hardly_overlap(self, spark):
+        wide = [[*range(n * 1000, n * 1000 + 997), -1, -2, -3] for n in range(20)]
+        shared = [(-3, -2), (-3, -1), (-2, -1), (-3, -2, -1)]
+        assert self.mine(spark, wide, 10) == dict.fromkeys(shared, 20)
