@@ -12,6 +12,10 @@ WHITE_SPACE = (
 # What a dimension shows where the source has no text.
 MISSING_TEXT = "None"
 
+# The lower-case letters with an accent in Portuguese, and the same without.
+_ACCENTED = "áàâãçéêíóôõúü"
+_UNACCENTED = "aaaaceeiooouu"
+
 
 def strip(text: Column | str) -> Column:
     """Cut Unicode white space from both ends; Spark's `trim` only cuts plain spaces."""
@@ -31,3 +35,8 @@ def capitalize(text: Column | str) -> Column:
 def fold(text: Column | str, separator: str = " ") -> Column:
     """A form for comparing: lower case, each run of white space replaced by `separator`."""
     return F.regexp_replace(F.lower(text), f"[{WHITE_SPACE}]+", separator)
+
+
+def unaccented(text: Column | str) -> Column:
+    """Lower-case Portuguese without its accents, whether they came composed or decomposed."""
+    return F.regexp_replace(F.translate(text, _ACCENTED, _UNACCENTED), r"\p{M}", "")

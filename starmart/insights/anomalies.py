@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import ratio
+from starmart.functions.text import unaccented
 from starmart.operators.joins import skew_join
 from starmart.sources.tables import RECORDED_AT
 from starmart.storage.scratch import materialize
@@ -34,8 +35,9 @@ def measure_payables(versions: DataFrame) -> DataFrame:
     recorded, and `surcharge` the share by which the amount has grown.
     """
     current = ["valor_original", "valor_atual", "emissao", "vencimento", "data_pagamento", "kind"]
+    first_word = F.regexp_extract("descricao", r"[\p{L}\p{M}]+", 0)
     payables = (
-        versions.withColumn("kind", F.lower(F.regexp_extract("descricao", r"[\p{L}\p{M}]+", 0)))
+        versions.withColumn("kind", unaccented(F.lower(first_word)))
         .groupBy("id")
         .agg(
             *(F.max_by(name, RECORDED_AT).alias(name) for name in current),

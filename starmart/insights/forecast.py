@@ -19,7 +19,8 @@ def forecast_categories(
 
     The forecast is the year's expected total, times the category's share of recent revenue, times
     the month's. One category's single month is mostly noise, whereas all categories together show
-    growth and season clearly. Nothing sold from `year` on has any effect on it.
+    growth and season clearly. Nothing sold from `year` on has any effect on it. "Recent" means the
+    `history_years` before `year`; older sales only decide which categories are listed.
     """
     # From here on there is one row per calendar month and name in the category code table.
     monthly = materialize(
