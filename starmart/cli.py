@@ -15,6 +15,7 @@ from starmart.sources import documents
 from starmart.sources.database import Database, database_source, publish
 from starmart.sources.extract import Source, parquet_source
 from starmart.sources.staging import write_csv
+from starmart.sources.tables import WAREHOUSE_SOURCES
 from starmart.storage.commits import publishing, superseded_folders
 from starmart.storage.files import Location
 from starmart.streaming.job import Feed
@@ -66,7 +67,7 @@ def _report(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) ->
 
 
 def _stream(spark: SparkSession, outputs: Outputs, args: argparse.Namespace) -> None:
-    """Apply newly arrived source files to a stream's tables, once or at intervals."""
+    """Apply newly arrived source files to the tables that a stream feeds, once or at intervals."""
     folder = outputs.folder / "streams" / args.name
     job = STREAMS[args.name](folder, parquet_source(spark, args.source), outputs)
     job.start(Feed(spark, args.source), args.every).awaitTermination()
@@ -94,9 +95,11 @@ def _superseded(spark: SparkSession, outputs: Outputs, args: argparse.Namespace)
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+    chosen = args.snapshot or []
+    snapshots = [table for table in WAREHOUSE_SOURCES if {table.name, "all"} & set(chosen)]
     if args.source_database:
-        return database_source(spark, Database.from_file(args.source_database))
-    return parquet_source(spark, args.source)
+        return database_source(spark, Database.from_file(args.source_database), snapshots)
+    return parquet_source(spark, args.source, snapshots)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,6 +117,13 @@ def _parser() -> argparse.ArgumentParser:
         either = options.add_mutually_exclusive_group(required=True)
         either.add_argument("--source", help=source_help)
         either.add_argument("--source-database", metavar="FILE", help="JSON file of a connection")
+        options.add_argument(
+            "--snapshot",
+            action="append",
+            choices=["all", *(table.name for table in WAREHOUSE_SOURCES)],
+            metavar="TABLE",
+            help="a source table with one row per id and no gravado_em, or all; may be repeated",
+        )
 
     run = add("run", _run)
     add_source(run)

@@ -13,6 +13,10 @@ class SchemaMismatchError(StarmartError):
     """Input cannot be read, or lacks the declared columns and types."""
 
 
+class RepeatedKeyError(StarmartError):
+    """Rows that should each have a key of their own share one."""
+
+
 class MissingOutputError(StarmartError):
     """Something that an earlier job should have stored is not there."""
 

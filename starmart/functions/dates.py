@@ -44,6 +44,7 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def in_calendar(day: str) -> Column:
+def in_calendar(day: Column | str) -> Column:
     """Whether a date is a day of the calendar; null for null."""
-    return F.col(day).between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))
+    day = F.col(day) if isinstance(day, str) else day
+    return day.between(F.lit(CALENDAR_START), F.lit(CALENDAR_END))

@@ -34,7 +34,8 @@ def fan_out_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """A left join in which one parent may have a large share of all children.
 
     Spark cannot split the right side of a left join, so matches come from an inner join, and
-    childless parents are found among the children's distinct keys.
+    childless parents are found among the children's distinct keys. Both sides are read twice, so
+    one that is costly to compute should be stored first.
     """
     children = children.where(F.col(on).isNotNull())
     child_keys = children.select(on).distinct().withColumn("_has_children", F.lit(True))
@@ -44,11 +45,16 @@ def fan_out_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     )
 
 
-def lookup_key(rows: DataFrame, column: str, keys: DataFrame, alias: str) -> DataFrame:
-    """Add `alias`: the value of `column` if it is among the distinct `keys`, else null."""
+def lookup_key(
+    rows: DataFrame, column: str, keys: DataFrame, alias: str, few_keys: bool = False
+) -> DataFrame:
+    """Add `alias`: the value of `column` if it is among the distinct `keys`, else null.
+
+    Spark broadcasts the `few_keys` of a code table, so that join needs no care for skew.
+    """
     (key,) = keys.columns
     known = keys.select(F.col(key).alias(column), F.col(key).alias(alias))
-    return skew_join(rows, known, column, "left")
+    return rows.join(known, column, "left") if few_keys else skew_join(rows, known, column, "left")
 
 
 def _itself(column: str) -> str:

@@ -5,15 +5,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-# Up to this many keys, some tens of megabytes, are sent to every executor.
+# Up to this many 64-bit ids, 16 MB before hashing, are sent to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 class KeySet:
-    """The values of one column of a batch. They are counted when they are first needed."""
+    """The ids in one column of a batch. They are counted when they are first needed."""
 
     def __init__(self, batch: DataFrame, column: str):
-        self._keys = batch.select(F.col(column).alias("key")).distinct()
+        self._keys = batch.select(F.col(column).cast("bigint").alias("key")).distinct()
+
+    def values(self, column: str) -> DataFrame:
+        """The distinct ids under the given name."""
+        return self._keys.toDF(column)
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose `column` is one of the keys, and as few others as is cheap.
@@ -25,7 +29,7 @@ class KeySet:
         nearby = rows.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
         if size > MAX_BROADCAST_KEYS:
             return nearby
-        return nearby.join(F.broadcast(self._keys.toDF(column)), column, "left_semi")
+        return nearby.join(F.broadcast(self.values(column)), column, "left_semi")
 
     @cached_property
     def _extent(self) -> Row:

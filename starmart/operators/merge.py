@@ -1,11 +1,12 @@
-"""The two halves of an upsert: finding what a batch changes, and applying the changes."""
+"""Finding what a batch changes in a keyed table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "action"
+COPIES = "copies"
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
@@ -15,25 +16,25 @@ KEPT = "kept"
 def compare(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], newer: str | None = None
 ) -> DataFrame:
-    """The batch with an `action` per row: inserted, updated or unchanged.
+    """Each key of the batch, its `copies` there and its `action`: inserted, updated or unchanged.
 
-    Values are compared exactly, null equalling null. With `newer`, only that version column is
-    compared, and a row that is not newer than the stored one changes nothing. Keys are unique on
-    both sides, so this join cannot be skewed.
+    Rows are compared by a digest of their values, null equalling null. With `newer`, only that
+    version column is compared, and a row that is not newer than the stored one changes nothing.
+    Keys are unique on both sides of the join, so it cannot be skewed.
     """
-    values = F.struct([newer] if newer else [name for name in batch.columns if name not in key])
-    old = F.col("_stored")
-    differs = values > old if newer else values != old
+    mark = F.col(newer) if newer else row_digest([name for name in batch.columns if name not in key])
+    arrived = batch.groupBy(*key).agg(F.count("*").alias(COPIES), F.max(mark).alias("_new"))
+    new, old = F.col("_new"), F.col("_old")
+    differs = new > old if newer else new != old
     action = F.when(old.isNull(), INSERTED).when(differs, UPDATED).otherwise(UNCHANGED)
-    joined = batch.join(stored.select(*key, values.alias("_stored")), list(key), "left")
-    return joined.select(*batch.columns, action.alias(ACTION))
+    joined = arrived.join(stored.select(*key, mark.alias("_old")), list(key), "left")
+    return joined.select(*key, COPIES, action.alias(ACTION))
 
 
-def overlay(rows: DataFrame, updates: DataFrame, key: Sequence[str], few: bool) -> DataFrame:
-    """Replace rows by their updates. If those are known to be `few`, `rows` is not shuffled."""
-    replaced = updates.select(*key)
-    untouched = rows.join(F.broadcast(replaced) if few else replaced, list(key), "left_anti")
-    return untouched.unionByName(updates).select(*rows.columns)
+def row_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of the columns as JSON, which tells null, empty and shifted values apart."""
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
 
 
 def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:

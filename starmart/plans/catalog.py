@@ -25,7 +25,8 @@ from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import StreamJob
 from starmart.streaming.scoring import RequestStream
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
+from starmart.warehouse import history
 from starmart.warehouse.star import Star
 
 Report = Callable[[Source, Outputs], DataFrame]
@@ -56,6 +57,11 @@ def _distinct_buyers(_: Source, outputs: Outputs) -> DataFrame:
     return sketches.distinct_buyers(stored.read())
 
 
+def _product_history(source: Source, outputs: Outputs) -> DataFrame:
+    stored = history.store_product_history(source, outputs.warehouse.folder)
+    return history.sales_by_version(stored.read(), outputs.warehouse)
+
+
 def _thresholds(_: Source, outputs: Outputs) -> DataFrame:
     return explain.thresholds(outputs.features, outputs.models, outputs.models.best_name())
 
@@ -95,6 +101,7 @@ REPORTS: dict[str, Report] = {
     "fk_violations": _on_warehouse(warehouse_checks.foreign_key_violations),
     "length_violations": _on_warehouse(warehouse_checks.length_violations),
     "reused_invoice_numbers": _on_warehouse(warehouse_checks.reused_invoice_numbers),
+    "dim_produto_history": _product_history,
     "sales_rollup": _on_warehouse(sales.rollup),
     "top_products_per_category": _on_warehouse(sales.top_products),
     "seller_monthly_ranking": _on_warehouse(sales.seller_ranking),
@@ -131,9 +138,10 @@ REPORTS: dict[str, Report] = {
 }
 
 STREAMS: dict[str, Callable[[Location, Source, Outputs], StreamJob]] = {
-    "dim_produto": lambda at, source, _: ProductStream(at, source),
+    "dim_produto": lambda at, source, run: ProductStream(at, source, run.warehouse),
     "fato_venda": lambda at, _, run: SalesStream(at, run.warehouse),
     "fato_contas_receber": lambda at, source, run: ReceivableStream(at, source, run.warehouse),
+    "sales_and_receivables": lambda at, _, run: DocumentStream(at, run.warehouse),
     "daily_sales": lambda at, _, run: DailySalesStream(at, run.warehouse),
     "open_payables": lambda at, *_: OpenPayablesStream(at),
     "repurchase_labels": lambda at, _, run: LabelStream(at, run.warehouse),

@@ -12,7 +12,7 @@ from starmart.session import concurrently
 from starmart.sources.extract import Source
 from starmart.storage.commits import CommitLog
 from starmart.warehouse import model
-from starmart.warehouse.loads import load
+from starmart.warehouse.loads import initialize, load
 from starmart.warehouse.model import WarehouseTable
 from starmart.warehouse.slice import publish_slice
 
@@ -32,6 +32,10 @@ def _load(table: WarehouseTable, source: Source, outputs: Outputs) -> None:
     load(table, source, outputs.warehouse)
 
 
+def _initialize(source: Source, outputs: Outputs) -> None:
+    initialize(outputs.warehouse)
+
+
 def _build_slice(source: Source, outputs: Outputs) -> None:
     publish_slice(outputs.warehouse, outputs.slice)
 
@@ -46,7 +50,7 @@ def _loads(*tables: WarehouseTable) -> dict[str, Job]:
 
 # The jobs of one stage run side by side. Each fact fills the cluster alone, so it is a stage.
 STAGES: list[dict[str, Job]] = [
-    _loads(model.DIM_TEMPO),
+    {load_job_name(model.DIM_TEMPO): _initialize},
     _loads(*(table for table in model.SOURCED_DIMENSIONS if not table.foreign_keys)),
     _loads(*(table for table in model.SOURCED_DIMENSIONS if table.foreign_keys)),
     *(_loads(fact) for fact in model.FACTS),

@@ -1,5 +1,6 @@
 """Where a run keeps what it produces."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -55,11 +56,16 @@ class Outputs:
         stored[SLICE] = self.slice.read()
         stored[FEATURE_STORE] = self.features.read()
         stored["model_metrics"] = self.models.metrics()
-        totals = {
-            name: rows.agg(
-                F.count("*").alias("row_count"),
-                F.sum(CONTROL_AMOUNTS.get(name, F.lit(None))).cast(MONEY_TOTAL).alias("amount"),
-            )
-            for name, rows in stored.items()
-        }
-        return stack(totals, "output_name")
+        return control_totals(stored)
+
+
+def control_totals(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` of each named output and, where it holds money, its `amount`."""
+    totals = {
+        name: rows.agg(
+            F.count("*").alias("row_count"),
+            F.sum(CONTROL_AMOUNTS.get(name, F.lit(None))).cast(MONEY_TOTAL).alias("amount"),
+        )
+        for name, rows in outputs.items()
+    }
+    return stack(totals, "output_name")

@@ -1,6 +1,7 @@
 """Declared schemas, written as ordered mappings from column name to Spark SQL type."""
 
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,16 @@ from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
+# Within each of these, a type holds every value of those before it.
+_WIDENINGS = (
+    ("tinyint", "smallint", "int", "bigint"),
+    ("float", "double"),
+    ("date", "timestamp_ntz"),
+)
+
+# The digits that a value of each integer type may have. It holds all numbers with one fewer.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 def ddl(columns: Columns) -> str:
     """The schema in the form that Spark's readers take."""
@@ -21,6 +32,17 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def widens_to(actual: str, declared: str) -> bool:
+    """Whether every value of the `actual` type is one of the `declared` type too."""
+    for chain in _WIDENINGS:
+        if actual in chain and declared in chain:
+            return chain.index(actual) <= chain.index(declared)
+    has, room = _digits(actual), _digits(declared)
+    if has and room:
+        return has[0] <= room[0] - (declared in _INTEGER_DIGITS) and has[1] <= room[1]
+    return declared == re.sub(r"^(var)?char\(\d+\)$", "string", actual)
+
+
 def literal_array(columns: Columns, rows: Iterable[Sequence]) -> Column:
     """A few rows as a constant array of structs."""
     text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
@@ -35,3 +57,10 @@ def literal_rows(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return literal_rows(spark, columns, []).limit(0)
+
+
+def _digits(kind: str) -> tuple[int, int] | None:
+    """The digits before and after the point of an exact numeric type."""
+    if decimal := re.fullmatch(r"decimal\((\d+),(\d+)\)", kind):
+        return int(decimal[1]) - int(decimal[2]), int(decimal[2])
+    return (_INTEGER_DIGITS[kind], 0) if kind in _INTEGER_DIGITS else None

@@ -71,29 +71,37 @@ def invoice_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("id", "id_item_nf").drop(raw.RECORDED_AT)
 
 
-def receivables(rows: DataFrame, installment_rows: DataFrame, invoice_rows: DataFrame) -> DataFrame:
-    """Rows of `conta_receber` with their installment and its invoice.
-
-    `installment_found` and `invoice_found` are null where that chain is broken.
-    """
-    installments = installment_rows.select(
+def installments(rows: DataFrame) -> DataFrame:
+    """Rows of `parcela`, named so that they can stand next to their invoice and receivable."""
+    return rows.select(
         F.col("id").alias("id_parcela"),
         "id_nota_fiscal",
         F.col("numero").alias("numero_parcela"),
         F.col("valor").alias("valor_parcela"),
-        F.lit(True).alias("installment_found"),
     )
-    headers = invoices(invoice_rows).select(
-        "id_nota_fiscal", "id_cliente", "numero_nf", F.lit(True).alias("invoice_found")
-    )
-    titles = rows.withColumnRenamed("id", "id_conta_receber").withColumns(
+
+
+def titles(rows: DataFrame) -> DataFrame:
+    """Rows of `conta_receber` with their days, under the names that the warehouse uses."""
+    return rows.withColumnRenamed("id", "id_conta_receber").withColumns(
         {
             "data_vencimento": F.col("vencimento").cast("date"),
             "data_recebimento": F.col("data_recebimento").cast("date"),
         }
     )
-    titles = skew_join(titles, installments, "id_parcela", "left")
-    return skew_join(titles, headers, "id_nota_fiscal", "left")
+
+
+def receivables(rows: DataFrame, installment_rows: DataFrame, invoice_rows: DataFrame) -> DataFrame:
+    """Rows of `conta_receber` with their installment and its invoice.
+
+    `installment_found` and `invoice_found` are null where that chain is broken.
+    """
+    parts = installments(installment_rows).withColumn("installment_found", F.lit(True))
+    headers = invoices(invoice_rows).select(
+        "id_nota_fiscal", "id_cliente", "numero_nf", F.lit(True).alias("invoice_found")
+    )
+    with_parts = skew_join(titles(rows), parts, "id_parcela", "left")
+    return skew_join(with_parts, headers, "id_nota_fiscal", "left")
 
 
 def current_receivables(source: Source) -> DataFrame:

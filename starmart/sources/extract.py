@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.errors import SchemaMismatchError
+from starmart.errors import RepeatedKeyError, SchemaMismatchError
 from starmart.operators.versions import latest
 from starmart.schema import Columns, ddl
 from starmart.session import concurrently
@@ -21,22 +21,33 @@ class Source:
     """The source system, wherever it lies.
 
     `rows` reads a table as delivered, with its declared schema. `describe` tells which columns and
-    types are really there.
+    types are really there. `snapshots` are the tables that hold just the present row of each id,
+    without `gravado_em`. Their rows count as recorded before any other.
     """
 
     spark: SparkSession
     rows: Callable[[SourceTable], DataFrame]
     describe: Callable[[SourceTable], Columns]
+    snapshots: Collection[SourceTable] = ()
 
     def current(self, table: SourceTable) -> DataFrame:
         """One row per id: its latest version, with repeated deliveries counted once."""
         rows = self.rows(table)
+        if table in self.snapshots:
+            return rows if table.delivery is Delivery.WRITTEN_ONCE else rows.distinct()
         if table.delivery is Delivery.VERSIONED:
             return latest(rows, ["id"], RECORDED_AT)
         if table.delivery is Delivery.REPEATED:
             return rows.dropDuplicates(["id"])
         return rows
 
+    def require_one_row_per_id(self, table: SourceTable) -> None:
+        """Refuse a snapshot with different rows for one id, since nothing says which is current."""
+        if table in self.snapshots:
+            clash = self.rows(table).distinct().groupBy("id").count().where("count > 1").first()
+            if clash:
+                raise RepeatedKeyError(f"{table.name} has different rows for the id {clash.id}")
+
     def before(self, day: date, tables: Collection[SourceTable] = WAREHOUSE_SOURCES) -> "Source":
         """The source as an extract at the start of `day` would have seen `tables`."""
 
@@ -70,18 +81,34 @@ class Source:
             return [f"{table.name} cannot be read: {str(error).splitlines()[0]}"]
         return [
             f"{table.name}.{name} should be {kind} but is {actual.get(name, 'missing')}"
-            for name, kind in table.columns.items()
+            for name, kind in stored_columns(table, self.snapshots).items()
             if actual.get(name) != kind
         ]
 
 
-def parquet_source(spark: SparkSession, folder: str) -> Source:
+def stored_columns(table: SourceTable, snapshots: Collection[SourceTable]) -> Columns:
+    """The declared columns that the source system itself must have."""
+    lacking = RECORDED_AT if table in snapshots else None
+    return {name: kind for name, kind in table.columns.items() if name != lacking}
+
+
+def with_declared_columns(rows: DataFrame, table: SourceTable) -> DataFrame:
+    """Give the rows of a snapshot the earliest recording time."""
+    if RECORDED_AT in table.columns and RECORDED_AT not in rows.columns:
+        return rows.withColumn(RECORDED_AT, F.lit("1970-01-01").cast(TIME))
+    return rows
+
+
+def parquet_source(
+    spark: SparkSession, folder: str, snapshots: Collection[SourceTable] = ()
+) -> Source:
     """A source with one Parquet file or folder `<table>.parquet` per table."""
 
     def rows(table: SourceTable) -> DataFrame:
-        return spark.read.schema(ddl(table.columns)).parquet(f"{folder}/{table.name}.parquet")
+        reader = spark.read.schema(ddl(stored_columns(table, snapshots)))
+        return with_declared_columns(reader.parquet(f"{folder}/{table.name}.parquet"), table)
 
     def describe(table: SourceTable) -> Columns:
         return dict(spark.read.parquet(f"{folder}/{table.name}.parquet").dtypes)
 
-    return Source(spark, rows, describe)
+    return Source(spark, rows, describe, snapshots)

@@ -34,7 +34,8 @@ class CommitLog:
         self._log = folder / "_commits"
 
     def latest(self) -> Commit:
-        number = self._log.count("*.json")
+        newest = self._log.last("*.json")
+        number = int(newest.removesuffix(".json")) if newest else 0
         return Commit(number, json.loads(self._file(number).read_text()) if number else {})
 
     def commit(self, content: dict, after: Commit) -> None:
@@ -68,7 +69,7 @@ def published_folder(output: Location) -> Location | None:
     return output / name if name else None
 
 
-def superseded_folders(root: Location, max_depth: int = 3) -> list[Location]:
+def superseded_folders(root: Location, max_depth: int = 4) -> list[Location]:
     """The folders of all outputs below `root` that their newest commit does not name.
 
     They hold replaced rows or stopped writes, and can be removed while no job or reader is running.
@@ -78,5 +79,7 @@ def superseded_folders(root: Location, max_depth: int = 3) -> list[Location]:
         writes = root.glob("*/" * depth + f"{_FOLDER_PREFIX}*")
         for output, folders in groupby(writes, key=posixpath.dirname):
             named = json.dumps(CommitLog(root / output).latest().content)
-            superseded += [root / path for path in folders if posixpath.basename(path) not in named]
+            for write in map(posixpath.basename, folders):
+                parts = (root / output).glob(f"{write}/*=*") if write in named else [write]
+                superseded += [root / output / part for part in parts if f'"{part}"' not in named]
     return superseded

@@ -29,6 +29,12 @@ class Location:
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among those in this folder that match a glob pattern."""
+        matches = self._matches(pattern)
+        # Hadoop returns the matches sorted by name.
+        return matches[-1].getPath().getName() if len(matches) else None
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -48,15 +54,18 @@ class Location:
             stream.close()
 
     def rename_to(self, target: "Location") -> bool:
-        """Give this file its final name in one step; false if that name is taken."""
+        """Give this path its final name in one step; false if that name is taken."""
         return not target.exists() and self._file_system.rename(self._path, target._path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def make_temporary_folder(self, name: str) -> "Location":
         """Create a folder below this one that lasts until the application ends."""
         folder = self / name
         if folder.exists():
             raise FileExistsError(folder.uri)
-        self._file_system.mkdirs(folder._path)
+        folder.make_folder()
         self._file_system.deleteOnExit(folder._path)
         return folder
 

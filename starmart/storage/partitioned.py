@@ -1,23 +1,24 @@
 """Partitioned Parquet outputs that are replaced whole or partition by partition."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import reduce
+import posixpath
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import EmptyInputError, MissingOutputError
-from starmart.schema import Columns, conform, ddl, no_rows
-from starmart.storage.commits import CommitLog, new_folder_name
+from starmart.errors import ConcurrentWriteError, EmptyInputError, MissingOutputError
+from starmart.schema import Columns, conform, ddl
+from starmart.storage.commits import Commit, CommitLog, new_folder_name
 from starmart.storage.files import Location
 
 
 class PartitionedTable:
-    """Snappy Parquet in `column=value` folders, for a few hundred plain, non-null values.
+    """A plain data set of snappy Parquet in `column=value` folders, which any tool can read.
 
-    Each commit says which write holds each partition, so replacing some partitions leaves the
-    files of the others untouched, and readers see all the replacements or none.
+    It suits a few hundred plain, non-null partition values. New partitions are written below
+    `_writes`, which readers ignore. Then the exchange is recorded, and carried out by renaming
+    folders; if a job stops in between, the next use of the table completes it. Replaced partitions
+    are kept below `_writes`, and the files of all others are left untouched.
 
     `rebalance` spends a shuffle on giving a small partition one file and a large one many tasks.
     Without it every task writes a file per partition, which suits only a few partitions.
@@ -34,61 +35,73 @@ class PartitionedTable:
         self.columns = columns
         self.partition_by = list(partition_by)
         self._rebalance = rebalance
-        self._log = CommitLog(folder)
+        self._writes = folder / "_writes"
+        self._log = CommitLog(self._writes)
 
     def exists(self) -> bool:
         return self._log.latest().number > 0
 
     def read(self) -> DataFrame:
-        """The committed rows. Filters on the partition columns skip whole folders."""
-        commit = self._log.latest()
-        if not commit.number:
+        """The published rows. Filters on the partition columns skip whole folders."""
+        if not self._settled().number:
             raise MissingOutputError(f"nothing has been published to {self.folder.uri}")
-        by_write = defaultdict(list)
-        for partition, write in commit.content["partitions"].items():
-            by_write[write].append(partition)
-        if not by_write:
-            return no_rows(self.folder.spark, self.columns)
         reader = self.folder.spark.read.schema(ddl(self.columns))
-        scans = [
-            reader.parquet((self.folder / write).uri).where(self._partition().isin(partitions))
-            for write, partitions in by_write.items()
-        ]
-        return reduce(DataFrame.unionByName, scans).select(*self.columns)
+        return reader.parquet(self.folder.uri).select(*self.columns)
 
     def replace(self, rows: DataFrame, allow_empty: bool = True) -> None:
         """Make `rows` the whole table. Refusing an empty result leaves the old rows in place."""
-        base = self._log.latest()
-        written = self._write(rows)
-        if not written and not allow_empty:
+        base, write = self._settled(), self._write(rows)
+        if not allow_empty and not self._partitions(self._writes / write / "new"):
             raise EmptyInputError(f"no rows to publish to {self.folder.uri}")
-        self._log.commit({"partitions": written}, after=base)
+        self._exchange(base, write, self._partitions(self.folder))
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[Sequence]) -> None:
         """Take the partitions with these values from `rows`; one without rows is dropped."""
         names = [self._partition_name(value) for value in values]
-        if not names:
+        if not names and self.exists():
             return
-        base = self._log.latest()
-        stored = base.content.get("partitions", {})
-        kept = {partition: write for partition, write in stored.items() if partition not in names}
-        written = self._write(rows.where(self._partition().isin(names)))
-        self._log.commit({"partitions": kept | written}, after=base)
+        levels = (F.concat(F.lit(f"{column}="), column) for column in self.partition_by)
+        base, write = self._settled(), self._write(rows.where(F.concat_ws("/", *levels).isin(names)))
+        self._exchange(base, write, set(names) & set(self._partitions(self.folder)))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> str:
         write = new_folder_name()
-        target = self.folder / write
         rows = conform(rows, self.columns)
         if self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
+        target = self._writes / write / "new"
         rows.write.parquet(target.uri, partitionBy=self.partition_by, compression="snappy")
-        pattern = self._partition_name(["*"] * len(self.partition_by))
-        return dict.fromkeys(target.glob(pattern), write)
+        return write
+
+    def _exchange(self, base: Commit, write: str, replaced: Collection[str]) -> None:
+        self._log.commit({"write": write, "replaced": sorted(replaced)}, after=base)
+        self._settled()
+
+    def _settled(self) -> Commit:
+        """Complete a recorded exchange. Every step is skipped if it has been done before."""
+        commit = self._log.latest()
+        if not commit.content:
+            return commit
+        write = self._writes / commit.content["write"]
+        for name in commit.content["replaced"]:
+            _move(name, self.folder, write / "replaced")
+        for name in self._partitions(write / "new"):
+            _move(name, write / "new", self.folder)
+        try:
+            self._log.commit({}, after=commit)
+        except ConcurrentWriteError:
+            return self._settled()
+        return Commit(commit.number + 1, {})
+
+    def _partitions(self, folder: Location) -> list[str]:
+        return folder.glob(self._partition_name(["*"] * len(self.partition_by)))
 
     def _partition_name(self, values: Sequence) -> str:
         pairs = zip(self.partition_by, values, strict=True)
         return "/".join(f"{column}={value}" for column, value in pairs)
 
-    def _partition(self) -> Column:
-        levels = (F.concat(F.lit(f"{column}="), column) for column in self.partition_by)
-        return F.concat_ws("/", *levels)
+
+def _move(partition: str, source: Location, target: Location) -> None:
+    (target / posixpath.dirname(partition)).make_folder()
+    if not (source / partition).rename_to(target / partition) and not (target / partition).exists():
+        raise OSError(f"cannot move {partition} from {source.uri} to {target.uri}")

@@ -1,44 +1,37 @@
-"""Keyed Parquet tables that batches are merged into."""
+"""Keyed Parquet tables that batches are merged into, one range of ids at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import MAX_BROADCAST_KEYS, KeySet
-from starmart.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, compare, overlay
-from starmart.operators.stack import stack
-from starmart.operators.versions import latest
+from starmart.errors import RepeatedKeyError
+from starmart.operators.keys import KeySet
+from starmart.operators.merge import ACTION, COPIES, INSERTED, UNCHANGED, UPDATED, compare
 from starmart.schema import Columns, conform, ddl, no_rows
 from starmart.storage.commits import Commit, CommitLog, new_folder_name
 from starmart.storage.files import Location
+from starmart.storage.scratch import materialize
 
-# When merges have spread a table over more folders than this, the small ones are put together.
-MAX_FOLDERS = 64
+# Neighbouring ids, which tend to change together, share a range. Range numbers wrap around, so
+# even random ids make no more than `RANGES` folders.
+IDS_PER_RANGE = 1 << 20
+RANGES = 4096
 
-# Reading a table of up to this size whole is cheaper than finding out which rows a batch needs.
-SMALL_TABLE_ROWS = 1_000_000
-
-
-class Part(NamedTuple):
-    """One folder of a table: rows with new keys, or rows that replace earlier ones."""
-
-    folder: str
-    action: str
-    rows: int
+_RANGE = "id_range"
+_ACTIONS = (INSERTED, UPDATED, UNCHANGED)
 
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What a merge did. After an audited merge, `actions` has each batch key and its `action`."""
+    """What a merge did. `actions` gives each batch key with its `action`, computed on demand."""
 
     rows_before: int
     inserted: int
     updated: int
     unchanged: int
-    actions: DataFrame | None
+    actions: DataFrame
 
     @property
     def processed(self) -> int:
@@ -57,10 +50,11 @@ class MergeResult:
 class Table:
     """A stored table. Every write is committed as a whole or stays invisible.
 
-    A merge writes only the new and the changed rows, so reloading a large table that has hardly
-    changed writes next to nothing. Writes that a stream may repeat take a `batch_id`, which is
-    committed with the rows and answered by `has_batch`. `before_commit` is called between writing
-    rows and committing them, and can veto the commit by raising.
+    Rows lie in one folder per range of `ranged_by`, a SQL expression that takes an integer id from
+    the key. A merge rewrites only the ranges in which something changes, and reading is a plain
+    scan. Without `ranged_by` the table is one folder, which suits those that are small or always
+    replaced whole. `before_commit` is called between writing rows and committing them, and can veto
+    the commit by raising.
     """
 
     def __init__(
@@ -68,123 +62,126 @@ class Table:
         folder: Location,
         columns: Columns,
         key: Sequence[str] = (),
+        ranged_by: str | None = None,
         before_commit: Callable[[], None] | None = None,
     ):
         self.folder = folder
         self.columns = columns
         self.key = list(key)
+        self._ranged_by = ranged_by
         self._before_commit = before_commit
         self._log = CommitLog(folder)
 
     def exists(self) -> bool:
         return self._log.latest().number > 0
 
+    def create(self) -> None:
+        """Make the table, empty, unless it is there already."""
+        base = self._log.latest()
+        if not base.number:
+            self._log.commit({"ranges": {}}, after=base)
+
     def has_batch(self, batch_id: int) -> bool:
+        """Whether a write that a stream may repeat has been committed with this `batch_id`."""
         return self._log.latest().content.get("batch_id", -1) >= batch_id
 
     def read(self, near: KeySet | None = None) -> DataFrame:
         """The committed rows as of now; later commits don't change the returned frame.
 
-        With `near`, rows whose first key column holds none of these keys may be skipped.
+        With `near`, rows whose `ranged_by` column holds none of these ids may be skipped.
         """
-        return self._read(_parts(self._log.latest()), near)
+        folders = _folders(self._log.latest())
+        if near is None or len(folders) <= 1:
+            return self._scan(folders)
+        ids = near.values(self._ranged_by)
+        return near.narrow(self._scan(self._touched(folders, ids)), self._ranged_by)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Make `rows` the whole table, and return their number."""
-        base, part = self._log.latest(), self._write(rows)
-        self._commit(base, [part], batch_id)
-        return part.rows
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Add rows whose keys are known to be new, and return their number."""
-        base, part = self._log.latest(), self._write(rows)
-        self._commit(base, [*_parts(base), part], batch_id)
-        return part.rows
+        base, folders = self._log.latest(), self._write(rows)
+        size = self._scan(folders).count()
+        self._commit(base, folders, size, batch_id)
+        return size
 
     def merge(
-        self,
-        batch: DataFrame,
-        newer: str | None = None,
-        near: KeySet | None = None,
-        batch_id: int | None = None,
-        audit: bool = False,
+        self, batch: DataFrame, newer: str | None = None, batch_id: int | None = None
     ) -> MergeResult:
         """Replace the rows whose key is in `batch`, insert the rest and delete nothing.
 
-        The batch holds each key once. With `newer`, the name of a version column, a row only
-        replaces a stored row of a smaller version. A small batch should give its keys as `near`, so
-        that the table is not shuffled for it. `audit` also records the unchanged keys.
+        A batch in which a key repeats is refused. With `newer`, the name of a version column, a row
+        only replaces a stored row of a smaller version. The batch is computed once, and to find
+        what it changes, only keys and digests are shuffled.
         """
         base = self._log.latest()
-        stored = _parts(base)
-        if stored:
-            batch = conform(batch, self.columns)
-            compared = compare(batch, self._read(stored, near), self.key, newer)
-            written, parts = self._write_compared(compared, audit)
-        else:
-            parts = [self._write(batch)]
-            written = self._scan(parts).withColumn(ACTION, F.lit(INSERTED))
-        self._commit(base, stored + _of(parts, INSERTED) + _of(parts, UPDATED), batch_id)
-        return MergeResult(
-            rows_before=_rows(stored, INSERTED),
-            inserted=_rows(parts, INSERTED),
-            updated=_rows(parts, UPDATED),
-            unchanged=_rows(parts, UNCHANGED),
-            actions=written.select(*self.key, ACTION) if audit else None,
-        )
-
-    def keep_cheap_to_read(self) -> None:
-        """Rewrite the table once readers could not apply its updates without a shuffle."""
+        folders = _folders(base)
+        first_write = {} if folders else self._write(batch)
+        batch = materialize(conform(batch, self.columns)) if folders else self._scan(first_write)
+        actions = compare(batch, self._scan(self._touched(folders, batch)), self.key, newer)
+        tally = self._tally(actions)
+
+        changed = [str(row[_RANGE]) for row in tally if row[INSERTED] or row[UPDATED]]
+        if folders and changed:
+            winners = batch.where(self._range().isin([int(name) for name in changed]))
+            if newer:
+                winners = winners.join(actions.where(F.col(ACTION) != UNCHANGED), self.key, "semi")
+            others = self._scan(_only(folders, changed)).join(winners, self.key, "anti")
+            folders = folders | self._write(others.unionByName(winners))
+
+        counts = (sum(row[action] for row in tally) for action in _ACTIONS)
+        result = MergeResult(base.content.get("rows", 0), *counts, actions.drop(COPIES))
+        self._commit(base, folders or first_write, result.rows_after, batch_id)
+        return result
+
+    def remove(self, ids: KeySet) -> None:
+        """Take out the rows whose `ranged_by` column holds one of the ids."""
         base = self._log.latest()
-        if _rows(_parts(base), UPDATED) > MAX_BROADCAST_KEYS:
-            self._commit(base, [self._write(self._read(_parts(base)))], batch_id=None)
-
-    def _read(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
-        if not parts:
+        folders, listed = _folders(base), ids.values(self._ranged_by)
+        if not folders:
+            return
+        found = self.read(ids).join(listed, self._ranged_by, "semi")
+        removed = dict(found.groupBy(self._range().cast("string")).count().collect())
+        if removed:
+            others = self._scan(_only(folders, removed)).join(listed, self._ranged_by, "anti")
+            folders = _only(folders, folders.keys() - removed) | self._write(others)
+            self._commit(base, folders, base.content["rows"] - sum(removed.values()), None)
+
+    def _range(self) -> Column:
+        if self._ranged_by is None:
+            return F.lit(0).alias(_RANGE)
+        return F.expr(f"pmod(({self._ranged_by}) DIV {IDS_PER_RANGE}, {RANGES})").alias(_RANGE)
+
+    def _touched(self, folders: dict[str, str], rows: DataFrame) -> dict[str, str]:
+        if len(folders) <= 1:
+            return folders
+        ranges = rows.select(self._range()).distinct().collect()
+        return _only(folders, [str(number) for (number,) in ranges])
+
+    def _tally(self, actions: DataFrame) -> list:
+        """How often each action occurs in each range."""
+        counts = (F.count_if(F.col(ACTION) == action).alias(action) for action in _ACTIONS)
+        by_range = actions.withColumn(_RANGE, self._range()).groupBy(_RANGE)
+        tally = by_range.agg(F.count_if(F.col(COPIES) > 1).alias("repeated"), *counts).collect()
+        if repeated := sum(row.repeated for row in tally):
+            raise RepeatedKeyError(f"{repeated} keys repeat in a batch for {self.folder.uri}")
+        return tally
+
+    def _scan(self, folders: dict[str, str]) -> DataFrame:
+        if not folders:
             return no_rows(self.folder.spark, self.columns)
-        near = near if _rows(parts, INSERTED) > SMALL_TABLE_ROWS else None
-        rows, updated = self._scan(_of(parts, INSERTED), near), _rows(parts, UPDATED)
-        if not updated:
-            return rows
-        return overlay(rows, self._updates(parts, near), self.key, updated <= MAX_BROADCAST_KEYS)
-
-    def _updates(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
-        """The last update of each key that has any."""
-        turns = dict(enumerate(self._scan([part], near) for part in _of(parts, UPDATED)))
-        if len(turns) == 1:
-            return turns[0]
-        return latest(stack(turns, "_turn"), self.key, "_turn").drop("_turn")
-
-    def _scan(self, parts: list[Part], near: KeySet | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(ddl(self.columns))
-        rows = reader.parquet(*((self.folder / part.folder).uri for part in parts))
-        return near.narrow(rows, self.key[0]) if near else rows
-
-    def _write(self, rows: DataFrame, action: str = INSERTED) -> Part:
-        part = Part(new_folder_name(), action, rows=0)
-        conform(rows, self.columns).write.parquet((self.folder / part.folder).uri)
-        return part._replace(rows=self._scan([part]).count())
-
-    def _write_compared(self, compared: DataFrame, audit: bool) -> tuple[DataFrame, list[Part]]:
-        """Write one folder per action. Unchanged rows are only counted, so they are left blank."""
-        name = new_folder_name()
-        target = (self.folder / name).uri
-        blanked = {
-            column: F.expr(f"if({ACTION} = '{UNCHANGED}', NULL, `{column}`)")
-            for column in self.columns
-            if not (audit and column in self.key)
-        }
-        compared.withColumns(blanked).write.partitionBy(ACTION).parquet(target)
-        reader = self.folder.spark.read.schema(ddl({**self.columns, ACTION: "string"}))
-        written = reader.parquet(target)
-        counts = written.groupBy(ACTION).count().collect()
-        return written, [Part(f"{name}/{ACTION}={action}", action, rows) for action, rows in counts]
-
-    def _commit(self, base: Commit, parts: list[Part], batch_id: int | None) -> None:
-        parts = [part for part in parts if part.rows]
-        if len(parts) > MAX_FOLDERS:
-            parts = self._put_together(parts)
-        content = {**base.content, "parts": [part._asdict() for part in parts]}
+        return reader.parquet(*((self.folder / name).uri for name in folders.values()))
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to new folders, and return the folder of each range that has any."""
+        write = new_folder_name()
+        ranged = conform(rows, self.columns).withColumn(_RANGE, self._range())
+        if self._ranged_by:
+            ranged = ranged.hint("rebalance", _RANGE)
+        ranged.write.partitionBy(_RANGE).parquet((self.folder / write).uri)
+        return {name.rpartition("=")[2]: name for name in self.folder.glob(f"{write}/{_RANGE}=*")}
+
+    def _commit(self, base: Commit, folders: dict[str, str], rows: int, batch_id: int | None):
+        content = {**base.content, "ranges": folders, "rows": rows}
         if batch_id is not None:
             content["batch_id"] = batch_id
         if self._before_commit:
@@ -192,27 +189,10 @@ class Table:
         if content != base.content:
             self._log.commit(content, after=base)
 
-    def _put_together(self, parts: list[Part]) -> list[Part]:
-        """The same rows in few folders. One that outweighs all later ones is not rewritten."""
-        if _rows(parts, UPDATED) > _rows(parts, INSERTED) / 2:
-            return [self._write(self._read(parts))]
-        few = []
-        for action, read in ((INSERTED, self._scan), (UPDATED, self._updates)):
-            rest = _of(parts, action)
-            while rest and rest[0].rows > _rows(rest[1:], action):
-                few.append(rest.pop(0))
-            if rest:
-                few.append(self._write(read(rest), action))
-        return few
-
-
-def _parts(commit: Commit) -> list[Part]:
-    return [Part(**fields) for fields in commit.content.get("parts", [])]
-
 
-def _of(parts: list[Part], action: str) -> list[Part]:
-    return [part for part in parts if part.action == action]
+def _folders(commit: Commit) -> dict[str, str]:
+    return commit.content["ranges"] if commit.number else {}
 
 
-def _rows(parts: list[Part], action: str) -> int:
-    return sum(part.rows for part in _of(parts, action))
+def _only(folders: dict[str, str], ranges: Collection[str]) -> dict[str, str]:
+    return {name: folders[name] for name in ranges if name in folders}

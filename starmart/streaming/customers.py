@@ -64,15 +64,17 @@ class CustomerStream(StreamJob):
             .agg(F.count("*").alias("invoice_count"), money_total("valor").alias("amount"))
             .join(known.select(CUSTOMER), CUSTOMER)
         )
-        revised = self.revise(new_days, self.table.read(near=buyers))
-        self.table.merge(revised, near=buyers, batch_id=batch_id)
+        stored = self.table.read(near=buyers).join(buyers.values(CUSTOMER), CUSTOMER, "left_semi")
+        revised = self.revise(new_days, stored)
+        self.table.merge(revised, batch_id=batch_id)
 
 
 class LabelStream(CustomerStream):
     """One row per customer and purchase day, with the next such day and the repurchase label."""
 
     def __init__(self, folder: Location, star: Star):
-        super().__init__(folder, star, Table(folder / "labels", DAY_LABEL_COLUMNS, PURCHASE_DAY))
+        labels = Table(folder / "labels", DAY_LABEL_COLUMNS, PURCHASE_DAY, ranged_by=CUSTOMER)
+        super().__init__(folder, star, labels)
 
     def revise(self, new_days: DataFrame, stored: DataFrame) -> DataFrame:
         days = new_days.unionByName(stored, allowMissingColumns=True).groupBy(*PURCHASE_DAY)
@@ -91,7 +93,7 @@ class SpellStream(CustomerStream):
 
     def __init__(self, folder: Location, star: Star):
         columns = {CUSTOMER: "bigint", "spells": f"array<struct<{ddl(SPELL_COLUMNS)}>>"}
-        super().__init__(folder, star, Table(folder / "spells", columns, [CUSTOMER]))
+        super().__init__(folder, star, Table(folder / "spells", columns, [CUSTOMER], CUSTOMER))
 
     def revise(self, new_days: DataFrame, stored: DataFrame) -> DataFrame:
         day = F.col("data_venda")

@@ -2,22 +2,28 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.schema import ddl
-from starmart.sources.tables import SourceTable
+from starmart.sources.tables import RECORDED_AT, TIME, SourceTable
 from starmart.storage.files import Location
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder of source tables in which each `<table>.parquet` keeps gaining files."""
+    """A folder of source tables in which each `<table>.parquet` keeps gaining files.
+
+    With `since`, rows recorded before that day are left out, because a batch load has taken them.
+    """
 
     spark: SparkSession
     folder: str
     files_per_batch: int = 1000
+    since: date | None = None
 
     def stream(self, table: SourceTable) -> DataFrame:
         reader = self.spark.readStream.schema(ddl(table.columns)).options(
@@ -26,7 +32,8 @@ class Feed:
             maxFileAge="36500d",
         )
         # As a glob, the name also matches a table that is one file, which a plain path may not be.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        rows = reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return rows.where(F.col(RECORDED_AT) >= F.lit(self.since).cast(TIME)) if self.since else rows
 
 
 class StreamJob(ABC):

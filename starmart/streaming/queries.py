@@ -3,8 +3,12 @@
 To keep a job's tables and let it follow new files, give its class a folder and call `start`.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.outputs import Outputs
+from starmart.reports.finance import receivables_aging
 from starmart.repurchase.queries import DEFAULT_MODEL, trained_registry
 from starmart.sources.extract import parquet_source
 from starmart.storage.files import Location
@@ -13,16 +17,19 @@ from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
 from starmart.streaming.scoring import RequestStream
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
 from starmart.warehouse import model
 from starmart.warehouse.loads import load_tables
 from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.queries import EARLIER_LOAD
+from starmart.warehouse.slice import refresh_slice, slice_rows
 from starmart.warehouse.store import Warehouse
 
 
 def stream_dim_produto(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension from product changes that repeat and arrive out of order."""
-    job = ProductStream(_job_folder(spark), parquet_source(spark, source_dir))
+    warehouse = _dimensions(spark, source_dir, [])
+    job = ProductStream(_job_folder(spark), parquet_source(spark, source_dir), warehouse)
     return job.catch_up(Feed(spark, source_dir))
 
 
@@ -39,6 +46,27 @@ def stream_fato_contas_receber(spark: SparkSession, source_dir: str) -> DataFram
     return job.catch_up(Feed(spark, source_dir))
 
 
+def stream_into_warehouse(
+    spark: SparkSession, source_dir: str, day: date = EARLIER_LOAD
+) -> DataFrame:
+    """The slice of a warehouse that was loaded up to `day` and has been fed by streams since.
+
+    The aging report is written from the same warehouse, beside the slice.
+    """
+    source, outputs = parquet_source(spark, source_dir), Outputs.below(scratch_folder(spark, "run"))
+    loaded, warehouse = source.before(day, DocumentStream.streamed), outputs.warehouse
+    load_tables([model.FATO_VENDA, model.FATO_CONTAS_RECEBER], loaded, warehouse)
+    outputs.slice.replace(slice_rows(warehouse))
+
+    job = DocumentStream(outputs.folder / "streams" / "sales_and_receivables", warehouse)
+    job.take_over(loaded)
+    job.catch_up(Feed(spark, source_dir, since=day))
+
+    refresh_slice(slice_rows(warehouse), outputs.slice)
+    receivables_aging(warehouse).write.parquet((outputs.folder / "receivables_aging").uri)
+    return outputs.slice.read()
+
+
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoice totals per day and payment method from a stream of invoices."""
     star = _dimensions(spark, source_dir, [model.DIM_FORMA_PAGAMENTO])

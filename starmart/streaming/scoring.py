@@ -25,7 +25,7 @@ class RequestStream(StreamJob):
         super().__init__(folder)
         self.model_name = model_name
         self.model = registry.load(model_name)
-        self.answers = Table(folder / "answers", ANSWER_COLUMNS, ["id"])
+        self.answers = Table(folder / "answers", ANSWER_COLUMNS, ["id"], ranged_by="id")
 
     def changes(self, feed: Feed) -> DataFrame:
         return clean_requests(feed.stream(PEDIDO_PREVISAO))
@@ -33,7 +33,7 @@ class RequestStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         answered = self.answers.read(near=KeySet(batch, "id"))
         new = batch.dropDuplicates(["id"]).join(answered, "id", "left_anti")
-        self.answers.append(self.model.score(new).withColumn("model_name", F.lit(self.model_name)))
+        self.answers.merge(self.model.score(new).withColumn("model_name", F.lit(self.model_name)))
 
     def read(self) -> DataFrame:
         return self.answers.read()

@@ -52,8 +52,9 @@ class DailySalesStream(StreamJob):
         methods = self.star.read(DIM_FORMA_PAGAMENTO).select(method)
         day = F.col("data_venda").cast("date")
         invoices = feed.stream(raw.NOTA_FISCAL).withColumn("data_venda", day)
+        invoices = invoices.where(in_calendar("data_venda"))
         return (
-            lookup_key(invoices.where(in_calendar("data_venda")), "id_forma_pagto", methods, method)
+            lookup_key(invoices, "id_forma_pagto", methods, method, few_keys=True)
             .fillna(UNRESOLVED, [method])
             .groupBy(*self.totals.key)
             .agg(
@@ -79,7 +80,7 @@ class OpenPayablesStream(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.payables = Table(folder / "payables", _PAYABLE_STATE_COLUMNS, ["id"])
+        self.payables = Table(folder / "payables", _PAYABLE_STATE_COLUMNS, ["id"], ranged_by="id")
         self.totals = Table(folder / "totals", OPEN_PAYABLE_COLUMNS)
 
     def changes(self, feed: Feed) -> DataFrame:
@@ -105,7 +106,7 @@ class OpenPayablesStream(StreamJob):
                 )
             )
             self.totals.replace(totals.where(F.col("open_titles") > 0), batch_id)
-        self.payables.merge(arrived, newer=raw.RECORDED_AT, near=ids)
+        self.payables.merge(arrived, newer=raw.RECORDED_AT)
 
     def read(self) -> DataFrame:
         return self.totals.read()

@@ -1,4 +1,9 @@
-"""Warehouse tables fed continuously, by the same rules as their batch loads."""
+"""The warehouse's own tables fed continuously, by the same rules as their batch loads.
+
+Streams merge into the tables that the loads fill and the reports read. What only a stream needs,
+such as waiting rows and the time of each stored version, lies in the stream's folder. Every step
+is a merge, so a replayed batch changes nothing.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +15,22 @@ from starmart.operators.versions import latest
 from starmart.sources import documents
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
+from starmart.sources.tables import SourceTable
 from starmart.storage.files import Location
 from starmart.storage.scratch import cached
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
+from starmart.streaming.pairing import WaitingRoom
 from starmart.warehouse import dimensions, facts, model
 from starmart.warehouse.model import WarehouseTable
-from starmart.warehouse.star import Star
+from starmart.warehouse.store import Warehouse
+
+INVOICE = "id_nota_fiscal"
+INSTALLMENT = "id_parcela"
 
 _INVOICE_COLUMNS = {
-    "id_nota_fiscal": "bigint",
+    INVOICE: "bigint",
+    "id_cliente": "bigint",
     "id_dim_cliente": "bigint",
     "id_dim_vendedor": "bigint",
     "id_dim_forma_pagamento": "bigint",
@@ -28,103 +39,172 @@ _INVOICE_COLUMNS = {
     "valor_total_nf": MONEY,
 }
 
+_INSTALLMENT_COLUMNS = {
+    INSTALLMENT: "bigint",
+    "numero_parcela": "int",
+    "valor_parcela": MONEY,
+    "id_cliente": "bigint",
+    "numero_nf": "string",
+}
 
-class VersionStream(StreamJob):
-    """Merges versions of records into a table that remembers when each row was recorded.
 
-    A row only ever gives way to a later one, so late, repeated and replayed rows change nothing.
-    """
+class LatestVersions:
+    """Keeps a warehouse table at each record's latest version, whatever order they come in."""
 
-    def __init__(self, folder: Location, table: WarehouseTable):
-        super().__init__(folder)
-        columns = {**table.columns, raw.RECORDED_AT: raw.TIME}
-        self.table = Table(folder / table.name, columns, [table.key])
+    def __init__(self, folder: Location, warehouse: Warehouse, table: WarehouseTable):
+        self.warehouse = warehouse
+        self.table = table
+        columns = {table.key: "bigint", raw.RECORDED_AT: raw.TIME}
+        self.times = Table(folder / f"{table.name}_versions", columns, [table.key], table.key)
 
-    def merge(self, versions: DataFrame, ids: KeySet) -> None:
-        newest = latest(versions.select(*self.table.columns), self.table.key, raw.RECORDED_AT)
-        self.table.merge(newest, newer=raw.RECORDED_AT, near=ids)
+    def merge(self, versions: DataFrame) -> None:
+        key, recorded = self.table.key, F.col(raw.RECORDED_AT)
+        newest = latest(versions.select(*self.table.columns, recorded), [key], raw.RECORDED_AT)
+        with cached(newest):
+            stored = self.times.read(near=KeySet(newest, key)).toDF(key, "_stored")
+            is_later = F.isnull("_stored") | (recorded > F.col("_stored"))
+            later = newest.join(stored, key, "left").where(is_later)
+            # The times go last: once they are stored, a replay finds nothing to merge.
+            self.warehouse.merge(self.table, later)
+            self.times.merge(later)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The table's rows, each with the `gravado_em` of its version."""
+        stored = self.warehouse.table(self.table).read()
+        return stored.join(self.times.read(), self.table.key, "left")
 
 
-class ProductStream(VersionStream):
+class ProductStream(StreamJob):
     """The product dimension, holding each product's latest version with a known category."""
 
-    def __init__(self, folder: Location, source: Source):
-        super().__init__(folder, model.DIM_PRODUTO)
+    def __init__(self, folder: Location, source: Source, warehouse: Warehouse):
+        super().__init__(folder)
         self.source = source
+        self.versions = LatestVersions(folder, warehouse, model.DIM_PRODUTO)
 
     def changes(self, feed: Feed) -> DataFrame:
         return feed.stream(raw.PRODUTO)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(dimensions.describe_products(batch, self.source), KeySet(batch, "id"))
+        self.versions.merge(dimensions.describe_products(batch, self.source))
+
+    def read(self) -> DataFrame:
+        return self.versions.read()
 
 
-class ReceivableStream(VersionStream):
-    """The receivables fact, holding each title's latest version that passes the integrity rules."""
+class ReceivableStream(StreamJob):
+    """The receivables fact, holding each title's latest version that passes the integrity rules.
 
-    def __init__(self, folder: Location, source: Source, star: Star):
-        super().__init__(folder, model.FATO_CONTAS_RECEBER)
-        self.installments = source.current(raw.PARCELA)
-        self.invoices = source.current(raw.NOTA_FISCAL)
-        self.star = star
+    Installments and invoices are looked up in the source. If they arrive as streams too, use
+    `DocumentStream`.
+    """
+
+    def __init__(self, folder: Location, source: Source, warehouse: Warehouse):
+        super().__init__(folder)
+        self.source = source
+        self.versions = LatestVersions(folder, warehouse, model.FATO_CONTAS_RECEBER)
 
     def changes(self, feed: Feed) -> DataFrame:
         return feed.stream(raw.CONTA_RECEBER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        wanted = KeySet(batch, "id_parcela").narrow(self.installments, "id")
+        wanted = KeySet(batch, INSTALLMENT).narrow(self.source.current(raw.PARCELA), "id")
         with cached(wanted) as installments:
-            invoices = KeySet(installments, "id_nota_fiscal").narrow(self.invoices, "id")
+            invoices = self.source.current(raw.NOTA_FISCAL)
+            invoices = KeySet(installments, INVOICE).narrow(invoices, "id")
             titles = documents.receivables(batch, installments, invoices)
-            star = self.star.near({model.DIM_CLIENTE: KeySet(invoices, "id_cliente")})
-            self.merge(facts.receivable_rows(titles, star), KeySet(batch, "id"))
+            _merge_titles(titles, KeySet(invoices, "id_cliente"), self.versions)
+
+    def read(self) -> DataFrame:
+        return self.versions.read()
 
 
 class SalesStream(StreamJob):
-    """The sales fact from two streams, invoices and lines, whichever comes first and however late.
+    """The sales fact from two streams, invoices and lines, whichever comes first and however late."""
 
-    A stream-stream join without a watermark would keep every line in its state for ever, and all
-    lines of a huge invoice in one task. Here only invoices and still unmatched lines are kept, in
-    tables, and matching is an ordinary join that Spark can split.
-    """
+    streamed: tuple[SourceTable, ...] = (raw.NOTA_FISCAL, raw.ITEM_NOTA_FISCAL)
 
-    def __init__(self, folder: Location, star: Star):
+    def __init__(self, folder: Location, warehouse: Warehouse):
         super().__init__(folder)
-        self.star = star
-        self.invoices = Table(folder / "invoices", _INVOICE_COLUMNS, ["id_nota_fiscal"])
-        self.waiting = Table(folder / "waiting_lines", raw.ITEM_NOTA_FISCAL.columns)
-        self.fact = Table(folder / model.FATO_VENDA.name, model.FATO_VENDA.columns)
+        self.warehouse = warehouse
+        self.invoices = Table(folder / "invoices", _INVOICE_COLUMNS, [INVOICE], INVOICE)
+        self.lines = WaitingRoom(
+            folder / "waiting_lines", raw.ITEM_NOTA_FISCAL.columns, ["id"], INVOICE
+        )
+
+    def take_over(self, loaded: Source) -> None:
+        """Continue from a batch load: its rows, which the feed will not bring, become partners."""
+        self.merge({table: loaded.current(table) for table in self.streamed})
 
     def changes(self, feed: Feed) -> DataFrame:
-        invoices = feed.stream(raw.NOTA_FISCAL).select(F.struct("*").alias("invoice"))
-        lines = feed.stream(raw.ITEM_NOTA_FISCAL).select(F.struct("*").alias("line"))
-        return invoices.unionByName(lines, allowMissingColumns=True)
+        first, *others = (
+            feed.stream(table).select(F.struct("*").alias(table.name)) for table in self.streamed
+        )
+        for other in others:
+            first = first.unionByName(other, allowMissingColumns=True)
+        return first
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new_invoices, new_lines = (
-            batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("invoice", "line")
+        with cached(batch):
+            self.merge(
+                {
+                    table: batch.where(F.isnotnull(table.name)).select(f"{table.name}.*")
+                    for table in self.streamed
+                }
+            )
+
+    def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:
+        """Apply the newly arrived rows of each streamed table."""
+        new = arrived[raw.NOTA_FISCAL]
+        parties = {model.DIM_CLIENTE: "id_cliente", model.DIM_VENDEDOR: "id_vendedor"}
+        star = self.warehouse.near({table: KeySet(new, name) for table, name in parties.items()})
+        self.invoices.merge(facts.resolve_invoices(new, star))
+        matching = self.lines.admit(arrived[raw.ITEM_NOTA_FISCAL], KeySet(new, "id"), self.invoices)
+        with matching as (lines, invoices):
+            star = self.warehouse.near({model.DIM_PRODUTO: KeySet(lines, "id_produto")})
+            sales = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
+            self.warehouse.merge(model.FATO_VENDA, sales)
+
+    def read(self) -> DataFrame:
+        return self.warehouse.table(model.FATO_VENDA).read()
+
+
+class DocumentStream(SalesStream):
+    """Both the sales and the receivables fact, from all four of their streams.
+
+    An installment waits for its invoice, and a receivable for an installment that has found one.
+    """
+
+    streamed = (*SalesStream.streamed, raw.PARCELA, raw.CONTA_RECEBER)
+
+    def __init__(self, folder: Location, warehouse: Warehouse):
+        super().__init__(folder, warehouse)
+        self.versions = LatestVersions(folder, warehouse, model.FATO_CONTAS_RECEBER)
+        self.billed = Table(folder / "installments", _INSTALLMENT_COLUMNS, [INSTALLMENT], INSTALLMENT)
+        self.installments = WaitingRoom(
+            folder / "waiting_installments", raw.PARCELA.columns, ["id"], INVOICE
         )
-        lines = new_lines.where(F.isnotnull("id_nota_fiscal")).unionByName(self.waiting.read())
-        star = self.star.near(
-            {
-                model.DIM_CLIENTE: KeySet(new_invoices, "id_cliente"),
-                model.DIM_VENDEDOR: KeySet(new_invoices, "id_vendedor"),
-                model.DIM_PRODUTO: KeySet(lines, "id_produto"),
-            }
+        self.titles = WaitingRoom(
+            folder / "waiting_titles", raw.CONTA_RECEBER.columns, ["id", raw.RECORDED_AT], INSTALLMENT
         )
-        # Waiting lines are committed last, so a replay finds the same inputs wherever it picks up.
-        if not self.invoices.has_batch(batch_id):
-            self.invoices.append(facts.resolve_invoices(new_invoices, star), batch_id)
-        invoices = self.invoices.read(near=KeySet(lines, "id_nota_fiscal"))
-        if not self.fact.has_batch(batch_id):
-            matched = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
-            self.fact.append(matched, batch_id)
-        if not self.waiting.has_batch(batch_id):
-            unmatched = skew_join(lines, invoices, "id_nota_fiscal", "left_anti")
-            self.waiting.replace(unmatched, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.fact.read()
+    def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:
+        super().merge(arrived)
+        new_invoices = KeySet(arrived[raw.NOTA_FISCAL], "id")
+        versions = arrived[raw.CONTA_RECEBER].dropDuplicates(["id", raw.RECORDED_AT])
+        with (
+            self.installments.admit(arrived[raw.PARCELA], new_invoices, self.invoices) as found,
+            cached(skew_join(documents.installments(found[0]), found[1], INVOICE)) as billed,
+        ):
+            self.billed.merge(billed)
+            matching = self.titles.admit(versions, KeySet(billed, INSTALLMENT), self.billed)
+            with matching as (titles, installments):
+                titles = skew_join(documents.titles(titles), installments, INSTALLMENT)
+                whole = dict.fromkeys(["installment_found", "invoice_found"], F.lit(True))
+                customers = KeySet(installments, "id_cliente")
+                _merge_titles(titles.withColumns(whole), customers, self.versions)
+
+
+def _merge_titles(titles: DataFrame, customers: KeySet, versions: LatestVersions) -> None:
+    star = versions.warehouse.near({model.DIM_CLIENTE: customers})
+    versions.merge(facts.receivable_rows(titles, star))

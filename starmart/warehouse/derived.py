@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import skew_join
 from starmart.sources import documents
 from starmart.sources.extract import Source, parquet_source
-from starmart.sources.tables import ITEM_NOTA_FISCAL, NOTA_FISCAL
+from starmart.sources.tables import ITEM_NOTA_FISCAL
+from starmart.storage.scratch import materialize
 from starmart.warehouse import facts
 from starmart.warehouse.loads import batch_for
 from starmart.warehouse.model import DIM_PRODUTO, FATO_VENDA, WarehouseTable
@@ -29,13 +30,16 @@ class DerivedStar(Star):
             self._plans[table] = batch_for(table, self.source, self)
         return self._plans[table]
 
+    def read_repeatedly(self, table: WarehouseTable) -> DataFrame:
+        return materialize(self.read(table))
+
     def sale_amounts(self) -> DataFrame:
         return facts.invoice_amounts(self.source, self).select(*SALE_AMOUNT_COLUMNS)
 
     def sales_with_category(self) -> DataFrame:
         products = self.read(DIM_PRODUTO).withColumn("id_produto", F.col(DIM_PRODUTO.key))
         lines = documents.invoice_lines(self.source.current(ITEM_NOTA_FISCAL))
-        invoices = facts.resolve_invoices(self.source.current(NOTA_FISCAL), self)
+        invoices = facts.calendar_invoices(self.source, self)
         sales = facts.sale_rows(invoices, skew_join(lines, products, "id_produto"))
         return sales.select(*FATO_VENDA.columns, "categoria")
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import in_calendar
 from starmart.operators.joins import lookup_key, skew_join
 from starmart.sources import documents
 from starmart.sources import tables as raw
@@ -50,6 +51,12 @@ def resolve_invoices(rows: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def calendar_invoices(source: Source, star: Star) -> DataFrame:
+    """`resolve_invoices` for the days of the calendar, a filter that reaches the scan."""
+    on_a_known_day = in_calendar(F.col("data_venda").cast("date"))
+    return resolve_invoices(source.current(raw.NOTA_FISCAL).where(on_a_known_day), star)
+
+
 def resolve_lines(rows: DataFrame, star: Star) -> DataFrame:
     """Rows of `item_nota_fiscal` with their product key."""
     lines = documents.invoice_lines(rows)
@@ -112,8 +119,8 @@ def payable_rows(rows: DataFrame, star: Star) -> DataFrame:
 
 def sales(source: Source, star: Star) -> DataFrame:
     """One row per invoice line with a known invoice, product, customer and day."""
-    invoices = resolve_invoices(source.current(raw.NOTA_FISCAL), star)
-    return sale_rows(invoices, resolve_lines(source.current(raw.ITEM_NOTA_FISCAL), star))
+    lines = resolve_lines(source.current(raw.ITEM_NOTA_FISCAL), star)
+    return sale_rows(calendar_invoices(source, star), lines)
 
 
 def invoice_amounts(source: Source, star: Star) -> DataFrame:
@@ -122,8 +129,7 @@ def invoice_amounts(source: Source, star: Star) -> DataFrame:
     sums = lines.groupBy("id_nota_fiscal").agg(
         F.sum("quantidade").alias("quantidade"), F.sum("valor_venda_real").alias("valor_venda_real")
     )
-    invoices = resolve_invoices(source.current(raw.NOTA_FISCAL), star)
-    return _admit_invoices(invoices).join(sums, "id_nota_fiscal")
+    return _admit_invoices(calendar_invoices(source, star)).join(sums, "id_nota_fiscal")
 
 
 def receivables(source: Source, star: Star) -> DataFrame:
@@ -146,7 +152,8 @@ def _resolve(
         on_day = F.col(column).cast("date") == F.col("data")
         rows = rows.join(F.broadcast(calendar), on_day, "left").drop("data")
     for column, dimension in members.items():
-        rows = lookup_key(rows, column, star.read(dimension).select(dimension.key), dimension.key)
+        keys = star.read(dimension).select(dimension.key)
+        rows = lookup_key(rows, column, keys, dimension.key, few_keys=not dimension.ranged_by)
     return rows
 
 

@@ -28,6 +28,14 @@ _DIMENSION_ROWS = {
     model.DIM_SITUACAO_TITULO: dimensions.title_statuses,
     model.DIM_PRODUTO: dimensions.products,
 }
+_DIMENSION_SOURCES = {
+    model.DIM_CLIENTE: (raw.PESSOA_FISICA, raw.PESSOA_JURIDICA),
+    model.DIM_VENDEDOR: (raw.PESSOA_FISICA,),
+    model.DIM_FORNECEDOR: (raw.PESSOA_JURIDICA,),
+    model.DIM_FORMA_PAGAMENTO: (raw.FORMA_PAGAMENTO,),
+    model.DIM_SITUACAO_TITULO: (raw.SITUACAO_TITULO,),
+    model.DIM_PRODUTO: (raw.PRODUTO, raw.CATEGORIA),
+}
 _FACT_ROWS = {
     model.FATO_VENDA: facts.sales,
     model.FATO_CONTAS_RECEBER: facts.receivables,
@@ -35,6 +43,13 @@ _FACT_ROWS = {
 }
 
 
+def initialize(warehouse: Warehouse) -> None:
+    """Create the tables that are missing, empty, and fill the calendar. Loaded rows stay."""
+    for table in model.TABLES:
+        warehouse.table(table).create()
+    warehouse.merge(model.DIM_TEMPO, dimensions.calendar(warehouse.folder.spark))
+
+
 def batch_for(table: WarehouseTable, source: Source, star: Star) -> DataFrame:
     """The rows that a load of `table` delivers. Facts resolve their keys against `star`."""
     if table in model.FACTS:
@@ -47,6 +62,8 @@ def load(table: WarehouseTable, source: Source, warehouse: Warehouse) -> MergeRe
 
     An empty extract leaves the table as it is, except that missing payables are an error.
     """
+    for origin in _DIMENSION_SOURCES.get(table, ()):
+        source.require_one_row_per_id(origin)
     if table is model.FATO_CONTAS_PAGAR:
         require_payables(source)
     if table is model.DIM_CLIENTE:

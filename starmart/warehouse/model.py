@@ -12,10 +12,15 @@ UNRESOLVED = -1
 
 @dataclass(frozen=True, eq=False)
 class WarehouseTable:
-    """A table of the star. Its first column is the primary key."""
+    """A table of the star. Its first column is the primary key.
+
+    `ranged_by` takes the source's id from that key, by whose ranges a growing table is stored. The
+    calendar and the code tables do not grow and have none.
+    """
 
     name: str
     columns: Columns
+    ranged_by: str | None = None
     not_null: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: Mapping[str, "WarehouseTable"] = field(default_factory=dict)
@@ -51,18 +56,21 @@ DIM_TEMPO = WarehouseTable(
 DIM_CLIENTE = WarehouseTable(
     "dim_cliente",
     {"id_dim_cliente": "bigint", "cliente": "string", "tipo_cliente": "string"},
+    ranged_by="id_dim_cliente",
     max_lengths={"cliente": 255, "tipo_cliente": 10},
 )
 
 DIM_VENDEDOR = WarehouseTable(
     "dim_vendedor",
     {"id_dim_vendedor": "bigint", "nome_vendedor": "string", "cpf": "string"},
+    ranged_by="id_dim_vendedor",
     max_lengths={"nome_vendedor": 255, "cpf": 14},
 )
 
 DIM_FORNECEDOR = WarehouseTable(
     "dim_fornecedor",
     {"id_dim_fornecedor": "bigint", "fornecedor": "string", "cnpj_fornecedor": "string"},
+    ranged_by="id_dim_fornecedor",
     max_lengths={"fornecedor": 255, "cnpj_fornecedor": 20},
 )
 
@@ -86,6 +94,7 @@ DIM_PRODUTO = WarehouseTable(
         "categoria": "string",
         "descricao_produto": "string",
     },
+    ranged_by="id_dim_produto",
     max_lengths={"categoria": 100, "descricao_produto": 255},
     foreign_keys={"id_fornecedor": DIM_FORNECEDOR},
 )
@@ -105,6 +114,8 @@ FATO_VENDA = WarehouseTable(
         "valor_unitario": MONEY,
         "valor_venda_real": MONEY,
     },
+    # The id of the line, not of its invoice, which may hold any share of the rows.
+    ranged_by="bigint(substring_index(chave_negocio, '_', -1))",
     not_null=(
         "id_dim_produto",
         "id_dim_cliente",
@@ -137,6 +148,7 @@ FATO_CONTAS_RECEBER = WarehouseTable(
         "numero_parcela": "int",
         "numero_nf": "string",
     },
+    ranged_by="id_dim_conta_receber",
     not_null=(
         "id_dim_situacao",
         "id_dim_forma_pagamento",
@@ -167,6 +179,7 @@ FATO_CONTAS_PAGAR = WarehouseTable(
         "documento": "string",
         "descricao_pagamento": "string",
     },
+    ranged_by="id_dim_conta_pagar",
     not_null=(
         "id_dim_situacao",
         "id_dim_forma_pagamento",

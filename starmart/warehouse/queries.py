@@ -21,7 +21,8 @@ from starmart.storage.scratch import materialize, scratch_folder
 from starmart.warehouse import model
 from starmart.warehouse.constraints import ConstraintError
 from starmart.warehouse.derived import DerivedStar, derived_star
-from starmart.warehouse.loads import batch_for, load_tables, merge_payable_changes
+from starmart.warehouse.history import sales_by_version, store_product_history
+from starmart.warehouse.loads import batch_for, initialize, load_tables, merge_payable_changes
 from starmart.warehouse.model import UNRESOLVED, WarehouseTable
 from starmart.warehouse.slice import (
     publish_slice,
@@ -39,6 +40,16 @@ EARLIER_LOAD = date(2025, 7, 1)
 EARLIER_SLICE = date(2025, 12, 1)
 
 
+def init_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar after initializing a warehouse twice, and how many customers outlived that."""
+    warehouse = _empty_warehouse(spark)
+    initialize(warehouse)
+    load_tables([model.DIM_CLIENTE], parquet_source(spark, source_dir), warehouse)
+    initialize(warehouse)
+    kept = F.lit(warehouse.read(model.DIM_CLIENTE).count()).cast("bigint")
+    return warehouse.read(model.DIM_TEMPO).withColumn("customers_kept", kept)
+
+
 def load_dim_cliente(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, loaded from people and companies."""
     return _first_load(spark, source_dir, model.DIM_CLIENTE)
@@ -69,6 +80,13 @@ def load_dim_produto(spark: SparkSession, source_dir: str) -> DataFrame:
     return _first_load(spark, source_dir, model.DIM_PRODUTO)
 
 
+def dim_produto_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product, with the sales made while it was valid."""
+    star = derived_star(spark, source_dir)
+    versions = store_product_history(star.source, scratch_folder(spark, "warehouse"))
+    return sales_by_version(versions.read(), star)
+
+
 def load_fato_venda(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact, resolved against freshly stored dimensions."""
     return _first_load(spark, source_dir, model.FATO_VENDA)
@@ -110,7 +128,7 @@ def upsert_fato_contas_pagar(
     spark: SparkSession, source_dir: str, day: date = EARLIER_LOAD
 ) -> DataFrame:
     """Payables as loaded on `day`, with all later changes merged in as one batch."""
-    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark, audit=True)
+    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
     table = model.FATO_CONTAS_PAGAR
     load_tables([table], source.before(day), warehouse)
     result = merge_payable_changes(source.changes_since(day, raw.CONTA_PAGAR), warehouse)
@@ -180,8 +198,8 @@ def refresh_slice_months(
     return refresh_slice(materialize(slice_rows(DerivedStar(source))), published)
 
 
-def _empty_warehouse(spark: SparkSession, audit: bool = False) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"), audit=audit)
+def _empty_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(scratch_folder(spark, "warehouse"))
 
 
 def _first_load(spark: SparkSession, source_dir: str, table: WarehouseTable) -> DataFrame:
@@ -191,7 +209,7 @@ def _first_load(spark: SparkSession, source_dir: str, table: WarehouseTable) ->
 
 
 def _reload(spark: SparkSession, source_dir: str, table: WarehouseTable, day: date) -> DataFrame:
-    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark, audit=True)
+    source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
     load_tables([table], source.before(day), warehouse)
     result = load_tables([table], source, warehouse)[table]
     return with_actions(warehouse.read(table), result.actions, [table.key])

@@ -1,6 +1,7 @@
 """The analytical slice: the star flattened to one row per sale and installment, kept by month."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from starmart.functions.numbers import MONEY, MONEY_TOTAL, total
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.operators.stack import stack
 from starmart.schema import conform, literal_rows, no_rows
+from starmart.session import concurrently
 from starmart.storage.files import Location
 from starmart.storage.partitioned import PartitionedTable
+from starmart.storage.scratch import materialize
 from starmart.warehouse import model
 from starmart.warehouse.star import Star
 
@@ -63,12 +66,15 @@ def slice_rows(star: Star) -> DataFrame:
 
     The printed number is the only link between the two facts, so a number used for two customers
     attaches each one's receivables to both sales. The quality reports list such numbers.
+
+    Sales and receivables are each computed once, before the returned rows are read.
     """
-    sales = skew_join(sale_totals(star), star.read(model.DIM_CLIENTE), "id_dim_cliente", "left")
-    titles = star.read(model.FATO_CONTAS_RECEBER).drop("id_dim_cliente")
-    rows = fan_out_join(sales, titles, "numero_nf")
-    for dimension in (model.DIM_SITUACAO_TITULO, model.DIM_FORMA_PAGAMENTO):
-        rows = skew_join(rows, star.read(dimension), dimension.key, "left")
+    named = skew_join(sale_totals(star), star.read(model.DIM_CLIENTE), "id_dim_cliente", "left")
+    inputs = [partial(materialize, named), partial(star.read_repeatedly, model.FATO_CONTAS_RECEBER)]
+    sales, titles = concurrently(named.sparkSession, lambda compute: compute(), inputs)
+    rows = fan_out_join(sales, titles.drop("id_dim_cliente"), "numero_nf")
+    for codes in (model.DIM_SITUACAO_TITULO, model.DIM_FORMA_PAGAMENTO):
+        rows = rows.join(star.read(codes), codes.key, "left")
     dated = rows.withColumns(
         {
             "data_vencimento": key_day("id_dim_tempo_vencimento"),

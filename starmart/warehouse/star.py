@@ -26,6 +26,10 @@ class Star(ABC):
     def read(self, table: WarehouseTable) -> DataFrame:
         """All rows of a table."""
 
+    def read_repeatedly(self, table: WarehouseTable) -> DataFrame:
+        """All rows of a table, in a form that is cheap to scan more than once."""
+        return self.read(table)
+
     def near(self, keys: Mapping[WarehouseTable, KeySet]) -> "Star":
         """This star for a small batch: dimensions may skip the members that it does not name."""
         return self

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import MissingOutputError
 from starmart.operators.keys import KeySet
+from starmart.schema import conform
 from starmart.storage.files import Location
+from starmart.storage.scratch import materialize
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
 from starmart.warehouse.model import WarehouseTable
@@ -23,20 +25,19 @@ class Warehouse(Star):
     """The star's tables below one folder.
 
     A `strict` warehouse refuses a whole batch if any row breaks a declared constraint. By default
-    such rows are stored, and the quality reports list them. With `audit`, merges record what they
-    did to every key. `before_commit` is told of each table whose rows are written but not yet
-    visible, and can veto the commit by raising.
+    such rows are stored, and the quality reports list them; only a repeated key is always refused.
+    `before_commit` is told of each table whose rows are written but not yet visible, and can veto
+    the commit by raising.
     """
 
     folder: Location
     strict: bool = False
-    audit: bool = False
     before_commit: Callable[[WarehouseTable], None] | None = None
     _near: Mapping[WarehouseTable, KeySet] = field(default_factory=dict)
 
     def table(self, table: WarehouseTable) -> Table:
         hook = partial(self.before_commit, table) if self.before_commit else None
-        return Table(self.folder / table.name, table.columns, [table.key], hook)
+        return Table(self.folder / table.name, table.columns, [table.key], table.ranged_by, hook)
 
     def read(self, table: WarehouseTable) -> DataFrame:
         """A loaded table. Taking a missing one for empty would quietly drop every fact row."""
@@ -51,10 +52,9 @@ class Warehouse(Star):
     def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
+            batch = materialize(conform(batch, table.columns))
             enforce(batch, table, self)
-        stored = self.table(table)
-        result = stored.merge(batch, audit=self.audit)
-        stored.keep_cheap_to_read()
+        result = self.table(table).merge(batch)
         log.info(
             "%s: %d rows processed (%d inserted, %d updated, %d unchanged)",
             table.name,

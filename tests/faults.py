@@ -15,7 +15,7 @@ def restart_after_every_commit(run, monkeypatch) -> int:
 
     with monkeypatch.context() as patch:
         patch.setattr(CommitLog, "commit", commit_and_stop)
-        for stops in range(10):
+        for stops in range(20):
             try:
                 run()
                 return stops

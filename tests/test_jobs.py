@@ -1,6 +1,7 @@
 """Whole runs, resuming them, and the command line."""
 
 import json
+import shutil
 
 import pytest
 
@@ -22,6 +23,13 @@ from tests.comparing import assert_matches_sql
 from tests.shop import OddShop, deliver, write_source
 
 
+@pytest.fixture
+def own_run(finished_run, folder) -> Outputs:
+    """A copy of the finished run, for jobs that change what is stored."""
+    shutil.copytree(finished_run.folder.uri, folder.uri)
+    return Outputs.below(folder)
+
+
 def test_a_full_run_leaves_every_output_in_storage(finished_run, small_dir):
     assert_matches_sql(finished_run.control_totals(), small_dir, statement("control_totals"))
 
@@ -53,11 +61,11 @@ def test_nothing_is_written_if_a_source_is_missing_or_a_job_unknown(spark, tmp_p
     assert not folder.exists()
 
 
-def test_every_named_report_runs_on_stored_outputs(spark, finished_run, small_dir):
+def test_every_named_report_runs_on_stored_outputs(spark, own_run, small_dir):
     source = parquet_source(spark, small_dir)
 
     def empty_reports(names: list[str]) -> list[str]:
-        return [name for name in names if not REPORTS[name](source, finished_run).collect()]
+        return [name for name in names if not REPORTS[name](source, own_run).collect()]
 
     assert not any(concurrently(spark, empty_reports, [list(REPORTS)[n::4] for n in range(4)]))
 
@@ -111,9 +119,7 @@ class TestCommandLine:
         assert finished_run.slice.read().inputFiles() == files
 
     @pytest.mark.parametrize("name", STREAMS)
-    def test_each_stream_catches_up(self, spark, finished_run, small_dir, name):
-        assert main(
-            ["stream", name, "--source", small_dir, "--output", finished_run.folder.uri]
-        ) == 0
-        folder = finished_run.folder / "streams" / name
-        assert STREAMS[name](folder, parquet_source(spark, small_dir), finished_run).read().count()
+    def test_each_stream_catches_up(self, spark, own_run, small_dir, name):
+        assert main(["stream", name, "--source", small_dir, "--output", own_run.folder.uri]) == 0
+        folder = own_run.folder / "streams" / name
+        assert STREAMS[name](folder, parquet_source(spark, small_dir), own_run).read().count()

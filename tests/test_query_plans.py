@@ -10,6 +10,7 @@ from starmart.operators.joins import fan_out_join, skew_join
 from starmart.reports.queries import top_products_per_category
 from starmart.repurchase.labels import label_rows
 from starmart.warehouse.derived import derived_star
+from starmart.warehouse.model import FATO_CONTAS_RECEBER, FATO_VENDA
 from starmart.warehouse.slice import sale_totals, slice_rows
 
 
@@ -21,6 +22,7 @@ def cluster(spark):
     session.conf.set("spark.sql.shuffle.partitions", "64")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
     return session
 
 
@@ -62,12 +64,36 @@ def test_labelling_splits_a_customer_with_a_third_of_the_rows_on_one_day(skewed)
 
 
 def test_nothing_but_the_calendar_is_broadcast_by_force(cluster, tiny_dir):
-    plan = final_plan(slice_rows(derived_star(cluster, tiny_dir)))
+    star = derived_star(cluster, tiny_dir)
+    steps = (sale_totals(star), star.read(FATO_CONTAS_RECEBER), slice_rows(star))
+    plan = "".join(map(final_plan, steps))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     broadcast_joins = re.findall(r"BroadcastHashJoin .*", plan)
     assert broadcast_joins and all("[data#" in join for join in broadcast_joins)
 
 
+def test_null_and_date_filters_reach_the_scans_of_the_sales(cluster, tiny_dir):
+    plan = final_plan(derived_star(cluster, tiny_dir).read(FATO_VENDA))
+    pushed = dict(re.findall(r"/(\w+)\.parquet\].*PushedFilters: \[(.*?)\]", plan))
+    for name in ("id_produto", "id_nota_fiscal"):
+        assert f"IsNotNull({name})" in pushed["item_nota_fiscal"]
+    for test in ("IsNotNull(id_cliente)", "GreaterThanOrEqual(data_venda", "LessThan(data_venda"):
+        assert test in pushed["nota_fiscal"]
+
+
+def test_a_key_range_crosses_a_skew_join(cluster, tiny_dir):
+    lines = cluster.read.parquet(f"{tiny_dir}/item_nota_fiscal.parquet")
+    wanted = cluster.range(99).toDF("id_nota_fiscal").where("id_nota_fiscal < 50")
+    plan = skew_join(lines, wanted, "id_nota_fiscal")._jdf.queryExecution().toString()
+    assert "LessThan(id_nota_fiscal,50)" in plan
+
+
+def test_the_slice_computes_each_input_once(cluster, tiny_dir):
+    files = slice_rows(derived_star(cluster, tiny_dir)).inputFiles()
+    from_source = {file.rpartition("/")[2] for file in files if "starmart-rows-" not in file}
+    assert from_source == {"situacao_titulo.parquet", "forma_pagamento.parquet"}
+
+
 def test_a_report_reads_only_the_source_columns_that_it_needs(cluster, tiny_dir):
     scans = re.findall(
         r"FileScan parquet \[(.*?)\]", final_plan(sale_totals(derived_star(cluster, tiny_dir)))

@@ -11,7 +11,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from starmart.errors import EmptyInputError, MissingOutputError, SchemaMismatchError
-from starmart.schema import literal_rows
+from starmart.schema import literal_rows, widens_to
 from starmart.sources import tables as raw
 from starmart.sources.database import Database, database_source, publish
 from starmart.sources.documents import sales_extract
@@ -45,6 +45,22 @@ def test_the_check_names_every_missing_table_column_and_wrong_type(spark, tmp_pa
     assert "produto cannot be read" in str(failure.value)
 
 
+@pytest.mark.parametrize(
+    ("narrow", "wide"),
+    [
+        ("int", "bigint"),
+        ("decimal(10,2)", "decimal(18,2)"),
+        ("decimal(18,0)", "bigint"),
+        ("int", "decimal(18,2)"),
+        ("date", "timestamp_ntz"),
+        ("varchar(9)", "string"),
+    ],
+)
+def test_only_types_that_lose_nothing_widen(narrow, wide):
+    assert widens_to(narrow, wide) and not widens_to(wide, narrow)
+    assert not any(widens_to(other, wide) for other in ("double", "decimal(19,0)", "decimal(9,3)"))
+
+
 class TestStaging:
     def test_any_text_comes_back_exactly(self, spark, folder):
         # Deliberately hostile text, made up for this test.
@@ -113,6 +129,23 @@ class TestDatabase:
         with pytest.raises(SchemaMismatchError, match="produto cannot be read"):
             source.check([raw.PRODUTO])
 
+    def test_a_text_id_is_refused_and_a_narrower_one_widened(self, spark, database):
+        database.load(frame(spark, "id string; descricao string", [("1", "x")]), "categoria")
+        database.load(frame(spark, "id int; descricao string", [(1, "x")]), "forma_pagamento")
+        source = database_source(spark, database)
+        with pytest.raises(SchemaMismatchError, match="^categoria.id should be bigint but is string$"):
+            source.check([raw.CATEGORIA, raw.FORMA_PAGAMENTO])
+        assert dict(source.rows(raw.FORMA_PAGAMENTO).dtypes) == raw.FORMA_PAGAMENTO.columns
+
+    def test_a_table_without_a_recording_time_must_be_declared_a_snapshot(self, spark, database):
+        people = frame(spark, "id bigint; nome string; cpf string", [(1, "Ana", None)])
+        database.load(people, "pessoa_fisica")
+        with pytest.raises(SchemaMismatchError, match="gravado_em should be"):
+            database_source(spark, database).check([raw.PESSOA_FISICA])
+        source = database_source(spark, database, snapshots=[raw.PESSOA_FISICA])
+        source.check([raw.PESSOA_FISICA])
+        assert source.current(raw.PESSOA_FISICA).first().nome == "Ana"
+
     @pytest.mark.parametrize("ids", [[], [5], [None, -(2**62), 0, 1, 2, 2**62]])
     def test_parallel_readers_lose_and_repeat_nothing(self, spark, database, ids):
         rows = [(key, " 007 ", None) for key in ids]

@@ -1,12 +1,18 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.errors import ConcurrentWriteError, EmptyInputError, MissingOutputError
+from starmart.errors import (
+    ConcurrentWriteError,
+    EmptyInputError,
+    MissingOutputError,
+    RepeatedKeyError,
+)
 from starmart.operators import keys
-from starmart.storage import tables
+from starmart.storage import partitioned, tables
 from starmart.storage.commits import CommitLog, published_folder, publishing, superseded_folders
 from starmart.storage.partitioned import PartitionedTable
 from starmart.storage.scratch import CHECKPOINT_SETTING, materialize
@@ -23,15 +29,14 @@ def rows(spark):
 
 
 @pytest.fixture
-def table(folder):
-    return Table(folder, COLUMNS, ["id"])
+def table(folder, monkeypatch):
+    monkeypatch.setattr(tables, "IDS_PER_RANGE", 10)
+    return Table(folder, COLUMNS, ["id"], ranged_by="id")
 
 
 def test_merge_replaces_inserts_and_deletes_nothing(table, rows):
     table.merge(rows((1, "kept", 1), (2, None, 1), (3, "old", 1), (4, "case", 1)))
-    result = table.merge(
-        rows((2, None, 1), (3, None, 1), (4, "CASE", 1), (5, "new", 1)), audit=True
-    )
+    result = table.merge(rows((2, None, 1), (3, None, 1), (4, "CASE", 1), (5, "new", 1)))
 
     expected = [(1, "kept", 1), (2, None, 1), (3, None, 1), (4, "CASE", 1), (5, "new", 1)]
     assert_same_rows(table.read().collect(), expected)
@@ -53,12 +58,47 @@ def test_repeating_a_batch_or_merging_nothing_leaves_the_files_alone(table, rows
     assert table.read().inputFiles() == files
 
 
-def test_merge_writes_only_what_changed(spark, table, rows):
+def test_one_changed_row_leaves_the_files_of_other_ranges_alone(spark, table, rows):
     table.merge(rows(*((n, "same", 1) for n in range(100))))
     before = set(table.read().inputFiles())
-    table.merge(rows(*((n, "same", 2 if n == 7 else 1) for n in range(101))))
-    added = set(table.read().inputFiles()) - before
-    assert sorted(row.id for row in spark.read.parquet(*added).collect()) == [7, 100]
+    table.merge(rows(*((n, "same", 2 if n == 7 else 1) for n in range(5, 101))))
+    after = set(table.read().inputFiles())
+    rewritten = spark.read.parquet(*(after - before)).collect()
+    assert sorted(row.id for row in rewritten) == [*range(10), 100]
+    assert len(before & after) == 9
+    assert "Join" not in table.read()._jdf.queryExecution().toString()
+
+
+def test_a_repeated_key_is_refused_in_a_first_and_in_a_later_batch(table, rows):
+    for size in (0, 1):
+        with pytest.raises(RepeatedKeyError, match="1 keys repeat"):
+            table.merge(rows((1, "a", 1), (2, "b", 1), (2, "b", 1)))
+        assert table.read().count() == size
+        table.merge(rows((2, "stored", 1)))
+
+
+def test_null_empty_and_swapped_values_all_differ(spark, folder):
+    table, schema = Table(folder, dict.fromkeys("kab", "string"), ["k"]), "k string; a string; b string"
+    table.merge(frame(spark, schema, [("1", None, "x"), ("2", "", None), ("3", "x,", "y")]))
+    changed = [("1", "x", None), ("2", None, None), ("3", "x", ",y")]
+    assert table.merge(frame(spark, schema, changed)).updated == 3
+
+
+def test_scattered_ids_share_a_bounded_number_of_folders(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "RANGES", 3)
+    scattered = [(n * 1009, "first", 1) for n in range(-20, 20)]
+    table.merge(rows(*scattered))
+    table.merge(rows((-1009 * 20, "second", 1)))
+    assert_same_rows(table.read().collect(), [(-1009 * 20, "second", 1), *scattered[1:]])
+    assert len(folders(table)) == 3
+
+
+def test_removing_rewrites_only_ranges_that_hold_one_of_the_ids(table, rows):
+    table.merge(rows(*((n, "a", 1) for n in (1, 2, 15, 25))))
+    before = folders(table)
+    table.remove(keys.KeySet(rows(*((n, None, None) for n in (2, 16, 25, None))), "id"))
+    assert sorted(row.id for row in table.read().collect()) == [1, 15]
+    assert len(before & folders(table)) == 1 and table.merge(rows()).rows_before == 2
 
 
 def test_an_older_version_never_replaces_a_newer_one(table, rows):
@@ -71,45 +111,24 @@ def folders(table) -> set[Path]:
     return {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
 
 
-@pytest.mark.parametrize(("size", "rewritten"), [(1, True), (100, False)])
-def test_small_folders_are_put_together_but_a_large_one_stays(
-    table, rows, monkeypatch, size, rewritten
-):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 5)
-    expected = {-n: (-n, "first", 0) for n in range(size)}
-    table.merge(rows(*expected.values()))
-    (first,) = folders(table)
-    for turn in range(1, 7):
-        batch = {0: (0, "hot", turn), turn: (turn, "new", turn)}
-        expected |= batch
-        assert table.merge(rows(*batch.values()), batch_id=turn).rows_after == len(expected)
-        assert_same_rows(table.read().collect(), expected.values())
-        assert len(folders(table)) <= 5
+def test_a_batch_id_is_committed_with_its_rows(table, rows):
+    for turn in range(1, 4):
+        assert table.merge(rows((0, "hot", turn), (turn, "new", 1)), batch_id=turn).rows_after == turn + 1
         assert table.has_batch(turn) and not table.has_batch(turn + 1)
-    assert (first not in folders(table)) == rewritten
-
-
-def test_too_many_updates_to_broadcast_are_written_into_the_table(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 1)
-    for version, folder_count in [(1, 1), (2, 2), (3, 1)]:
-        table.merge(rows((1, "changing", version), (2, "same", 0)))
-        table.keep_cheap_to_read()
-        assert_same_rows(table.read().collect(), [(1, "changing", version), (2, "same", 0)])
-        assert len(folders(table)) == folder_count
+        assert len(folders(table)) == 1
 
 
-@pytest.mark.parametrize(("limit", "looked_at"), [(10, [2, 5]), (1, [2, 3, 4, 5])])
+@pytest.mark.parametrize(("limit", "looked_at"), [(10, [8, 31]), (1, [8, 9, 30, 31])])
 def test_a_small_batch_is_merged_against_the_rows_near_it(
     table, rows, monkeypatch, limit, looked_at
 ):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", limit)
-    table.merge(rows(*((n, "old", 1) for n in range(9))))
-    batch = rows((2, "old", 1), (5, "new", 1))
-    near = keys.KeySet(batch, "id")
-    result = table.merge(batch, near=near)
-    assert (result.unchanged, result.updated, result.kept) == (1, 1, 7)
-    assert sorted(row.id for row in table.read(near).collect()) == looked_at
+    table.merge(rows(*((n, "old", 1) for n in range(50))))
+    batch = rows((8, "old", 1), (31, "new", 1))
+    result = table.merge(batch)
+    assert (result.unchanged, result.updated, result.kept) == (1, 1, 48)
+    assert sum("id_range=" in file for file in result.actions.inputFiles()) == 2
+    assert sorted(row.id for row in table.read(keys.KeySet(batch, "id")).collect()) == looked_at
     assert table.read(keys.KeySet(rows(), "id")).isEmpty()
 
 
@@ -127,7 +146,7 @@ def test_rows_written_but_not_committed_never_reach_the_table(folder, table, row
 
     with pytest.raises(InterruptedError):
         Table(folder, COLUMNS, ["id"], before_commit=stop).merge(rows((1, "lost", 1)))
-    assert folder.count("*/*.parquet") and table.read().isEmpty()
+    assert folder.count("*/*/*.parquet") and table.read().isEmpty()
     table.merge(rows((2, "stored", 1)))
     assert_same_rows(table.read().collect(), [(2, "stored", 1)])
 
@@ -148,6 +167,15 @@ def test_the_slower_of_two_writers_is_refused(folder):
     assert log.latest().content == {"by": "first"}
 
 
+def test_the_newest_commit_is_found_when_old_ones_have_expired(folder):
+    for number in (2, 9, 10):
+        (folder / "_commits" / f"{number:010d}.json").write_text(f'{{"n": {number}}}')
+    log = CommitLog(folder)
+    assert log.latest().content == {"n": 10}
+    log.commit({"n": 11}, after=log.latest())
+    assert log.latest().number == 11
+
+
 def test_a_failed_publication_leaves_the_previous_one(folder):
     with publishing(folder) as target:
         (target / "note").write_text("first")
@@ -158,15 +186,20 @@ def test_a_failed_publication_leaves_the_previous_one(folder):
 
 
 def test_only_folders_that_nothing_reads_are_listed_as_superseded(folder, rows):
-    table = Table(folder / "warehouse" / "names", COLUMNS, ["id"])
+    table = Table(folder / "warehouse" / "names", COLUMNS, ["id"], ranged_by="id")
     table.replace(rows((1, "first", 1)))
     (first,) = folders(table)
-    table.replace(rows((1, "second", 1), (2, "second", 1)))
-    table.merge(rows((2, "third", 1)))
+    table.replace(rows((1, "second", 1), (2**30, "second", 1)))
+    second = folders(table)
+    table.merge(rows((1, "third", 1)))
+    listed = {Path(unused.uri) for unused in superseded_folders(folder)}
+    assert len(listed) == 2 and listed == {first.parent, *(second - folders(table))}
     by_version = PartitionedTable(folder / "by_version", COLUMNS, ["version"])
     by_version.replace(rows((1, "a", 1), (2, "b", 2)))
     by_version.replace_partitions(rows((2, "c", 2)), [[2]])
-    assert [Path(unused.uri) for unused in superseded_folders(folder)] == [first]
+    unused = superseded_folders(by_version.folder)
+    (replaced,) = (file for each in unused for file in Path(each.uri).rglob("*.parquet"))
+    assert pd.read_parquet(replaced).name.tolist() == ["b"]
 
 
 class TestPartitionedTable:
@@ -191,6 +224,21 @@ class TestPartitionedTable:
         assert_same_rows(table.read().collect(), [(1, "a", 1), (8, "x", 2), (9, "y", 4)])
         assert file_of_first() == untouched
 
+    def test_any_reader_sees_only_the_current_rows(self, spark, table, rows):
+        table.replace(rows((4, "d", 1), (5, "e", 2), (6, "f", 3)))
+        table.replace_partitions(rows((7, "g", 2)), [[2], [3]])
+        expected = [(4, "d", 1), (7, "g", 2)]
+        assert_same_rows(spark.read.parquet(table.folder.uri).collect(), expected)
+        assert_same_rows(pd.read_parquet(table.folder.uri).values.tolist(), expected)
+
+    @pytest.mark.parametrize("moves", range(5))
+    def test_an_exchange_that_stops_half_way_is_completed(self, table, rows, monkeypatch, moves):
+        steps, new = iter([partitioned._move] * moves), [(8, "x", 2), (9, "y", 4)]
+        with monkeypatch.context() as patch, pytest.raises(StopIteration):
+            patch.setattr(partitioned, "_move", lambda *where: next(steps)(*where))
+            table.replace(rows(*new))
+        assert_same_rows(table.read().collect(), new)
+
     def test_a_refused_empty_result_leaves_the_old_rows(self, table, rows):
         with pytest.raises(EmptyInputError):
             table.replace(rows(), allow_empty=False)

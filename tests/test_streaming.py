@@ -2,20 +2,23 @@
 
 import os
 import random
+import shutil
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from starmart.plain_sql import statement
+from starmart.reports.finance import receivables_aging
 from starmart.sources.extract import parquet_source
 from starmart.storage import tables
 from starmart.storage.files import Location
 from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
 from starmart.warehouse import model
 from starmart.warehouse.loads import load_tables
+from starmart.warehouse.slice import refresh_slice, slice_rows, slice_table
 from starmart.warehouse.store import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.faults import restart_after_every_commit
@@ -25,7 +28,7 @@ SHOP = OddShop(seed=4).tables()
 
 # The statement of each job's result, how to make the job, and the tables that it streams.
 JOBS = {
-    "stream_dim_produto": (lambda at, source, _: ProductStream(at, source), ["produto"]),
+    "stream_dim_produto": (ProductStream, ["produto"]),
     "fato_venda": (lambda at, _, star: SalesStream(at, star), ["item_nota_fiscal", "nota_fiscal"]),
     "stream_fato_contas_receber": (ReceivableStream, ["conta_receber"]),
     "stream_daily_sales": (lambda at, _, star: DailySalesStream(at, star), ["nota_fiscal"]),
@@ -36,20 +39,29 @@ JOBS = {
 
 
 @pytest.fixture(scope="module")
-def dimensions(spark, tmp_path_factory):
+def loaded_dimensions(spark, tmp_path_factory):
     source = parquet_source(spark, write_source(tmp_path_factory.mktemp("source"), **SHOP))
     warehouse = Warehouse(Location(spark, str(tmp_path_factory.mktemp("warehouse"))))
     load_tables([model.DIM_TEMPO, *model.SOURCED_DIMENSIONS], source, warehouse)
     return warehouse
 
 
+@pytest.fixture
+def dimensions(spark, loaded_dimensions, tmp_path):
+    """A warehouse of its own for each test, since streams write to it."""
+    copy = shutil.copytree(loaded_dimensions.folder.uri, tmp_path / "warehouse")
+    return Warehouse(Location(spark, str(copy)))
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_order_batches_and_restarts_do_not_matter(
     spark, dimensions, tmp_path, folder, monkeypatch, name
 ):
-    # Treat the tables as large and long-lived, so that they are narrowed and put together.
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    # Treat the tables as large, so that they lie in several ranges and are narrowed.
+    monkeypatch.setattr(tables, "IDS_PER_RANGE", 16)
+    monkeypatch.setattr(tables, "RANGES", 4)
+    if name == "stream_dim_produto":
+        dimensions = Warehouse(folder / "without_products")
     make_job, streamed = JOBS[name]
     inbox = tmp_path / "inbox"
     write_source(inbox, **{table: rows for table, rows in SHOP.items() if table not in streamed})
@@ -113,15 +125,57 @@ def test_a_payment_leaves_the_totals_and_a_reversal_returns(spark, tmp_path, fol
     assert open_after(4, paid=False) == [(None, 1, 0)]
 
 
-def test_only_unmatched_lines_keep_waiting(spark, dimensions, tmp_path, folder):
+def test_only_unmatched_lines_wait_and_other_batches_rewrite_none(spark, dimensions, tmp_path, folder):
     job = SalesStream(folder, dimensions)
     lines = [{"id": key, "id_nota_fiscal": key} for key in (1, 2)]
     feed = Feed(spark, write_source(tmp_path, item_nota_fiscal=lines))
-    job.catch_up(feed)
-    assert job.waiting.read().count() == 2
-    deliver(tmp_path, "nota_fiscal", [{"id": 1}])
-    job.catch_up(feed)
-    assert [row.id for row in job.waiting.read().collect()] == [2]
+
+    def waiting_after(*invoices: int):
+        deliver(tmp_path, "nota_fiscal", [{"id": key} for key in invoices])
+        job.catch_up(feed)
+        return job.lines.rows.read()
+
+    at_first = waiting_after()
+    assert at_first.count() == 2 and waiting_after(3).inputFiles() == at_first.inputFiles()
+    assert [row.id for row in waiting_after(1).collect()] == [2]
+
+
+def test_streamed_rows_reach_the_reports_and_the_slice_of_a_loaded_warehouse(
+    spark, tmp_path, folder, monkeypatch
+):
+    march, august = datetime(2025, 3, 1), datetime(2025, 8, 1)
+    invoice = {"id_cliente": 1, "data_venda": march}
+    title = {"id_situacao": 1, "vencimento": march}
+    inbox = write_source(
+        tmp_path,
+        **{name: [{"id": 1}] for name in ("pessoa_fisica", "categoria", "situacao_titulo")},
+        produto=[{"id": 1, "id_categoria": 1}],
+        nota_fiscal=[invoice | {"id": 1, "numero_nf": "1"}],
+        item_nota_fiscal=[{"id": key, "id_nota_fiscal": key, "id_produto": 1} for key in (1, 2)],
+        parcela=[{"id": key, "id_nota_fiscal": key} for key in (1, 2)],
+        conta_receber=[title | {"id": key, "id_parcela": key} for key in (1, 2)],
+    )
+    source, warehouse = parquet_source(spark, inbox), Warehouse(folder / "warehouse")
+    facts, published = [model.FATO_VENDA, model.FATO_CONTAS_RECEBER], slice_table(folder / "slice")
+    load_tables(facts, source, warehouse)
+    published.replace(slice_rows(warehouse))
+    assert receivables_aging(warehouse).count() == 1
+
+    # Both titles are paid. The second, its installment and a line have waited for their invoice.
+    job = DocumentStream(folder / "stream", warehouse)
+    job.take_over(source)
+    paid = title | {"data_recebimento": august, "gravado_em": august}
+    deliver(tmp_path, "conta_receber", [paid | {"id": key, "id_parcela": key} for key in (1, 2, 2)])
+    deliver(tmp_path, "nota_fiscal", [invoice | {"id": 2, "numero_nf": "2", "gravado_em": august}])
+    feed = Feed(spark, inbox, since=date(2025, 7, 1))
+    assert restart_after_every_commit(lambda: job.catch_up(feed), monkeypatch) > 4
+
+    refresh_slice(slice_rows(warehouse), published)
+    receipts = published.read().select("numero_nf", "data_recebimento").collect()
+    assert_same_rows(receipts, [("1", august.date()), ("2", august.date())])
+    assert receivables_aging(warehouse).isEmpty()
+    reloaded = load_tables(facts, source, warehouse)
+    assert [reloaded[fact].unchanged for fact in facts] == [2, 2]
 
 
 def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path, folder):

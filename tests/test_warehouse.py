@@ -5,17 +5,25 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
-from starmart.errors import EmptyInputError, MissingOutputError
+from starmart.errors import EmptyInputError, MissingOutputError, RepeatedKeyError
 from starmart.plain_sql import statement
 from starmart.sources.extract import parquet_source
-from starmart.sources.tables import CONTA_PAGAR
-from starmart.warehouse import model
+from starmart.sources.tables import CONTA_PAGAR, WAREHOUSE_SOURCES
+from starmart.warehouse import model, queries
 from starmart.warehouse.constraints import BatchCheck, ConstraintError, check_batch
 from starmart.warehouse.derived import DerivedStar
 from starmart.warehouse.dimensions import calendar
-from starmart.warehouse.loads import duplicate_key_report, load, load_tables, merge_payable_changes
+from starmart.warehouse.loads import (
+    duplicate_key_report,
+    initialize,
+    load,
+    load_tables,
+    merge_payable_changes,
+)
 from starmart.warehouse.slice import publish_slice, refresh_slice, slice_rows, slice_table
 from starmart.warehouse.store import Warehouse
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -77,6 +85,34 @@ def test_the_calendar_has_every_day_of_21_years(spark, tiny_dir):
     assert_matches_sql(calendar(spark), tiny_dir, statement("dim_tempo"))
 
 
+def test_initializing_leaves_every_table_readable_and_loaded_rows_alone(spark, warehouse, tmp_path):
+    initialize(warehouse)
+    for table in model.TABLES:
+        assert dict(warehouse.read(table).dtypes) == table.columns
+    days = queries.init_warehouse(spark, write_source(tmp_path, **MASTER_DATA))
+    assert_same_rows(days.groupBy("customers_kept").count().collect(), [(2, 7670)])
+
+
+def test_snapshots_without_a_recording_time_load_unless_an_id_has_two_rows(
+    spark, warehouse, tmp_path_factory
+):
+    def snapshot(**tables):
+        full, plain = tmp_path_factory.mktemp("full"), tmp_path_factory.mktemp("plain")
+        write_source(full, **(MASTER_DATA | tables))
+        for table in full.iterdir():
+            rows = pq.read_table(table)
+            kept = [name for name in rows.column_names if name != "gravado_em"]
+            pq.write_table(rows.select(kept), plain / table.name)
+        return parquet_source(spark, str(plain), snapshots=WAREHOUSE_SOURCES)
+
+    source = snapshot(nota_fiscal=[invoice(1)], item_nota_fiscal=[line(1, 1)], conta_pagar=[payable(1)])
+    source.check()
+    results = load_tables(model.TABLES, source, warehouse)
+    assert [results[fact].inserted for fact in model.FACTS] == [1, 0, 1]
+    with pytest.raises(RepeatedKeyError, match="pessoa_fisica has different rows for the id 1"):
+        load(model.DIM_CLIENTE, snapshot(pessoa_fisica=[{"id": 1}, {"id": 1, "cpf": "1"}]), warehouse)
+
+
 def test_an_id_of_a_person_and_a_company_is_reported_not_loaded(source_of, warehouse):
     load(model.DIM_CLIENTE, source_of(), warehouse)
     customers = warehouse.read(model.DIM_CLIENTE).collect()
@@ -240,3 +276,4 @@ class TestSlice:
             ],
         )
         assert_same_rows(published.read().collect(), new.collect())
+        assert sorted(pd.read_parquet(folder.uri).mes) == [1, 2, 4]
