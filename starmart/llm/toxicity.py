@@ -203,7 +203,11 @@ def _evidence(totals: dict[str, int]) -> Column:
 
 
 def _order(ngrams: DataFrame, totals: dict[str, int], settings: ToxicitySettings) -> Order:
-    """Discount one order's counts. What a context loses, or does not list, it passes down."""
+    """Discount one order's counts. What a context loses, or does not list, it passes down.
+
+    That share is the same in both classes. Otherwise a toxic word in new company would cost the
+    toxic model, which knows its usual company, as much as the word itself had gained it.
+    """
     tokens = sum(totals[name] for name in CLASSES)
 
     def mass(name: str) -> Column:
@@ -217,21 +221,19 @@ def _order(ngrams: DataFrame, totals: dict[str, int], settings: ToxicitySettings
         .withColumn("kept", F.col("pooled") - settings.discount)
         .select("context", "word", "kept", *map(mass, CLASSES))
     )
-    reserve = F.col("pooled") - F.col("kept")
     contexts = settle(
         listed.groupBy("context")
-        .agg(*(F.sum(name).alias(name) for name in ("kept", *CLASSES)))
+        .agg(*(F.sum(name).alias(f"{name}_total") for name in ("kept", *CLASSES)))
         .join(ngrams.groupBy("context").agg(F.sum("pooled").alias("pooled")), "context")
-        .select(
-            "context",
-            reserve.alias("reserve"),
-            *((F.col(name) + reserve).alias(f"{name}_total") for name in CLASSES),
-        )
-    )
-    backoff = contexts.selectExpr("context", *(f"reserve / {c}_total AS {c}" for c in CLASSES))
-    direct = skew_join(listed, contexts, "context").selectExpr(
-        "context", "word", *(f"{c} / {c}_total AS {c}" for c in CLASSES)
     )
+    listed_share = F.col("kept_total") / F.col("pooled")
+
+    def chance(name: str) -> Column:
+        own = F.try_divide(name, f"{name}_total")
+        return (listed_share * F.coalesce(own, F.col("kept") / F.col("kept_total"))).alias(name)
+
+    backoff = contexts.select("context", *((1 - listed_share).alias(name) for name in CLASSES))
+    direct = skew_join(listed, contexts, "context").select("context", "word", *map(chance, CLASSES))
     backoff, direct = backoff.toArrow(), direct.toArrow()
 
     def by_class(table: pa.Table, unlisted: float) -> np.ndarray:
