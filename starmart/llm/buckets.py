@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Batches, balanced, map_batches, ranges, record_batch
+from starmart.llm.groups import connected_groups, hook, renamed_groups
 from starmart.llm.steps import settle
-from starmart.operators.components import connected_components
 from starmart.operators.joins import skew_join
 
 # Says for pairs of a batch's rows, given as two arrays of positions, which of them pass.
@@ -32,7 +32,7 @@ def linked_groups(
     weight: Column | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """One row (`node`, `root`) for each node that is connected to a smaller one, its `root`.
+    """One row for each `node` that has a link, with the `root` that names its connected group.
 
     Two nodes link if they share a bucket and pass the cheap `screen` and then `verify`, which is
     skipped for nodes known to be connected. A bulky posting has a `weight` of several rows.
@@ -52,16 +52,15 @@ def linked_groups(
     tiles = skew_join(postings, sizes, "bucket").withColumns(
         {"tile": F.xxhash64("bucket", _part("parts")), "probes": F.lit(True), "root": F.col("node")}
     )
-    roots = connected_components(_links(tiles, screen, verify))
+    roots = connected_groups(_links(tiles, screen, verify))
 
     crowded = sizes.where(F.col("parts") > 1)
     if crowded.isEmpty():
         return roots
     members = skew_join(skew_join(postings, crowded, "bucket"), roots, "node", "left")
     members = settle(members.withColumn("root", F.coalesce("root", "node")))
-    merged = connected_components(_links(_crossing_tiles(members, tile_rows), screen, verify))
-    moved = skew_join(roots, merged.toDF("root", "new_root"), "root", "left")
-    return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merged)
+    merged = connected_groups(_links(_crossing_tiles(members, tile_rows), screen, verify))
+    return settle(renamed_groups(roots, merged).unionByName(merged).distinct())
 
 
 def with_candidates(postings: DataFrame, screen: PairTest, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -147,9 +146,7 @@ def _unite(
         pairs, low, high = pairs[:, apart], ends.min(axis=0)[apart], ends.max(axis=0)[apart]
         tried = np.unique(high, return_index=True)[1]
         passed = tried[verify(batch, *pairs[:, tried])]
-        root[high[passed]] = low[passed]
-        while not np.array_equal(above := root[root], root):
-            root = above
+        root = hook(root, high[passed], low[passed])
         pairs = np.delete(pairs, tried, axis=1)
 
 

@@ -76,7 +76,7 @@ def link_fingerprints(
     key_bytes: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """For distinct values of `fingerprint`, the `root` of each that is linked to a smaller one."""
+    """For distinct values of `fingerprint`, the `root` that names each linked one's group."""
     if not 0 <= max_distance < 8:
         raise ValueError("only up to 7 differing bits leave a byte in common")
     least_shared = 8 - max_distance

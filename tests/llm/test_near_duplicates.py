@@ -14,7 +14,7 @@ from starmart.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, Writer, documents, smallest_linked
+from tests.llm.corpus import ODD_TEXTS, Writer, as_smallest, documents, smallest_linked
 from tests.shop import frame
 
 
@@ -57,8 +57,8 @@ def test_no_link_is_lost_whatever_the_keys_and_however_crowded(spark, key_bytes,
 
     distinct = frame(spark, "fingerprint bigint", [[value] for value in set(values)])
     roots = link_fingerprints(distinct, key_bytes=key_bytes, tile_rows=tile_rows)
-    expected = [pair for pair in smallest_linked(set(values), close).items() if len(set(pair)) > 1]
-    assert_same_rows(roots.collect(), expected)
+    found = as_smallest(roots)
+    assert {value: found.get(value, value) for value in values} == smallest_linked(set(values), close)
 
 
 def test_odd_long_and_nearly_equal_texts(spark):
