@@ -14,14 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Batches, by_bytes, list_array, map_batches, record_batch
+from starmart.llm.batches import (
+    Batches,
+    bounds_of,
+    by_bytes,
+    list_array,
+    map_batches,
+    ranges,
+    record_batch,
+)
 from starmart.llm.buckets import TILE_ROWS, linked_groups, with_candidates
 from starmart.llm.documents import document_key, spare_name, text
 from starmart.llm.edit_distance import is_similar
 from starmart.llm.expressions import let
 from starmart.llm.lines import without_lines
 from starmart.llm.steps import settle
-from starmart.llm.words import fold, hashes_of, majority_bits, remix, shingles
+from starmart.llm.words import fold, majority_bits, remix, sequence_hashes, word_hashes
 from starmart.operators.joins import skew_join
 
 _ZEROED_DIGITS = bytes.maketrans(b"123456789", b"000000000")
@@ -55,30 +63,33 @@ class LineMatch:
         if not (self.blocks >= 1 and 1 <= self.block_bits <= 32):
             raise ValueError("a SimHash needs at least one block, of 1 to 32 bits")
 
-    def normalized_lines(self, content: str) -> list[list[bytes]]:
-        """Each line's folded words. Digits are zeroed where that alone is within the tolerance."""
-        lines = []
-        for line in fold(content).split(b"\n"):
-            zeroed = line.translate(_ZEROED_DIGITS)
-            few = zeroed.count(b"0") <= (1 - self.min_similarity) * (len(line) - line.count(b" "))
-            lines.append((zeroed if few else line).split())
-        return lines
-
-    def simhashes(self, lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """The check bits and the blocks of normalized lines, from their distinct words."""
-        features, sizes = [], np.zeros(len(lines), np.int64)
-        for number, words in enumerate(lines):
-            distinct = set(words)
-            if len(words) > _UNORDERED_WORDS:
-                distinct.update(shingles(words[_UNORDERED_WORDS:], 8))
-            features += distinct
-            sizes[number] = len(distinct)
-        hashes, bits = hashes_of(features), []
+    def normalized(self, content: str) -> bytes:
+        """A folded text. A line's digits are zeroed where that alone is within the tolerance."""
+
+        def undated(line: bytes) -> bytes:
+            zeroed, signs = line.translate(_ZEROED_DIGITS), len(b"".join(line.split()))
+            return zeroed if zeroed.count(b"0") <= (1 - self.min_similarity) * signs else line
+
+        folded = fold(content)
+        if folded == folded.translate(_ZEROED_DIGITS):
+            return folded
+        return b"\n".join(map(undated, folded.split(b"\n")))
+
+    def hashed(self, normalized: bytes) -> tuple[np.ndarray, ...]:
+        """Of each line that has a word: its number, its hash, its check bits and its blocks."""
+        data = np.frombuffer(normalized, np.uint8)
+        starts, words = word_hashes(data)
+        line_ends = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
+        sizes = np.diff(line_ends, prepend=0, append=len(words))
+        numbers, turns = np.flatnonzero(sizes), ranges(np.zeros_like(sizes), sizes)
+        features, counts = _features(words, turns)
+        bits = []
         for _ in range(1 + (self.blocks + 1) // 2):
-            bits.append(majority_bits(hashes, sizes))
-            hashes = remix(hashes)
-        blocks = np.stack(bits[1:], axis=1).view(np.uint32)[:, : self.blocks]
-        return bits[0].view(np.int64), (blocks >> 32 - self.block_bits).view(np.int32)
+            features = remix(features)
+            bits.append(majority_bits(features, counts))
+        blocks = np.stack(bits[1:], axis=1).view(np.uint32)[:, : self.blocks] >> 32 - self.block_bits
+        exact = sequence_hashes(words, turns)
+        return numbers, exact.view(np.int64), bits[0].view(np.int64), blocks.view(np.int32)
 
     def screen(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         check = batch["check"].to_numpy().view(np.uint64)
@@ -87,7 +98,7 @@ class LineMatch:
     def verify(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         rows = np.union1d(left, right)
         lines = {
-            row: b" ".join(*self.normalized_lines(line)).decode()
+            row: b" ".join(self.normalized(line).split()).decode()
             for row, line in zip(rows, batch["line"].take(rows).to_pylist())
         }
         verdicts = (is_similar(lines[a], lines[b], self.min_similarity) for a, b in zip(left, right))
@@ -140,22 +151,24 @@ def _hashed_lines(keyed: DataFrame, match: LineMatch) -> DataFrame:
 
 def _hash_lines(match: LineMatch, batches: Batches) -> Batches:
     for batch in by_bytes(batches, _BATCH_BYTES):
-        found = [
-            (row, number, words)
-            for row, content in enumerate(batch["text"].to_pylist())
-            for number, words in enumerate(match.normalized_lines(content))
-            if words
-        ]
-        if found:
-            rows, numbers, lines = zip(*found)
-            check, blocks = match.simhashes(lines)
-            yield record_batch(
-                batch["document"].take(list(rows)),
-                pa.array(numbers, pa.int32()),
-                hashes_of(map(b" ".join, lines)).view(np.int64),
-                check,
-                list_array(blocks.ravel(), np.arange(len(lines) + 1) * match.blocks),
-            )
+        contents = [match.normalized(content) for content in batch["text"].to_pylist()]
+        first_lines = bounds_of([content.count(b"\n") + 1 for content in contents])
+        lines, exact, check, blocks = match.hashed(b"\n".join(contents))
+        rows = np.searchsorted(first_lines, lines, "right") - 1
+        numbers = (lines - first_lines[rows]).astype(np.int32)
+        blocks = list_array(blocks.ravel(), np.arange(len(lines) + 1) * match.blocks)
+        yield record_batch(batch["document"].take(rows), numbers, exact, check, blocks)
+
+
+def _features(words: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of each line, and how many each has. Far into a line, runs of eight."""
+    late, features = np.flatnonzero(turns >= _UNORDERED_WORDS), words.copy()
+    for back in range(1, 8):
+        features[late] = remix(features[late]) + words[late - back]
+    line = np.cumsum(turns == 0, dtype=np.uint64) - 1
+    tagged = np.sort(line << 32 | features >> 32)
+    tagged = np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
+    return tagged << 32, np.bincount((tagged >> 32).view(np.int64))
 
 
 def _near_copies(

@@ -27,6 +27,15 @@ def test_edit_distance_and_its_bound_against_the_full_table(first, second):
     assert is_similar(first, second, 0.8) == (5 * edits <= max(len(first), len(second)))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("aab \té", max_size=20)))
+def test_lines_hash_alike_exactly_if_they_have_the_same_words(lines):
+    numbers, hashes, checks, _ = LineMatch().hashed("\n".join(lines).encode())
+    words = [tuple(lines[number].split()) for number in numbers]
+    assert numbers.tolist() == [number for number, line in enumerate(lines) if line.split()]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, checks)))
+
+
 @pytest.mark.parametrize(("match", "tile_rows"), [(LineMatch(), 256), (LineMatch(block_bits=8), 4)])
 def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
     writer = Writer(1)
@@ -37,7 +46,7 @@ def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
     lines += [" ".join(reversed(line.split())) for line in lines[:10]]
     writer.random.shuffle(lines)
 
-    checks, blocks = match.simhashes([line.encode().split() for line in lines])
+    *_, checks, blocks = match.hashed("\n".join(lines).encode())
 
     def linked(a: int, b: int) -> bool:
         return (
