@@ -2,18 +2,25 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the cluster's
 shared checkpoint folder and read again, so a lost executor costs at most part of one stage.
+
+    spark-submit corpus_pipeline.py SOURCE OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import WORD, read_table
 from starmart.llm.line_dedup import dedup_lines
 from starmart.llm.near_duplicates import drop_near_duplicates
+from starmart.llm.packing import assemble, pack
 from starmart.llm.personal_data import mask_personal_data
 from starmart.llm.quality import apply_quality_rules
-from starmart.llm.queries import packing_manifest
+from starmart.llm.queries import SEQUENCE_TOKENS, training_pieces
 from starmart.llm.steps import settle
+from starmart.session import build_session
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +49,8 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences, one row per piece. A null text is an empty one."""
-    return packing_manifest(docs)
+    """Place every row's token ids in sequences, one row per piece. A null text is an empty one."""
+    return pack(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -63,7 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one Parquet row per padded training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble(run(build_session(), args.source), SEQUENCE_TOKENS).write.parquet(args.output)
+
+
 def _as_documents(docs: DataFrame) -> DataFrame:
     """The table's own columns and no others, with `n_chars` of the text as it is now."""
     n_chars = F.length("text").cast("long").alias("n_chars")
     return docs.select("doc_id", "text", "lang", "source", n_chars)
+
+
+if __name__ == "__main__":
+    main()

@@ -63,16 +63,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(read_table(spark, sf_dir))
+    """Where each piece of each document lies in the training sequences, without its ids."""
+    return pack(training_pieces(read_table(spark, sf_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 4,096 tokens. A CRC-32 stands in for each piece's ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as pieces of at most 4,096 token ids, each with the CRC-32 of its ids."""
     tokenizer_file = vocabulary_file("word_bpe_49k.json")
     pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,7 +38,14 @@ def test_each_stage_has_its_effect_on_what_the_one_before_kept(spark, tmp_path):
     ]
     packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
     assert {piece.doc_id for piece in packed} == kept[-1].keys()
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)).collect(), packed)
+
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    written = [
+        (piece.doc_id, sequence.ids[4 * piece.offset :][: 4 * piece.length])
+        for sequence in spark.read.parquet(str(tmp_path / "sequences")).collect()
+        for piece in sequence.segments
+    ]
+    assert_same_rows(written, [(piece.doc_id, piece.ids) for piece in packed])
 
 
 @pytest.mark.parametrize(
