@@ -1,11 +1,13 @@
 """Running a tokenizer of the `tokenizers` library over Arrow arrays of texts.
 
 Texts are cut into fragments, roughly words, at places that no token can span. The library sees each
-distinct fragment of a task once, which is about a tenth of them, and never a whole long text.
+distinct fragment once per worker, which is under a tenth of them, and never a whole long text.
 """
 
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, repeat
 from pathlib import Path
 
@@ -34,9 +36,20 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 def share_encoder(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[], "Encoder"]:
-    """Broadcast a tokenizer, whose size is its vocabulary's, and return how a task starts it."""
-    description = spark.sparkContext.broadcast(tokenizer.to_str())
-    return lambda: Encoder(Tokenizer.from_str(description.value))
+    """Broadcast a tokenizer, whose size is its vocabulary's, and return how a task gets it."""
+    shared = spark.sparkContext.broadcast(_SharedTokenizer(tokenizer.to_str()))
+    return lambda: shared.value.encoder
+
+
+@dataclass
+class _SharedTokenizer:
+    """A worker keeps a broadcast from task to task, and with it what the encoder has learned."""
+
+    description: str
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        return Encoder(Tokenizer.from_str(self.description))
 
 
 class Encoder:
