@@ -5,6 +5,7 @@ task compares tiles of a few hundred postings and emits one link per node, never
 """
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,8 @@ def _crossing_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     )
     members = skew_join(members, split.where(F.col("outer_parts") > 0), "bucket")
 
-    def copies(rows: DataFrame, count: str, tile: Column, probes: bool) -> DataFrame:
-        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    def copies(rows: DataFrame, times: str, tile: Column, probes: bool) -> DataFrame:
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1))
         return rows.withColumn("copy", each).withColumns({"tile": tile, "probes": F.lit(probes)})
 
     outsiders = members.where(F.col("root") != F.col("main"))
@@ -110,9 +111,9 @@ def _crossing_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     return probing.unionByName(probed)
 
 
-def _part(count: str) -> Column:
+def _part(parts: str) -> Column:
     """Each bucket deals its nodes out differently, so that the tiles of a mass of copies overlap."""
-    return F.pmod(F.xxhash64("bucket", "node"), F.col(count))
+    return F.pmod(F.xxhash64("bucket", "node"), F.col(parts))
 
 
 def _gathered(tiles: DataFrame) -> DataFrame:
@@ -137,17 +138,21 @@ def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
 def _unite(
     batch: pa.RecordBatch, pairs: np.ndarray, verify: PairTest, node: np.ndarray, root: np.ndarray
 ) -> np.ndarray:
-    """In turns, every group verifies one of its pairs with a smaller group, until none is left."""
-    while True:
+    """In turns, every group verifies some of its pairs with smaller groups, until none is left.
+
+    One is enough among near copies. The number doubles, so that many failures take few turns.
+    """
+    for turn in count():
         ends = root[node[pairs]]
-        apart = ends[0] != ends[1]
-        if not apart.any():
+        apart = np.flatnonzero(ends[0] != ends[1])
+        if not len(apart):
             return root
+        apart = apart[np.argsort(ends.max(axis=0)[apart], kind="stable")]
         pairs, low, high = pairs[:, apart], ends.min(axis=0)[apart], ends.max(axis=0)[apart]
-        tried = np.unique(high, return_index=True)[1]
-        passed = tried[verify(batch, *pairs[:, tried])]
-        root = hook(root, high[passed], low[passed])
-        pairs = np.delete(pairs, tried, axis=1)
+        tried = np.flatnonzero(np.arange(len(high)) - np.searchsorted(high, high) < 2**turn)
+        passed = verify(batch, *pairs[:, tried])
+        root = hook(root, high[tried[passed]], low[tried[passed]])
+        pairs = np.delete(pairs, tried[~passed], axis=1)
 
 
 def _screened_pairs(batch: pa.RecordBatch, screen: PairTest) -> Iterator[np.ndarray]:

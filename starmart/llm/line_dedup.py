@@ -1,9 +1,10 @@
 """Removing lines that the corpus already has, word for word or nearly.
 
-A line's SimHash is cut into blocks. Two that differ in fewer bits than there are blocks must agree
-in a whole block, and most that differ in somewhat more do too, so lines are joined on their blocks.
-Another 64 bits of SimHash weed out chance meetings. Only then are the remaining lines' texts
-fetched and their edit similarity verified.
+A line's SimHash consists of blocks, and lines are joined on them. Two SimHashes that differ in
+fewer bits than there are blocks must agree in a whole block. The hyperplanes are sparse, so that a
+word votes in only one block of four: changing it cannot spoil them all, however many bits it flips
+there. Another 64 bits of SimHash, on which every word votes, weed out chance meetings. Only then
+are the remaining lines' texts fetched and their edit similarity verified.
 """
 
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from starmart.llm.edit_distance import is_similar
 from starmart.llm.expressions import let
 from starmart.llm.lines import without_lines
 from starmart.llm.steps import settle
-from starmart.llm.words import fold, majority_bits, remix, sequence_hashes, word_hashes
+from starmart.llm.words import bit_counts, fold, majority_bits, remix, sequence_hashes, word_hashes
 from starmart.operators.joins import skew_join
 
 _ZEROED_DIGITS = bytes.maketrans(b"123456789", b"000000000")
@@ -40,7 +41,7 @@ _UNORDERED_WORDS = 1000
 # In a tile, a line counts as one more row for every so many bytes.
 _BYTES_PER_ROW = 16 << 10
 
-# SimHash passes 40 times over a batch's word hashes, so they should fit the processor's cache.
+# SimHash passes 16 times over a batch's word hashes, so they should fit the processor's cache.
 _BATCH_BYTES = 256 << 10
 
 
@@ -50,18 +51,21 @@ class LineMatch:
 
     Their SimHashes agree in one of `blocks` blocks of `block_bits` bits, their 64 check bits differ
     in at most `max_check_distance`, and their edit similarity is at least `min_similarity`.
-    Shorter blocks find more of the heavily edited lines, and suit up to some 50 distinct lines per
-    value of a block: 32 bits are enough for 200 billion lines, and 24 for 800 million.
+
+    More blocks find more of the lines that are edited in many places. A block rests on at least
+    `min_voters` words if the line has them: fewer find more short lines, and more let fewer lines
+    meet by chance. With five, about one pair of unrelated lines in ten million does.
     """
 
     min_similarity: float = 0.8
     blocks: int = 8
     block_bits: int = 32
+    min_voters: int = 5
     max_check_distance: int = 16
 
     def __post_init__(self):
-        if not (self.blocks >= 1 and 1 <= self.block_bits <= 32):
-            raise ValueError("a SimHash needs at least one block, of 1 to 32 bits")
+        if self.blocks < 4 or self.blocks % 4 or not 1 <= self.block_bits <= 32:
+            raise ValueError("a SimHash has 4, 8, 12, ... blocks, of 1 to 32 bits")
 
     def normalized(self, content: str) -> bytes:
         """A folded text. A line's digits are zeroed where that alone is within the tolerance."""
@@ -82,14 +86,13 @@ class LineMatch:
         line_ends = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         sizes = np.diff(line_ends, prepend=0, append=len(words))
         numbers, turns = np.flatnonzero(sizes), ranges(np.zeros_like(sizes), sizes)
-        features, counts = _features(words, turns)
-        bits = []
-        for _ in range(1 + (self.blocks + 1) // 2):
-            features = remix(features)
-            bits.append(majority_bits(features, counts))
-        blocks = np.stack(bits[1:], axis=1).view(np.uint32)[:, : self.blocks] >> 32 - self.block_bits
-        exact = sequence_hashes(words, turns)
-        return numbers, exact.view(np.int64), bits[0].view(np.int64), blocks.view(np.int32)
+        features, blocks = _features(words, turns), []
+        check = majority_bits(remix(features << 32), np.bincount((features >> 32).view(np.int64)))
+        for _ in range(self.blocks // 4):
+            features = np.sort(features >> 32 << 32 | remix(features << 32) >> 32)
+            blocks.append(_four_blocks(features, len(numbers), self.min_voters))
+        exact, blocks = sequence_hashes(words, turns), np.hstack(blocks) >> 32 - self.block_bits
+        return numbers, exact.view(np.int64), check.view(np.int64), blocks.view(np.int32)
 
     def screen(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         check = batch["check"].to_numpy().view(np.uint64)
@@ -160,15 +163,33 @@ def _hash_lines(match: LineMatch, batches: Batches) -> Batches:
         yield record_batch(batch["document"].take(rows), numbers, exact, check, blocks)
 
 
-def _features(words: np.ndarray, turns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of each line, and how many each has. Far into a line, runs of eight."""
+def _features(words: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """The distinct words of each line, sorted, as 32 bits of line number and 32 bits of hash.
+
+    Far into a line, runs of eight words take the place of single ones.
+    """
     late, features = np.flatnonzero(turns >= _UNORDERED_WORDS), words.copy()
     for back in range(1, 8):
         features[late] = remix(features[late]) + words[late - back]
     line = np.cumsum(turns == 0, dtype=np.uint64) - 1
     tagged = np.sort(line << 32 | features >> 32)
-    tagged = np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
-    return tagged << 32, np.bincount((tagged >> 32).view(np.int64))
+    return np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
+
+
+def _four_blocks(features: np.ndarray, lines: int, min_voters: int) -> np.ndarray:
+    """Four SimHashes of 32 bits for each line. A feature's first two bits say which it votes in.
+
+    A block with too few voters of its own also hears those of the blocks after it.
+    """
+    own_voters = np.bincount((features >> 30).view(np.int64), minlength=4 * lines)
+    own_ayes = bit_counts(remix(features << 32), own_voters, per_byte=4)
+    voters, ayes = own_voters.astype(np.int32), own_ayes.copy()
+    for step in (1, 2, 3):
+        thin = np.flatnonzero(voters < min_voters)
+        helper = thin // 4 * 4 + (thin + step) % 4
+        voters[thin] += own_voters[helper]
+        ayes[thin] += own_ayes[helper]
+    return np.packbits(ayes > voters[:, None] // 2).view("<u4").reshape(lines, 4)
 
 
 def _near_copies(

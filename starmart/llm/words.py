@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.batches import bounds_of, ranges
+from starmart.llm.batches import bounds_of, owners, ranges
 
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
@@ -64,23 +64,28 @@ def remix(hashes: np.ndarray) -> np.ndarray:
 
 
 def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of hashes, the bits set in over half of them; none for an empty run.
+    """For each run of hashes, the bits set in over half of them; none for an empty run."""
+    won = bit_counts(hashes, sizes) > sizes[:, None] // 2
+    return np.packbits(won, bitorder="little").view("<u8")
+
+
+def bit_counts(hashes: np.ndarray, sizes: np.ndarray, per_byte: int = 8) -> np.ndarray:
+    """For each run of hashes, how often each of the lowest `per_byte` bits of each byte is set.
 
     One 64-bit sum counts eight bits at once, a byte for each, over at most 255 hashes.
     """
-    majority, filled = np.zeros(len(sizes), np.uint64), sizes > 0
-    if not filled.any():
-        return majority
     parts = -(-sizes // 255)
-    starts = np.repeat(bounds_of(sizes)[:-1], parts) + 255 * ranges(np.zeros_like(parts), parts)
-    counts = np.empty((len(starts), 8, 8), np.uint8)
-    for bit in range(8):
+    turns = ranges(np.zeros_like(parts), parts)
+    starts = np.repeat(bounds_of(sizes)[:-1], parts) + 255 * turns
+    counts = np.empty((len(starts), 8, per_byte), np.uint8)
+    for bit in range(per_byte):
         sums = np.add.reduceat(hashes >> np.uint64(bit) & _LOWEST_BIT_OF_EACH_BYTE, starts)
         counts[:, :, bit] = sums.astype("<u8").view(np.uint8).reshape(-1, 8)
-    totals = np.add.reduceat(counts.reshape(-1, 64), bounds_of(parts)[:-1][filled], dtype=np.int32)
-    won = totals > sizes[filled, None] // 2
-    majority[filled] = np.packbits(won, axis=1, bitorder="little").view("<u8")[:, 0]
-    return majority
+    counts = counts.reshape(-1, 8 * per_byte)
+    totals, runs = np.zeros((len(sizes), 8 * per_byte), np.int32), owners(bounds_of(parts))
+    totals[sizes > 0] = counts[turns == 0]
+    np.add.at(totals, runs[turns > 0], counts[turns > 0])
+    return totals
 
 
 def _spaced(match: re.Match) -> str:

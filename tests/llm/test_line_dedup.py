@@ -36,6 +36,18 @@ def test_lines_hash_alike_exactly_if_they_have_the_same_words(lines):
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, checks)))
 
 
+@pytest.mark.parametrize(
+    ("words", "changes", "least"), [(10, 1, 0.75), (20, 1, 0.97), (60, 1, 0.99), (60, 3, 0.85)]
+)
+def test_edited_lines_share_a_block_and_unrelated_ones_do_not(words, changes, least):
+    writer = Writer(words)
+    lines = [writer.words(words) for _ in range(500)]
+    edited = [writer.edited(line, changes) for line in lines]
+    ours, theirs = (LineMatch().hashed("\n".join(each).encode())[-1] for each in (lines, edited))
+    assert (ours == theirs).any(axis=1).mean() >= least
+    assert not (ours[1:] == theirs[:-1]).any()
+
+
 @pytest.mark.parametrize(("match", "tile_rows"), [(LineMatch(), 256), (LineMatch(block_bits=8), 4)])
 def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
     writer = Writer(1)
