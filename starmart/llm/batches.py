@@ -84,6 +84,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def strings(values: pa.Array) -> list[str]:
+    """Like `to_pylist`, without an Arrow scalar for every value."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, uncopied, and each value's bounds in them."""
     values = values.cast(pa.large_binary())

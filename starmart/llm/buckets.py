@@ -55,12 +55,14 @@ def linked_groups(
     )
     roots = connected_groups(_links(tiles, screen, verify))
 
+    def members(buckets: DataFrame) -> DataFrame:
+        joined = skew_join(skew_join(postings, buckets, "bucket"), roots, "node", "left")
+        return joined.withColumn("root", F.coalesce("root", "node"))
+
     crowded = sizes.where(F.col("parts") > 1)
-    if crowded.isEmpty():
+    if crowded.isEmpty() or (divided := settle(_divided(members(crowded), tile_rows))).isEmpty():
         return roots
-    members = skew_join(skew_join(postings, crowded, "bucket"), roots, "node", "left")
-    members = settle(members.withColumn("root", F.coalesce("root", "node")))
-    merged = connected_groups(_links(_crossing_tiles(members, tile_rows), screen, verify))
+    merged = connected_groups(_links(_crossing_tiles(settle(members(divided))), screen, verify))
     return settle(renamed_groups(roots, merged).unionByName(merged).distinct())
 
 
@@ -76,30 +78,38 @@ def with_candidates(postings: DataFrame, screen: PairTest, tile_rows: int = TILE
         .count()
         .where(F.col("count") * _ESTIMATE_FROM_ONE_IN > tile_rows / 2)
     )
-    probes = F.col("count").isNull()
-    tile = F.when(probes, F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
-    tiles = skew_join(postings, crowded, "bucket", "left").select(
-        *postings.columns, tile.alias("tile"), probes.alias("probes")
-    )
+    alone = F.xxhash64("bucket", "node")
+    tile = F.when(F.col("count").isNull(), F.col("bucket")).otherwise(alone).alias("tile")
+    tiles = skew_join(postings, crowded, "bucket", "left").select(*postings.columns, tile)
 
     def sift(batches: Batches) -> Batches:
         for batch in _whole_tiles(batches):
-            keep = ~batch["probes"].to_numpy(zero_copy_only=False)
-            for left, right in _screened_pairs(batch, screen):
+            keep = batch["tile"].to_numpy() != batch["bucket"].to_numpy()
+            for left, right in _screened_pairs(batch, ~keep, screen):
                 keep[left] = keep[right] = True
-            yield batch.drop_columns(["tile", "probes"]).filter(keep)
-
-    return map_batches(_gathered(tiles), sift, postings.schema)
+            yield batch.drop_columns("tile").filter(keep)
+
+    # By one long alone, Spark sorts with a radix sort.
+    gathered = tiles.repartition("tile").sortWithinPartitions("tile")
+    return map_batches(gathered, sift, postings.schema)
+
+
+def _divided(members: DataFrame, tile_rows: int) -> DataFrame:
+    """The buckets of several groups: the `main` one, and how many `outer_parts` the rest fill."""
+    return (
+        members.groupBy("bucket", "parts", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("bucket", "parts")
+        .agg(
+            F.max(F.struct("weight", "root"))["root"].alias("main"),
+            F.ceil((F.sum("weight") - F.max("weight")) / tile_rows).alias("outer_parts"),
+        )
+        .where(F.col("outer_parts") > 0)
+    )
 
 
-def _crossing_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+def _crossing_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which some of a bucket's outsiders probe one part of it."""
-    groups = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-    split = groups.groupBy("bucket").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / tile_rows).alias("outer_parts"),
-    )
-    members = skew_join(members, split.where(F.col("outer_parts") > 0), "bucket")
 
     def copies(rows: DataFrame, times: str, tile: Column, probes: bool) -> DataFrame:
         each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1))
@@ -116,10 +126,6 @@ def _part(parts: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), F.col(parts))
 
 
-def _gathered(tiles: DataFrame) -> DataFrame:
-    return tiles.repartition("tile").sortWithinPartitions("tile", F.desc("probes"))
-
-
 def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
     """Edges (`a`, `b`) from each `root` so far to the smallest that its batch connects it to."""
 
@@ -127,12 +133,14 @@ def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
         for batch in _whole_tiles(batches):
             nodes, node_of_row = np.unique(batch["root"].to_numpy(), return_inverse=True)
             root = np.arange(len(nodes))
-            for pairs in _screened_pairs(batch, screen):
+            probes = batch["probes"].to_numpy(zero_copy_only=False)
+            for pairs in _screened_pairs(batch, probes, screen):
                 root = _unite(batch, pairs, verify, node_of_row, root)
             linked = root != np.arange(len(nodes))
             yield record_batch(nodes[linked], nodes[root[linked]])
 
-    return map_batches(_gathered(tiles), link, "a long, b long")
+    gathered = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("probes"))
+    return map_batches(gathered, link, "a long, b long")
 
 
 def _unite(
@@ -155,11 +163,12 @@ def _unite(
         pairs = np.delete(pairs, tried[~passed], axis=1)
 
 
-def _screened_pairs(batch: pa.RecordBatch, screen: PairTest) -> Iterator[np.ndarray]:
+def _screened_pairs(
+    batch: pa.RecordBatch, probes: np.ndarray, screen: PairTest
+) -> Iterator[np.ndarray]:
     """Pair each probing row with the later rows of its tile, a bounded number at a time."""
     tiles, rows = batch["tile"].to_numpy(), np.arange(len(batch))
-    later = np.searchsorted(tiles, tiles, "right") - rows - 1
-    later *= batch["probes"].to_numpy(zero_copy_only=False)
+    later = (np.searchsorted(tiles, tiles, "right") - rows - 1) * probes
     for span in balanced(later, _PAIRS_AT_ONCE):
         pairs = np.stack([np.repeat(rows[span], later[span]), ranges(rows[span] + 1, later[span])])
         yield pairs[:, screen(batch, *pairs)]

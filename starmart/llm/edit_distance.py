@@ -1,6 +1,6 @@
 """Deciding whether two lines are within a number of edits."""
 
-from itertools import accumulate
+from itertools import count
 
 
 def is_similar(first: str, second: str, min_similarity: float) -> bool:
@@ -29,19 +29,32 @@ def distance(first: str, second: str) -> int:
 def cost_of_aligning_words(first: str, second: str) -> int:
     """An upper bound of the distance in linear time, which settles most near copies.
 
-    Equal words are passed over. After a difference the lines are picked up again at three words in
-    common, and what lies between is replaced.
+    Equal words are passed over, and a single different one is replaced. After any other difference
+    the lines are picked up again at three words in common, and what lies between is replaced.
     """
-    ours, theirs = first.split(" "), second.split(" ")
-    reach = [0, *accumulate(len(word) + 1 for word in theirs)]
-    anchors = {run: place for place, run in enumerate(zip(theirs, theirs[1:], theirs[2:]))}
-    cost = skipped = there = 0
-    for here, word in enumerate(ours):
-        if not skipped and theirs[there : there + 1] == [word]:
-            there += 1
-        elif (anchor := anchors.get(tuple(ours[here : here + 3]), -1)) >= there:
-            cost += max(skipped, reach[anchor] - reach[there])
-            skipped, there = 0, anchor + 1
+    ours, theirs = [*first.split(" "), None], [*second.split(" "), None]
+    anchors = None
+    cost = here = there = 0
+    while ours[here] is not None and theirs[there] is not None:
+        if ours[here] != theirs[there]:
+            again = here + 1, there + 1
+            if ours[here + 1] != theirs[there + 1]:
+                anchors = anchors or dict(zip(zip(theirs, theirs[1:], theirs[2:]), count()))
+                again = _next_anchor(ours, here, anchors, there) or (len(ours) - 1, len(theirs) - 1)
+            cost += max(_width(ours[here : again[0]]), _width(theirs[there : again[1]]))
+            here, there = again
         else:
-            skipped += len(word) + 1
-    return cost + max(skipped, reach[-1] - reach[there])
+            here, there = here + 1, there + 1
+    return cost + _width(ours[here:-1]) + _width(theirs[there:-1])
+
+
+def _next_anchor(words: list, start: int, anchors: dict, least: int) -> tuple[int, int] | None:
+    """Where three of `words` from `start` on are also in the other line, from `least` on."""
+    for place in range(start, len(words)):
+        if (anchor := anchors.get(tuple(words[place : place + 3]), -1)) >= least:
+            return place, anchor
+    return None
+
+
+def _width(words: list[str]) -> int:
+    return sum(map(len, words)) + len(words)

@@ -23,6 +23,7 @@ from starmart.llm.batches import (
     map_batches,
     ranges,
     record_batch,
+    strings,
 )
 from starmart.llm.buckets import TILE_ROWS, linked_groups, with_candidates
 from starmart.llm.documents import document_key, spare_name, text
@@ -38,6 +39,9 @@ _ZEROED_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 # Very long lines all have much the same words, so from here on their order counts as well.
 _UNORDERED_WORDS = 1000
 
+# An odd factor permutes 32-bit hashes, and so deals the words to the next four blocks anew.
+_REDEAL = np.uint64(0x9E3779B1)
+
 # In a tile, a line counts as one more row for every so many bytes.
 _BYTES_PER_ROW = 16 << 10
 
@@ -86,10 +90,11 @@ class LineMatch:
         line_ends = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
         sizes = np.diff(line_ends, prepend=0, append=len(words))
         numbers, turns = np.flatnonzero(sizes), ranges(np.zeros_like(sizes), sizes)
-        features, blocks = _features(words, turns), []
+        features = _features(words, turns)
         check = majority_bits(remix(features << 32), np.bincount((features >> 32).view(np.int64)))
-        for _ in range(self.blocks // 4):
-            features = np.sort(features >> 32 << 32 | remix(features << 32) >> 32)
+        blocks = [_four_blocks(features, len(numbers), self.min_voters)]
+        while 4 * len(blocks) < self.blocks:
+            features = np.sort(features >> 32 << 32 | features * _REDEAL << 32 >> 32)
             blocks.append(_four_blocks(features, len(numbers), self.min_voters))
         exact, blocks = sequence_hashes(words, turns), np.hstack(blocks) >> 32 - self.block_bits
         return numbers, exact.view(np.int64), check.view(np.int64), blocks.view(np.int32)
@@ -102,9 +107,10 @@ class LineMatch:
         rows = np.union1d(left, right)
         lines = {
             row: b" ".join(self.normalized(line).split()).decode()
-            for row, line in zip(rows, batch["line"].take(rows).to_pylist())
+            for row, line in zip(rows.tolist(), strings(batch["line"].take(rows)))
         }
-        verdicts = (is_similar(lines[a], lines[b], self.min_similarity) for a, b in zip(left, right))
+        pairs = zip(left.tolist(), right.tolist())
+        verdicts = (is_similar(lines[a], lines[b], self.min_similarity) for a, b in pairs)
         return np.fromiter(verdicts, bool, len(left))
 
 
@@ -125,8 +131,10 @@ def dedup_lines(
     keyed = docs.select(document_key().alias("document"), text().alias("text"))
     occurrences = settle(_hashed_lines(keyed, match))
     distinct = settle(
-        occurrences.groupBy("node", "check", "blocks").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies")
+        occurrences.groupBy("node").agg(
+            *(F.any_value(name).alias(name) for name in ("check", "blocks")),
+            F.min("place").alias("first"),
+            F.count("*").alias("copies"),
         )
     )
     repeated = distinct.where(F.col("copies") > 1).select("node", "first")
@@ -154,7 +162,7 @@ def _hashed_lines(keyed: DataFrame, match: LineMatch) -> DataFrame:
 
 def _hash_lines(match: LineMatch, batches: Batches) -> Batches:
     for batch in by_bytes(batches, _BATCH_BYTES):
-        contents = [match.normalized(content) for content in batch["text"].to_pylist()]
+        contents = [match.normalized(content) for content in strings(batch["text"])]
         first_lines = bounds_of([content.count(b"\n") + 1 for content in contents])
         lines, exact, check, blocks = match.hashed(b"\n".join(contents))
         rows = np.searchsorted(first_lines, lines, "right") - 1
@@ -182,7 +190,7 @@ def _four_blocks(features: np.ndarray, lines: int, min_voters: int) -> np.ndarra
     A block with too few voters of its own also hears those of the blocks after it.
     """
     own_voters = np.bincount((features >> 30).view(np.int64), minlength=4 * lines)
-    own_ayes = bit_counts(remix(features << 32), own_voters, per_byte=4)
+    own_ayes = bit_counts(remix(~features << 32), own_voters, per_byte=4)
     voters, ayes = own_voters.astype(np.int32), own_ayes.copy()
     for step in (1, 2, 3):
         thin = np.flatnonzero(voters < min_voters)

@@ -59,8 +59,10 @@ def remix(hashes: np.ndarray) -> np.ndarray:
     """Further hashes, independent of the given ones: one step of the SplitMix64 generator."""
     mixed = hashes + np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
-    return mixed ^ mixed >> np.uint64(31)
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
