@@ -13,10 +13,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from starmart.llm.batches import BATCH_BYTES, balanced, binary_array, bounds_of, ranges, raw_bytes
+from starmart.llm.batches import (
+    BATCH_BYTES,
+    balanced,
+    binary_array,
+    bounds_of,
+    ranges,
+    raw_bytes,
+    strings,
+)
+
+# The ids of some fragments in a row, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 # An encoder forgets its fragments when they hold this many tokens, at some 150 MB.
 MAX_REMEMBERED_TOKENS = 3_000_000
@@ -27,6 +39,11 @@ _BYTES_PER_CALL = 16 << 10
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
+_PLAIN_WORD = r"^ \pL+$"
+
+# How byte-level tokenizers spell a space.
+_SPACE_BYTE = "Ġ"
+
 _PROBE = "It's one, two...  3.5 \n\n'll É.\n(x)\n\t y  z  <s> 東京。\nend. "
 
 
@@ -66,6 +83,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._batch_bytes = batch_bytes
+        self._opens_word, self._closes_word = _word_edges(tokenizer)
         self._forget()
         self._may_cut = True
         whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -104,31 +122,55 @@ class Encoder:
             if len(self._ids) + len(self._slots) > MAX_REMEMBERED_TOKENS:
                 self._forget()
             coded = binary_array(data, cuts[span.start : span.stop + 1]).dictionary_encode()
-            distinct = coded.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
-            slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+            distinct = coded.dictionary.view(pa.string())
+            known = map(self._slots.get, strings(distinct), repeat(-1))
+            slots = np.fromiter(known, np.int64, len(distinct))
             new = np.flatnonzero(slots < 0)
-            slots[new] = self._learn(distinct[new].tolist())
+            is_word = np.asarray(pc.match_substring_regex(distinct.take(new), _PLAIN_WORD))
+            for some, encode in ((new[is_word], self._in_one_text), (new[~is_word], self._apart)):
+                slots[some] = self._learn(strings(distinct.take(some)), encode)
             yield span, slots[coded.indices.to_numpy()]
 
-    def _learn(self, fragments: list[str]) -> np.ndarray:
-        ids, sizes = [self._ids], []
+    def _learn(self, fragments: list[str], encode: Callable[[list[str]], Encoded]) -> np.ndarray:
+        ids, sizes = [self._ids], [self._bounds[:0]]
         for span in balanced(np.fromiter(map(len, fragments), np.int64), _BYTES_PER_CALL):
-            results = self._tokenizer.encode_batch_fast(fragments[span], add_special_tokens=False)
-            encoded = [result.ids for result in results]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.int32))
-            sizes += map(len, encoded)
+            more_ids, more_sizes = encode(fragments[span])
+            ids.append(more_ids)
+            sizes.append(more_sizes)
         slots = np.arange(len(self._slots), len(self._slots) + len(fragments))
         self._slots.update(zip(fragments, slots.tolist()))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds_of(sizes)[1:]])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.concatenate(sizes).cumsum())
         self._ids = np.concatenate(ids)
         return slots
 
+    def _apart(self, fragments: list[str]) -> Encoded:
+        results = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
+        ids = [result.ids for result in results]
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.fromiter(map(len, ids), np.int64)
+
+    def _in_one_text(self, words: list[str]) -> Encoded:
+        """The same in half the time, if the tokens show exactly one edge for each word."""
+        ids, _ = self._apart(["".join(words)])
+        edges = np.append(self._opens_word[ids], True) | np.append(True, self._closes_word[ids])
+        sizes = np.diff(np.flatnonzero(edges))
+        return (ids, sizes) if self._may_cut and len(sizes) == len(words) else self._apart(words)
+
     def _forget(self) -> None:
         self._slots: dict[str, int] = {}
         self._ids = np.empty(0, np.int32)
         self._bounds = np.zeros(1, np.int64)
 
 
+def _word_edges(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token begins with a space, and whether it ends a word."""
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    edges = np.zeros((2, max(vocabulary.values()) + 1), bool)
+    edges[0, [id_ for token, id_ in vocabulary.items() if token.startswith(_SPACE_BYTE)]] = True
+    edges[1, [id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return edges
+
+
 def safe_cuts(data: np.ndarray) -> np.ndarray:
     """Offsets in UTF-8 where a run of white space begins, or a comma or full stop ends a word."""
     before, after = data[:-1], data[1:]

@@ -61,6 +61,14 @@ def test_cutting_batching_and_forgetting_change_no_id(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_every_letter_get_the_ids_of_the_whole_text(name):
+    tokenizer, letters = load(name), [chr(point) for point in range(0x3100) if chr(point).isalpha()]
+    text = "".join(f" {a} {b}{a}x" for a, b in zip(letters, reversed(letters)))
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert Encoder(tokenizer).encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_a_tokenizer_that_cutting_would_disturb_gets_whole_texts():
     tokenizer = load("byte_bpe_50k.json")
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
