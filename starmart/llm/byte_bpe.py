@@ -1,14 +1,14 @@
 """Byte-level BPE: texts to token ids with offsets, and ids back to bytes and text."""
 
 import base64
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, pre_tokenizers
 
@@ -28,6 +28,8 @@ from starmart.llm.tokenizing import share_encoder
 # What is encoded separately: a contraction, a word, a number, other signs, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+
 
 def byte_characters() -> list[str]:
     """A visible character for each byte: its Latin-1 one, or else the next from U+0100 on."""
@@ -75,20 +77,8 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     empty arrays, long ones are encoded whole, an empty table gives no rows, and other columns are
     left out.
     """
-    start_encoder = share_encoder(docs.sparkSession, tokenizer)
-    widths = pc.binary_length(_token_bytes(tokenizer)).fill_null(0).to_numpy()
-
-    def start():
-        encoder = start_encoder()
-
-        def compute(batch: pa.Array) -> list[pa.Array]:
-            ids, bounds = encoder.encode(batch)
-            starts, ends = _offsets(batch, widths[ids], bounds)
-            return [list_array(values, bounds) for values in (ids, starts, ends)]
-
-        return compute
-
-    return map_texts(texts(docs), start, "ids array<int>, starts array<int>, ends array<int>")
+    encoded = _encoding(docs.sparkSession, tokenizer)
+    return map_texts(texts(docs), lambda: encoded, _ENCODED)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
@@ -103,33 +93,54 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame
 
     @F.arrow_udf("binary")
     def joined_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.concat_arrays([table.value, pa.nulls(1, pa.binary())])
-        tokens = tokens.fill_null("�".encode())
         for batch in batches:
-            sizes = _list_sizes(batch)
-            for span in balanced(sizes, BATCH_BYTES):
-                flat = batch[span].flatten().fill_null(-1).to_numpy()
-                known = (flat >= 0) & (flat < len(tokens))
-                data, bounds = raw_bytes(tokens.take(np.where(known, flat, len(tokens) - 1)))
-                yield binary_array(data, bounds[bounds_of(sizes[span])])
+            for span in balanced(_list_sizes(batch), BATCH_BYTES):
+                yield _joined_bytes(table.value, batch[span])
 
     as_text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return rows.withColumn("decoded_bytes", joined_bytes(ids)).withColumn("decoded_text", as_text)
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which trainers map them."""
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The rows of `encode`, with the `decoded_bytes` of their ids and the ids as `id_bytes`.
+
+    Those are little-endian unsigned 32-bit integers, the form in which trainers map them. Unlike
+    `decode` after `encode`, a task needs one Python worker, and the ids leave it only once.
+    """
+    encoded = _encoding(docs.sparkSession, tokenizer)
+    table = docs.sparkSession.sparkContext.broadcast(_token_bytes(tokenizer))
+
+    def there_and_back(batch: pa.Array) -> list[pa.Array]:
+        ids, starts, ends = encoded(batch)
+        packed = binary_array(ids.flatten().to_numpy().astype("<u4"), bounds_of(_list_sizes(ids)))
+        return [ids, starts, ends, _joined_bytes(table.value, ids), packed]
+
+    added = f"{_ENCODED}, decoded_bytes binary, id_bytes binary"
+    return map_texts(texts(docs), lambda: there_and_back, added)
+
+
+def _encoding(spark: SparkSession, tokenizer: Tokenizer) -> Callable[[pa.Array], list[pa.Array]]:
+    """How a task gets from a batch of texts to their ids, starts and ends."""
+    encoder = share_encoder(spark, tokenizer)
+    widths = pc.binary_length(_token_bytes(tokenizer)).to_numpy()
+
+    def encoded(batch: pa.Array) -> list[pa.Array]:
+        ids, bounds = encoder().encode(batch)
+        starts, ends = _offsets(batch, widths[ids], bounds)
+        return [list_array(values, bounds) for values in (ids, starts, ends)]
+
+    return encoded
 
-    @F.arrow_udf("binary")
-    def packed(batch: pa.Array) -> pa.Array:
-        flat = batch.flatten().to_numpy().astype("<u4")
-        return binary_array(flat, bounds_of(_list_sizes(batch)))
 
-    return packed(ids)
+def _joined_bytes(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    flat = lists.flatten().fill_null(-1).to_numpy()
+    known = (flat >= 0) & (flat < len(tokens))
+    data, bounds = raw_bytes(tokens.take(np.where(known, flat, len(tokens) - 1)))
+    return binary_array(data, bounds[bounds_of(_list_sizes(lists))])
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """Each id's bytes, by reversing the byte table; null for an id that is not in use."""
+    """Each id's bytes, by reversing the byte table; U+FFFD for unused ids and one past the last."""
     latin = {ord(character): byte for byte, character in enumerate(byte_characters())}
     spelled = {
         number: token.translate(latin).encode("latin-1")
@@ -137,7 +148,8 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     }
     added = tokenizer.get_added_tokens_decoder()
     spelled |= {number: token.content.encode() for number, token in added.items()}
-    return pa.array([spelled.get(number) for number in range(max(spelled) + 1)], pa.binary())
+    tokens = pa.array([spelled.get(number) for number in range(max(spelled) + 2)], pa.binary())
+    return tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode())
 
 
 def _offsets(batch: pa.Array, widths: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:

@@ -39,11 +39,10 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every text and decode it again, with the SHA-256 of its ids and of what came back."""
     ranks = byte_bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     tokenizer = byte_bpe.tokenizer_from_ranks(ranks)
-    encoded = byte_bpe.encode(read_table(spark, sf_dir), tokenizer)
-    return byte_bpe.decode(encoded, tokenizer).select(
+    return byte_bpe.round_trip(read_table(spark, sf_dir), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 

@@ -100,6 +100,14 @@ def test_ids_offsets_and_the_way_back(spark, converted, by_ranks):
         assert (row.decoded_bytes, row.decoded_text) == (text.encode(), text)
 
 
+def test_one_pass_gives_what_encoding_and_then_decoding_does(spark, converted):
+    docs = documents(spark, [*enumerate(TEXTS), (None, "no id"), (1, "twice"), (1, "twice")])
+    apart = byte_bpe.decode(byte_bpe.encode(docs, converted), converted).drop("decoded_text")
+    together = byte_bpe.round_trip(docs, converted).collect()
+    expected = [(*row, struct.pack(f"<{len(row.ids)}I", *row.ids)) for row in apart.collect()]
+    assert sorted(map(tuple, together), key=repr) == sorted(expected, key=repr)
+
+
 def test_ids_that_end_inside_a_character_or_mean_nothing(spark, converted, by_ranks):
     ghost = by_ranks("\N{GHOST}")
     assert len(ghost) > 1
@@ -127,6 +135,7 @@ def test_bytes_that_are_not_utf8_count_as_replacement_characters(spark):
 def test_empty_tables(spark, converted):
     nothing = documents(spark, [])
     assert not byte_bpe.decode(byte_bpe.encode(nothing, converted), converted).collect()
+    assert not byte_bpe.round_trip(nothing, converted).collect()
     assert not count_tokens(nothing, vocabulary_file("byte_bpe_50k.json")).collect()
 
 
