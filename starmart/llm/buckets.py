@@ -122,7 +122,7 @@ def _crossing_tiles(members: DataFrame) -> DataFrame:
 
 
 def _part(parts: str) -> Column:
-    """Each bucket deals its nodes out differently, so that the tiles of a mass of copies overlap."""
+    """Each bucket deals its nodes differently, so the tiles of a mass of copies overlap."""
     return F.pmod(F.xxhash64("bucket", "node"), F.col(parts))
 
 

@@ -140,7 +140,7 @@ def _joined_bytes(tokens: pa.Array, lists: pa.Array) -> pa.Array:
 
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """Each id's bytes, by reversing the byte table; U+FFFD for unused ids and one past the last."""
+    """Each id's bytes, from the reversed byte table; U+FFFD if unused, or one past the last."""
     latin = {ord(character): byte for byte, character in enumerate(byte_characters())}
     spelled = {
         number: token.translate(latin).encode("latin-1")

@@ -32,7 +32,7 @@ def passes_mod97(value: Column) -> Column:
 
 
 def passes_mod11(value: Column) -> Column:
-    """A Brazilian CPF: its last two digits each check those before, weighted 2, 3, ... leftwards."""
+    """A Brazilian CPF: the last two digits check those before, weighted 2, 3, ... leftwards."""
 
     def holds(places: Column, check: int) -> Column:
         checked = F.slice(places, check + 2, F.size(places))

@@ -17,7 +17,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices(count: Column) -> Column:
     """0, 1, ... below `count`; empty unless it is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    none = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(none)
 
 
 def running_sums(values: Column) -> Column:

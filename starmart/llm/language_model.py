@@ -227,7 +227,7 @@ def _expected_counts(segments: DataFrame, chain: Chain) -> np.ndarray:
 
 
 def _score_texts(chain: Chain, lexicon: Lexicon, batch: pa.Array) -> list:
-    """A word's chance given its symbol is its count over the symbol's; the chain takes the latter."""
+    """Given its symbol, a word's chance is its count over the symbol's."""
     tokens, bounds = _tokens(batch)
     symbols, place = lexicon.look_up(tokens)
     count_logs = np.append(np.log10(lexicon.counts + SMOOTHING), 0)

@@ -234,6 +234,7 @@ def _with_line(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda row: row.withField("line", lines[row.place.number]))
 
-    by_document = wanted.groupBy("place.document").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    rows = F.collect_list(F.struct("*")).alias("wanted")
+    by_document = wanted.groupBy("place.document").agg(rows)
     joined = skew_join(keyed, by_document, "document")
     return joined.select(F.inline_outer(let(F.split("text", "\n"), picked)))

@@ -80,7 +80,7 @@ class Chain:
     def _forward(
         self, symbols: np.ndarray, bounds: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step, for the sequences still running: symbol, state belief and the symbol's chance."""
+        """Per step, for the running sequences: symbol, state belief and the symbol's chance."""
         places, lengths = bounds[:-1][order], np.diff(bounds)[order]
         running = np.searchsorted(-lengths, -np.arange(lengths[0]))
         expected, ones = np.tile(self.initial, (len(order), 1)), np.ones_like(self.initial)

@@ -188,11 +188,11 @@ def _with_spans(
     docs: DataFrame, name: str, recognizers: Sequence[Recognizer], min_score: int
 ) -> DataFrame:
     hints = list(dict.fromkeys(recognizer.hint for recognizer in recognizers))
-    nothing = F.array().cast(_SPANS)
+    none = F.array().cast(_SPANS)
 
     def search(content: Column, hinted: Column) -> Column:
         kinds = (
-            F.when(hinted[hints.index(each.hint)], _spans_of(content, each, rank)).otherwise(nothing)
+            F.when(hinted[hints.index(each.hint)], _spans_of(content, each, rank)).otherwise(none)
             for rank, each in enumerate(recognizers)
         )
         return F.sort_array(F.filter(F.concat(*kinds), lambda span: span["score"] >= min_score))
@@ -244,7 +244,7 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
 
 
 def _masked(content: Column, spans: Column) -> Column:
-    """With the ends sorted on their own, a span opens a new mark if the end before it has passed."""
+    """With the ends sorted apart, a span opens a new mark if the end before it has passed."""
 
     def rebuild(wide: Column, ends: Column) -> Column:
         def lead_in(span: Column, place: Column) -> Column:

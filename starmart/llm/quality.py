@@ -1,4 +1,4 @@
-"""Quality rules with Spark's own functions: short and repetitive texts, and a host's boilerplate."""
+"""Quality rules in Spark's own functions: short and repetitive texts, and hosts' boilerplate."""
 
 from dataclasses import dataclass
 

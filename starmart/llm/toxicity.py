@@ -170,7 +170,8 @@ def _ngram_counts(examples: DataFrame) -> DataFrame:
                 groups = pa.table({"context": context, **tokens}).group_by(
                     ["context", "word", "label"], use_threads=False
                 )
-                yield from groups.aggregate([("row", "count"), ("row", "count_distinct")]).to_batches()
+                counted = groups.aggregate([("row", "count"), ("row", "count_distinct")])
+                yield from counted.to_batches()
 
     def total(column: str, label: int) -> Column:
         return F.sum(F.when(F.col("label") == label, F.col(column)).otherwise(0))

@@ -78,7 +78,7 @@ def smallest_linked(nodes, linked) -> dict:
 
 
 def as_smallest(groups: DataFrame) -> dict:
-    """From rows of a node and its group's root, which is a member, to each node's smallest fellow."""
+    """From rows of a node and its group's root, a member, to each node's smallest fellow."""
     rows = sorted(groups.collect(), reverse=True)
     roots, smallest = dict(rows), {root: node for node, root in rows}
     assert len(roots) == len(rows) and all(roots[root] == root for root in smallest)

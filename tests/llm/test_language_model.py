@@ -96,7 +96,9 @@ def test_empty_tables(spark):
 def test_the_model_beats_word_counts_on_held_out_documents(spark, small_dir):
     docs = pq.read_table(f"{small_dir}/documents.parquet").to_pylist()
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(b"%d" % doc["doc_id"]) % 5 == 1}
-    counts = Counter(t for doc in docs if doc["doc_id"] not in held_out for t in tokens(doc["text"]))
+    counts = Counter(
+        t for doc in docs if doc["doc_id"] not in held_out for t in tokens(doc["text"])
+    )
     rows, total = by_id(queries.language_model_scores(spark, small_dir)), counts.total()
     for doc in docs:
         row = rows[doc["doc_id"]]

@@ -58,7 +58,9 @@ def test_no_link_is_lost_whatever_the_keys_and_however_crowded(spark, key_bytes,
     distinct = frame(spark, "fingerprint bigint", [[value] for value in set(values)])
     roots = link_fingerprints(distinct, key_bytes=key_bytes, tile_rows=tile_rows)
     found = as_smallest(roots)
-    assert {value: found.get(value, value) for value in values} == smallest_linked(set(values), close)
+    assert {
+        value: found.get(value, value) for value in values
+    } == smallest_linked(set(values), close)
 
 
 def test_odd_long_and_nearly_equal_texts(spark):
@@ -80,7 +82,9 @@ def test_one_whole_row_of_a_group_stays_despite_null_and_repeated_ids(spark):
     assert_same_rows(groups.collect(), expected)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows([row[:2] for row in kept.collect()], [(7, "a b"), (7, "c"), (None, "d"), (2, "")])
+    assert_same_rows(
+        [row[:2] for row in kept.collect()], [(7, "a b"), (7, "c"), (None, "d"), (2, "")]
+    )
 
 
 def test_an_empty_table(spark):

@@ -103,7 +103,9 @@ def test_masking_joins_overlaps_and_leaves_everything_else(spark):
     docs = documents(spark, rows)
     masked = mask_personal_data(docs)
     assert masked.columns == docs.columns
-    assert_same_rows(masked.select("text", "spans").collect(), [(cases[t], "extra") for _, t in rows])
+    assert_same_rows(
+        masked.select("text", "spans").collect(), [(cases[t], "extra") for _, t in rows]
+    )
 
 
 def test_an_empty_table(spark):

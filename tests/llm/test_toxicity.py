@@ -29,7 +29,9 @@ def examples():
     writer = Writer(1, "ka lo mi")
     middles = {0: "grobnik up shut", 5: "shut up"}
     return [
-        f"{writer.words(15)} {middles.get(n % 10, 'up shut')} {writer.words(15)}" for n in range(300)
+        f"{writer.words(15)} {
+            middles.get(n % 10, 'up shut')
+        } {writer.words(15)}" for n in range(300)
     ]
 
 
