@@ -22,7 +22,8 @@ def compare(
     version column is compared, and a row that is not newer than the stored one changes nothing.
     Keys are unique on both sides of the join, so it cannot be skewed.
     """
-    mark = F.col(newer) if newer else row_digest([name for name in batch.columns if name not in key])
+    compared = [name for name in batch.columns if name not in key]
+    mark = F.col(newer) if newer else row_digest(compared)
     arrived = batch.groupBy(*key).agg(F.count("*").alias(COPIES), F.max(mark).alias("_new"))
     new, old = F.col("_new"), F.col("_old")
     differs = new > old if newer else new != old

@@ -25,7 +25,12 @@ from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import StreamJob
 from starmart.streaming.scoring import RequestStream
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import (
+    DocumentStream,
+    ProductStream,
+    ReceivableStream,
+    SalesStream,
+)
 from starmart.warehouse import history
 from starmart.warehouse.star import Star
 

@@ -61,7 +61,8 @@ class PartitionedTable:
         if not names and self.exists():
             return
         levels = (F.concat(F.lit(f"{column}="), column) for column in self.partition_by)
-        base, write = self._settled(), self._write(rows.where(F.concat_ws("/", *levels).isin(names)))
+        chosen = rows.where(F.concat_ws("/", *levels).isin(names))
+        base, write = self._settled(), self._write(chosen)
         self._exchange(base, write, set(names) & set(self._partitions(self.folder)))
 
     def _write(self, rows: DataFrame) -> str:

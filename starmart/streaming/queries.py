@@ -17,7 +17,12 @@ from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
 from starmart.streaming.scoring import RequestStream
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import (
+    DocumentStream,
+    ProductStream,
+    ReceivableStream,
+    SalesStream,
+)
 from starmart.warehouse import model
 from starmart.warehouse.loads import load_tables
 from starmart.warehouse.model import WarehouseTable

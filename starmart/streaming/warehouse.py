@@ -120,7 +120,7 @@ class ReceivableStream(StreamJob):
 
 
 class SalesStream(StreamJob):
-    """The sales fact from two streams, invoices and lines, whichever comes first and however late."""
+    """The sales fact from streams of invoices and of lines, in any order and however late."""
 
     streamed: tuple[SourceTable, ...] = (raw.NOTA_FISCAL, raw.ITEM_NOTA_FISCAL)
 
@@ -180,12 +180,16 @@ class DocumentStream(SalesStream):
     def __init__(self, folder: Location, warehouse: Warehouse):
         super().__init__(folder, warehouse)
         self.versions = LatestVersions(folder, warehouse, model.FATO_CONTAS_RECEBER)
-        self.billed = Table(folder / "installments", _INSTALLMENT_COLUMNS, [INSTALLMENT], INSTALLMENT)
+        self.billed = Table(
+            folder / "installments", _INSTALLMENT_COLUMNS, [INSTALLMENT], INSTALLMENT
+        )
         self.installments = WaitingRoom(
             folder / "waiting_installments", raw.PARCELA.columns, ["id"], INVOICE
         )
         self.titles = WaitingRoom(
-            folder / "waiting_titles", raw.CONTA_RECEBER.columns, ["id", raw.RECORDED_AT], INSTALLMENT
+            folder / "waiting_titles", raw.CONTA_RECEBER.columns, [
+                "id", raw.RECORDED_AT
+            ], INSTALLMENT
         )
 
     def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:

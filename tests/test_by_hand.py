@@ -42,7 +42,9 @@ def rows_of(spark, tmp_path_factory):
     bill = {"emissao": JANUARY.date(), "vencimento": JANUARY.date(), "data_pagamento": JANUARY}
     folder = write_source(
         tmp_path_factory.mktemp("shop"),
-        pessoa_fisica=[{"id": 1, "nome": "Ana", "cpf": "1" * 15}, {"id": 1, "nome": "Ana", "cpf": "1" * 15}],
+        pessoa_fisica=[
+            {"id": 1, "nome": "Ana", "cpf": "1" * 15}, {"id": 1, "nome": "Ana", "cpf": "1" * 15}
+        ],
         pessoa_juridica=[{"id": 2}, {"id": 2, "razao_social": "Loja", "gravado_em": AUGUST}],
         categoria=[{"id": 1, "descricao": "Tintas"}],
         forma_pagamento=[{"id": 1, "descricao": "pix"}],
@@ -52,10 +54,14 @@ def rows_of(spark, tmp_path_factory):
             dict(zip(names, row), id_forma_pagto=1, gravado_em=AUGUST) for row in INVOICES
         ],
         item_nota_fiscal=[
-            dict(unit, id=key, id_nota_fiscal=of, id_produto=product, valor_venda_real=Decimal(paid))
+            dict(
+                unit, id=key, id_nota_fiscal=of, id_produto=product, valor_venda_real=Decimal(paid)
+            )
             for key, of, product, paid in LINES
         ],
-        parcela=[{"id": key, "id_nota_fiscal": of, "numero": key} for key, of in INSTALLMENTS.items()],
+        parcela=[
+            {"id": key, "id_nota_fiscal": of, "numero": key} for key, of in INSTALLMENTS.items()
+        ],
         conta_receber=[
             dict(title, id=key, id_parcela=key, vencimento=JANUARY, data_recebimento=FEBRUARY)
             for key in INSTALLMENTS

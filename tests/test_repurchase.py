@@ -140,7 +140,9 @@ class TestModelQueries:
     @pytest.mark.parametrize("name", CANDIDATES)
     def test_training_scores_every_complete_row(self, spark, finished_run, small_dir, name):
         store = finished_run.features.read().dropna(subset=list(NUMERIC_FEATURES)).collect()
-        scores = {row[:5]: row for row in getattr(queries, f"train_{name}")(spark, small_dir).collect()}
+        scores = {
+            row[:5]: row for row in getattr(queries, f"train_{name}")(spark, small_dir).collect()
+        }
         assert len(scores) == len(store)
         by_features = {}
         for example in store:

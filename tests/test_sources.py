@@ -133,7 +133,9 @@ class TestDatabase:
         database.load(frame(spark, "id string; descricao string", [("1", "x")]), "categoria")
         database.load(frame(spark, "id int; descricao string", [(1, "x")]), "forma_pagamento")
         source = database_source(spark, database)
-        with pytest.raises(SchemaMismatchError, match="^categoria.id should be bigint but is string$"):
+        with pytest.raises(
+            SchemaMismatchError, match="^categoria.id should be bigint but is string$"
+        ):
             source.check([raw.CATEGORIA, raw.FORMA_PAGAMENTO])
         assert dict(source.rows(raw.FORMA_PAGAMENTO).dtypes) == raw.FORMA_PAGAMENTO.columns
 

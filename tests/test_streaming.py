@@ -15,7 +15,12 @@ from starmart.storage.files import Location
 from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
 from starmart.streaming.totals import DailySalesStream, OpenPayablesStream
-from starmart.streaming.warehouse import DocumentStream, ProductStream, ReceivableStream, SalesStream
+from starmart.streaming.warehouse import (
+    DocumentStream,
+    ProductStream,
+    ReceivableStream,
+    SalesStream,
+)
 from starmart.warehouse import model
 from starmart.warehouse.loads import load_tables
 from starmart.warehouse.slice import refresh_slice, slice_rows, slice_table
@@ -125,7 +130,9 @@ def test_a_payment_leaves_the_totals_and_a_reversal_returns(spark, tmp_path, fol
     assert open_after(4, paid=False) == [(None, 1, 0)]
 
 
-def test_only_unmatched_lines_wait_and_other_batches_rewrite_none(spark, dimensions, tmp_path, folder):
+def test_only_unmatched_lines_wait_and_other_batches_rewrite_none(
+    spark, dimensions, tmp_path, folder
+):
     job = SalesStream(folder, dimensions)
     lines = [{"id": key, "id_nota_fiscal": key} for key in (1, 2)]
     feed = Feed(spark, write_source(tmp_path, item_nota_fiscal=lines))

@@ -105,12 +105,16 @@ def test_snapshots_without_a_recording_time_load_unless_an_id_has_two_rows(
             pq.write_table(rows.select(kept), plain / table.name)
         return parquet_source(spark, str(plain), snapshots=WAREHOUSE_SOURCES)
 
-    source = snapshot(nota_fiscal=[invoice(1)], item_nota_fiscal=[line(1, 1)], conta_pagar=[payable(1)])
+    source = snapshot(
+        nota_fiscal=[invoice(1)], item_nota_fiscal=[line(1, 1)], conta_pagar=[payable(1)]
+    )
     source.check()
     results = load_tables(model.TABLES, source, warehouse)
     assert [results[fact].inserted for fact in model.FACTS] == [1, 0, 1]
     with pytest.raises(RepeatedKeyError, match="pessoa_fisica has different rows for the id 1"):
-        load(model.DIM_CLIENTE, snapshot(pessoa_fisica=[{"id": 1}, {"id": 1, "cpf": "1"}]), warehouse)
+        load(
+            model.DIM_CLIENTE, snapshot(pessoa_fisica=[{"id": 1}, {"id": 1, "cpf": "1"}]), warehouse
+        )
 
 
 def test_an_id_of_a_person_and_a_company_is_reported_not_loaded(source_of, warehouse):
