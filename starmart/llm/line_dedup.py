@@ -57,8 +57,9 @@ class LineMatch:
     in at most `max_check_distance`, and their edit similarity is at least `min_similarity`.
 
     More blocks find more of the lines that are edited in many places. A block rests on at least
-    `min_voters` words if the line has them: fewer find more short lines, and more let fewer lines
-    meet by chance. With five, about one pair of unrelated lines in ten million does.
+    `min_voters` words if the line has them; fewer find more short lines. By default, about one pair
+    of unrelated lines in twenty million meets by chance. Wider blocks and more voters make that
+    rarer, which pays from some billions of lines on.
     """
 
     min_similarity: float = 0.8
@@ -68,8 +69,12 @@ class LineMatch:
     max_check_distance: int = 16
 
     def __post_init__(self):
-        if self.blocks < 4 or self.blocks % 4 or not 1 <= self.block_bits <= 32:
-            raise ValueError("a SimHash has 4, 8, 12, ... blocks, of 1 to 32 bits")
+        if self.blocks not in range(4, 65, 4) or not 1 <= self.block_bits <= 56:
+            raise ValueError("a SimHash has 4, 8, ... up to 64 blocks, of 1 to 56 bits")
+
+    @property
+    def block_bytes(self) -> int:
+        return 4 if self.block_bits <= 32 else 8
 
     def normalized(self, content: str) -> bytes:
         """A folded text. A line's digits are zeroed where that alone is within the tolerance."""
@@ -92,12 +97,14 @@ class LineMatch:
         numbers, turns = np.flatnonzero(sizes), ranges(np.zeros_like(sizes), sizes)
         features = _features(words, turns)
         check = majority_bits(remix(features << 32), np.bincount((features >> 32).view(np.int64)))
-        blocks = [_four_blocks(features, len(numbers), self.min_voters)]
-        while 4 * len(blocks) < self.blocks:
-            features = np.sort(features >> 32 << 32 | features * _REDEAL << 32 >> 32)
-            blocks.append(_four_blocks(features, len(numbers), self.min_voters))
-        exact, blocks = sequence_hashes(words, turns), np.hstack(blocks) >> 32 - self.block_bits
-        return numbers, exact.view(np.int64), check.view(np.int64), blocks.view(np.int32)
+        fours, size = [], self.block_bytes
+        for deal in range(self.blocks // 4):
+            if deal:
+                features = np.sort(features >> 32 << 32 | features * _REDEAL << 32 >> 32)
+            fours.append(_four_blocks(features, len(numbers), self.min_voters, size))
+        exact = sequence_hashes(words, turns)
+        blocks = np.hstack(fours) >> (8 * size - self.block_bits)
+        return numbers, exact.view(np.int64), check.view(np.int64), blocks.view(f"<i{size}")
 
     def screen(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         check = batch["check"].to_numpy().view(np.uint64)
@@ -155,7 +162,8 @@ def dedup_lines(
 def _hashed_lines(keyed: DataFrame, match: LineMatch) -> DataFrame:
     """For each line with a word, its `place`, its hash as `node`, and its SimHash."""
     document = keyed.schema["document"].dataType.simpleString()
-    schema = f"document {document}, number int, node long, check long, blocks array<int>"
+    block = "int" if match.block_bytes == 4 else "long"
+    schema = f"document {document}, number int, node long, check long, blocks array<{block}>"
     hashed = map_batches(keyed, partial(_hash_lines, match), schema)
     return hashed.select(F.struct("document", "number").alias("place"), "node", "check", "blocks")
 
@@ -184,20 +192,20 @@ def _features(words: np.ndarray, turns: np.ndarray) -> np.ndarray:
     return np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
 
 
-def _four_blocks(features: np.ndarray, lines: int, min_voters: int) -> np.ndarray:
-    """Four SimHashes of 32 bits for each line. A feature's first two bits say which it votes in.
+def _four_blocks(features: np.ndarray, lines: int, min_voters: int, size: int) -> np.ndarray:
+    """Each line's four SimHashes of `size` bytes. A feature's first two bits say where it votes.
 
     A block with too few voters of its own also hears those of the blocks after it.
     """
     own_voters = np.bincount((features >> 30).view(np.int64), minlength=4 * lines)
-    own_ayes = bit_counts(remix(~features << 32), own_voters, per_byte=4)
+    own_ayes = bit_counts(remix(~features << 32), own_voters, per_byte=size)
     voters, ayes = own_voters.astype(np.int32), own_ayes.copy()
     for step in (1, 2, 3):
         thin = np.flatnonzero(voters < min_voters)
         helper = thin // 4 * 4 + (thin + step) % 4
         voters[thin] += own_voters[helper]
         ayes[thin] += own_ayes[helper]
-    return np.packbits(ayes > voters[:, None] // 2).view("<u4").reshape(lines, 4)
+    return np.packbits(ayes > voters[:, None] // 2).view(f"<u{size}").reshape(lines, 4)
 
 
 def _near_copies(

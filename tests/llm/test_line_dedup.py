@@ -48,7 +48,10 @@ def test_edited_lines_share_a_block_and_unrelated_ones_do_not(words, changes, le
     assert not (ours[1:] == theirs[:-1]).any()
 
 
-@pytest.mark.parametrize(("match", "tile_rows"), [(LineMatch(), 256), (LineMatch(block_bits=8), 4)])
+@pytest.mark.parametrize(
+    ("match", "tile_rows"),
+    [(LineMatch(), 256), (LineMatch(block_bits=8), 4), (LineMatch(block_bits=56), 256)],
+)
 def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
     writer = Writer(1)
     lines = [writer.words(writer.random.randint(3, 70)) for _ in range(50)]
