@@ -4,11 +4,15 @@ One model learns from toxic documents and one from ordinary ones. Kept wholly ap
 differ mostly by the chance of which rare words and languages the few toxic examples hold. So they
 share their backoff counts, and an expression has counts of its own in each class only if the share
 of documents that use it really differs. Any other expression has its pooled count in both.
+
+Abuse comes in many inflections and spellings, each too rare to learn. So rare words share the
+counts of their stem, which also covers forms that no example has.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import Batches, bounds_of, by_bytes, map_batches, map_texts, owners
+from starmart.llm.batches import (
+    Batches,
+    bounds_of,
+    by_bytes,
+    map_batches,
+    map_texts,
+    owners,
+    record_batch,
+    strings,
+)
 from starmart.llm.documents import texts
 from starmart.llm.steps import settle
 from starmart.llm.words import fold, hashes_of, remix
@@ -28,6 +41,9 @@ CLASSES = ("ordinary", "toxic")
 _NO_CONTEXT = 0
 _EDGE = 1
 
+# Cutting words short is a stemmer that needs no knowledge of the language.
+_STEM_CHARACTERS = 5
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -38,6 +54,9 @@ class ToxicitySettings:
     more; the counts of the others go to the backoff. An expression is distinctive from a G-test
     statistic of `min_evidence`. The score is the posterior for a text of `reference_words` words
     that has the document's mean log-likelihood ratio.
+
+    A word is read as its stem unless it is in `min_word_documents` examples or more, and among the
+    `max_ngrams` words that are in most.
     """
 
     max_examples: int = 20_000
@@ -45,6 +64,7 @@ class ToxicitySettings:
     discount: float = 0.75
     min_evidence: float = 10.83
     reference_words: int = 100
+    min_word_documents: int = 5
 
 
 @dataclass(frozen=True)
@@ -70,6 +90,7 @@ class Order:
 class ToxicityModel:
     """Both class models. Their size is bounded by `max_ngrams`, at some 100 bytes for each."""
 
+    common_words: pd.Index
     unigrams: Order
     bigrams: Order
     vocabulary_size: int
@@ -94,7 +115,7 @@ class ToxicityModel:
         return map_texts(texts(docs), lambda: shared.value._scores, added)
 
     def _scores(self, batch: pa.Array) -> list[np.ndarray]:
-        contexts, words, bounds = _tokens(batch)
+        contexts, words, bounds = _tokens(batch, self.common_words)
         sums = np.add.reduceat(np.log(self.chances(contexts, words)), bounds[:-1])
         ordinary, toxic = sums.T / np.diff(bounds)
         log_odds = self.prior_log_odds + self.reference_words * (toxic - ordinary)
@@ -116,7 +137,9 @@ def fit_toxicity(
         .agg(F.max("toxic").alias("toxic"))
     )
     labelled = dict(labels.groupBy("toxic").count().collect())
-    counts = settle(_ngram_counts(_examples(docs, labels, settings.max_examples)))
+    examples = settle(_examples(docs, labels, settings.max_examples))
+    common_words = _common_words(examples, settings)
+    counts = settle(_ngram_counts(examples, common_words))
 
     is_pair = F.col("context") != _NO_CONTEXT
     totals = counts.where(is_pair).agg(
@@ -141,6 +164,7 @@ def fit_toxicity(
         "distinctive", distinctive | F.col("marker").isNotNull()
     )
     return ToxicityModel(
+        common_words=common_words,
         unigrams=_order(words, totals, settings),
         bigrams=_order(pairs, totals, settings),
         vocabulary_size=words.count(),
@@ -158,12 +182,32 @@ def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     return texts(docs).join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _ngram_counts(examples: DataFrame) -> DataFrame:
+def _common_words(examples: DataFrame, settings: ToxicitySettings) -> pd.Index:
+    """The hashes of the words that are frequent enough to stand for themselves."""
+
+    def count(batches: Batches) -> Batches:
+        for batch in by_bytes(batches):
+            distinct = (set(fold(content).split()) for content in strings(batch["text"]))
+            words = hashes_of(chain.from_iterable(distinct)).view(np.int64)
+            yield record_batch(*np.unique(words, return_counts=True))
+
+    common = (
+        map_batches(examples, count, "word long, documents long")
+        .groupBy("word")
+        .agg(F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= settings.min_word_documents)
+        .orderBy(F.desc("documents"), "word")
+        .limit(settings.max_ngrams)
+    )
+    return pd.Index(common.toArrow()["word"].to_numpy())
+
+
+def _ngram_counts(examples: DataFrame, common_words: pd.Index) -> DataFrame:
     """Uses and documents in each class: of every bigram, and without context of every word."""
 
     def count(batches: Batches) -> Batches:
         for batch in by_bytes(batches):
-            contexts, words, bounds = _tokens(batch["text"])
+            contexts, words, bounds = _tokens(batch["text"], common_words)
             row = owners(bounds)
             tokens = {"word": words, "label": batch["toxic"].take(row), "row": row}
             for context in (contexts, np.full_like(words, _NO_CONTEXT)):
@@ -248,13 +292,22 @@ def _order(ngrams: DataFrame, totals: dict[str, int], settings: ToxicitySettings
     )
 
 
-def _tokens(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and the hash of every word and end of the texts, and each text's bounds."""
-    hashed = [hashes_of(fold(content).split()) for content in batch.to_pylist()]
-    ends = bounds_of([len(words) for words in hashed])
-    words = np.insert(np.concatenate(hashed).view(np.int64), ends[1:], _EDGE)
+def _tokens(batch: pa.Array, common_words: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The context and the hash of every word, stem and end of the texts, and each text's bounds."""
+    by_text = [fold(content).split() for content in strings(batch)]
+    spelled, ends = list(chain.from_iterable(by_text)), bounds_of(list(map(len, by_text)))
+    words = hashes_of(spelled).view(np.int64)
+    rare = np.flatnonzero(common_words.get_indexer(words) < 0)
+    words[rare] = hashes_of(_stem(spelled[place]) for place in rare.tolist()).view(np.int64)
+    words = np.insert(words, ends[1:], _EDGE)
     return np.roll(words, 1), words, ends + np.arange(len(ends))
 
 
+def _stem(word: bytes) -> bytes:
+    """A longer word's beginning. The hyphen, which no folded word has, keeps it apart from them."""
+    letters = word.decode()
+    return f"{letters[:_STEM_CHARACTERS]}-".encode() if len(letters) > _STEM_CHARACTERS else word
+
+
 def _ngram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return remix(contexts.view(np.uint64)).view(np.int64) ^ words

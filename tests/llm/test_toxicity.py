@@ -28,11 +28,8 @@ def examples():
     """Every fifth text is toxic, by a word of its own or by the order of two common words."""
     writer = Writer(1, "ka lo mi")
     middles = {0: "grobnik up shut", 5: "shut up"}
-    return [
-        f"{writer.words(15)} {
-            middles.get(n % 10, 'up shut')
-        } {writer.words(15)}" for n in range(300)
-    ]
+    chosen = (middles.get(n % 10, "up shut") for n in range(300))
+    return [f"{writer.words(15)} {middle} {writer.words(15)}" for middle in chosen]
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +58,16 @@ def test_words_and_word_order_decide_but_rare_words_and_length_do_not(spark, mod
     assert all(0 <= score < 0.5 for score in scores[3:])
 
 
+def test_rare_forms_share_their_stem_but_a_common_word_stands_for_itself(spark):
+    writer = Writer(3, "ka lo mi")
+    marks = (f"zorbl{n}" if n % 5 == 0 else "zorblet" if n % 7 == 0 else "" for n in range(200))
+    texts = [f"{writer.words(15)} {mark} {writer.words(15)}" for mark in marks]
+    model = fitted(spark, texts, [(n, int(n % 5 == 0)) for n in range(len(texts))])
+    probes = [f"{writer.words(20)} {word}" for word in ("Zorblécrat", "zorblet", "zorbl", "zorro")]
+    rows = by_id(model.score(documents(spark, probes)))
+    assert [rows[number].score >= 0.5 for number in range(4)] == [True, False, False, False]
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, model):
     rows = model.score(documents(spark, [(None, "ka"), (1, "ka"), (1, "ka")])).collect()
     assert len(rows) == 3 and len({row.score for row in rows}) == 1
