@@ -13,15 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import Batches, balanced, map_batches, ranges, record_batch
-from starmart.llm.groups import connected_groups, hook, renamed_groups
+from starmart.llm.groups import connected_groups, hook, renamed_groups, unite
 from starmart.llm.steps import settle
 from starmart.operators.joins import skew_join
 
 # Says for pairs of a batch's rows, given as two arrays of positions, which of them pass.
 PairTest = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
+# Copies each posting into several `narrower` buckets, such that any two that link still share one.
+Split = Callable[[DataFrame], DataFrame]
+
 TILE_ROWS = 256
 
+# Splitting a bucket is tried once its members would each be copied into more tiles than this.
+_MAX_COPIES = 16
+
 _PAIRS_AT_ONCE = 500_000
 _ESTIMATE_FROM_ONE_IN = 16
 
@@ -29,19 +35,21 @@ _ESTIMATE_FROM_ONE_IN = 16
 def linked_groups(
     postings: DataFrame,
     screen: PairTest,
-    verify: PairTest,
+    verify: PairTest | None = None,
     weight: Column | None = None,
     tile_rows: int = TILE_ROWS,
+    split: Split | None = None,
 ) -> DataFrame:
     """One row for each `node` that has a link, with the `root` that names its connected group.
 
-    Two nodes link if they share a bucket and pass the cheap `screen` and then `verify`, which is
-    skipped for nodes known to be connected. A bulky posting has a `weight` of several rows.
-    `postings` is read more than once.
+    Two nodes link if they share a bucket and pass the cheap `screen` and then any costly `verify`,
+    which is skipped for nodes known to be connected. A bulky posting has a `weight` of several
+    rows. `postings` is read more than once.
 
     A crowded bucket is first dealt into tiles that are compared only within themselves. That joins
     up a mass of near copies in linear time. Then each member outside the bucket's largest group is
-    compared with the whole bucket, tile by tile, so that no link is lost.
+    compared with the whole bucket, tile by tile, so that no link is lost. Where those outsiders are
+    many, `split` narrows the bucket first, which changes the work but never the groups.
     """
     postings = postings.withColumn("weight", F.lit(1) if weight is None else weight)
     sizes = settle(
@@ -62,7 +70,10 @@ def linked_groups(
     crowded = sizes.where(F.col("parts") > 1)
     if crowded.isEmpty() or (divided := settle(_divided(members(crowded), tile_rows))).isEmpty():
         return roots
-    merged = connected_groups(_links(_crossing_tiles(settle(members(divided))), screen, verify))
+    undecided = settle(members(divided))
+    if split:
+        undecided = _narrowed(undecided, split, tile_rows)
+    merged = connected_groups(_links(_crossing_tiles(undecided), screen, verify))
     return settle(renamed_groups(roots, merged).unionByName(merged).distinct())
 
 
@@ -97,10 +108,11 @@ def with_candidates(postings: DataFrame, screen: PairTest, tile_rows: int = TILE
 def _divided(members: DataFrame, tile_rows: int) -> DataFrame:
     """The buckets of several groups: the `main` one, and how many `outer_parts` the rest fill."""
     return (
-        members.groupBy("bucket", "parts", "root")
+        members.groupBy("bucket", "root")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("bucket", "parts")
+        .groupBy("bucket")
         .agg(
+            F.ceil(F.sum("weight") / tile_rows).alias("parts"),
             F.max(F.struct("weight", "root"))["root"].alias("main"),
             F.ceil((F.sum("weight") - F.max("weight")) / tile_rows).alias("outer_parts"),
         )
@@ -108,6 +120,35 @@ def _divided(members: DataFrame, tile_rows: int) -> DataFrame:
     )
 
 
+def _narrowed(members: DataFrame, split: Split, tile_rows: int) -> DataFrame:
+    """Split costly buckets, again and again while that halves the rows of their `_crossing_tiles`.
+
+    A narrower bucket whose members are all of one group has nothing left to link, and goes.
+    """
+    costly = members.where(F.col("outer_parts") > _MAX_COPIES)
+    if costly.isEmpty():
+        return members
+    dealt = settle(
+        split(costly.drop("parts", "main", "outer_parts"))
+        .withColumnRenamed("bucket", "wider")
+        .withColumnRenamed("narrower", "bucket")
+    )
+    narrower = settle(skew_join(dealt, _divided(dealt, tile_rows), "bucket"))
+
+    copies = F.col("outer_parts") + F.when(F.expr("root != main"), F.col("parts")).otherwise(0)
+    rows = F.sum(F.col("weight").cast("double") * copies)
+    halved = settle(
+        costly.groupBy(F.col("bucket").alias("wider"))
+        .agg(rows.alias("whole"))
+        .join(narrower.groupBy("wider").agg(rows.alias("apart")), "wider", "left")
+        .where("2 * coalesce(apart, 0) < whole")
+        .select("wider")
+    )
+    whole = skew_join(members, halved.toDF("bucket"), "bucket", "left_anti")
+    apart = skew_join(narrower, halved, "wider", "left_semi").drop("wider")
+    return whole.unionByName(_narrowed(apart, split, tile_rows))
+
+
 def _crossing_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which some of a bucket's outsiders probe one part of it."""
 
@@ -126,7 +167,7 @@ def _part(parts: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), F.col(parts))
 
 
-def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
+def _links(tiles: DataFrame, screen: PairTest, verify: PairTest | None) -> DataFrame:
     """Edges (`a`, `b`) from each `root` so far to the smallest that its batch connects it to."""
 
     def link(batches: Batches) -> Batches:
@@ -135,7 +176,10 @@ def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
             root = np.arange(len(nodes))
             probes = batch["probes"].to_numpy(zero_copy_only=False)
             for pairs in _screened_pairs(batch, probes, screen):
-                root = _unite(batch, pairs, verify, node_of_row, root)
+                if verify:
+                    root = _unite_verified(batch, pairs, verify, node_of_row, root)
+                else:
+                    root = unite(root, node_of_row[pairs])
             linked = root != np.arange(len(nodes))
             yield record_batch(nodes[linked], nodes[root[linked]])
 
@@ -143,7 +187,7 @@ def _links(tiles: DataFrame, screen: PairTest, verify: PairTest) -> DataFrame:
     return map_batches(gathered, link, "a long, b long")
 
 
-def _unite(
+def _unite_verified(
     batch: pa.RecordBatch, pairs: np.ndarray, verify: PairTest, node: np.ndarray, root: np.ndarray
 ) -> np.ndarray:
     """In turns, every group verifies some of its pairs with smaller groups, until none is left.

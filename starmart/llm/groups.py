@@ -61,14 +61,19 @@ def hook(root: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return root
 
 
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's root once the two `ends` of every link are in one group."""
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        lowest = root.copy()
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        root = hook(root, np.arange(len(root)), lowest)
+
+
 def _finish(batches: Batches) -> Batches:
     ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
     nodes, ends = np.unique(ends, return_inverse=True)
-    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while ends.size:
-        lowest = root.copy()
-        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-        root = hook(root, np.arange(len(nodes)), lowest)
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield record_batch(nodes, nodes[root])
+    yield record_batch(nodes, nodes[unite(np.arange(len(nodes)), ends.reshape(2, -1))])

@@ -7,13 +7,17 @@ bytes are tallied, those short of 8 - k are discarded, and the rest are verified
 A list for one byte holds a 256th of the corpus. So as the corpus grows, lists are intersected ahead
 of time: a key is the bytes at two, three or four positions, chosen so that any 8 - k shared
 positions include a whole key. The groups are the same for every key width.
+
+Pages of one template can crowd a list without being near each other. Such a list is split further,
+by blocks of the bits in which its members differ, and that loses no link either.
 """
 
+from functools import partial
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -84,19 +88,22 @@ def link_fingerprints(
         lists_wanted = fingerprints.count() / _USUAL_LIST
         key_bytes = next(width for width in range(1, 9) if 256**width >= lists_wanted)
 
-    def count_filter(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        equal_bytes = _differences(batch, left, right).view(np.uint8) == 0
-        return np.bitwise_count(equal_bytes.view(np.uint64)) >= least_shared
-
-    def verify(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(_differences(batch, left, right)) <= max_distance
+    def are_near(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Tally each pair's shared bytes, and verify those pairs that have enough."""
+        nodes = batch["node"].to_numpy().view(np.uint64)
+        differences = nodes[left] ^ nodes[right]
+        retained = np.flatnonzero(_zero_bytes(differences) >= least_shared)
+        near = np.zeros(len(differences), bool)
+        near[retained] = np.bitwise_count(differences[retained]) <= max_distance
+        return near
 
     keys = [
         F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
         for mask in map(_mask, key_positions(least_shared, min(key_bytes, least_shared)))
     ]
     index = fingerprints.select(F.explode(F.array(keys)), "fingerprint").toDF("bucket", "node")
-    groups = linked_groups(index, count_filter, verify, tile_rows=tile_rows)
+    split = partial(_by_varying_bits, blocks=max_distance + 1)
+    groups = linked_groups(index, are_near, tile_rows=tile_rows, split=split)
     return groups.withColumnRenamed("node", "fingerprint")
 
 
@@ -111,6 +118,28 @@ def key_positions(shared: int, width: int) -> list[set[int]]:
     return keys
 
 
+def _by_varying_bits(postings: DataFrame, blocks: int) -> DataFrame:
+    """Deal the bits that vary within a list into blocks, and list each posting under each block.
+
+    Two fingerprints that differ in fewer bits than there are blocks agree in a whole block.
+    """
+    bits = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    varying = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("unequal")) != 0)
+
+    def mask(block: Column) -> Column:
+        own = F.filter(varying, lambda _, turn: turn % blocks == block)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda joined, bit: joined.bitwiseOR(bit))
+
+    masks = F.array_distinct(F.transform(F.lit(list(range(blocks))), mask))
+    lists = (
+        postings.groupBy("bucket")
+        .agg(F.bit_or("node").bitwiseXOR(F.bit_and("node")).alias("unequal"))
+        .select("bucket", F.explode(masks).alias("mask"))
+    )
+    narrower = F.xxhash64("bucket", "mask", F.col("node").bitwiseAND(F.col("mask")))
+    return skew_join(postings, lists, "bucket").withColumn("narrower", narrower).drop("mask")
+
+
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     def start():
         return lambda batch: [_simhashes(batch, shingle_words).view(np.int64)]
@@ -136,9 +165,8 @@ def _simhashes(batch: pa.Array, size: int) -> np.ndarray:
     return majority_bits(np.concatenate(hashed), np.array([len(each) for each in hashed]))
 
 
-def _differences(batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    fingerprints = batch["node"].to_numpy().view(np.uint64)
-    return fingerprints[left] ^ fingerprints[right]
+def _zero_bytes(values: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((values.view(np.uint8) == 0).view(np.uint64))
 
 
 def _mask(positions: set[int]) -> int:

@@ -2,11 +2,12 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
 
-from starmart.llm import queries
+from starmart.llm import buckets, queries
 from starmart.llm.near_duplicates import (
     drop_near_duplicates,
     key_positions,
@@ -57,10 +58,28 @@ def test_no_link_is_lost_whatever_the_keys_and_however_crowded(spark, key_bytes,
 
     distinct = frame(spark, "fingerprint bigint", [[value] for value in set(values)])
     roots = link_fingerprints(distinct, key_bytes=key_bytes, tile_rows=tile_rows)
-    found = as_smallest(roots)
-    assert {
-        value: found.get(value, value) for value in values
-    } == smallest_linked(set(values), close)
+    found, expected = as_smallest(roots), smallest_linked(set(values), close)
+    assert {value: found.get(value, value) for value in values} == expected
+
+
+def test_a_list_crowded_by_strangers_is_split_and_keeps_every_link(spark, monkeypatch):
+    tile_rows, crossing_tiles, copied = 8, buckets._crossing_tiles, []
+
+    def counted(members):
+        copied.append(crossing_tiles(members).count())
+        return crossing_tiles(members)
+
+    monkeypatch.setattr(buckets, "_crossing_tiles", counted)
+    # All share their four low bytes, and the sign is among the bits that vary.
+    values = np.unique(np.random.default_rng(1).integers(-(2**31), 2**31, 4000) << 32)
+    unsigned = values.view(np.uint64)
+    linked = values[(np.bitwise_count(unsigned[:, None] ^ unsigned) <= 4).sum(axis=1) > 1].tolist()
+    distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
+
+    found = as_smallest(link_fingerprints(distinct, key_bytes=4, tile_rows=tile_rows))
+    assert len(linked) > 100 and found == smallest_linked(linked, close)
+    unsplit = 2 * len(values) ** 2 / tile_rows
+    assert 0 < sum(copied) < unsplit / 5
 
 
 def test_odd_long_and_nearly_equal_texts(spark):
