@@ -67,9 +67,8 @@ def test_a_large_host_tolerates_its_share_up_to_a_fixed_limit(spark):
     ]
     rules = QualityRules(max_line_share=0.1, max_line_documents=5)
     stripped = apply_quality_rules(documents(spark, rows), rules).where("n_removed_lines > 0")
-    assert Counter(
-        row.source for row in stripped.collect()
-    ) == {"small": 11, "medium": 6, "large": 6}
+    by_host = Counter(row.source for row in stripped.collect())
+    assert by_host == {"small": 11, "medium": 6, "large": 6}
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
