@@ -33,9 +33,9 @@ class Feed:
         )
         # As a glob, the name also matches a table that is one file, which a plain path may not be.
         rows = reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
-        return rows.where(
-            F.col(RECORDED_AT) >= F.lit(self.since).cast(TIME)
-        ) if self.since else rows
+        if self.since:
+            return rows.where(F.col(RECORDED_AT) >= F.lit(self.since).cast(TIME))
+        return rows
 
 
 class StreamJob(ABC):

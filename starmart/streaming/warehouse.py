@@ -186,10 +186,9 @@ class DocumentStream(SalesStream):
         self.installments = WaitingRoom(
             folder / "waiting_installments", raw.PARCELA.columns, ["id"], INVOICE
         )
+        version = ["id", raw.RECORDED_AT]
         self.titles = WaitingRoom(
-            folder / "waiting_titles", raw.CONTA_RECEBER.columns, [
-                "id", raw.RECORDED_AT
-            ], INSTALLMENT
+            folder / "waiting_titles", raw.CONTA_RECEBER.columns, version, INSTALLMENT
         )
 
     def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:

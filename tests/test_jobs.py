@@ -72,9 +72,8 @@ def test_every_named_report_runs_on_stored_outputs(spark, own_run, small_dir):
 
 class TestCommandLine:
     def test_one_named_job(self, tiny_dir, folder):
-        assert main(
-            ["run", "--source", tiny_dir, "--output", folder.uri, "--job", "load_dim_produto"]
-        ) == 0
+        places = ["--source", tiny_dir, "--output", folder.uri]
+        assert main(["run", *places, "--job", "load_dim_produto"]) == 0
         warehouse = Outputs.below(folder).warehouse
         assert_matches_sql(warehouse.read(model.DIM_PRODUTO), tiny_dir, statement("dim_produto"))
         assert not warehouse.table(model.DIM_CLIENTE).exists()

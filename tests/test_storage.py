@@ -78,9 +78,8 @@ def test_a_repeated_key_is_refused_in_a_first_and_in_a_later_batch(table, rows):
 
 
 def test_null_empty_and_swapped_values_all_differ(spark, folder):
-    table, schema = Table(
-        folder, dict.fromkeys("kab", "string"), ["k"]
-    ), "k string; a string; b string"
+    table = Table(folder, dict.fromkeys("kab", "string"), ["k"])
+    schema = "k string; a string; b string"
     table.merge(frame(spark, schema, [("1", None, "x"), ("2", "", None), ("3", "x,", "y")]))
     changed = [("1", "x", None), ("2", None, None), ("3", "x", ",y")]
     assert table.merge(frame(spark, schema, changed)).updated == 3
@@ -115,9 +114,8 @@ def folders(table) -> set[Path]:
 
 def test_a_batch_id_is_committed_with_its_rows(table, rows):
     for turn in range(1, 4):
-        assert table.merge(
-            rows((0, "hot", turn), (turn, "new", 1)), batch_id=turn
-        ).rows_after == turn + 1
+        merged = table.merge(rows((0, "hot", turn), (turn, "new", 1)), batch_id=turn)
+        assert merged.rows_after == turn + 1
         assert table.has_batch(turn) and not table.has_batch(turn + 1)
         assert len(folders(table)) == 1
 
