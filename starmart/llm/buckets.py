@@ -77,13 +77,24 @@ def linked_groups(
     return settle(renamed_groups(roots, merged).unionByName(merged).distinct())
 
 
-def with_candidates(postings: DataFrame, screen: PairTest, tile_rows: int = TILE_ROWS) -> DataFrame:
+def sampled(rows: DataFrame) -> DataFrame:
+    """The rows of the nodes from which crowded buckets are recognized."""
+    return rows.where(F.pmod(F.xxhash64("node"), F.lit(_ESTIMATE_FROM_ONE_IN)) == 0)
+
+
+def with_candidates(
+    postings: DataFrame,
+    screen: PairTest,
+    tile_rows: int = TILE_ROWS,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """The postings less those that pass `screen` with nobody in their bucket, in one shuffle.
 
     Crowded buckets are passed on unseen, spread over all tasks. They are recognized from a sample,
-    whose errors change only where the work is done.
+    whose errors change only where the work is done. Where postings are costly to make, those of
+    the `sampled` nodes can be given as `sample`.
     """
-    sample = postings.where(F.pmod(F.xxhash64("node"), F.lit(_ESTIMATE_FROM_ONE_IN)) == 0)
+    sample = sampled(postings) if sample is None else sample
     crowded = settle(
         sample.groupBy("bucket")
         .count()

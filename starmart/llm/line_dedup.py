@@ -1,51 +1,43 @@
 """Removing lines that the corpus already has, word for word or nearly.
 
-A line's SimHash consists of blocks, and lines are joined on them. Two SimHashes that differ in
-fewer bits than there are blocks must agree in a whole block. The hyperplanes are sparse, so that a
-word votes in only one block of four: changing it cannot spoil them all, however many bits it flips
-there. Another 64 bits of SimHash, on which every word votes, weed out chance meetings. Only then
-are the remaining lines' texts fetched and their edit similarity verified.
+Distinct lines are joined on the blocks of their sketches, one deal after the other so that only one
+deal's blocks are on disk at a time. Lengths and SimHashes weed out chance meetings. Only then are
+the remaining lines' texts fetched and their edit similarity verified.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import (
     Batches,
+    binary_array,
     bounds_of,
     by_bytes,
-    list_array,
     map_batches,
-    ranges,
+    raw_bytes,
     record_batch,
     strings,
 )
-from starmart.llm.buckets import TILE_ROWS, linked_groups, with_candidates
+from starmart.llm.buckets import TILE_ROWS, linked_groups, sampled, with_candidates
 from starmart.llm.documents import document_key, spare_name, text
 from starmart.llm.edit_distance import is_similar
-from starmart.llm.expressions import let
+from starmart.llm.line_sketches import may_be_similar, sketches
 from starmart.llm.lines import without_lines
 from starmart.llm.steps import settle
-from starmart.llm.words import bit_counts, fold, majority_bits, remix, sequence_hashes, word_hashes
+from starmart.llm.words import fold, hashes_of, remix
 from starmart.operators.joins import skew_join
 
 _ZEROED_DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
-# Very long lines all have much the same words, so from here on their order counts as well.
-_UNORDERED_WORDS = 1000
-
-# An odd factor permutes 32-bit hashes, and so deals the words to the next four blocks anew.
-_REDEAL = np.uint64(0x9E3779B1)
-
 # In a tile, a line counts as one more row for every so many bytes.
 _BYTES_PER_ROW = 16 << 10
 
-# SimHash passes 16 times over a batch's word hashes, so they should fit the processor's cache.
+# Sketching passes many times over a batch's characters, so they should fit the processor's cache.
 _BATCH_BYTES = 256 << 10
 
 
@@ -53,28 +45,20 @@ _BATCH_BYTES = 256 << 10
 class LineMatch:
     """When two normalized lines link.
 
-    Their SimHashes agree in one of `blocks` blocks of `block_bits` bits, their 64 check bits differ
-    in at most `max_check_distance`, and their edit similarity is at least `min_similarity`.
+    In one of `deals` deals, their sketches agree in a block of `block_bits` bits and have close
+    SimHashes; and their edit similarity is at least `min_similarity`.
 
-    More blocks find more of the lines that are edited in many places. A block rests on at least
-    `min_voters` words if the line has them; fewer find more short lines. By default, about one pair
-    of unrelated lines in twenty million meets by chance. Wider blocks and more voters make that
-    rarer, which pays from some billions of lines on.
+    The sketches are sized for a similarity of 0.8. Each further deal is a new chance for lines with
+    typos in most of their words, and a lower `min_similarity` calls for more deals.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 8
-    block_bits: int = 32
-    min_voters: int = 5
-    max_check_distance: int = 16
+    deals: int = 8
+    block_bits: int = 64
 
     def __post_init__(self):
-        if self.blocks not in range(4, 65, 4) or not 1 <= self.block_bits <= 56:
-            raise ValueError("a SimHash has 4, 8, ... up to 64 blocks, of 1 to 56 bits")
-
-    @property
-    def block_bytes(self) -> int:
-        return 4 if self.block_bits <= 32 else 8
+        if self.deals < 1 or not 1 <= self.block_bits <= 64:
+            raise ValueError("lines are sketched in at least one deal, in blocks of 1 to 64 bits")
 
     def normalized(self, content: str) -> bytes:
         """A folded text. A line's digits are zeroed where that alone is within the tolerance."""
@@ -88,34 +72,41 @@ class LineMatch:
             return folded
         return b"\n".join(map(undated, folded.split(b"\n")))
 
-    def hashed(self, normalized: bytes) -> tuple[np.ndarray, ...]:
-        """Of each line that has a word: its number, its hash, its check bits and its blocks."""
-        data = np.frombuffer(normalized, np.uint8)
-        starts, words = word_hashes(data)
-        line_ends = np.searchsorted(starts, np.flatnonzero(data == ord("\n")))
-        sizes = np.diff(line_ends, prepend=0, append=len(words))
-        numbers, turns = np.flatnonzero(sizes), ranges(np.zeros_like(sizes), sizes)
-        features = _features(words, turns)
-        check = majority_bits(remix(features << 32), np.bincount((features >> 32).view(np.int64)))
-        fours, size = [], self.block_bytes
-        for deal in range(self.blocks // 4):
-            if deal:
-                features = np.sort(features >> 32 << 32 | features * _REDEAL << 32 >> 32)
-            fours.append(_four_blocks(features, len(numbers), self.min_voters, size))
-        exact = sequence_hashes(words, turns)
-        blocks = np.hstack(fours) >> (8 * size - self.block_bits)
-        return numbers, exact.view(np.int64), check.view(np.int64), blocks.view(f"<i{size}")
+    def hashed(self, normalized: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Of each line that has a word: its number, its hash, and its words joined by spaces."""
+        spaced = [b" ".join(line.split()) for line in normalized.split(b"\n")]
+        lines = list(filter(None, spaced))
+        return np.flatnonzero(list(map(len, spaced))), hashes_of(lines).view(np.int64), lines
+
+    def postings(self, nodes: np.ndarray, lines: list[str], deal: int) -> pa.RecordBatch:
+        """A row for each block that the deal gives a line, with what `screen` needs."""
+        lengths, batches = np.fromiter(map(len, lines), np.int32, len(lines)), []
+        for rows, blocks, checks, width in sketches(lines, deal):
+            salts = remix(np.arange(blocks.shape[1], dtype=np.uint64) + np.uint64(deal << 32))
+            owners = np.repeat(np.arange(len(rows)), blocks.shape[1])
+            columns = {
+                "node": nodes[rows],
+                "length": lengths[rows],
+                "width": np.full(len(rows), width, np.int8),
+                "check": binary_array(checks.ravel(), np.arange(len(rows) + 1) * checks.shape[1]),
+            }
+            buckets = ((blocks >> 64 - self.block_bits) + salts).view(np.int64).ravel()
+            batches.append(pa.record_batch(columns).take(owners).append_column("bucket", buckets))
+        return pa.concat_batches(batches)
 
     def screen(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        check = batch["check"].to_numpy().view(np.uint64)
-        return np.bitwise_count(check[left] ^ check[right]) <= self.max_check_distance
+        lengths, widths = batch["length"].to_numpy(), batch["width"].to_numpy()
+        checks = raw_bytes(batch["check"])[0].view(np.uint64).reshape(len(batch), -1)
+        allowed = (1 - self.min_similarity) * np.maximum(lengths[left], lengths[right]) + 1e-9
+        passed = abs(lengths[left] - lengths[right]) <= allowed
+        left, right = left[passed], right[passed]
+        surviving = float(self.min_similarity) ** widths[left]
+        passed[passed] = may_be_similar(checks[left], checks[right], surviving)
+        return passed
 
     def verify(self, batch: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         rows = np.union1d(left, right)
-        lines = {
-            row: b" ".join(self.normalized(line).split()).decode()
-            for row, line in zip(rows.tolist(), strings(batch["line"].take(rows)))
-        }
+        lines = dict(zip(rows.tolist(), strings(batch["line"].take(rows))))
         pairs = zip(left.tolist(), right.tolist())
         verdicts = (is_similar(lines[a], lines[b], self.min_similarity) for a, b in pairs)
         return np.fromiter(verdicts, bool, len(left))
@@ -136,10 +127,10 @@ def dedup_lines(
     ties in id are settled by a hash of the text.
     """
     keyed = docs.select(document_key().alias("document"), text().alias("text"))
-    occurrences = settle(_hashed_lines(keyed, match))
+    occurrences = _hashed_lines(keyed, match)
     distinct = settle(
         occurrences.groupBy("node").agg(
-            *(F.any_value(name).alias(name) for name in ("check", "blocks")),
+            F.any_value("line").alias("line"),
             F.min("place").alias("first"),
             F.count("*").alias("copies"),
         )
@@ -147,7 +138,7 @@ def dedup_lines(
     repeated = distinct.where(F.col("copies") > 1).select("node", "first")
     copies = skew_join(occurrences, repeated, "node").where("place != first").select("place")
     removals = settle(
-        copies.unionByName(_near_copies(keyed, distinct, match, tile_rows))
+        copies.unionByName(_near_copies(distinct, match, tile_rows))
         .groupBy("place.document")
         .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
     )
@@ -160,70 +151,60 @@ def dedup_lines(
 
 
 def _hashed_lines(keyed: DataFrame, match: LineMatch) -> DataFrame:
-    """For each line with a word, its `place`, its hash as `node`, and its SimHash."""
+    """For each line with a word, its `place`, its hash as `node`, and the normalized `line`."""
     document = keyed.schema["document"].dataType.simpleString()
-    block = "int" if match.block_bytes == 4 else "long"
-    schema = f"document {document}, number int, node long, check long, blocks array<{block}>"
+    schema = f"document {document}, number int, node long, line string"
     hashed = map_batches(keyed, partial(_hash_lines, match), schema)
-    return hashed.select(F.struct("document", "number").alias("place"), "node", "check", "blocks")
+    return hashed.select(F.struct("document", "number").alias("place"), "node", "line")
 
 
 def _hash_lines(match: LineMatch, batches: Batches) -> Batches:
-    for batch in by_bytes(batches, _BATCH_BYTES):
+    for batch in by_bytes(batches):
         contents = [match.normalized(content) for content in strings(batch["text"])]
         first_lines = bounds_of([content.count(b"\n") + 1 for content in contents])
-        lines, exact, check, blocks = match.hashed(b"\n".join(contents))
-        rows = np.searchsorted(first_lines, lines, "right") - 1
-        numbers = (lines - first_lines[rows]).astype(np.int32)
-        blocks = list_array(blocks.ravel(), np.arange(len(lines) + 1) * match.blocks)
-        yield record_batch(batch["document"].take(rows), numbers, exact, check, blocks)
+        places, nodes, lines = match.hashed(b"\n".join(contents))
+        rows = np.searchsorted(first_lines, places, "right") - 1
+        numbers = (places - first_lines[rows]).astype(np.int32)
+        yield record_batch(batch["document"].take(rows), numbers, nodes, pa.array(lines, pa.utf8()))
 
 
-def _features(words: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """The distinct words of each line, sorted, as 32 bits of line number and 32 bits of hash.
+def _postings(distinct: DataFrame, match: LineMatch, deal: int) -> DataFrame:
+    def post(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, _BATCH_BYTES, "line"):
+            yield match.postings(batch["node"].to_numpy(), strings(batch["line"]), deal)
 
-    Far into a line, runs of eight words take the place of single ones.
-    """
-    late, features = np.flatnonzero(turns >= _UNORDERED_WORDS), words.copy()
-    for back in range(1, 8):
-        features[late] = remix(features[late]) + words[late - back]
-    line = np.cumsum(turns == 0, dtype=np.uint64) - 1
-    tagged = np.sort(line << 32 | features >> 32)
-    return np.delete(tagged, np.flatnonzero(tagged[1:] == tagged[:-1]))
+    schema = "node long, length int, width tinyint, check binary, bucket long"
+    return map_batches(distinct.select("node", "line"), post, schema)
 
 
-def _four_blocks(features: np.ndarray, lines: int, min_voters: int, size: int) -> np.ndarray:
-    """Each line's four SimHashes of `size` bytes. A feature's first two bits say where it votes.
+def _candidates(distinct: DataFrame, match: LineMatch, tile_rows: int) -> DataFrame:
+    """The postings that may link. Of buckets with the very same members, one is enough."""
 
-    A block with too few voters of its own also hears those of the blocks after it.
-    """
-    own_voters = np.bincount((features >> 30).view(np.int64), minlength=4 * lines)
-    own_ayes = bit_counts(remix(~features << 32), own_voters, per_byte=size)
-    voters, ayes = own_voters.astype(np.int32), own_ayes.copy()
-    for step in (1, 2, 3):
-        thin = np.flatnonzero(voters < min_voters)
-        helper = thin // 4 * 4 + (thin + step) % 4
-        voters[thin] += own_voters[helper]
-        ayes[thin] += own_ayes[helper]
-    return np.packbits(ayes > voters[:, None] // 2).view(f"<u{size}").reshape(lines, 4)
-
-
-def _near_copies(
-    keyed: DataFrame, distinct: DataFrame, match: LineMatch, tile_rows: int
-) -> DataFrame:
-    """The first `place` of each distinct line that is linked to an earlier one."""
-    postings = distinct.select("node", "check", F.posexplode("blocks")).select(
-        "node", "check", (F.col("col").cast("long") * match.blocks + F.col("pos")).alias("bucket")
+    def dealt(deal: int) -> DataFrame:
+        postings, sample = (_postings(rows, match, deal) for rows in (distinct, sampled(distinct)))
+        return settle(with_candidates(postings, match.screen, tile_rows, sample))
+
+    postings = reduce(DataFrame.unionByName, map(dealt, range(match.deals)))
+    needed = (
+        postings.groupBy("bucket")
+        .agg(F.bit_xor(F.xxhash64("node", "width", "check")).alias("members"))
+        .groupBy("members")
+        .agg(F.min("bucket").alias("bucket"))
     )
-    candidates = (
-        settle(with_candidates(postings, match.screen, tile_rows))
+    return skew_join(postings, needed.select("bucket"), "bucket")
+
+
+def _near_copies(distinct: DataFrame, match: LineMatch, tile_rows: int) -> DataFrame:
+    """The first `place` of each distinct line that is linked to an earlier one."""
+    posting = F.struct("bucket", "length", "width", "check")
+    lines = settle(
+        _candidates(distinct, match, tile_rows)
         .groupBy("node")
-        .agg(F.collect_list("bucket").alias("buckets"))
-        .join(distinct.select("node", "check", F.col("first").alias("place")), "node")
+        .agg(F.collect_list(posting).alias("postings"))
+        .join(distinct.select("node", "line", F.col("first").alias("place")), "node")
     )
-    lines = settle(_with_line(candidates, keyed))
     roots = linked_groups(
-        lines.select("node", "check", "line", F.explode("buckets").alias("bucket")),
+        lines.select("node", "line", F.inline("postings")),
         match.screen,
         match.verify,
         weight=1 + F.floor(F.octet_length("line") / _BYTES_PER_ROW),
@@ -234,15 +215,3 @@ def _near_copies(
     )
     firsts = grouped.groupBy("root").agg(F.min("place").alias("first"))
     return skew_join(grouped, firsts, "root").where("place != first").select("place")
-
-
-def _with_line(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Add the `line` at each `place`, splitting every text once."""
-
-    def picked(lines: Column) -> Column:
-        return F.transform("wanted", lambda row: row.withField("line", lines[row.place.number]))
-
-    rows = F.collect_list(F.struct("*")).alias("wanted")
-    by_document = wanted.groupBy("place.document").agg(rows)
-    joined = skew_join(keyed, by_document, "document")
-    return joined.select(F.inline_outer(let(F.split("text", "\n"), picked)))

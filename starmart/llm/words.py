@@ -31,25 +31,6 @@ def hashes_of(features: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, features), np.uint64)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of some UTF-8 starts, and its hash, taken eight bytes at a time."""
-    in_word = np.zeros(len(data) + 2, bool)
-    in_word[1:-1] = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    parts = (ends - starts + 7) >> 3
-    turns = ranges(np.zeros_like(parts), parts)
-    places = np.repeat(starts, parts) + 8 * turns
-    surplus = np.maximum(places + 8 - np.repeat(ends, parts), 0).astype(np.uint64)
-    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
-    return starts, sequence_hashes(eights[places] << 8 * surplus, turns)
-
-
-def sequence_hashes(values: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """One hash for each run of values, which starts where their `turns` are back at 0."""
-    placed = remix(values + turns.view(np.uint64) * np.uint64(0xD1342543DE82EF95))
-    return np.add.reduceat(placed, np.flatnonzero(turns == 0))
-
-
 def shingles(words: list[bytes], size: int) -> Iterable[bytes]:
     """Every run of `size` words, joined by spaces."""
     return map(b" ".join, zip(*(words[shift:] for shift in range(size))))

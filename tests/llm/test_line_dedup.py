@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +20,19 @@ def plain_distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def blocks_of(lines: list[str]) -> list[set]:
+    match, blocks = LineMatch(), [set() for _ in lines]
+    for deal in range(match.deals if lines else 0):
+        postings = match.postings(np.arange(len(lines)), lines, deal)
+        for node, bucket in zip(postings["node"].to_pylist(), postings["bucket"].to_pylist()):
+            blocks[node].add(bucket)
+    return blocks
+
+
+def within_a_fifth(first: str, second: str) -> bool:
+    return 5 * distance(first, second) <= max(len(first), len(second))
+
+
 @settings(max_examples=600, deadline=None, database=None)
 @given(LINES, LINES)
 def test_edit_distance_and_its_bound_against_the_full_table(first, second):
@@ -30,10 +44,11 @@ def test_edit_distance_and_its_bound_against_the_full_table(first, second):
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("aab \té", max_size=20)))
 def test_lines_hash_alike_exactly_if_they_have_the_same_words(lines):
-    numbers, hashes, checks, _ = LineMatch().hashed("\n".join(lines).encode())
+    numbers, hashes, spaced = LineMatch().hashed("\n".join(lines).encode())
+    blocks = map(frozenset, blocks_of([line.decode() for line in spaced]))
     words = [tuple(lines[number].split()) for number in numbers]
     assert numbers.tolist() == [number for number, line in enumerate(lines) if line.split()]
-    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, checks)))
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, blocks)))
 
 
 @pytest.mark.parametrize(
@@ -43,9 +58,9 @@ def test_edited_lines_share_a_block_and_unrelated_ones_do_not(words, changes, le
     writer = Writer(words)
     lines = [writer.words(words) for _ in range(500)]
     edited = [writer.edited(line, changes) for line in lines]
-    ours, theirs = (LineMatch().hashed("\n".join(each).encode())[-1] for each in (lines, edited))
-    assert (ours == theirs).any(axis=1).mean() >= least
-    assert not (ours[1:] == theirs[:-1]).any()
+    ours, theirs = blocks_of(lines), blocks_of(edited)
+    assert np.mean([bool(a & b) for a, b in zip(ours, theirs)]) >= least
+    assert not any(a & b for a, b in zip(ours[1:], theirs[:-1]))
 
 
 @pytest.mark.parametrize(
@@ -61,14 +76,8 @@ def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
     lines += [" ".join(reversed(line.split())) for line in lines[:10]]
     writer.random.shuffle(lines)
 
-    *_, checks, blocks = match.hashed("\n".join(lines).encode())
-
     def linked(a: int, b: int) -> bool:
-        return (
-            (blocks[a] == blocks[b]).any()
-            and (int(checks[a] ^ checks[b]) % 2**64).bit_count() <= match.max_check_distance
-            and 5 * distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
-        )
+        return within_a_fifth(lines[a], lines[b])
 
     firsts = set(smallest_linked(range(len(lines)), linked).values())
     assert len(firsts) < len(set(lines)) - 20
@@ -80,6 +89,16 @@ def test_groups_are_those_of_comparing_every_pair(spark, match, tile_rows):
         assert found[doc_id].removed_lines == [n % 7 for n in doc if n not in firsts]
 
 
+def test_long_lines_with_scattered_edits_are_near_copies(spark):
+    writer, texts = Writer(3), []
+    for words, percent in [(2000, 1), (2000, 2)] * 3 + [(10_000, 1), (10_000, 2)]:
+        line = writer.words(words)
+        texts += [line, writer.edited(line, words * percent // 100)]
+        assert within_a_fifth(*texts[-2:])
+    found = by_id(dedup_lines(documents(spark, texts)))
+    assert [found[n].removed_lines for n in range(len(texts))] == [[], [0]] * 8
+
+
 def test_what_counts_as_the_same_line(spark):
     writer = Writer(2)
     book = writer.words(40_000)
