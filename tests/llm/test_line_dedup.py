@@ -99,6 +99,25 @@ def test_long_lines_with_scattered_edits_are_near_copies(spark):
     assert [found[n].removed_lines for n in range(len(texts))] == [[], [0]] * 8
 
 
+def test_short_mistyped_and_much_edited_lines_go_as_by_edit_distance_alone(spark):
+    # The lines and their typos are made up for the test.
+    writer, lines = Writer(4), []
+    for words in [1, 2, 3, 4, 5, 10, 20] * 6:
+        letters = list(line := writer.words(words))
+        for place in writer.random.sample(range(len(line)), max(1, len(line) // 12)):
+            letters[place] = "x"
+        lines += [line, "".join(letters)]
+    for words, changes in [(6, 1), (10, 1), (100, 10), (100, 20)] * 4:
+        line = writer.words(words)
+        lines += [line, writer.edited(line, changes), line[len(line) // 6 :].strip()]
+
+    groups = smallest_linked(range(len(lines)), lambda a, b: within_a_fifth(lines[a], lines[b]))
+    copies = [n for n in range(len(lines)) if groups[n] != n]
+    assert len(copies) > 60
+    found = by_id(dedup_lines(documents(spark, lines)))
+    assert [n for n in range(len(lines)) if found[n].removed_lines] == copies
+
+
 def test_what_counts_as_the_same_line(spark):
     writer = Writer(2)
     book = writer.words(40_000)
