@@ -3,8 +3,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm.buckets import verified_groups
 from starmart.llm.edit_distance import cost_of_aligning_words, distance, is_similar
 from starmart.llm.line_dedup import LineMatch, dedup_lines
+from starmart.storage import scratch
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, smallest_linked
 
@@ -145,3 +147,33 @@ def test_odd_texts_null_ids_and_repeated_rows(spark):
 
 def test_an_empty_table(spark):
     assert not dedup_lines(documents(spark, [])).collect()
+
+
+def test_lines_that_meet_nobody_get_no_simhash_and_no_line_stays_on_disk(
+    spark, tmp_path, monkeypatch
+):
+    class BlocksOnly(LineMatch):
+        def postings(self, nodes, lines, deal):
+            raise RuntimeError("a line that meets no other was given a SimHash")
+
+    writer = Writer(5)
+    texts = [writer.words(300) for _ in range(300)]
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda _: str(tmp_path))
+    found = dedup_lines(documents(spark, texts), BlocksOnly(deals=2)).collect()
+    assert sorted(row.text for row in found) == sorted(texts)
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert left < sum(map(len, texts)) / 20
+
+
+def test_a_mass_of_copies_in_many_buckets_is_verified_in_few_distinct_pairs(spark):
+    nodes = spark.range(300).toDF("node")
+    postings, asked = nodes.crossJoin(spark.range(6).toDF("bucket")), []
+
+    def verify(pairs):
+        asked.extend((pair.a, pair.b) for pair in pairs.collect())
+        return pairs.where("a < 297 OR (a = 297 AND b = 150) OR (a = 299 AND b = 297)")
+
+    roots = verified_groups(postings, lambda _, left, right: left >= 0, verify, 16, turns=2)
+    groups = dict(roots.collect())
+    assert sorted(groups) == [*range(298), 299] and len(set(groups.values())) == 1
+    assert len(asked) == len(set(asked)) < 6 * 300
