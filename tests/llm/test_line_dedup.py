@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmart.llm import edit_distance
 from starmart.llm.buckets import verified_groups
 from starmart.llm.edit_distance import cost_of_aligning_words, distance, is_similar
 from starmart.llm.line_dedup import LineMatch, dedup_lines
@@ -177,3 +178,21 @@ def test_a_mass_of_copies_in_many_buckets_is_verified_in_few_distinct_pairs(spar
     groups = dict(roots.collect())
     assert sorted(groups) == [*range(298), 299] and len(set(groups.values())) == 1
     assert len(asked) == len(set(asked)) < 6 * 300
+
+
+def test_unlike_pairs_are_ruled_out_together_and_no_like_pair_is(monkeypatch):
+    writer, alone = Writer(6), []
+    ours = [writer.words(words)[:size] for words, size in [(9, 30), (20, 64), (60, 200)] * 60]
+    theirs = [writer.edited(line, writer.random.randint(0, len(line) // 16)) for line in ours]
+    expected = list(map(within_a_fifth, ours, theirs))
+    assert 10 < sum(expected) < len(expected) - 10
+    assert edit_distance.least_distances(ours, theirs).tolist() == list(map(distance, ours, theirs))
+    assert edit_distance.least_distances(["é", "", "東京"], ["i", "ab", "京"]).tolist() == [0, 2, 1]
+
+    def counted(*pair) -> bool:
+        alone.append(pair)
+        return is_similar(*pair)
+
+    monkeypatch.setattr(edit_distance, "is_similar", counted)
+    assert LineMatch().verify(ours, theirs).tolist() == expected
+    assert len(alone) == sum(expected)
