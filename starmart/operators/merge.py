@@ -1,44 +1,76 @@
-"""Finding what a batch changes in a keyed table."""
+"""Merging a batch into the rows of a keyed table, and finding what that changes."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ACTION = "action"
-COPIES = "copies"
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 KEPT = "kept"
+REPEATED = "repeated"
 
 
 def compare(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], newer: str | None = None
+    batch: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    newer: str | None = None,
+    stripe: Column | None = None,
 ) -> DataFrame:
-    """Each key of the batch, its `copies` there and its `action`: inserted, updated or unchanged.
+    """The rows after a merge, each with its `action`: inserted, updated, unchanged or kept.
 
-    Rows are compared by a digest of their values, null equalling null. With `newer`, only that
-    version column is compared, and a row that is not newer than the stored one changes nothing.
-    Keys are unique on both sides of the join, so it cannot be skewed.
-    """
-    compared = [name for name in batch.columns if name not in key]
-    mark = F.col(newer) if newer else row_digest(compared)
-    arrived = batch.groupBy(*key).agg(F.count("*").alias(COPIES), F.max(mark).alias("_new"))
-    new, old = F.col("_new"), F.col("_old")
-    differs = new > old if newer else new != old
-    action = F.when(old.isNull(), INSERTED).when(differs, UPDATED).otherwise(UNCHANGED)
-    joined = arrived.join(stored.select(*key, mark.alias("_old")), list(key), "left")
-    return joined.select(*key, COPIES, action.alias(ACTION))
+    Values are compared exactly, null equalling null; a null key matches nothing. With `newer`, only
+    that version column is compared, and a row that is not newer than the stored one changes
+    nothing. A key that is in the batch more than once has one row with the action repeated.
 
+    Both sides are shuffled once. `stripe`, a function of the key, sends neighbouring rows to the
+    same task. They compress far better that way, and can be stored without another shuffle.
+    """
+    values = [name for name in batch.columns if name not in key]
+    new, row = F.col("_new"), F.struct(*values)
+    rows, stored_first = _side_by_side(stored, batch, key, stripe)
+    neighbours = {"_old": F.lag(row), "_after_new": F.lag(new), "_before_new": F.lead(new)}
+    rows = rows.withColumns({name: value.over(stored_first) for name, value in neighbours.items()})
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 of the columns as JSON, which tells null, empty and shifted values apart."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))
+    old, last = F.col("_old"), F.isnull("_before_new")
+    action = (
+        F.when(~new, KEPT)
+        .when(F.col("_after_new") & last, REPEATED)
+        .when(F.isnull(old[newer] if newer else "_after_new"), INSERTED)
+        .when(F.col(newer) > old[newer] if newer else row != old, UPDATED)
+        .otherwise(UNCHANGED)
+    )
+    merged = rows.where(new | ~F.col("_before_new").eqNullSafe(True)).withColumn(ACTION, action)
+    if newer:
+        winner = F.when(F.col(ACTION) == UNCHANGED, old).otherwise(row)
+        merged = merged.withColumns({name: winner[name] for name in values})
+    return merged.select(*batch.columns, ACTION)
 
 
-def with_actions(merged: DataFrame, actions: DataFrame, key: Sequence[str]) -> DataFrame:
+def with_actions(
+    merged: DataFrame, actions: DataFrame, key: Sequence[str], stripe: Column | None = None
+) -> DataFrame:
     """A merged table with what the merge did to each row; rows not in the batch were kept."""
-    joined = merged.join(actions, list(key), "left")
-    return joined.select(*merged.columns, F.coalesce(ACTION, F.lit(KEPT)).alias(ACTION))
+    rows, merged_first = _side_by_side(merged, actions, key, stripe)
+    action = F.coalesce(F.lead(ACTION).over(merged_first), F.lit(KEPT))
+    return rows.withColumn(ACTION, action).where("NOT _new").select(*merged.columns, ACTION)
+
+
+def _side_by_side(
+    old: DataFrame, new: DataFrame, key: Sequence[str], stripe: Column | None
+) -> tuple[DataFrame, WindowSpec]:
+    """Both frames' rows, told apart by `_new`, and a window of each key with the old row first."""
+    rows = old.withColumn("_new", F.lit(False)).unionByName(
+        new.withColumn("_new", F.lit(True)), allowMissingColumns=True
+    )
+    rows = rows.withColumn("_keyless", F.col("_new") & reduce(or_, map(F.isnull, key)))
+    together = [*key, "_keyless"]
+    if stripe is not None:
+        rows = rows.withColumn("_stripe", stripe).repartition("_stripe")
+        together.append("_stripe")
+    return rows, Window.partitionBy(*together).orderBy("_new")

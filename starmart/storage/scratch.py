@@ -15,6 +15,9 @@ from starmart.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Columns of ids and amounts take about a third less room with this codec than with Snappy.
+COMPACT_CODEC = "zstd"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the session. Only a local session may go without one."""
@@ -53,6 +56,13 @@ def materialize(rows: DataFrame, below: Location | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """`materialize` for copies of whole fact tables, whose bytes count for more than their time."""
+    folder = scratch_folder(rows.sparkSession, "rows") / "data"
+    rows.write.parquet(folder.uri, compression=COMPACT_CODEC)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for one block. Lost ones are recomputed from their lineage."""

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 
 from starmart.errors import RepeatedKeyError
 from starmart.operators.keys import KeySet
-from starmart.operators.merge import ACTION, COPIES, INSERTED, UNCHANGED, UPDATED, compare
+from starmart.operators.merge import ACTION, INSERTED, KEPT, REPEATED, UNCHANGED, UPDATED, compare
 from starmart.schema import Columns, conform, ddl, no_rows
 from starmart.storage.commits import Commit, CommitLog, new_folder_name
 from starmart.storage.files import Location
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import COMPACT_CODEC, materialize_compactly, scratch_folder
 
 # Neighbouring ids, which tend to change together, share a range. Range numbers wrap around, so
 # even random ids make no more than `RANGES` folders.
 IDS_PER_RANGE = 1 << 20
 RANGES = 4096
 
+# A merge gives each task whole stripes of so many ids, which it can sort in memory.
+_IDS_PER_STRIPE = 1 << 18
+
 _RANGE = "id_range"
 _ACTIONS = (INSERTED, UPDATED, UNCHANGED)
 
@@ -109,26 +112,27 @@ class Table:
         """Replace the rows whose key is in `batch`, insert the rest and delete nothing.
 
         A batch in which a key repeats is refused. With `newer`, the name of a version column, a row
-        only replaces a stored row of a smaller version. The batch is computed once, and to find
-        what it changes, only keys and digests are shuffled.
+        only replaces a stored row of a smaller version. The batch is computed once, and meets the
+        stored rows of its ranges in one shuffle.
         """
         base = self._log.latest()
         folders = _folders(base)
         first_write = {} if folders else self._write(batch)
-        batch = materialize(conform(batch, self.columns)) if folders else self._scan(first_write)
-        actions = compare(batch, self._scan(self._touched(folders, batch)), self.key, newer)
-        tally = self._tally(actions)
-
-        changed = [str(row[_RANGE]) for row in tally if row[INSERTED] or row[UPDATED]]
+        if folders:
+            merged = self._merged(batch, folders, newer)
+        else:
+            keys = self._scan(first_write).select(*self.key)
+            merged = compare(keys, keys.limit(0), self.key, stripe=self.stripe())
+        tally = self._tally(merged)
+
+        changed = [row[_RANGE] for row in tally if row[INSERTED] or row[UPDATED]]
         if folders and changed:
-            winners = batch.where(self._range().isin([int(name) for name in changed]))
-            if newer:
-                winners = winners.join(actions.where(F.col(ACTION) != UNCHANGED), self.key, "semi")
-            others = self._scan(_only(folders, changed)).join(winners, self.key, "anti")
-            folders = folders | self._write(others.unionByName(winners))
+            rewritten = merged.where(F.col(_RANGE).isin(changed))
+            folders = folders | self._write(rewritten, in_order=True)
 
         counts = (sum(row[action] for row in tally) for action in _ACTIONS)
-        result = MergeResult(base.content.get("rows", 0), *counts, actions.drop(COPIES))
+        actions = merged.where(F.col(ACTION) != KEPT).select(*self.key, ACTION)
+        result = MergeResult(base.content.get("rows", 0), *counts, actions)
         self._commit(base, folders or first_write, result.rows_after, batch_id)
         return result
 
@@ -145,11 +149,32 @@ class Table:
             folders = _only(folders, folders.keys() - removed) | self._write(others)
             self._commit(base, folders, base.content["rows"] - sum(removed.values()), None)
 
+    def stripe(self) -> Column | None:
+        """What neighbouring rows share, if the key is one id, so that they are sure to be few."""
+        if self._ranged_by is None or len(self.key) > 1:
+            return None
+        return F.expr(f"({self._ranged_by}) DIV {_IDS_PER_STRIPE}")
+
     def _range(self) -> Column:
         if self._ranged_by is None:
             return F.lit(0).alias(_RANGE)
         return F.expr(f"pmod(({self._ranged_by}) DIV {IDS_PER_RANGE}, {RANGES})").alias(_RANGE)
 
+    def _with_range(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_RANGE, self._range())
+
+    def _merged(self, batch: DataFrame, folders: dict[str, str], newer: str | None) -> DataFrame:
+        """The ranges that the batch touches as it would leave them, in scratch storage."""
+        spark, stripe = self.folder.spark, self.stripe()
+        outcome = (scratch_folder(spark, "merge") / "data").uri
+        batch = materialize_compactly(conform(batch, self.columns))
+        sides = map(self._with_range, (batch, self._scan(self._touched(folders, batch))))
+        # With the range first, the order in which rows are compared is the one that writing needs.
+        merged = compare(*sides, [_RANGE, *self.key], newer, stripe)
+        self._write_ranges(merged, outcome, in_order=stripe is not None)
+        columns = {**self.columns, ACTION: "string", _RANGE: "bigint"}
+        return spark.read.schema(ddl(columns)).parquet(outcome)
+
     def _touched(self, folders: dict[str, str], rows: DataFrame) -> dict[str, str]:
         if len(folders) <= 1:
             return folders
@@ -158,10 +183,9 @@ class Table:
 
     def _tally(self, actions: DataFrame) -> list:
         """How often each action occurs in each range."""
-        counts = (F.count_if(F.col(ACTION) == action).alias(action) for action in _ACTIONS)
-        by_range = actions.withColumn(_RANGE, self._range()).groupBy(_RANGE)
-        tally = by_range.agg(F.count_if(F.col(COPIES) > 1).alias("repeated"), *counts).collect()
-        if repeated := sum(row.repeated for row in tally):
+        counts = (F.count_if(F.col(ACTION) == name).alias(name) for name in (*_ACTIONS, REPEATED))
+        tally = self._with_range(actions).groupBy(_RANGE).agg(*counts).collect()
+        if repeated := sum(row[REPEATED] for row in tally):
             raise RepeatedKeyError(f"{repeated} keys repeat in a batch for {self.folder.uri}")
         return tally
 
@@ -171,15 +195,18 @@ class Table:
         reader = self.folder.spark.read.schema(ddl(self.columns))
         return reader.parquet(*((self.folder / name).uri for name in folders.values()))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, in_order: bool = False) -> dict[str, str]:
         """Write rows to new folders, and return the folder of each range that has any."""
-        write = new_folder_name()
-        ranged = conform(rows, self.columns).withColumn(_RANGE, self._range())
-        if self._ranged_by:
-            ranged = ranged.hint("rebalance", _RANGE)
-        ranged.write.partitionBy(_RANGE).parquet((self.folder / write).uri)
+        write, ranged = new_folder_name(), self._with_range(conform(rows, self.columns))
+        self._write_ranges(ranged, (self.folder / write).uri, in_order)
         return {name.rpartition("=")[2]: name for name in self.folder.glob(f"{write}/{_RANGE}=*")}
 
+    def _write_ranges(self, ranged: DataFrame, target: str, in_order: bool) -> None:
+        """Rows are `in_order` if each range lies in few partitions, and then need no shuffle."""
+        if self._ranged_by and not in_order:
+            ranged = ranged.hint("rebalance", _RANGE)
+        ranged.write.partitionBy(_RANGE).parquet(target, compression=COMPACT_CODEC)
+
     def _commit(self, base: Commit, folders: dict[str, str], rows: int, batch_id: int | None):
         content = {**base.content, "ranges": folders, "rows": rows}
         if batch_id is not None:

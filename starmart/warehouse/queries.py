@@ -17,7 +17,7 @@ from starmart.operators.stack import stack
 from starmart.schema import literal_rows
 from starmart.sources import tables as raw
 from starmart.sources.extract import parquet_source
-from starmart.storage.scratch import materialize, scratch_folder
+from starmart.storage.scratch import materialize_compactly, scratch_folder
 from starmart.warehouse import model
 from starmart.warehouse.constraints import ConstraintError
 from starmart.warehouse.derived import DerivedStar, derived_star
@@ -161,7 +161,7 @@ def strict_load_rollback(
     source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
     table = model.FATO_VENDA
     load_tables(table.dimensions, source, warehouse)
-    everything = materialize(batch_for(table, source, warehouse))
+    everything = materialize_compactly(batch_for(table, source, warehouse))
     sound = everything.where(
         (F.col("id_dim_vendedor") != UNRESOLVED)
         & (F.col("id_dim_forma_pagamento") != UNRESOLVED)
@@ -195,7 +195,7 @@ def refresh_slice_months(
     documents = (raw.NOTA_FISCAL, raw.ITEM_NOTA_FISCAL, raw.PARCELA, raw.CONTA_RECEBER)
     published = slice_table(scratch_folder(spark, "slice"))
     published.replace(slice_rows(DerivedStar(source.before(day, documents))))
-    return refresh_slice(materialize(slice_rows(DerivedStar(source))), published)
+    return refresh_slice(materialize_compactly(slice_rows(DerivedStar(source))), published)
 
 
 def _empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -212,7 +212,8 @@ def _reload(spark: SparkSession, source_dir: str, table: WarehouseTable, day: da
     source, warehouse = parquet_source(spark, source_dir), _empty_warehouse(spark)
     load_tables([table], source.before(day), warehouse)
     result = load_tables([table], source, warehouse)[table]
-    return with_actions(warehouse.read(table), result.actions, [table.key])
+    stripe = warehouse.table(table).stripe()
+    return with_actions(warehouse.read(table), result.actions, [table.key], stripe)
 
 
 def _try_sales(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
