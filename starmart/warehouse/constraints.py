@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starmart.errors import StarmartError
 from starmart.functions.numbers import total
 from starmart.operators.joins import lookup_key
+from starmart.session import concurrently
+from starmart.storage.scratch import materialize
 from starmart.warehouse.model import WarehouseTable
 from starmart.warehouse.star import Star
 
@@ -33,15 +35,25 @@ class ConstraintError(StarmartError):
 
 
 def check_batch(batch: DataFrame, table: WarehouseTable, star: Star) -> BatchCheck:
-    """Test primary key, not-null, length and foreign-key constraints in one pass."""
+    """Test primary key, not-null, length and foreign-key constraints.
+
+    The batch, which should be stored, is read once for each foreign key to list the values that
+    its dimension lacks. Those are usually few, so finding their rows takes no shuffle of the batch.
+    """
     rows = batch.select(*table.columns)
     breaks = {f"not null {name}": F.col(name).isNull() for name in (table.key, *table.not_null)}
     for name, limit in table.max_lengths.items():
         breaks[f"length {name}"] = F.length(name) > limit
-    for name, dimension in table.foreign_keys.items():
-        member = f"_member_{name}"
-        rows = lookup_key(rows, name, star.read(dimension).select(dimension.key), member)
-        breaks[f"foreign key {name}"] = F.col(name).isNotNull() & F.col(member).isNull()
+
+    def unknown_values(name: str) -> DataFrame:
+        dimension = table.foreign_keys[name]
+        members = star.read(dimension).select(F.col(dimension.key).alias(name))
+        return materialize(batch.select(name).distinct().join(members, name, "anti"))
+
+    unknown = concurrently(batch.sparkSession, unknown_values, table.foreign_keys)
+    for name, values in zip(table.foreign_keys, unknown):
+        rows = lookup_key(rows, name, values, f"_unknown_{name}")
+        breaks[f"foreign key {name}"] = F.isnotnull(f"_unknown_{name}")
 
     per_key = rows.groupBy(table.key).agg(
         F.count("*").alias("rows"),

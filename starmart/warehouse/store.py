@@ -11,7 +11,7 @@ from starmart.errors import MissingOutputError
 from starmart.operators.keys import KeySet
 from starmart.schema import conform
 from starmart.storage.files import Location
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize_compactly
 from starmart.storage.tables import MergeResult, Table
 from starmart.warehouse.constraints import enforce
 from starmart.warehouse.model import WarehouseTable
@@ -52,7 +52,7 @@ class Warehouse(Star):
     def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
-            batch = materialize(conform(batch, table.columns))
+            batch = materialize_compactly(conform(batch, table.columns))
             enforce(batch, table, self)
         result = self.table(table).merge(batch)
         log.info(
