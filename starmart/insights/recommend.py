@@ -7,6 +7,7 @@ personal as the data justifies and fall back on best sellers where habits say no
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 CUSTOMER, PRODUCT, DAY = "id_dim_cliente", "id_dim_produto", "id_dim_tempo_venda"
 
+ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Blend:
@@ -66,6 +69,8 @@ class Habits:
     """How often each product was bought: by each customer, within its category and overall."""
 
     def __init__(self, bought: DataFrame):
+        self.size = bought.count()
+        bought = _spread(bought, self.size, CUSTOMER, PRODUCT)
         self.own = materialize(bought.groupBy(CUSTOMER, "categoria", PRODUCT).count())
         sold = self.own.groupBy("categoria", PRODUCT).agg(F.sum("count").alias("sold"))
         # The windows here see one row per category, overall or of one customer.
@@ -82,8 +87,9 @@ class Habits:
                 ratio("sold", "all_sold").alias("popularity"),
             )
         )
-        self.tastes = (
-            self.own.groupBy(CUSTOMER, "categoria")
+        self.tastes = materialize(
+            _spread(self.own, self.size, CUSTOMER, "categoria")
+            .groupBy(CUSTOMER, "categoria")
             .agg(F.sum("count").alias("in_category"))
             .withColumn("in_all", F.sum("in_category").over(Window.partitionBy(CUSTOMER)))
         )
@@ -118,6 +124,8 @@ class Habits:
             .where(F.col("score") >= bar)
             .select(CUSTOMER, PRODUCT, "categoria", "score", "reason")
         )
+        # Candidates far outnumber the rows they come from, by which Spark would size the tasks.
+        contenders = _spread(contenders, self.size + top * self.tastes.count(), CUSTOMER, PRODUCT)
         # A product found in several ways scores highest in the one that knows most about it.
         best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), PRODUCT)
         return (
@@ -150,7 +158,7 @@ def split_off_latest(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
 def learn_blend(bought: DataFrame) -> Blend:
     """The blend under which the latest purchases are most likely; all are tried in one pass."""
     earlier, held_out = split_off_latest(bought)
-    habits = Habits(earlier)
+    habits = Habits(materialize(earlier))
     guessed = habits.describe(held_out.join(habits.own, [CUSTOMER, "categoria", PRODUCT], "left"))
     likelihoods = guessed.agg(*(total(F.log(blend.score())) for blend in BLENDS)).first()
     best = BLENDS[likelihoods.index(max(likelihoods))]
@@ -185,3 +193,9 @@ def hit_rates(star: Star, top: int = 10) -> DataFrame:
             ratio(F.sum("hits"), F.sum("products")).alias("recall"),
         )
     return stack(results, "method")
+
+
+def _spread(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """About `size` rows dealt by `key`, over more tasks rather than larger ones as they grow."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / ROWS_PER_TASK)), *key)

@@ -154,6 +154,15 @@ class TestRecommendations:
             offered = [offer.score for offer in sorted(offers) if offer.id_dim_cliente == customer]
             assert offered == pytest.approx(sorted(scores, reverse=True)[:4])
 
+    def test_more_candidates_make_more_tasks_and_the_same_offers(self, star, monkeypatch):
+        habits, blend = recommend.Habits(recommend.purchases(star)), recommend.Blend(0.1, 0.45)
+        expected = sorted(habits.offers(blend, top=4).collect())
+        candidates = habits.size + 4 * habits.tastes.count()
+        monkeypatch.setattr(recommend, "ROWS_PER_TASK", candidates / 130.5)
+        offers = habits.offers(blend, top=4)
+        assert sorted(offers.collect()) == expected
+        assert ", 131), REPARTITION_BY_NUM" in offers._jdf.queryExecution().toString()
+
     def test_habits_are_learnt_where_there_are_any(self, star):
         results = {row.method: row.recall for row in recommend.hit_rates(star).collect()}
         assert results["blend"] > 2 * results["best_sellers"]
