@@ -39,9 +39,12 @@ def fan_out_join(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """
     children = children.where(F.col(on).isNotNull())
     child_keys = children.select(on).distinct().withColumn("_has_children", F.lit(True))
-    childless = skew_join(parents, child_keys, on, "left").where(F.col("_has_children").isNull())
-    return skew_join(parents, children, on).unionByName(
-        childless.drop("_has_children"), allowMissingColumns=True
+    # With the null tests that the inner join implies, both joins share one shuffle of the parents.
+    keyed = parents.where(f"`{on}` IS NOT NULL AND {_itself(on)} IS NOT NULL")
+    keyless = parents.where(F.col(on).isNull())
+    childless = skew_join(keyed, child_keys, on, "left").where(F.col("_has_children").isNull())
+    return skew_join(keyed, children, on).unionByName(
+        childless.drop("_has_children").unionByName(keyless), allowMissingColumns=True
     )
 
 

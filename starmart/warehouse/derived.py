@@ -7,7 +7,7 @@ from starmart.operators.joins import skew_join
 from starmart.sources import documents
 from starmart.sources.extract import Source, parquet_source
 from starmart.sources.tables import ITEM_NOTA_FISCAL
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize_compactly
 from starmart.warehouse import facts
 from starmart.warehouse.loads import batch_for
 from starmart.warehouse.model import DIM_PRODUTO, FATO_VENDA, WarehouseTable
@@ -31,7 +31,7 @@ class DerivedStar(Star):
         return self._plans[table]
 
     def read_repeatedly(self, table: WarehouseTable) -> DataFrame:
-        return materialize(self.read(table))
+        return materialize_compactly(self.read(table))
 
     def sale_amounts(self) -> DataFrame:
         return facts.invoice_amounts(self.source, self).select(*SALE_AMOUNT_COLUMNS)

@@ -14,7 +14,7 @@ from starmart.schema import conform, literal_rows, no_rows
 from starmart.session import concurrently
 from starmart.storage.files import Location
 from starmart.storage.partitioned import PartitionedTable
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize_compactly
 from starmart.warehouse import model
 from starmart.warehouse.star import Star
 
@@ -70,7 +70,10 @@ def slice_rows(star: Star) -> DataFrame:
     Sales and receivables are each computed once, before the returned rows are read.
     """
     named = skew_join(sale_totals(star), star.read(model.DIM_CLIENTE), "id_dim_cliente", "left")
-    inputs = [partial(materialize, named), partial(star.read_repeatedly, model.FATO_CONTAS_RECEBER)]
+    inputs = [
+        partial(materialize_compactly, named),
+        partial(star.read_repeatedly, model.FATO_CONTAS_RECEBER),
+    ]
     sales, titles = concurrently(named.sparkSession, lambda compute: compute(), inputs)
     rows = fan_out_join(sales, titles.drop("id_dim_cliente"), "numero_nf")
     for codes in (model.DIM_SITUACAO_TITULO, model.DIM_FORMA_PAGAMENTO):
@@ -98,8 +101,12 @@ def publish_slice(star: Star, published: PartitionedTable) -> None:
 
 
 def month_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per month, how many rows each slice has and how many the other one lacks."""
-    rows = stack({"old": old, "new": new}, "side").groupBy(*SLICE_COLUMNS)
+    """Per month, how many rows each slice has and how many the other one lacks.
+
+    Only the SHA-256 of a row's JSON is shuffled, which tells null, empty and shifted values apart.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*SLICE_COLUMNS)), 256))
+    rows = stack({"old": old, "new": new}, "side").groupBy(*MONTH, digest)
     copies = rows.agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new")))
     months = copies.groupBy(*MONTH).agg(
         total("old").alias("rows_before"),

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import fan_out_join, skew_join
 from starmart.reports.queries import top_products_per_category
 from starmart.repurchase.labels import label_rows
+from starmart.schema import conform
+from starmart.storage.scratch import materialize
 from starmart.warehouse.derived import derived_star
 from starmart.warehouse.model import FATO_CONTAS_RECEBER, FATO_VENDA
-from starmart.warehouse.slice import sale_totals, slice_rows
+from starmart.warehouse.slice import SLICE_COLUMNS, month_changes, sale_totals, slice_rows
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,25 @@ def test_the_children_of_a_hot_parent_are_split(cluster, skewed):
     assert "skew=true" in final_plan(joined.agg(F.sum("id")))
 
 
+def test_parents_are_shuffled_once_for_their_children_and_for_having_none(cluster):
+    parents = materialize(cluster.range(6).selectExpr("id AS parent", "nullif(id, 5) AS key"))
+    children = cluster.range(4).selectExpr("id AS child", "id DIV 2 AS key")
+    joined = fan_out_join(parents, children, "key")
+    assert re.search(r"ReusedExchange \[parent#", final_plan(joined))
+    assert sorted(row.parent for row in joined.collect()) == [0, 0, 1, 1, 2, 3, 4, 5]
+
+
+def test_slices_are_compared_without_shuffling_their_values(cluster):
+    def month(first: int) -> DataFrame:
+        given = {"cliente": F.col("id"), "ano": F.lit(2025), "mes": F.lit(1)}
+        values = dict.fromkeys(SLICE_COLUMNS, F.lit(None)) | given
+        return conform(cluster.range(first, first + 5).withColumns(values), SLICE_COLUMNS)
+
+    changes = month_changes(month(0), month(2))
+    assert not re.search(r"Exchange .*cliente", final_plan(changes))
+    assert changes.collect() == [(2025, 1, 5, 2, 2, 5, True)]
+
+
 def test_labelling_splits_a_customer_with_a_third_of_the_rows_on_one_day(skewed):
     rows = skewed.withColumns(
         {
