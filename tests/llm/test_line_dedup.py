@@ -184,6 +184,11 @@ def test_unlike_pairs_are_ruled_out_together_and_no_like_pair_is(monkeypatch):
     writer, alone = Writer(6), []
     ours = [writer.words(words)[:size] for words, size in [(9, 30), (20, 64), (60, 200)] * 60]
     theirs = [writer.edited(line, writer.random.randint(0, len(line) // 16)) for line in ours]
+    assert all(edit_distance.least_distances(ours, theirs) <= list(map(distance, ours, theirs)))
+    assert LineMatch().verify(ours, theirs).tolist() == list(map(within_a_fifth, ours, theirs))
+
+    # For ASCII the bound is the distance itself.
+    ours, theirs = ([s.encode("ascii", "replace").decode() for s in x] for x in (ours, theirs))
     expected = list(map(within_a_fifth, ours, theirs))
     assert 10 < sum(expected) < len(expected) - 10
     assert edit_distance.least_distances(ours, theirs).tolist() == list(map(distance, ours, theirs))
