@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import in_calendar
-from starmart.operators.joins import lookup_key, skew_join
+from starmart.operators.joins import skew_join
+from starmart.operators.keys import KeySet
 from starmart.sources import documents
 from starmart.sources import tables as raw
 from starmart.sources.extract import Source
@@ -54,7 +55,10 @@ def resolve_invoices(rows: DataFrame, star: Star) -> DataFrame:
 def calendar_invoices(source: Source, star: Star) -> DataFrame:
     """`resolve_invoices` for the days of the calendar, a filter that reaches the scan."""
     on_a_known_day = in_calendar(F.col("data_venda").cast("date"))
-    return resolve_invoices(source.current(raw.NOTA_FISCAL).where(on_a_known_day), star)
+    rows = source.current(raw.NOTA_FISCAL).where(on_a_known_day)
+    parties = {model.DIM_CLIENTE: "id_cliente", model.DIM_VENDEDOR: "id_vendedor"}
+    ids = {dimension: KeySet(rows, column) for dimension, column in parties.items()}
+    return resolve_invoices(rows, star.for_ids(ids))
 
 
 def resolve_lines(rows: DataFrame, star: Star) -> DataFrame:
@@ -119,7 +123,8 @@ def payable_rows(rows: DataFrame, star: Star) -> DataFrame:
 
 def sales(source: Source, star: Star) -> DataFrame:
     """One row per invoice line with a known invoice, product, customer and day."""
-    lines = resolve_lines(source.current(raw.ITEM_NOTA_FISCAL), star)
+    rows = source.current(raw.ITEM_NOTA_FISCAL)
+    lines = resolve_lines(rows, star.for_ids({model.DIM_PRODUTO: KeySet(rows, "id_produto")}))
     return sale_rows(calendar_invoices(source, star), lines)
 
 
@@ -134,7 +139,10 @@ def invoice_amounts(source: Source, star: Star) -> DataFrame:
 
 def receivables(source: Source, star: Star) -> DataFrame:
     """One row per current receivable with a known invoice, status, customer and due day."""
-    return receivable_rows(documents.current_receivables(source), star)
+    invoices = source.current(raw.NOTA_FISCAL)
+    titles = documents.receivables(*map(source.current, (raw.CONTA_RECEBER, raw.PARCELA)), invoices)
+    customers = {model.DIM_CLIENTE: KeySet(invoices, "id_cliente")}
+    return receivable_rows(titles, star.for_ids(customers))
 
 
 def payables(source: Source, star: Star) -> DataFrame:
@@ -152,8 +160,7 @@ def _resolve(
         on_day = F.col(column).cast("date") == F.col("data")
         rows = rows.join(F.broadcast(calendar), on_day, "left").drop("data")
     for column, dimension in members.items():
-        keys = star.read(dimension).select(dimension.key)
-        rows = lookup_key(rows, column, keys, dimension.key, few_keys=not dimension.ranged_by)
+        rows = star.resolve(rows, column, dimension)
     return rows
 
 

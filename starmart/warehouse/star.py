@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import lookup_key, skew_join
 from starmart.operators.keys import KeySet
 from starmart.warehouse.model import DIM_PRODUTO, FATO_VENDA, WarehouseTable
 
@@ -34,6 +34,15 @@ class Star(ABC):
         """This star for a small batch: dimensions may skip the members that it does not name."""
         return self
 
+    def for_ids(self, ids: Mapping[WarehouseTable, KeySet]) -> "Star":
+        """This star for a large batch, which looks up no other ids in these dimensions."""
+        return self
+
+    def resolve(self, rows: DataFrame, column: str, dimension: WarehouseTable) -> DataFrame:
+        """Add the dimension's key: the value of `column` if that is a member, else null."""
+        keys = self.read(dimension).select(dimension.key)
+        return lookup_key(rows, column, keys, dimension.key, few_keys=not dimension.ranged_by)
+
     def sale_amounts(self) -> DataFrame:
         """The sales fact for jobs that ignore products: an invoice's lines may come summed."""
         return self.read(FATO_VENDA).select(*SALE_AMOUNT_COLUMNS)

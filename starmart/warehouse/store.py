@@ -6,10 +6,12 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.errors import MissingOutputError
-from starmart.operators.keys import KeySet
+from starmart.operators.keys import MAX_BROADCAST_KEYS, KeySet
 from starmart.schema import conform
+from starmart.session import concurrently
 from starmart.storage.files import Location
 from starmart.storage.scratch import materialize_compactly
 from starmart.storage.tables import MergeResult, Table
@@ -34,6 +36,7 @@ class Warehouse(Star):
     strict: bool = False
     before_commit: Callable[[WarehouseTable], None] | None = None
     _near: Mapping[WarehouseTable, KeySet] = field(default_factory=dict)
+    _unknown: Mapping[WarehouseTable, DataFrame] = field(default_factory=dict)
 
     def table(self, table: WarehouseTable) -> Table:
         hook = partial(self.before_commit, table) if self.before_commit else None
@@ -49,6 +52,27 @@ class Warehouse(Star):
     def near(self, keys: Mapping[WarehouseTable, KeySet]) -> Star:
         return replace(self, _near=keys)
 
+    def for_ids(self, ids: Mapping[WarehouseTable, KeySet]) -> Star:
+        """List the ids that each dimension lacks, so that the batch need not be shuffled to it.
+
+        They are usually few, however large the dimension. If not, it is joined like any other.
+        """
+
+        def lacking(table: WarehouseTable) -> DataFrame | None:
+            unknown = ids[table].values(table.key).join(self.read(table), table.key, "anti")
+            unknown = materialize_compactly(unknown.toDF("_unknown"))
+            return unknown if unknown.count() <= MAX_BROADCAST_KEYS else None
+
+        found = zip(ids, concurrently(self.folder.spark, lacking, ids))
+        return replace(self, _unknown={table: few for table, few in found if few is not None})
+
+    def resolve(self, rows: DataFrame, column: str, dimension: WarehouseTable) -> DataFrame:
+        if dimension not in self._unknown:
+            return super().resolve(rows, column, dimension)
+        value, unknown = F.col(column), F.col("_unknown")
+        marked = rows.join(F.broadcast(self._unknown[dimension]), value == unknown, "left")
+        return marked.withColumn(dimension.key, F.when(unknown.isNull(), value)).drop("_unknown")
+
     def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
