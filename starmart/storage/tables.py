@@ -107,19 +107,24 @@ class Table:
         return size
 
     def merge(
-        self, batch: DataFrame, newer: str | None = None, batch_id: int | None = None
+        self,
+        batch: DataFrame,
+        newer: str | None = None,
+        batch_id: int | None = None,
+        full: bool = False,
     ) -> MergeResult:
         """Replace the rows whose key is in `batch`, insert the rest and delete nothing.
 
         A batch in which a key repeats is refused. With `newer`, the name of a version column, a row
         only replaces a stored row of a smaller version. The batch is computed once, and meets the
-        stored rows of its ranges in one shuffle.
+        stored rows of its ranges in one shuffle. A `full` batch, such as a reload, is taken to
+        touch every range, which saves storing it first to find out.
         """
         base = self._log.latest()
         folders = _folders(base)
         first_write = {} if folders else self._write(batch)
         if folders:
-            merged = self._merged(batch, folders, newer)
+            merged = self._merged(batch, folders, newer, full)
         else:
             keys = self._scan(first_write).select(*self.key)
             merged = compare(keys, keys.limit(0), self.key, stripe=self.stripe())
@@ -163,12 +168,17 @@ class Table:
     def _with_range(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_RANGE, self._range())
 
-    def _merged(self, batch: DataFrame, folders: dict[str, str], newer: str | None) -> DataFrame:
+    def _merged(
+        self, batch: DataFrame, folders: dict[str, str], newer: str | None, full: bool
+    ) -> DataFrame:
         """The ranges that the batch touches as it would leave them, in scratch storage."""
         spark, stripe = self.folder.spark, self.stripe()
         outcome = (scratch_folder(spark, "merge") / "data").uri
-        batch = materialize_compactly(conform(batch, self.columns))
-        sides = map(self._with_range, (batch, self._scan(self._touched(folders, batch))))
+        batch = conform(batch, self.columns)
+        if not full:
+            batch = materialize_compactly(batch)
+            folders = self._touched(folders, batch)
+        sides = map(self._with_range, (batch, self._scan(folders)))
         # With the range first, the order in which rows are compared is the one that writing needs.
         merged = compare(*sides, [_RANGE, *self.key], newer, stripe)
         self._write_ranges(merged, outcome, in_order=stripe is not None)

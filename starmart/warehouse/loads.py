@@ -69,7 +69,7 @@ def load(table: WarehouseTable, source: Source, warehouse: Warehouse) -> MergeRe
     if table is model.DIM_CLIENTE:
         clashes = duplicate_key_report(warehouse).replace(dimensions.ambiguous_customer_ids(source))
         log.info("%s: %d ids left out for being both person and company", table.name, clashes)
-    result = warehouse.merge(table, batch_for(table, source, warehouse))
+    result = warehouse.merge(table, batch_for(table, source, warehouse), full=True)
     if table is model.FATO_VENDA:
         dropped = source.rows(raw.ITEM_NOTA_FISCAL).count() - result.processed
         log.info("%s: %d lines loaded, %d dropped", table.name, result.processed, dropped)

@@ -73,12 +73,12 @@ class Warehouse(Star):
         marked = rows.join(F.broadcast(self._unknown[dimension]), value == unknown, "left")
         return marked.withColumn(dimension.key, F.when(unknown.isNull(), value)).drop("_unknown")
 
-    def merge(self, table: WarehouseTable, batch: DataFrame) -> MergeResult:
+    def merge(self, table: WarehouseTable, batch: DataFrame, full: bool = False) -> MergeResult:
         """Replace matching rows, insert the rest and delete nothing; all of it or none."""
         if self.strict:
             batch = materialize_compactly(conform(batch, table.columns))
             enforce(batch, table, self)
-        result = self.table(table).merge(batch)
+        result = self.table(table).merge(batch, full=full)
         log.info(
             "%s: %d rows processed (%d inserted, %d updated, %d unchanged)",
             table.name,

@@ -41,3 +41,15 @@ def test_a_null_key_matches_no_stored_row(spark, folder):
     for name in ("first", "second"):
         assert table.merge(frame(spark, "id bigint; name string", [(None, name)])).inserted == 1
     assert_same_rows(table.read().collect(), [(None, "first"), (None, "second")])
+
+
+def test_a_full_batch_is_not_stored_first_and_spares_unchanged_ranges(spark, folder, monkeypatch):
+    monkeypatch.setattr("starmart.storage.tables.IDS_PER_RANGE", 50)
+    monkeypatch.delattr("starmart.storage.tables.materialize_compactly")
+    table = Table(folder, COLUMNS, ["id"], ranged_by="id")
+    table.merge(named(spark, 100))
+    files = set(table.read().inputFiles())
+    result = table.merge(named(spark, 50, 120), full=True)
+    assert (result.kept, result.unchanged, result.inserted) == (50, 50, 20)
+    assert_same_rows(table.read().collect(), named(spark, 120).collect())
+    assert files < set(table.read().inputFiles())
