@@ -12,7 +12,7 @@ from starmart.reports.finance import receivables_aging
 from starmart.repurchase.queries import DEFAULT_MODEL, trained_registry
 from starmart.sources.extract import parquet_source
 from starmart.storage.files import Location
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import materialize_compactly, scratch_folder
 from starmart.streaming.customers import LabelStream, SpellStream
 from starmart.streaming.job import Feed
 from starmart.streaming.scoring import RequestStream
@@ -67,7 +67,7 @@ def stream_into_warehouse(
     job.take_over(loaded)
     job.catch_up(Feed(spark, source_dir, since=day))
 
-    refresh_slice(slice_rows(warehouse), outputs.slice)
+    refresh_slice(materialize_compactly(slice_rows(warehouse)), outputs.slice)
     receivables_aging(warehouse).write.parquet((outputs.folder / "receivables_aging").uri)
     return outputs.slice.read()
 

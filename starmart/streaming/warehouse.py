@@ -57,15 +57,18 @@ class LatestVersions:
         columns = {table.key: "bigint", raw.RECORDED_AT: raw.TIME}
         self.times = Table(folder / f"{table.name}_versions", columns, [table.key], table.key)
 
-    def merge(self, versions: DataFrame) -> None:
+    def merge(self, versions: DataFrame, loaded: bool = False) -> None:
+        """Store the versions that are later. Of those `loaded` already, only the times are new."""
         key, recorded = self.table.key, F.col(raw.RECORDED_AT)
-        newest = latest(versions.select(*self.table.columns, recorded), [key], raw.RECORDED_AT)
+        columns = [key] if loaded else self.table.columns
+        newest = latest(versions.select(*columns, recorded), [key], raw.RECORDED_AT)
         with cached(newest):
             stored = self.times.read(near=KeySet(newest, key)).toDF(key, "_stored")
             is_later = F.isnull("_stored") | (recorded > F.col("_stored"))
             later = newest.join(stored, key, "left").where(is_later)
             # The times go last: once they are stored, a replay finds nothing to merge.
-            self.warehouse.merge(self.table, later)
+            if not loaded:
+                self.warehouse.merge(self.table, later)
             self.times.merge(later)
 
     def read(self) -> DataFrame:
@@ -133,8 +136,11 @@ class SalesStream(StreamJob):
         )
 
     def take_over(self, loaded: Source) -> None:
-        """Continue from a batch load: its rows, which the feed will not bring, become partners."""
-        self.merge({table: loaded.current(table) for table in self.streamed})
+        """Continue from a batch load: its rows, which the feed will not bring, become partners.
+
+        The facts must have been loaded from this source, and are left as they are.
+        """
+        self.merge({table: loaded.current(table) for table in self.streamed}, loaded=True)
 
     def changes(self, feed: Feed) -> DataFrame:
         first, *others = (
@@ -153,17 +159,18 @@ class SalesStream(StreamJob):
                 }
             )
 
-    def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:
-        """Apply the newly arrived rows of each streamed table."""
+    def merge(self, arrived: dict[SourceTable, DataFrame], loaded: bool = False) -> None:
+        """Apply the new rows of each streamed table, whose facts may have been `loaded` already."""
         new = arrived[raw.NOTA_FISCAL]
         parties = {model.DIM_CLIENTE: "id_cliente", model.DIM_VENDEDOR: "id_vendedor"}
         star = self.warehouse.near({table: KeySet(new, name) for table, name in parties.items()})
         self.invoices.merge(facts.resolve_invoices(new, star))
         matching = self.lines.admit(arrived[raw.ITEM_NOTA_FISCAL], KeySet(new, "id"), self.invoices)
         with matching as (lines, invoices):
-            star = self.warehouse.near({model.DIM_PRODUTO: KeySet(lines, "id_produto")})
-            sales = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
-            self.warehouse.merge(model.FATO_VENDA, sales)
+            if not loaded:
+                star = self.warehouse.near({model.DIM_PRODUTO: KeySet(lines, "id_produto")})
+                sales = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
+                self.warehouse.merge(model.FATO_VENDA, sales)
 
     def read(self) -> DataFrame:
         return self.warehouse.table(model.FATO_VENDA).read()
@@ -191,8 +198,8 @@ class DocumentStream(SalesStream):
             folder / "waiting_titles", raw.CONTA_RECEBER.columns, version, INSTALLMENT
         )
 
-    def merge(self, arrived: dict[SourceTable, DataFrame]) -> None:
-        super().merge(arrived)
+    def merge(self, arrived: dict[SourceTable, DataFrame], loaded: bool = False) -> None:
+        super().merge(arrived, loaded)
         new_invoices = KeySet(arrived[raw.NOTA_FISCAL], "id")
         versions = arrived[raw.CONTA_RECEBER].dropDuplicates(["id", raw.RECORDED_AT])
         with (
@@ -205,9 +212,11 @@ class DocumentStream(SalesStream):
                 titles = skew_join(documents.titles(titles), installments, INSTALLMENT)
                 whole = dict.fromkeys(["installment_found", "invoice_found"], F.lit(True))
                 customers = KeySet(installments, "id_cliente")
-                _merge_titles(titles.withColumns(whole), customers, self.versions)
+                _merge_titles(titles.withColumns(whole), customers, self.versions, loaded)
 
 
-def _merge_titles(titles: DataFrame, customers: KeySet, versions: LatestVersions) -> None:
+def _merge_titles(
+    titles: DataFrame, customers: KeySet, versions: LatestVersions, loaded: bool = False
+) -> None:
     star = versions.warehouse.near({model.DIM_CLIENTE: customers})
-    versions.merge(facts.receivable_rows(titles, star))
+    versions.merge(facts.receivable_rows(titles, star), loaded)

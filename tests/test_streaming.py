@@ -193,3 +193,14 @@ def test_a_file_written_long_before_it_arrives_still_counts(spark, tmp_path, fol
     long_ago = datetime(2020, 1, 1).timestamp()
     os.utime(tmp_path / "conta_pagar.parquet" / "part-1.parquet", (long_ago, long_ago))
     assert job.catch_up(feed).first().open_titles == 2
+
+
+def test_taking_over_merges_no_loaded_fact_again(spark, dimensions, tmp_path, folder):
+    source, merged = parquet_source(spark, write_source(tmp_path / "inbox", **SHOP)), []
+    load_tables([model.FATO_VENDA, model.FATO_CONTAS_RECEBER], source, dimensions)
+    job = DocumentStream(folder, Warehouse(dimensions.folder, before_commit=merged.append))
+    job.take_over(source)
+    assert not merged
+    titles = job.versions.read().collect()
+    assert titles and all(title.gravado_em for title in titles)
+    assert job.versions.times.read().count() == len(titles)
