@@ -8,9 +8,11 @@ personal as the data justifies and fall back on best sellers where habits say no
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero, ratio, ratio_or_zero, total
@@ -27,6 +29,9 @@ CUSTOMER, PRODUCT, DAY = "id_dim_cliente", "id_dim_produto", "id_dim_tempo_venda
 
 ROWS_PER_TASK = 500_000
 
+_TASKS = "spark.sql.shuffle.partitions"
+_COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 @dataclass(frozen=True)
 class Blend:
@@ -139,7 +144,8 @@ class Habits:
 def purchases(star: Star) -> DataFrame:
     """Stored rows of who bought which product on which day. Returns are no purchases."""
     kept = star.sales_with_category().where(or_zero("quantidade") >= 0)
-    return materialize(kept.select(CUSTOMER, DAY, "categoria", PRODUCT).distinct())
+    with _tasks_for(kept.sparkSession, star.most_sales()):
+        return materialize(kept.select(CUSTOMER, DAY, "categoria", PRODUCT).distinct())
 
 
 def split_off_latest(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -169,7 +175,8 @@ def learn_blend(bought: DataFrame) -> Blend:
 def recommend(star: Star, top: int = 10) -> DataFrame:
     """The `top` offers for every customer who has bought, each with its chance and main reason."""
     bought = purchases(star)
-    return Habits(bought).offers(learn_blend(bought), top)
+    with _tasks_for(bought.sparkSession, bought.count()):
+        return materialize(Habits(bought).offers(learn_blend(bought), top))
 
 
 def hit_rates(star: Star, top: int = 10) -> DataFrame:
@@ -178,7 +185,13 @@ def hit_rates(star: Star, top: int = 10) -> DataFrame:
     `hit_rate` is the share of customers whose latest purchase holds an offer, and `recall` the
     share of the products in those purchases that were offered.
     """
-    earlier, held_out = map(materialize, split_off_latest(purchases(star)))
+    bought = purchases(star)
+    with _tasks_for(bought.sparkSession, bought.count()):
+        return materialize(_hit_rates(bought, top))
+
+
+def _hit_rates(bought: DataFrame, top: int) -> DataFrame:
+    earlier, held_out = map(materialize, split_off_latest(bought))
     habits = Habits(earlier)
     results = {}
     for method, blend in {"blend": learn_blend(earlier), "best_sellers": BEST_SELLERS}.items():
@@ -197,5 +210,34 @@ def hit_rates(star: Star, top: int = 10) -> DataFrame:
 
 def _spread(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """About `size` rows dealt by `key`, over more tasks rather than larger ones as they grow."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(size / ROWS_PER_TASK)), *key)
+    return rows.repartition(_task_count(rows.sparkSession, size), *key)
+
+
+@contextmanager
+def _tasks_for(spark: SparkSession, size: int) -> Iterator[None]:
+    """Give the joins, aggregates and windows that run in the block enough tasks for `size` rows.
+
+    Spark sizes tasks by compressed bytes, and rows of a few ids take ten times that to sort or
+    hash. Unlike `_spread` before a join, this still lets Spark split the partition of a hot key.
+    The settings are the session's, so its other jobs may get more tasks meanwhile, but never fewer.
+    """
+    tasks, wanted = _task_count(spark, size), {}
+    if tasks > spark.sparkContext.defaultParallelism:
+        wanted[_COALESCING] = "false"
+    if tasks > int(spark.conf.get(_TASKS)):
+        wanted[_TASKS] = str(tasks)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _task_count(spark: SparkSession, size: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / ROWS_PER_TASK))

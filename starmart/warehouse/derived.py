@@ -36,6 +36,9 @@ class DerivedStar(Star):
     def sale_amounts(self) -> DataFrame:
         return facts.invoice_amounts(self.source, self).select(*SALE_AMOUNT_COLUMNS)
 
+    def most_sales(self) -> int:
+        return self.source.rows(ITEM_NOTA_FISCAL).count()
+
     def sales_with_category(self) -> DataFrame:
         products = self.read(DIM_PRODUTO).withColumn("id_produto", F.col(DIM_PRODUTO.key))
         lines = documents.invoice_lines(self.source.current(ITEM_NOTA_FISCAL))

@@ -47,6 +47,10 @@ class Star(ABC):
         """The sales fact for jobs that ignore products: an invoice's lines may come summed."""
         return self.read(FATO_VENDA).select(*SALE_AMOUNT_COLUMNS)
 
+    def most_sales(self) -> int:
+        """An upper bound of the sales fact's rows that is cheap to get."""
+        return self.read(FATO_VENDA).count()
+
     def sales_with_category(self) -> DataFrame:
         """The sales fact with each line's `categoria`."""
         categories = self.read(DIM_PRODUTO).select(DIM_PRODUTO.key, "categoria")

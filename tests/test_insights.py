@@ -163,6 +163,13 @@ class TestRecommendations:
         assert sorted(offers.collect()) == expected
         assert ", 131), REPARTITION_BY_NUM" in offers._jdf.queryExecution().toString()
 
+    def test_every_shuffle_gets_more_tasks_as_purchases_grow(self, spark, star, monkeypatch):
+        expected, settings = recommend.purchases(star).collect(), spark.conf.getAll
+        monkeypatch.setattr(recommend, "ROWS_PER_TASK", len(expected) / 30)
+        bought = recommend.purchases(star)
+        assert sorted(bought.collect()) == sorted(expected)
+        assert len(bought.inputFiles()) >= 30 and spark.conf.getAll == settings
+
     def test_habits_are_learnt_where_there_are_any(self, star):
         results = {row.method: row.recall for row in recommend.hit_rates(star).collect()}
         assert results["blend"] > 2 * results["best_sellers"]
