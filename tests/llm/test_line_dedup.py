@@ -7,6 +7,7 @@ from starmart.llm import edit_distance
 from starmart.llm.buckets import verified_groups
 from starmart.llm.edit_distance import cost_of_aligning_words, distance, is_similar
 from starmart.llm.line_dedup import LineMatch, dedup_lines
+from starmart.llm.steps import settle_in_turns
 from starmart.storage import scratch
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, Writer, by_id, documents, smallest_linked
@@ -201,3 +202,22 @@ def test_unlike_pairs_are_ruled_out_together_and_no_like_pair_is(monkeypatch):
     monkeypatch.setattr(edit_distance, "is_similar", counted)
     assert LineMatch().verify(ours, theirs).tolist() == expected
     assert len(alone) == sum(expected)
+
+
+def test_lines_that_are_alike_without_linking_are_not_listed_pair_by_pair(spark, monkeypatch):
+    writer, listed = Writer(7), []
+    template = writer.words(40)
+    lines = [writer.edited(template, writer.random.randint(6, 9)) for _ in range(200)]
+
+    def counted(*arguments):
+        rows = settle_in_turns(*arguments)
+        listed.append(rows.count())
+        return rows
+
+    monkeypatch.setattr("starmart.llm.buckets.settle_in_turns", counted)
+    found = by_id(dedup_lines(documents(spark, lines), LineMatch(deals=2, block_bits=1)))
+    groups = smallest_linked(range(len(lines)), lambda a, b: within_a_fifth(lines[a], lines[b]))
+    copies = [n for n in range(len(lines)) if groups[n] != n]
+    assert copies and [n for n in range(len(lines)) if found[n].removed_lines] == copies
+    # A line has 16 blocks, and is in the tile of each at most twice.
+    assert listed[-1] <= 2 * 16 * len(lines)
