@@ -164,6 +164,9 @@ class TestRecommendations:
         assert ", 131), REPARTITION_BY_NUM" in offers._jdf.queryExecution().toString()
 
     def test_every_shuffle_gets_more_tasks_as_purchases_grow(self, spark, star, monkeypatch):
+        # Hand-written rows lie in one partition, which Spark never shuffles.
+        read = star.read
+        monkeypatch.setattr(star, "read", lambda table: read(table).repartition(2))
         expected, settings = recommend.purchases(star).collect(), spark.conf.getAll
         monkeypatch.setattr(recommend, "ROWS_PER_TASK", len(expected) / 30)
         bought = recommend.purchases(star)
