@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
 
 from starmart.errors import EmptyInputError
 from starmart.learning import SEED
+from starmart.learning.boosting import fit_boosted_trees
 from starmart.learning.encoding import has_numbers
 from starmart.learning.metrics import METRICS, evaluate
 from starmart.learning.models import Model, TrainingSet
@@ -57,8 +58,7 @@ def fit_gradient_boosting(training: TrainingSet, trees: int = 150) -> Model:
 
     With 128 bins, every installment number has a threshold of its own, however rare it is.
     """
-    classifier = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, maxBins=128, seed=SEED)
-    return training.fit(classifier)
+    return fit_boosted_trees(training, trees, depth=3, rate=0.1, bins=128)
 
 
 # In the order that breaks ties between equally good models.
