@@ -1,25 +1,19 @@
 """Boosting that counts its training rows once, instead of passing over them for every tree level.
 
-Spark picks each number's thresholds before the first tree, and from then on sees only between which
-two a value lies. Rows that agree in that, in their flags and in their label have the same residual
-in every round. One row weighted by their count thus gives the same trees, with the same thresholds
-on the unscaled numbers. Only rounding differs, which may settle a tie between splits otherwise.
-
-A forest cannot be fitted so, since each of its trees draws every row on its own.
+Rows that no split tells apart have the same residual in every round. One row weighted by their
+count thus gives the same trees, with the same thresholds on the unscaled numbers. Only rounding
+differs, which may settle a tie between splits otherwise.
 """
 
 import math
-import re
-from collections.abc import Mapping
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.learning import SEED
+from starmart.learning.counting import ROWS_PER_TASK, Thresholds, count_rows, nudged, typical_values
 from starmart.learning.models import Model, TrainingSet
 from starmart.schema import literal_rows
 from starmart.storage.scratch import materialize, passing_folder
@@ -27,13 +21,6 @@ from starmart.storage.scratch import materialize, passing_folder
 # On fewer rows, the time goes into starting jobs, and counting would only add some.
 MIN_COUNTED_ROWS = 100_000
 
-# A tree level passes over so many counted rows in a few times what it costs to start a task.
-_ROWS_PER_TASK = 100_000
-
-_DEEPEST_TREE = 30
-
-Thresholds = Mapping[str, list[float]]
-
 
 def fit_boosted_trees(
     training: TrainingSet, trees: int, depth: int, rate: float, bins: int
@@ -45,21 +32,17 @@ def fit_boosted_trees(
     if training.size < MIN_COUNTED_ROWS or not training.encoding.numeric_features:
         return training.fit(classifier)
 
-    spark, inputs = training.rows.sparkSession, F.col("inputs")
-    numbers = [f"number_{place}" for place in range(len(training.encoding.numeric_features))]
+    spark = training.rows.sparkSession
+    kinds, thresholds = count_rows(training, bins)
+    numbers = list(thresholds)
     flags = len(training.encoding.inputs()) - len(numbers)
-    rows = training.rows.select(vector_to_array(F.col("features")).alias("inputs"), "label").select(
-        *(inputs[place].alias(name) for place, name in enumerate(numbers)),
-        F.slice(inputs, len(numbers) + 1, flags).alias("flags"),
-        "label",
-    )
-    thresholds = {name: _thresholds(rows.select(name).toDF("value"), bins) for name in numbers}
-    counted = _counted(rows, thresholds).unionByName(_markers(spark, thresholds, flags))
+    typical = {name: F.lit(typical_values(thresholds[name]))[F.col(name)] for name in numbers}
+    counted = kinds.withColumns(typical).unionByName(_markers(spark, thresholds, flags))
 
     with passing_folder(spark) as folder:
         counted = materialize(counted, folder)
         size = counted.count()
-        placed = counted.repartition(math.ceil(size / _ROWS_PER_TASK), *rows.columns)
+        placed = counted.repartition(math.ceil(size / ROWS_PER_TASK), *numbers, "flags", "label")
         vectors = placed.sortWithinPartitions(*counted.columns).select(
             array_to_vector(F.concat(F.array(*numbers), "flags")).alias("features"),
             "label",
@@ -77,45 +60,11 @@ def fit_boosted_trees(
         return Model(training.encoding, classifier.fit(vectors))
 
 
-def _thresholds(values: DataFrame, bins: int) -> list[float]:
-    """Where Spark's trees may split `value`, given these partitions, bins and the seed.
-
-    A tree that learns a rising function of the value in full uses them all. The value's quantile
-    keeps that tree shallow.
-    """
-    quantiles = QuantileDiscretizer(numBuckets=bins, inputCol="value", outputCol="quantile")
-    ranked = quantiles.fit(values).transform(values)
-    rising = ranked.select(
-        array_to_vector(F.array("value")).alias("features"),
-        (F.col("quantile") + F.asinh("value")).alias("label"),
-    )
-    tree = DecisionTreeRegressor(maxDepth=_DEEPEST_TREE, maxBins=bins, seed=SEED).fit(rising)
-    return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
-
-
-def _counted(rows: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Rows that no split tells apart, as one with a `weight`, just below the next thresholds."""
-    for name, limits in thresholds.items():
-        if not limits:
-            rows = rows.withColumn(name, F.lit(0.0))
-            continue
-        starts = _nudged(limits, math.inf)
-        places = F.lit([*_nudged(limits, -math.inf), starts[-1]])
-        spans = Bucketizer(splits=[-math.inf, *starts, math.inf], inputCol=name, outputCol="span")
-        place = places[F.col("span").cast("int")]
-        rows = spans.transform(rows).withColumn(name, place).drop("span")
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
-
-
 def _markers(spark: SparkSession, thresholds: Thresholds, flags: int) -> DataFrame:
     """Weightless rows just above each threshold, which makes it the midpoint of adjacent values."""
-    columns = [_nudged(limits, math.inf) or [0.0] for limits in thresholds.values()]
+    columns = [nudged(limits, math.inf) or [0.0] for limits in thresholds.values()]
     size = max(map(len, columns))
     rows = [tuple(column[row % len(column)] for column in columns) for row in range(size)]
     return literal_rows(spark, dict.fromkeys(thresholds, "double"), rows).withColumns(
         {"flags": F.array_repeat(F.lit(0.0), flags), "label": F.lit(0.0), "weight": F.lit(0)}
     )
-
-
-def _nudged(values: list[float], towards: float) -> list[float]:
-    return [math.nextafter(value, towards) for value in values]

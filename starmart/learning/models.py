@@ -1,8 +1,11 @@
 """Fitting classifiers on encoded rows, and scoring with the result."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel
@@ -22,6 +25,8 @@ MAX_ROWS_PER_TASK = 1_000_000
 # Declares two classes, so that models have two probabilities even if they only ever saw one class.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+Prepared = TypeVar("Prepared")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -71,12 +76,13 @@ class TrainingSet:
         usable = examples.where(complete)
         self.encoding = fit_encoding(usable, features)
         placed = usable.repartition(task_count(self.size), *key).sortWithinPartitions(*key)
-        balance = F.when(F.col(label) == 1, self._weight(1)).otherwise(self._weight(0))
+        balance = F.when(F.col(label) == 1, self.weight(1)).otherwise(self.weight(0))
         self.rows = self.encoding.encode(placed).select(
             "features",
             F.col(label).cast("double").alias("label", metadata=_BINARY_LABEL),
             balance.alias("weight"),
         )
+        self._prepared, self._preparing, self._exits = {}, Lock(), ExitStack()
 
     def __enter__(self) -> "TrainingSet":
         # Boosting cuts its growing lineage with checkpoints, if the session has a folder for them.
@@ -86,6 +92,18 @@ class TrainingSet:
 
     def __exit__(self, *_) -> None:
         self.rows.unpersist()
+        self._prepared.clear()
+        self._exits.close()
+
+    def shared(
+        self, prepare: Callable[..., AbstractContextManager[Prepared]], *settings: Hashable
+    ) -> Prepared:
+        """Enter `prepare(self, *settings)` once for all fits in the block, and leave it with it."""
+        key = prepare, settings
+        with self._preparing:
+            if key not in self._prepared:
+                self._prepared[key] = self._exits.enter_context(prepare(self, *settings))
+            return self._prepared[key]
 
     def fit(self, classifier: Estimator) -> Model:
         if not self.size:
@@ -99,7 +117,8 @@ class TrainingSet:
             return rows.withColumn("probability", F.lit(base_rate))
         return self.fit(classifier).score(rows).drop("scored", "prediction")
 
-    def _weight(self, label: int) -> float:
+    def weight(self, label: int) -> float:
+        """The weight of each row of a class."""
         if label not in self.class_sizes:
             return 0.0
         return self.size / (len(self.class_sizes) * self.class_sizes[label])

@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from starmart.errors import EmptyInputError
-from starmart.learning import SEED
 from starmart.learning.boosting import fit_boosted_trees
 from starmart.learning.encoding import has_numbers
+from starmart.learning.forest import fit_forest
 from starmart.learning.metrics import METRICS, evaluate
 from starmart.learning.models import Model, TrainingSet
 from starmart.learning.registry import ModelRegistry
@@ -47,10 +47,7 @@ def fit_logistic_regression(training: TrainingSet) -> Model:
 
 def fit_random_forest(training: TrainingSet, trees: int = 150, max_depth: int = 12) -> Model:
     """A class-balanced forest. `starmart.repurchase.tuning` measures which depth pays."""
-    classifier = RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, weightCol="weight", seed=SEED, cacheNodeIds=True
-    )
-    return training.fit(classifier)
+    return fit_forest(training, trees, max_depth)
 
 
 def fit_gradient_boosting(training: TrainingSet, trees: int = 150) -> Model:
