@@ -1,4 +1,4 @@
-"""Counting the training rows that no tree can tell apart.
+"""Counting and scoring together the rows that no tree can tell apart.
 
 Spark picks each number's thresholds before the first tree, and from then on sees only between which
 two a value lies. Rows that agree in that, in their flags and in their label take the same way
@@ -9,16 +9,18 @@ import math
 import re
 from collections.abc import Mapping
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import is_finite
 from starmart.learning import SEED
-from starmart.learning.models import TrainingSet
+from starmart.learning.models import Model, TrainingSet
 from starmart.session import concurrently
-from starmart.storage.scratch import cached
+from starmart.storage.scratch import cached, materialize
 
 # A tree level passes over so many counted rows in a few times what it costs to start a task.
 ROWS_PER_TASK = 100_000
@@ -53,6 +55,36 @@ def count_rows(
     return rows.groupBy(*numbers, "flags", "label").agg(F.count("*").alias("weight")), thresholds
 
 
+def score_by_kind(model: Model, rows: DataFrame) -> DataFrame:
+    """`model.score` for many rows, which are read twice and come back in any order.
+
+    Walking a forest's deep trees costs far more than a join, so each kind of row does it only once.
+    """
+    if not isinstance(model.classifier, RandomForestClassificationModel):
+        return model.score(rows)
+
+    numbers = model.encoding.numeric_features
+    splits = set(re.findall(r"feature (\d+) <= (\S+)\)", model.classifier.toDebugString))
+    keys = {name: f"_kind_{name}" for name in (*model.encoding.vocabularies, *numbers)}
+    keyed = rows.withColumns({key: F.col(name) for name, key in keys.items()})
+    for place, name in enumerate(numbers):
+        key = keys[name]
+        limits = sorted(float(limit) for feature, limit in splits if int(feature) == place)
+        finite = keyed.withColumn(key, F.when(is_finite(name), F.col(name)))
+        typical = F.when(is_finite(name), F.lit(typical_values(limits))[F.col(key)])
+        keyed = _spanned(finite, key, limits).withColumn(key, typical)
+
+    kinds = keyed.select(*keys.values()).toDF(*keys).distinct()
+    # Kinds are few but costly, and in order they find their trees' branches in the cache.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    placed = kinds.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    scores = materialize(model.score(placed))
+    others = {name: f"_scored_{name}" for name in keys}
+    same = [F.col(keys[name]).eqNullSafe(F.col(others[name])) for name in keys]
+    joined = keyed.join(scores.withColumnsRenamed(others), same, "left")
+    return joined.drop(*keys.values(), *others.values())
+
+
 def typical_values(limits: list[float]) -> list[float]:
     """A value just below each of a number's thresholds, and one just above the last."""
     return [*nudged(limits, -math.inf), *nudged(limits[-1:], math.inf)] or [0.0]

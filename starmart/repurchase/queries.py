@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.learning.counting import score_by_kind
 from starmart.learning.encoding import fit_encoding
 from starmart.learning.registry import ModelRegistry
 from starmart.operators.stack import stack
@@ -207,5 +208,5 @@ def _selected(spark: SparkSession, rows: DataFrame) -> ModelRegistry:
 
 def _train_and_score(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     store, registry = _trained(spark, _model_slice(spark, source_dir), [name])
-    scored = registry.load(name).score(store.read()).where("scored")
+    scored = score_by_kind(registry.load(name), store.read()).where("scored")
     return scored.select(*SLICE_KEY, LABEL, "split", "probability", "prediction")

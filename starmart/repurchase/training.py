@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import EmptyInputError
 from starmart.learning.boosting import fit_boosted_trees
+from starmart.learning.counting import score_by_kind
 from starmart.learning.encoding import has_numbers
 from starmart.learning.forest import fit_forest
 from starmart.learning.metrics import METRICS, evaluate
@@ -84,7 +85,7 @@ def train_models(
         def train(name: str) -> dict:
             model = CANDIDATES[name](training, **registry.settings(name))
             registry.save(name, model)
-            result = evaluate(model.score(test), LABEL).first().asDict()
+            result = evaluate(score_by_kind(model, test), LABEL).first().asDict()
             log.info("%s: %s", name, {metric: result[metric] for metric in METRICS})
             return {"model_name": name, **result}
 
