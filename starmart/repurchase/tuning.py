@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.learning import SEED
+from starmart.learning.counting import score_by_kind
 from starmart.learning.encoding import has_numbers
 from starmart.learning.metrics import evaluate
 from starmart.learning.registry import ModelRegistry
@@ -51,7 +52,7 @@ def cross_validate_depths(
             def roc_auc(depth: int) -> float | None:
                 if not (training.size and held_out_size):
                     return None
-                scored = fit_random_forest(training, trees, depth).score(held_out)
+                scored = score_by_kind(fit_random_forest(training, trees, depth), held_out)
                 return evaluate(scored, LABEL).first().roc_auc
 
             results = zip(depths, concurrently(spark, roc_auc, depths))

@@ -50,6 +50,13 @@ def test_many_rows_make_a_forest_without_going_through_each_tree(
     assert shares.sum() == pytest.approx(1) and shares.argmax() == 0 and shares[2] == 0
 
 
+def test_forests_of_several_depths_count_their_rows_once(training, monkeypatch):
+    shallow = fit_random_forest(training, trees=20, max_depth=1)
+    monkeypatch.delattr(forest, "count_rows")
+    deeper = fit_random_forest(training, trees=20, max_depth=2)
+    assert deeper.classifier.totalNumNodes > shallow.classifier.totalNumNodes
+
+
 def test_each_tree_draws_a_kind_of_row_as_often_as_its_rows_one_by_one(training):
     tiles, drawn = training.shared(forest._bootstraps, 20, 32).tiles.collect(), {}
     for bins, labels, draws in tiles:

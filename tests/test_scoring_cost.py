@@ -3,15 +3,48 @@
 import math
 import re
 
+import pytest
+
 from starmart.learning.counting import score_by_kind
 from starmart.learning.models import Model, TrainingSet
+from starmart.repurchase.features import NUMERIC_FEATURES, TEXT_FEATURES
+from starmart.repurchase.labels import LABEL
 from starmart.repurchase.training import fit_random_forest
+from starmart.repurchase.tuning import cross_validate_depths
+from starmart.warehouse.slice import SLICE_KEY
 from tests.shop import frame
 
 EXAMPLE = "id int; x double; constant int; kind string; y int"
 
 
-def test_rows_that_no_split_tells_apart_walk_the_trees_once(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """How many rows each call gave a model to score."""
+    score, seen = Model.score, []
+
+    def counted(model, rows):
+        seen.append(rows.count())
+        return score(model, rows)
+
+    monkeypatch.setattr(Model, "score", counted)
+    return seen
+
+
+@pytest.fixture
+def two_kinds(spark):
+    return spark.range(600).selectExpr(
+        *(f"id AS {name}" for name in ("id", *SLICE_KEY)),
+        *(f"int(id % 2) AS {name}" for name in (*NUMERIC_FEATURES, LABEL)),
+        *(f"'A' AS {name}" for name in TEXT_FEATURES),
+    )
+
+
+def test_tuning_scores_each_kind_of_held_out_row_once(two_kinds, sizes):
+    trials = cross_validate_depths(two_kinds, depths=[1], folds=2, trees=3).collect()
+    assert [trial.roc_auc for trial in trials] == [1, 1] and sizes == [2, 2]
+
+
+def test_rows_that_no_split_tells_apart_walk_the_trees_once(spark, sizes):
     known = [(n, n % 5 - 2.0, 7, ("a", None)[n % 2], int(n % 5 + n % 2 > 2)) for n in range(200)]
     features = ["x", "constant", "kind"]
     with TrainingSet(frame(spark, EXAMPLE, known), features, "y", ["id"]) as training:
@@ -22,13 +55,6 @@ def test_rows_that_no_split_tells_apart_walk_the_trees_once(spark, monkeypatch):
     values = [*edges, None, math.nan, math.inf, -0.0, *(n / 100 for n in range(-300, 300))]
     asked = [(x, 7, kind) for x in values for kind in ("a", "new", None)] + [(1.0, None, "a")]
     rows = frame(spark, EXAMPLE, [(n, *row, None) for n, row in enumerate(asked)] * 2)
-    expected, score, sizes = model.score(rows), Model.score, []
-
-    def counted(self, scored_rows):
-        sizes.append(scored_rows.count())
-        return score(self, scored_rows)
-
-    monkeypatch.setattr(Model, "score", counted)
-    scores = score_by_kind(model, rows)
-    assert limits and sum(sizes) < 25 and scores.dtypes == expected.dtypes
+    scores, expected = score_by_kind(model, rows), model.score(rows)
+    assert limits and sizes[0] < 25 and scores.dtypes == expected.dtypes
     assert sorted(map(repr, scores.collect())) == sorted(map(repr, expected.collect()))
