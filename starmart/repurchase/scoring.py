@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import capitalize, strip
+from starmart.learning.counting import score_by_kind
 from starmart.learning.encoding import Encoding, has_numbers
 from starmart.learning.registry import ModelRegistry
 from starmart.repurchase.features import NUMERIC_FEATURES, TEXT_FEATURES
@@ -47,7 +48,7 @@ def encode_requests(requests: DataFrame, encoding: Encoding) -> DataFrame:
 def score_requests(requests: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Answer requests with the model that the registry's marker names."""
     name = registry.best_name()
-    scored = registry.load(name).score(clean_requests(requests))
+    scored = score_by_kind(registry.load(name), clean_requests(requests))
     return scored.withColumn("model_name", F.lit(name)).select("id", "tipo_cliente", *SCORE_COLUMNS)
 
 

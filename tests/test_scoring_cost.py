@@ -7,9 +7,11 @@ import pytest
 
 from starmart.learning.counting import score_by_kind
 from starmart.learning.models import Model, TrainingSet
+from starmart.learning.registry import ModelRegistry
 from starmart.repurchase.features import NUMERIC_FEATURES, TEXT_FEATURES
 from starmart.repurchase.labels import LABEL
-from starmart.repurchase.training import fit_random_forest
+from starmart.repurchase.scoring import score_requests
+from starmart.repurchase.training import fit_random_forest, training_set
 from starmart.repurchase.tuning import cross_validate_depths
 from starmart.warehouse.slice import SLICE_KEY
 from tests.shop import frame
@@ -44,6 +46,15 @@ def test_tuning_scores_each_kind_of_held_out_row_once(two_kinds, sizes):
     assert [trial.roc_auc for trial in trials] == [1, 1] and sizes == [2, 2]
 
 
+def test_a_forest_answers_each_kind_of_request_once(two_kinds, sizes, folder):
+    registry = ModelRegistry(folder)
+    with training_set(two_kinds) as training:
+        registry.save("random_forest", fit_random_forest(training, trees=3, max_depth=1))
+    registry.publish_selection("random_forest", [])
+    answers = score_requests(two_kinds, registry).select("id", "prediction").collect()
+    assert sorted(answers) == [(n, n % 2) for n in range(600)] and sizes == [2]
+
+
 def test_rows_that_no_split_tells_apart_walk_the_trees_once(spark, sizes):
     known = [(n, n % 5 - 2.0, 7, ("a", None)[n % 2], int(n % 5 + n % 2 > 2)) for n in range(200)]
     features = ["x", "constant", "kind"]
