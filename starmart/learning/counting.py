run_all_jobs: find split thresholds without growing a tree per number

Symptom: Before the forest and the boosting could count their rows, training passed over the whole train set once per numeric feature and tree level.
Evidence: Eight throwaway trees were fitted only to read their thresholds. One cold run on the large input read 373.6M rows in 141 scans and 1,492 stages, with 240 JVM CPU seconds and 826 MB of shuffle.
Fix: Call the step with which Spark's trees pick their thresholds, once per model for all features, and drop the unusable ones in one aggregate. Two caches of the train set go too. The thresholds are identical on the large input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2707 -> 2377 s, shuffle 7.34 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 212.55 -> 183.84 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10216 -> 6251 s, shuffle 42.43 -> 42.14 GB, spill 0.66 -> 0.00 GB, read 812.10 -> 643.40 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 873 -> 873 MB; with hot keys, at 1 GB of input CPU 3028 -> 2567 s, shuffle 7.45 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 356.09 -> 327.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -10,8 +10,8 @@ import re
 from collections.abc import Mapping
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,11 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import is_finite
 from starmart.learning import SEED
 from starmart.learning.models import Model, TrainingSet
-from starmart.session import concurrently
-from starmart.storage.scratch import cached, materialize
+from starmart.storage.scratch import materialize
 
 # A tree level passes over so many counted rows in a few times what it costs to start a task.
 ROWS_PER_TASK = 100_000
 
-_DEEPEST_TREE = 30
-
 Thresholds = Mapping[str, list[float]]
 
 
@@ -45,10 +42,8 @@ def count_rows(
         *(inputs[place].alias(name) for place, name in enumerate(numbers)),
         F.slice(inputs, len(numbers) + 1, flags).alias("flags"),
         "label",
-        (F.col("weight") if balanced else F.lit(1.0)).alias("weight"),
     )
-    with cached(rows.select(*numbers, "weight")) as values:
-        thresholds = _thresholds(values, numbers, bins)
+    thresholds = _thresholds(rows, dict(zip(numbers, _candidates(training, bins, balanced))))
 
     for name, limits in thresholds.items():
         rows = _spanned(rows, name, limits)
@@ -104,25 +99,31 @@ def _spanned(rows: DataFrame, name: str, limits: list[float]) -> DataFrame:
     return spans.transform(rows).withColumn(name, F.col("_span").cast("int")).drop("_span")
 
 
-def _thresholds(values: DataFrame, numbers: list[str], bins: int) -> Thresholds:
-    """Where Spark's trees may split each number, given these partitions, weights, bins and seed.
+def _thresholds(rows: DataFrame, candidates: Thresholds) -> Thresholds:
+    """The candidates that a tree can use: the first one in each gap between a number's values."""
+    for name, limits in candidates.items():
+        rows = _spanned(rows, name, limits)
+    filled = rows.agg(*(F.collect_set(name).alias(name) for name in candidates)).first()
+    return {
+        name: [limits[span] for span in sorted(filled[name])[:-1]]
+        for name, limits in candidates.items()
+    }
+
 
-    A tree that learns a rising function of the number in full uses them all. The number's quantile
-    keeps that tree shallow.
+def _candidates(training: TrainingSet, bins: int, balanced: bool) -> list[list[float]]:
+    """Where Spark's trees may split each input, given these partitions, weights, bins and seed.
+
+    Every tree fit begins with this step, but only the JVM offers it on its own. Reading its result
+    off a fitted tree would take a pass over all rows for each number and level.
     """
-    ranks = [f"{name}_quantile" for name in numbers]
-    quantiles = QuantileDiscretizer(numBuckets=bins, inputCols=numbers, outputCols=ranks)
-    ranked = quantiles.fit(values).transform(values)
-
-    def used(name: str) -> list[float]:
-        rising = ranked.select(
-            array_to_vector(F.array(name)).alias("features"),
-            (F.col(f"{name}_quantile") + F.asinh(name)).alias("label"),
-            "weight",
-        )
-        tree = DecisionTreeRegressor(
-            maxDepth=_DEEPEST_TREE, maxBins=bins, seed=SEED, weightCol="weight"
-        ).fit(rising)
-        return sorted(map(float, re.findall(r"<= (\S+)\)", tree.toDebugString)))
-
-    return dict(zip(numbers, concurrently(values.sparkSession, used, numbers)))
+    jvm = training.rows.sparkSession._jvm
+    objects = "util.DatasetUtils", "tree.impl.DecisionTreeMetadata", "tree.impl.RandomForest"
+    datasets, metadata, forests = (
+        getattr(getattr(jvm, f"org.apache.spark.ml.{name}$"), "MODULE$") for name in objects
+    )
+    tree = DecisionTreeRegressor(maxBins=bins, weightCol="weight")
+    weighted = training.rows if balanced else training.rows.withColumn("weight", F.lit(1.0))
+    rows = datasets.extractInstances(tree._to_java(), weighted._jdf, jvm.scala.Option.empty())
+    all_continuous = tree._to_java().getOldStrategy(jvm.PythonUtils.toScalaMap({}))
+    found = forests.findSplits(rows, metadata.buildMetadata(rows, all_continuous), SEED)
+    return [[split.threshold() for split in splits] for splits in found]
