@@ -117,26 +117,31 @@ class Table:
 
         A batch in which a key repeats is refused. With `newer`, the name of a version column, a row
         only replaces a stored row of a smaller version. The batch is computed once, and meets the
-        stored rows of its ranges in one shuffle. A `full` batch, such as a reload, is taken to
-        touch every range, which saves storing it first to find out.
+        stored rows of its ranges in one shuffle, whose output files become the changed ranges.
+
+        A `full` batch, such as a reload, is taken to touch every range, which saves storing it
+        first to find out, and to change few, which are then copied out of scratch storage.
         """
-        base = self._log.latest()
+        base, write = self._log.latest(), new_folder_name()
         folders = _folders(base)
         first_write = {} if folders else self._write(batch)
         if folders:
-            merged = self._merged(batch, folders, newer, full)
+            outcome = (scratch_folder(self.folder.spark, "merge") if full else self.folder) / write
+            merged = self._merged(batch, folders, newer, full, outcome.uri)
         else:
             keys = self._scan(first_write).select(*self.key)
             merged = compare(keys, keys.limit(0), self.key, stripe=self.stripe())
-        tally = self._tally(merged)
+        actions = merged.where(F.col(ACTION) != KEPT).select(*self.key, ACTION)
+        tally = self._tally(actions)
 
         changed = [row[_RANGE] for row in tally if row[INSERTED] or row[UPDATED]]
-        if folders and changed:
+        if folders and changed and full:
             rewritten = merged.where(F.col(_RANGE).isin(changed))
             folders = folders | self._write(rewritten, in_order=True)
+        elif folders and changed:
+            folders = folders | _only(self._written(write), [str(number) for number in changed])
 
         counts = (sum(row[action] for row in tally) for action in _ACTIONS)
-        actions = merged.where(F.col(ACTION) != KEPT).select(*self.key, ACTION)
         result = MergeResult(base.content.get("rows", 0), *counts, actions)
         self._commit(base, folders or first_write, result.rows_after, batch_id)
         return result
@@ -169,11 +174,10 @@ class Table:
         return rows.withColumn(_RANGE, self._range())
 
     def _merged(
-        self, batch: DataFrame, folders: dict[str, str], newer: str | None, full: bool
+        self, batch: DataFrame, folders: dict[str, str], newer: str | None, full: bool, outcome: str
     ) -> DataFrame:
-        """The ranges that the batch touches as it would leave them, in scratch storage."""
+        """The ranges that the batch touches as it would leave them, written to `outcome`."""
         spark, stripe = self.folder.spark, self.stripe()
-        outcome = (scratch_folder(spark, "merge") / "data").uri
         batch = conform(batch, self.columns)
         if not full:
             batch = materialize_compactly(batch)
@@ -209,6 +213,9 @@ class Table:
         """Write rows to new folders, and return the folder of each range that has any."""
         write, ranged = new_folder_name(), self._with_range(conform(rows, self.columns))
         self._write_ranges(ranged, (self.folder / write).uri, in_order)
+        return self._written(write)
+
+    def _written(self, write: str) -> dict[str, str]:
         return {name.rpartition("=")[2]: name for name in self.folder.glob(f"{write}/{_RANGE}=*")}
 
     def _write_ranges(self, ranged: DataFrame, target: str, in_order: bool) -> None:

@@ -10,6 +10,7 @@ from starmart.operators.joins import skew_join
 from starmart.operators.keys import KeySet
 from starmart.schema import Columns
 from starmart.storage.files import Location
+from starmart.storage.scratch import materialize
 from starmart.storage.tables import Table
 
 
@@ -19,10 +20,20 @@ class WaitingRoom:
     A stream-stream join without a watermark would keep every row in its state for ever, and all
     children of a huge parent in one task. Here only unmatched rows are kept, in ranges of their
     parents' ids, and a batch reads and rewrites only the ranges that it has to do with.
+
+    Rows that may be `redelivered` wait once, however many copies arrive.
     """
 
-    def __init__(self, folder: Location, columns: Columns, key: Sequence[str], reference: str):
+    def __init__(
+        self,
+        folder: Location,
+        columns: Columns,
+        key: Sequence[str],
+        reference: str,
+        redelivered: bool = False,
+    ):
         self.reference = reference
+        self.redelivered = redelivered
         self.rows = Table(folder, columns, [reference, *key], ranged_by=reference)
 
     @contextmanager
@@ -35,9 +46,19 @@ class WaitingRoom:
         only after the block, so a batch that is replayed finds its matches again.
         """
         arrived = arrived.where(F.isnotnull(self.reference)).select(*self.rows.columns)
-        waiting, awaited = self.rows.read(near=new_parents), new_parents.values(self.reference)
-        ready = arrived.unionByName(skew_join(waiting, awaited, self.reference, "left_semi"))
+        released = self._waiting_for(new_parents)
+        ready = arrived.unionByName(released)
         known = parents.read(near=KeySet(ready, self.reference))
         yield ready, known
-        self.rows.remove(new_parents)
-        self.rows.merge(skew_join(arrived, known, self.reference, "left_anti"))
+        if not released.isEmpty():
+            self.rows.remove(KeySet(released, self.reference))
+        unmatched = skew_join(arrived, known, self.reference, "left_anti")
+        self.rows.merge(unmatched.dropDuplicates(self.rows.key) if self.redelivered else unmatched)
+
+    def _waiting_for(self, parents: KeySet) -> DataFrame:
+        """The rows that wait for one of these parents, looked up once for all steps of a batch."""
+        waiting = self.rows.read(near=parents)
+        if not waiting.inputFiles():
+            return waiting.limit(0)
+        awaited = parents.values(self.reference)
+        return materialize(skew_join(waiting, awaited, self.reference, "left_semi"))

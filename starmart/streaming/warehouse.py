@@ -17,7 +17,7 @@ from starmart.sources import tables as raw
 from starmart.sources.extract import Source
 from starmart.sources.tables import SourceTable
 from starmart.storage.files import Location
-from starmart.storage.scratch import cached
+from starmart.storage.scratch import cached, materialize_compactly
 from starmart.storage.tables import Table
 from starmart.streaming.job import Feed, StreamJob
 from starmart.streaming.pairing import WaitingRoom
@@ -68,6 +68,7 @@ class LatestVersions:
             later = newest.join(stored, key, "left").where(is_later)
             # The times go last: once they are stored, a replay finds nothing to merge.
             if not loaded:
+                later = materialize_compactly(later)
                 self.warehouse.merge(self.table, later)
             self.times.merge(later)
 
@@ -193,15 +194,15 @@ class DocumentStream(SalesStream):
         self.installments = WaitingRoom(
             folder / "waiting_installments", raw.PARCELA.columns, ["id"], INVOICE
         )
-        version = ["id", raw.RECORDED_AT]
+        columns, version = raw.CONTA_RECEBER.columns, ["id", raw.RECORDED_AT]
         self.titles = WaitingRoom(
-            folder / "waiting_titles", raw.CONTA_RECEBER.columns, version, INSTALLMENT
+            folder / "waiting_titles", columns, version, INSTALLMENT, redelivered=True
         )
 
     def merge(self, arrived: dict[SourceTable, DataFrame], loaded: bool = False) -> None:
         super().merge(arrived, loaded)
         new_invoices = KeySet(arrived[raw.NOTA_FISCAL], "id")
-        versions = arrived[raw.CONTA_RECEBER].dropDuplicates(["id", raw.RECORDED_AT])
+        versions = arrived[raw.CONTA_RECEBER]
         with (
             self.installments.admit(arrived[raw.PARCELA], new_invoices, self.invoices) as found,
             cached(skew_join(documents.installments(found[0]), found[1], INVOICE)) as billed,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrameWriter
 
+from starmart.storage.commits import superseded_folders
 from starmart.storage.tables import Table
 from tests.comparing import assert_same_rows
 from tests.shop import frame
@@ -53,3 +54,18 @@ def test_a_full_batch_is_not_stored_first_and_spares_unchanged_ranges(spark, fol
     assert (result.kept, result.unchanged, result.inserted) == (50, 50, 20)
     assert_same_rows(table.read().collect(), named(spark, 120).collect())
     assert files < set(table.read().inputFiles())
+
+
+def test_a_partial_batch_commits_the_files_that_it_merged(spark, folder, monkeypatch):
+    monkeypatch.setattr("starmart.storage.tables.IDS_PER_RANGE", 50)
+    table = Table(folder / "names", COLUMNS, ["id"], ranged_by="id")
+    table.merge(named(spark, 120))
+    files = set(table.read().inputFiles())
+    result = table.merge(named(spark, 90, 130))
+    assert (result.kept, result.unchanged, result.inserted) == (90, 30, 10)
+    assert_same_rows(table.read().collect(), named(spark, 130).collect())
+
+    new = set(table.read().inputFiles()) - files
+    assert new and new < set(result.actions.inputFiles())
+    (unchanged,) = (old for old in superseded_folders(folder) if old.uri.endswith("id_range=1"))
+    assert not any(unchanged.uri in file for file in files)

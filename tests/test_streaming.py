@@ -204,3 +204,23 @@ def test_taking_over_merges_no_loaded_fact_again(spark, dimensions, tmp_path, fo
     titles = job.versions.read().collect()
     assert titles and all(title.gravado_em for title in titles)
     assert job.versions.times.read().count() == len(titles)
+
+
+def test_copies_of_a_title_wait_once_and_one_without_an_installment_never(
+    spark, dimensions, tmp_path, folder
+):
+    day, job = datetime(2025, 3, 1), DocumentStream(folder, dimensions)
+    customer = dimensions.read(model.DIM_CLIENTE).first()[0]
+    status = dimensions.read(model.DIM_SITUACAO_TITULO).first()[0]
+    title = {"id": 1, "id_parcela": 1, "id_situacao": status, "vencimento": day}
+    titles = [title, title, title | {"id": 2, "id_parcela": None}]
+    feed = Feed(spark, write_source(tmp_path, conta_receber=titles))
+    job.catch_up(feed)
+    assert [row.id for row in job.titles.rows.read().collect()] == [1]
+
+    deliver(tmp_path, "conta_receber", titles)
+    deliver(tmp_path, "parcela", [{"id": 1, "id_nota_fiscal": 1}])
+    deliver(tmp_path, "nota_fiscal", [{"id": 1, "id_cliente": customer, "data_venda": day}])
+    job.catch_up(feed)
+    assert job.titles.rows.read().isEmpty()
+    assert [row.id_dim_conta_receber for row in job.versions.read().collect()] == [1]
