@@ -38,12 +38,13 @@ class WaitingRoom:
 
     @contextmanager
     def admit(
-        self, arrived: DataFrame, new_parents: KeySet, parents: Table
+        self, arrived: DataFrame, new_parents: KeySet, parents: Table, cached: bool = False
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Give the rows that may have a parent by now, and those parents, for the block to store.
 
         `parents` is keyed by `reference` and already holds the new ones. The waiting rows change
-        only after the block, so a batch that is replayed finds its matches again.
+        only after the block, so a batch that is replayed finds its matches again. If `arrived` is
+        `cached`, a second scan of it spares it the shuffle that finds the rows that have to wait.
         """
         arrived = arrived.where(F.isnotnull(self.reference)).select(*self.rows.columns)
         released = self._waiting_for(new_parents)
@@ -52,9 +53,19 @@ class WaitingRoom:
         yield ready, known
         if not released.isEmpty():
             self.rows.remove(KeySet(released, self.reference))
-        unmatched = skew_join(arrived, known, self.reference, "left_anti")
+        if cached:
+            unmatched = self._orphans(arrived, known)
+        else:
+            unmatched = skew_join(arrived, known, self.reference, "left_anti")
         self.rows.merge(unmatched.dropDuplicates(self.rows.key) if self.redelivered else unmatched)
 
+    def _orphans(self, arrived: DataFrame, parents: DataFrame) -> DataFrame:
+        """The rows without a parent, picked out by the missing ids, which are usually few."""
+        named = KeySet(arrived, self.reference).values(self.reference)
+        missing = materialize(named.join(parents, self.reference, "anti"))
+        nearby = KeySet(missing, self.reference).narrow(arrived, self.reference)
+        return skew_join(nearby, missing, self.reference, "left_semi")
+
     def _waiting_for(self, parents: KeySet) -> DataFrame:
         """The rows that wait for one of these parents, looked up once for all steps of a batch."""
         waiting = self.rows.read(near=parents)

@@ -23,6 +23,7 @@ from starmart.streaming.job import Feed, StreamJob
 from starmart.streaming.pairing import WaitingRoom
 from starmart.warehouse import dimensions, facts, model
 from starmart.warehouse.model import WarehouseTable
+from starmart.warehouse.star import Star
 from starmart.warehouse.store import Warehouse
 
 INVOICE = "id_nota_fiscal"
@@ -153,6 +154,8 @@ class SalesStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
+            # Lookups run side by side, and each would read the files if the cache were still empty.
+            batch.count()
             self.merge(
                 {
                     table: batch.where(F.isnotnull(table.name)).select(f"{table.name}.*")
@@ -164,18 +167,29 @@ class SalesStream(StreamJob):
         """Apply the new rows of each streamed table, whose facts may have been `loaded` already."""
         new = arrived[raw.NOTA_FISCAL]
         parties = {model.DIM_CLIENTE: "id_cliente", model.DIM_VENDEDOR: "id_vendedor"}
-        star = self.warehouse.near({table: KeySet(new, name) for table, name in parties.items()})
-        self.invoices.merge(facts.resolve_invoices(new, star))
-        matching = self.lines.admit(arrived[raw.ITEM_NOTA_FISCAL], KeySet(new, "id"), self.invoices)
+        self.invoices.merge(facts.resolve_invoices(new, self._star(new, parties, loaded)))
+        matching = self.lines.admit(
+            arrived[raw.ITEM_NOTA_FISCAL], KeySet(new, "id"), self.invoices, cached=not loaded
+        )
         with matching as (lines, invoices):
             if not loaded:
-                star = self.warehouse.near({model.DIM_PRODUTO: KeySet(lines, "id_produto")})
+                star = self._star(lines, {model.DIM_PRODUTO: "id_produto"}, loaded)
                 sales = facts.sale_rows(invoices, facts.resolve_lines(lines, star))
                 self.warehouse.merge(model.FATO_VENDA, sales)
 
     def read(self) -> DataFrame:
         return self.warehouse.table(model.FATO_VENDA).read()
 
+    def _star(self, rows: DataFrame, columns: dict[WarehouseTable, str], loaded: bool) -> Star:
+        """The star in which to look up these columns of `rows`.
+
+        A batch is cached, so only its distinct ids are sent to the dimensions. For `loaded` rows,
+        that would take another scan of the source for each column.
+        """
+        ids = {table: KeySet(rows, name) for table, name in columns.items()}
+        star = self.warehouse.near(ids)
+        return star if loaded else star.for_ids(ids)
+
 
 class DocumentStream(SalesStream):
     """Both the sales and the receivables fact, from all four of their streams.

@@ -1,10 +1,23 @@
 """What matching a batch with its parents reads and shuffles."""
 
+import re
+from datetime import datetime
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from starmart.operators.keys import KeySet
+from starmart.sources.extract import parquet_source
+from starmart.storage.files import Location
 from starmart.storage.tables import Table
+from starmart.streaming.job import Feed
 from starmart.streaming.pairing import WaitingRoom
+from starmart.streaming.warehouse import SalesStream
+from starmart.warehouse import model
+from starmart.warehouse.loads import load_tables
+from starmart.warehouse.store import Warehouse
 from tests.comparing import assert_same_rows
-from tests.shop import frame
+from tests.shop import frame, write_source
 
 COLUMNS = {"id": "bigint", "parent": "bigint"}
 
@@ -25,3 +38,47 @@ def test_released_rows_are_not_searched_for_again_by_each_step(spark, folder):
         assert_same_rows(ready.collect(), [(1, 7)])
         assert not set(ready.inputFiles()) & set(room.rows.read().inputFiles())
     assert_same_rows(room.rows.read().collect(), [(2, 8)])
+
+
+@pytest.mark.parametrize("few_missing", [True, False])
+def test_streamed_sales_are_shuffled_only_to_meet_their_invoice(
+    spark, tmp_path, monkeypatch, few_missing
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if not few_missing:
+        monkeypatch.setattr("starmart.operators.keys.MAX_BROADCAST_KEYS", 0)
+        monkeypatch.setattr("starmart.warehouse.store.MAX_BROADCAST_KEYS", 0)
+    parties, day = [(1, 1), (1, 9), (1, None), (9, 1), (None, 1)], datetime(2025, 3, 1)
+    lines = [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (1, 9), (1, None), (6, 1), (6, 9), (None, 1)]
+    inbox = write_source(
+        tmp_path / "inbox",
+        pessoa_fisica=[{"id": 1}, {"id": 1}],
+        categoria=[{"id": 1}],
+        produto=[{"id": 1, "id_categoria": 1}],
+        nota_fiscal=[
+            {"id": key, "id_cliente": customer, "id_vendedor": seller, "data_venda": day}
+            for key, (customer, seller) in enumerate(parties, 1)
+        ],
+        item_nota_fiscal=[
+            {"id": key, "id_nota_fiscal": invoice, "id_produto": product}
+            for key, (invoice, product) in enumerate(lines, 1)
+        ],
+    )
+    folder = Location(session, str(tmp_path))
+    job = SalesStream(folder / "stream", Warehouse(folder / "warehouse"))
+    load_tables(model.FATO_VENDA.dimensions, parquet_source(session, inbox), job.warehouse)
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    keys = [row[:4] for row in job.catch_up(Feed(session, inbox)).collect()]
+    assert_same_rows(keys, [("1_1", 1, 1, 1), ("2_2", 1, 1, -1), ("3_3", 1, 1, -1)])
+    assert sorted(row.id for row in job.lines.rows.read().collect()) == [8, 9]
+
+    to_dimensions = re.search(r"hashpartitioning\(id_(produto|cliente|vendedor)", "".join(plans))
+    picked_out = re.search(r"BroadcastHashJoin \[id_nota_fiscal.* LeftSemi", plans[-1])
+    assert (not to_dimensions, bool(picked_out)) == (few_missing, few_missing)
